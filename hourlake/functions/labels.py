@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hourlake import defaults
 from hourlake.functions import clock
 
 
@@ -45,3 +46,9 @@ def label_of(hour: Column) -> Column:
     return F.concat(
         date_of(hour).cast("string"), F.lit("T"), clock.two_digits(hour_of_day(hour)), F.lit(":00")
     )
+
+
+def lead_hours(hour: Column, loaded_seconds: Column, zone: str = defaults.ZONE) -> Column:
+    """Whole hours by the local clock from a load to the hour that it describes."""
+    local = loaded_seconds + clock.zone_offset(loaded_seconds, zone)
+    return clock.floor_div(hour * clock.HOUR_SECONDS - local, clock.HOUR_SECONDS)

@@ -19,7 +19,7 @@ from hourlake.session import checkpoint, shuffle_partitions
 BUCKETS_PER_TASK = 8
 SMALLEST_CROWD = 20_000
 
-_GROUP, _SLICE, _POSITION, _SOURCE = "_group", "_slice", "_position", "_source"
+_GROUP, _SLICE, _POSITION, _TIE = "_group", "_slice", "_position", "_tie"
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Running:
         return F.max_by(result, _POSITION)
 
     def across(self, summary: Column, slices: WindowSpec) -> Column:
-        return self.fold(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+        return F.lag(replace(self, value=summary).within(slices)).over(slices)
 
     def complete(self, result: Column, carried: Column) -> Column:
         return F.coalesce(self.combine(carried, result), result, carried)
@@ -77,6 +77,11 @@ def position() -> Running:
     return total(F.lit(1))
 
 
+def minimum(value: Column) -> Running:
+    """The least value so far."""
+    return Running(value, F.min, F.least)
+
+
 def maximum(value: Column) -> Running:
     """The greatest value so far."""
     return Running(value, F.max, F.greatest)
@@ -115,7 +120,7 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> "Sequences":
-        """Group by ``keys``, or not at all if there are none. Only copies may tie in ``order``."""
+        """Group by ``keys``, or not at all if there are none. Ties in ``order`` fall either way."""
         order = [F.col(each) if isinstance(each, str) else each for each in order]
         if not keys:
             return cls(keys, order, None, _cut(rows, keys, order))
@@ -138,8 +143,8 @@ class Sequences:
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        parts = [part.drop(_GROUP, _SLICE) for part in (self.whole, self.sliced) if part is not None]
-        return reduce(DataFrame.unionByName, parts)
+        parts = (part for part in (self.whole, self.sliced) if part is not None)
+        return reduce(DataFrame.unionByName, (part.drop(_GROUP, _SLICE, _TIE) for part in parts))
 
     def _apply(self, to_whole: Callable, to_sliced: Callable) -> "Sequences":
         return replace(
@@ -166,15 +171,14 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataF
     """
     group = F.struct(F.lit(0).alias("_all"), *keys)
     return checkpoint(
-        rows.withColumns({_GROUP: group, _SOURCE: F.spark_partition_id()})
-        .repartitionByRange(*keys, *order, _SOURCE)
-        .withColumn(_SLICE, F.spark_partition_id())
-        .drop(_SOURCE)
+        rows.withColumns({_GROUP: group, _TIE: F.spark_partition_id()})
+        .repartitionByRange(*keys, *order, _TIE)
+        .withColumns({_SLICE: F.spark_partition_id(), _TIE: F.monotonically_increasing_id()})
     )
 
 
 def _scan_slices(rows: DataFrame, order: Sequence[Column], columns: dict) -> DataFrame:
-    inside = Window.partitionBy(_GROUP, _SLICE).orderBy(*order)
+    inside = Window.partitionBy(_GROUP, _SLICE).orderBy(*order, _TIE)
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
     local = rows.withColumns({name: each.within(inside) for name, each in columns.items()})
     carry = F.struct(*(each.across(F.col(n), slices).alias(n) for n, each in columns.items()))

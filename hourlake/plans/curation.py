@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourlake import schemas
 from hourlake.functions import clock
 from hourlake.jobs import curate
 from hourlake.jobs.daily import daily_run
@@ -12,14 +11,12 @@ from hourlake.jobs.ingest import resume_ingest
 from hourlake.operators.curation import on_day
 from hourlake.plans.workspace import AS_OF, Workspace
 from hourlake.sources.dataset import Dataset
-from hourlake.sources.layouts import Layout
-from hourlake.sources.tables import Table
 
 
 def rebuild_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Replace the curated export, band-less schema and all, with today's rows."""
-    data, curated = Dataset(spark, data_dir), Workspace(spark).curated(in_catalog=True)
-    Table(spark, curated.location, Layout(schemas.UNBANDED)).attach(data.path("curated_prior"))
+    data = Dataset(spark, data_dir)
+    curated = Workspace(spark).unbanded(data)
     curate.rebuild(data.raw, curated, now)
     return curated.read()
 

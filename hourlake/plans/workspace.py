@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hourlake.operators.curation import with_band
+from hourlake.schemas import UNBANDED
 from hourlake.session import scratch_folder
 from hourlake.sources import layouts
 from hourlake.sources.dataset import Dataset
@@ -40,13 +41,17 @@ class Workspace:
             table.attach(start.path("raw_weather"))
         return table
 
-    def curated(self, start: Dataset | None = None, in_catalog: bool = False) -> Table:
-        """The curated table: missing, or starting with a dataset's curated rows and their bands."""
-        table = self.table("curated_weather", layouts.CURATED, in_catalog)
-        if start:
-            table.replace(with_band(start.curated))
+    def curated(self, start: Dataset) -> Table:
+        """The curated table, starting with a dataset's curated rows and their bands."""
+        table = self.table("curated_weather", layouts.CURATED)
+        table.replace(with_band(start.curated))
         return table
 
+    def unbanded(self, start: Dataset) -> Table:
+        """The curated table, starting as a dataset's export: it has no band until it is replaced."""
+        self.table("curated_weather", Layout(UNBANDED)).attach(start.path("curated_prior"))
+        return self.table("curated_weather", layouts.CURATED, in_catalog=True)
+
     def snapshot(self) -> Table:
         """The JSON snapshot."""
         return self.table("snapshot", layouts.SNAPSHOT)

@@ -5,6 +5,7 @@ The stored names are Spanish because the tables' readers depend on them.
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -107,3 +108,46 @@ ELAPSED_RUNS = schema_of(
         "diff_aware": TimestampType(),
     }
 )
+
+# The tables that the streams derive.
+DAILY_EXTREMES = schema_of(
+    {
+        CITY: StringType(),
+        "local_date": DateType(),
+        "n_hours": LongType(),
+        "temp_min": DoubleType(),
+        "temp_max": DoubleType(),
+        "frost_hours": LongType(),
+        "precipitation_total": DoubleType(),
+    }
+)
+BAND_CHANGES = schema_of(
+    dict.fromkeys([*KEY, LOADED, "old_band", "new_band"], StringType()) | {TEMPERATURE: DoubleType()}
+)
+RECOVERIES = schema_of(
+    {
+        "response_id": LongType(),
+        "location_id": LongType(),
+        "failed_at": TimestampType(),
+        "recovered_by": LongType(),
+        "recovered_at": TimestampType(),
+    }
+)
+LOAD_WINDOWS = schema_of(
+    {
+        "window_start": TimestampType(),
+        "n_rows": LongType(),
+        "n_null_temperature": LongType(),
+        "newest_label": StringType(),
+    }
+)
+LOAD_SESSIONS = schema_of(
+    {
+        CITY: StringType(),
+        "first_loaded": StringType(),
+        "last_loaded": StringType(),
+        "n_rows": LongType(),
+        "first_label": StringType(),
+        "last_label": StringType(),
+    }
+)

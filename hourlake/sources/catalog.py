@@ -1,11 +1,13 @@
 """Giving stored tables a name in the Spark catalog, so that SQL can read them."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from hourlake.sources.layouts import UNDATED
+
 
 def _identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
@@ -26,37 +28,41 @@ def ensure_namespace(spark: SparkSession, namespace: str, parent_folder: str) ->
 
 
 def register(
-    spark: SparkSession,
-    name: str,
-    location: str,
-    schema: StructType,
-    folders: Mapping[str, Sequence[str]],
+    spark: SparkSession, name: str, location: str, schema: StructType, paths: Sequence[str]
 ) -> None:
-    """Make ``name`` show exactly the given Parquet folders, which are listed by day.
+    """Make ``name`` show exactly the Parquet data at ``paths``, which belongs to ``location``.
 
-    The folders are partitions of an external table, and ``name`` is a view of the current ones.
-    Changing the view is one catalog operation, so SQL never sees half of a write. Its last
-    column is ``day``, and a filter on it skips the other days' folders.
+    The data is registered in external tables, and ``name`` is a view of its current part.
+    Changing the view is one catalog operation, so SQL never sees half of a write. Its last column
+    is ``day``, the folder that a row is filed in; a filter on it skips the other folders.
     """
     namespace, _, _ = name.rpartition(".")
     if namespace:
         ensure_namespace(spark, namespace, location.rpartition("/")[0])
-    columns = schema.toDDL()
-    files = _identifier(f"{name}_files_{_digest(columns)[:8]}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {files} ({columns}, day STRING, part STRING) USING parquet "
-        f"PARTITIONED BY (day, part) LOCATION {_literal(location)}"
-    )
-    parts = {_digest(path): (day, path) for day, paths in folders.items() for path in paths}
-    if parts:
+    definitions, columns = schema.toDDL(), ", ".join(map(_identifier, schema.names))
+
+    def external_table(path: str, partitioning: str = "") -> str:
+        table = _identifier(f"{name}_files_{_digest(definitions + path)}")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({definitions}) USING parquet {partitioning} "
+            f"LOCATION {_literal(path)}"
+        )
+        return table
+
+    own = {_digest(path): path for path in paths if path.startswith(f"{location}/data/")}
+    by_day = external_table(f"{location}/data", "PARTITIONED BY (day STRING, part STRING)")
+    if own:
         partitions = " ".join(
-            f"PARTITION (day = {_literal(day)}, part = '{part}') LOCATION {_literal(path)}"
-            for part, (day, path) in parts.items()
+            f"PARTITION (day = '{path.rpartition('=')[2]}', part = '{part}') "
+            f"LOCATION {_literal(path)}"
+            for part, path in own.items()
         )
-        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
-    current = f"part IN ({', '.join(map(_literal, parts))})" if parts else "false"
+        spark.sql(f"ALTER TABLE {by_day} ADD IF NOT EXISTS {partitions}")
+    current = f"part IN ({', '.join(map(_literal, own))})" if own else "false"
+    selects = [f"SELECT {columns}, day FROM {by_day} WHERE {current}"] + [
+        f"SELECT {columns}, '{UNDATED}' FROM {external_table(path)}"
+        for path in paths
+        if _digest(path) not in own
+    ]
     verb = "ALTER" if spark.catalog.tableExists(_identifier(name)) else "CREATE"
-    spark.sql(
-        f"{verb} VIEW {_identifier(name)} AS "
-        f"SELECT {', '.join(map(_identifier, schema.names))}, day FROM {files} WHERE {current}"
-    )
+    spark.sql(f"{verb} VIEW {_identifier(name)} AS {' UNION ALL '.join(selects)}")

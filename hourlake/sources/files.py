@@ -51,12 +51,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    system, target = _resolve(spark, path)
+    system.mkdirs(target)
+
+
 def move(spark: SparkSession, path: str, destination: str) -> None:
     """Rename a file or folder, never over an existing one."""
     system, source = _resolve(spark, path)
     _, target = _resolve(spark, destination)
-    if not system.exists(target.getParent()):
-        system.mkdirs(target.getParent())
     if system.exists(target):
         raise FileExistsError(destination)
     if not system.rename(source, target):

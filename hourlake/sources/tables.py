@@ -250,9 +250,8 @@ class Table:
 
     def _register(self, version: _Version) -> None:
         if self.name:
-            folders = {day: list(map(self._path, paths)) for day, paths in version.folders.items()}
             schema = StructType.fromJson(version.schema)
-            catalog.register(self.spark, self.name, self.location, schema, folders)
+            catalog.register(self.spark, self.name, self.location, schema, self.folders())
 
 
 def read_input(
