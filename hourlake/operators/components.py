@@ -32,11 +32,11 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     ties = pieces.join(leaders, "node").select(
         F.col("component").alias("a"), F.col("leader").alias("b")
     )
-    found = _through_leaders(leaders, _contract(ties, seed=0)).withColumnRenamed("node", node)
+    found = _through_leaders(leaders, _shrink_and_solve(ties, seed=0)).withColumnRenamed("node", node)
     return rows.join(found, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _shrink_and_solve(edges: DataFrame, seed: int) -> DataFrame:
     """The ``component`` of every ``node`` that has an edge."""
     edges = checkpoint(edges.where(F.col("a") != F.col("b")).distinct())
     if edges.count() <= EDGES_IN_MEMORY:
@@ -54,7 +54,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     smaller = edges.select(
         F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b")
     )
-    return checkpoint(_through_leaders(leaders, _contract(smaller, seed + 1)))
+    return checkpoint(_through_leaders(leaders, _shrink_and_solve(smaller, seed + 1)))
 
 
 def _through_leaders(leaders: DataFrame, components: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ The rows arrive in three deliveries, out of order, and the stream is restarted f
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hourlake.functions.labels import label_day
 from hourlake.plans.workspace import Workspace
-from hourlake.schemas import TRANSFORMED
+from hourlake.schemas import LOADED, TRANSFORMED
 from hourlake.sources import layouts
 from hourlake.sources.dataset import Dataset
 from hourlake.sources.tables import Table
@@ -21,7 +23,11 @@ StreamJob = Callable[[DataFrame, Table, Schedule], StreamingQuery]
 
 
 def _replayed(
-    rows: DataFrame, job: StreamJob, layout: layouts.Layout, as_text: bool = False
+    rows: DataFrame,
+    job: StreamJob,
+    layout: layouts.Layout,
+    as_text: bool = False,
+    lot: Column | None = None,
 ) -> DataFrame:
     spark = rows.sparkSession
     workspace = Workspace(spark)
@@ -32,10 +38,16 @@ def _replayed(
             return job(watch_lines(spark, landing), table, schedule)
         return job(watch_parquet(spark, landing, rows.schema), table, schedule)
 
-    replay(rows, workspace.folder, start, "text" if as_text else "parquet")
+    replay(rows, workspace.folder, start, "text" if as_text else "parquet", lot=lot)
     return table.read()
 
 
+def _raw_replayed(data: Dataset, job: StreamJob, layout: layouts.Layout) -> DataFrame:
+    """Raw rows arrive as whole loads, four days' worth at a time."""
+    load_day = F.unix_date(label_day(F.col(LOADED)).try_cast("date"))
+    return _replayed(data.raw, job, layout, lot=F.floor(load_day / 4))
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table that results from flattening each answer as it arrives, exactly once."""
     data = Dataset(spark, data_dir)
@@ -54,18 +66,18 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table that results from merging raw rows as they arrive, without its stamps."""
-    raw = Dataset(spark, data_dir).raw
-    return _replayed(raw, loading.merge_stream, layouts.CURATED).drop(TRANSFORMED)
+    data = Dataset(spark, data_dir)
+    return _raw_replayed(data, loading.merge_stream, layouts.CURATED).drop(TRANSFORMED)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily extremes and precipitation, kept current through revisions."""
-    return _replayed(Dataset(spark, data_dir).raw, views.daily_summary_stream, views.DAILY)
+    return _raw_replayed(Dataset(spark, data_dir), views.daily_summary_stream, views.DAILY)
 
 
 def stream_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of revisions that moved an hour into another temperature band."""
-    return _replayed(Dataset(spark, data_dir).raw, views.band_change_stream, views.BAND_CHANGES)
+    return _raw_replayed(Dataset(spark, data_dir), views.band_change_stream, views.BAND_CHANGES)
 
 
 def stream_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +87,9 @@ def stream_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load volume and missing temperatures in sliding three-hour windows of load time."""
-    return _replayed(Dataset(spark, data_dir).raw, activity.window_stream, activity.WINDOWS)
+    return _raw_replayed(Dataset(spark, data_dir), activity.window_stream, activity.WINDOWS)
 
 
 def stream_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's bursts of loading."""
-    return _replayed(Dataset(spark, data_dir).raw, activity.session_stream, activity.SESSIONS)
+    return _raw_replayed(Dataset(spark, data_dir), activity.session_stream, activity.SESSIONS)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,15 +15,18 @@ def replay(
     start: Callable[[str], StreamingQuery],
     file_format: str = "parquet",
     deliveries: int = 3,
+    lot: Column | None = None,
 ) -> None:
     """Deliver all ``rows``, unchanged, as files in a new landing folder inside ``folder``.
 
-    Rows are dealt to the deliveries with no regard to time, so many arrive late. After each
-    delivery ``start`` is called with the landing folder and has to resume from stored state.
+    Rows with the same ``lot`` number travel together; by default each is on its own. Lots are
+    dealt to the deliveries in turn, so many arrive late. After each delivery ``start`` is called
+    with the landing folder and has to resume from stored state.
     """
     spark = rows.sparkSession
     pending, landing = f"{folder}/pending", f"{folder}/landing"
-    delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
+    lot = F.monotonically_increasing_id() if lot is None else F.coalesce(lot, F.lit(0))
+    delivery = F.pmod(lot, F.lit(deliveries))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").save(pending, file_format)
     files.make_folder(spark, landing)
     for number in range(deliveries):
