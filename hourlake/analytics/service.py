@@ -80,15 +80,16 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     lengths = F.transform(
         "members", lambda each: entry(each["member"], F.array_size(each["values"]) - F.size("time"))
     )
-    # Every answer also names the variables asked for, so that each gets a row, and its own time
-    # array, which counts the answers.
-    always = [entry(F.lit(name), F.lit(None)) for name in VARIABLES] + [entry(F.lit("time"), F.lit(0))]
+    # Each answer's own time array is tallied too, which counts the answers.
+    itself = F.array(entry(F.lit("time"), F.lit(0)))
+    expected = responses.sparkSession.tvf.explode(F.lit(["time", *VARIABLES])).toDF("member")
     surplus, is_time = F.col("surplus"), F.col("member") == "time"
     counts = checkpoint(
         _with_members(responses)
         .select("response_id", lengths.alias("lengths"))
         .distinct()
-        .select(F.inline(F.concat("lengths", F.array(*always))))
+        .select(F.inline(F.concat("lengths", itself)))
+        .unionByName(expected, allowMissingColumns=True)
         .groupBy("member")
         .agg(
             F.count_if(surplus == 0).alias("n_equal"),

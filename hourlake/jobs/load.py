@@ -51,6 +51,11 @@ def load_rows(rows: DataFrame, raw: Table, mode: str = APPEND) -> LoadResult:
     raise ValueError(f"the mode must be {APPEND} or {TRUNCATE}, not {mode!r}")
 
 
+def load_batch(lines: DataFrame, raw: Table, mode: str = APPEND) -> LoadResult:
+    """Load JSON lines as one batch. Any invalid line fails it and leaves the table as it was."""
+    return load_rows(records.all_rows(records.parse_lines(lines)), raw, mode)
+
+
 def append_lines(lines: DataFrame, raw: Table, notes: dict | None = None) -> int:
     """Append every valid ``line_text`` and quarantine the invalid ones, in one write."""
     parsed = records.parse_lines(lines)
@@ -114,10 +119,10 @@ def load_batches(batches: DataFrame, lines: DataFrame, raw: Table) -> LoadResult
 
     surviving = judged.where(F.col("rows_loaded") > 0)
     if last_truncation:
-        bounds = (F.lit(value).cast("long").alias(n) for n, value in last_truncation.asDict().items())
-        surviving = surviving.where(F.col("turn") >= F.struct(*bounds))
-    rows = records.valid_rows(records.parse_lines(lines.join(surviving, "batch_id", "left_semi")))
-    return load_rows(rows, raw, TRUNCATE if last_truncation else APPEND)
+        bound = F.struct(*(F.lit(value).cast("long") for value in last_truncation))
+        surviving = surviving.where(F.col("turn") >= bound)
+    mode = TRUNCATE if last_truncation else APPEND
+    return load_batch(lines.join(surviving, "batch_id", "left_semi"), raw, mode)
 
 
 def batch_report(batches: DataFrame, lines: DataFrame) -> DataFrame:

@@ -46,6 +46,12 @@ def valid_rows(parsed_lines: DataFrame) -> DataFrame:
     return parsed_lines.where(F.col("record").isNotNull()).select("record.*")
 
 
+def all_rows(parsed_lines: DataFrame) -> DataFrame:
+    """The raw rows of all lines. An invalid line fails the query, with an error that quotes it."""
+    complaint = F.concat(F.lit("not a valid raw record: "), "line_text")
+    return parsed_lines.select(F.inline(F.array(F.coalesce("record", F.raise_error(complaint)))))
+
+
 def rejected_lines(parsed_lines: DataFrame) -> DataFrame:
     """The invalid lines, with the ``reason`` and the first ``column_name`` at fault."""
     bad = parsed_lines.where(F.col("record").isNull()).drop("record")

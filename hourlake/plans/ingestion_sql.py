@@ -1,15 +1,22 @@
 """The results of the ingestion plans, in DuckDB SQL."""
 
-from hourlake import schemas
+from hourlake import defaults, schemas
 from hourlake.plans.shared_sql import ANSWERS
 
-REQUEST_TABLE = """
+_DEFAULTS = ", ".join(str((number, *place)) for number, place in enumerate(defaults.LOCATIONS, 1))
+
+LISTED = f"""(
+    SELECT * FROM locations
+    UNION ALL SELECT * FROM (VALUES {_DEFAULTS}) WHERE NOT EXISTS (FROM locations)
+)"""
+
+REQUEST_TABLE = f"""
 SELECT location_id, city, lat AS latitude, lon AS longitude,
     'temperature_2m,relative_humidity_2m,apparent_temperature,precipitation,'
         || 'wind_speed_10m,wind_direction_10m,weather_code' AS hourly,
     '2024-01-14' AS start_date, '2024-01-15' AS end_date,
     'Europe/Madrid' AS timezone, 'kmh' AS wind_speed_unit
-FROM locations
+FROM {LISTED}
 """
 
 FETCH_LOCATIONS = f"""
@@ -20,7 +27,7 @@ WITH {ANSWERS}, latest AS (
 )
 SELECT location_id, city, coalesce(verdict, 'network_error') AS outcome, http_status,
     CASE WHEN verdict = 'ok' THEN len(labels) ELSE 0 END AS n_rows
-FROM locations LEFT JOIN latest USING (location_id)
+FROM {LISTED} LEFT JOIN latest USING (location_id)
 """
 
 INGEST_JOB = f"WITH {ANSWERS} SELECT * FROM ingested"

@@ -1,10 +1,10 @@
 """The results of the ingest's steps, in DuckDB SQL."""
 
 from hourlake import schemas
-from hourlake.plans.ingestion_sql import FETCH_LOCATIONS, REQUEST_TABLE
+from hourlake.plans.ingestion_sql import FETCH_LOCATIONS, LISTED, REQUEST_TABLE
 from hourlake.plans.shared_sql import ANSWERS, COLUMN_TYPES, GOOD_ANSWER_ROWS, VALID_RECORDS, stamp
 
-LOCATION_SOURCE = "SELECT * FROM locations"
+LOCATION_SOURCE = f"SELECT * FROM {LISTED}"
 
 VARIABLE_LIST = f"SELECT location_id, hourly FROM ({REQUEST_TABLE})"
 
@@ -22,9 +22,9 @@ LOAD_STAMP = f"""
 SELECT DISTINCT response_id, {stamp("fetched_at")} AS cargado_en_utc FROM api_responses
 """
 
-HTTP_JSON_SCAN = """
+HTTP_JSON_SCAN = f"""
 SELECT location_id, http_status, if(response_id IS NULL, 'NotRecorded', failure) AS failure, body
-FROM locations LEFT JOIN api_responses USING (location_id)
+FROM {LISTED} LEFT JOIN api_responses USING (location_id)
 QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY fetched_at DESC, response_id DESC) = 1
 """
 

@@ -7,7 +7,6 @@ from hourlake import schemas
 from hourlake.defaults import APPEND, TRUNCATE
 from hourlake.jobs import load
 from hourlake.jobs.snapshots import save_snapshot
-from hourlake.operators import records
 from hourlake.operators.curation import with_band
 from hourlake.plans.ingestion_steps import observation_projection
 from hourlake.plans.workspace import Workspace
@@ -49,18 +48,18 @@ def schema_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw table, loaded with every batch whose JSON lines all fit the schema."""
     raw = Workspace(spark).raw()
     raw.ensure()
-    load.load_rows(_rows_of_batches(Dataset(spark, data_dir), F.col("n_invalid") == 0), raw)
+    load.load_batch(_lines_of_batches(Dataset(spark, data_dir), F.col("n_invalid") == 0), raw)
     return raw.read()
 
 
 def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the good answers' rows are appended to it."""
-    return _after_load(spark, data_dir, observation_projection(spark, data_dir), APPEND)
+    return _after_load(spark, data_dir, APPEND)
 
 
 def truncate_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the good answers' rows have replaced its own."""
-    return _after_load(spark, data_dir, observation_projection(spark, data_dir), TRUNCATE)
+    return _after_load(spark, data_dir, TRUNCATE)
 
 
 def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +69,10 @@ def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_batch_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's size after a truncating load of the batches without records: unchanged."""
-    nothing = _rows_of_batches(Dataset(spark, data_dir), F.col("status") == load.EMPTY)
-    return _after_load(spark, data_dir, nothing, TRUNCATE).agg(F.count("*").alias("table_rows"))
+    data = Dataset(spark, data_dir)
+    raw = Workspace(spark).raw(data)
+    load.load_batch(_lines_of_batches(data, F.col("status") == load.EMPTY), raw, TRUNCATE)
+    return raw.read().agg(F.count("*").alias("table_rows"))
 
 
 def replace_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +82,12 @@ def replace_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated.read()
 
 
-def _rows_of_batches(data: Dataset, condition: Column) -> DataFrame:
+def _lines_of_batches(data: Dataset, condition: Column) -> DataFrame:
     chosen = checkpoint(load.judge_batches(data.batches, data.lines).where(condition))
-    return records.valid_rows(records.parse_lines(data.lines.join(chosen, "batch_id", "left_semi")))
+    return data.lines.join(chosen, "batch_id", "left_semi")
 
 
-def _after_load(spark: SparkSession, data_dir: str, rows: DataFrame, mode: str) -> DataFrame:
+def _after_load(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     raw = Workspace(spark).raw(Dataset(spark, data_dir))
-    load.load_rows(rows, raw, mode)
+    load.load_rows(observation_projection(spark, data_dir), raw, mode)
     return raw.read()

@@ -254,16 +254,6 @@ class Table:
             catalog.register(self.spark, self.name, self.location, schema, self.folders())
 
 
-def read_input(
-    spark: SparkSession, location: str, schema: StructType, days: Iterable | None = None
-) -> DataFrame:
-    """Read a stored table, skipping all but ``days`` if given, or else plain Parquet files."""
-    table = Table(spark, location, Layout(schema))
-    if table.exists():
-        return table.read(days).select(*schema.names)
-    return spark.read.schema(schema).parquet(location).select(*schema.names)
-
-
 def _conforming(rows: DataFrame, layout: Layout) -> DataFrame:
     """Refuse wrong types at once, and make a null in a required column fail the write."""
     found = dict(rows.dtypes)

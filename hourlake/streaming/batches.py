@@ -9,11 +9,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hourlake.sources import files
+from hourlake.sources.inputs import read_lines
 from hourlake.sources.tables import Table
 
 # A backlog is worked off in batches of about this size.
@@ -36,8 +36,7 @@ def watch_parquet(
 
 def watch_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of the text files that arrive in ``folder``, as ``file`` and ``line_text``."""
-    lines = _landing_reader(spark, batch_bytes).text(folder, lineSep="\n")
-    return lines.select(F.col("_metadata.file_path").alias("file"), lines.value.alias("line_text"))
+    return read_lines(_landing_reader(spark, batch_bytes), folder)
 
 
 @dataclass(frozen=True)
