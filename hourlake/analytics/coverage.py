@@ -1,9 +1,10 @@
 """The location list held against the raw table: what is fresh, missing or listed twice."""
 
+import unicodedata
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ def current_conditions(
     local = clock.fixed_now(now).astimezone(ZoneInfo(zone))
     this_hour = first_hour_of(local.date()) + local.hour
     latest = (
-        readings(raw.where(F.col(LABEL) <= label_of(F.lit(this_hour).cast("long"))), TEMPERATURE, CODE)
+        readings(raw.where(F.col(LABEL) <= f"{local:%Y-%m-%dT%H}:00"), TEMPERATURE, CODE)
         .where(F.col(TEMPERATURE).isNotNull())
         .groupBy(CITY)
         .agg(*(F.max_by(name, HOUR).alias(name) for name in (HOUR, TEMPERATURE, CODE)))
@@ -83,7 +84,7 @@ def refetch_plan(locations: DataFrame, raw: DataFrame, last_day: date, days: int
     )
 
     all_days = F.sequence(F.lit(0), F.lit(days - 1))
-    missing = F.transform(all_days, lambda n: 24 - F.coalesce(F.try_element_at("known", n), F.lit(0)))
+    missing = F.transform(all_days, lambda n: 24 - F.coalesce(F.col("known")[n], F.lit(0)))
 
     def incomplete(day: Column) -> Column:
         return F.coalesce(F.get("missing", day), F.lit(0)) > 0
@@ -109,9 +110,10 @@ def folded_name(name: Column) -> Column:
     """A name in composed Unicode form and lower case, with single spaces. Accents stay."""
 
     # Spark has no Unicode normalisation.
-    @F.pandas_udf("string")
-    def composed(names: pd.Series) -> pd.Series:
-        return names.astype("string").str.normalize("NFC")
+    @F.arrow_udf("string")
+    def composed(names: pa.Array) -> pa.Array:
+        texts = names.to_pylist()
+        return pa.array([text and unicodedata.normalize("NFC", text) for text in texts], names.type)
 
     return F.trim(F.regexp_replace(F.lower(composed(name)), r"\s+", " "))
 

@@ -11,7 +11,7 @@ from hourlake.functions.labels import hour_index
 from hourlake.operators import payloads
 from hourlake.operators.columns import computed_once
 from hourlake.operators.joins import lookup
-from hourlake.operators.sequences import Sequences, last_known, total
+from hourlake.operators.sequences import Sequences, minimum, total
 from hourlake.schemas import LABEL, VARIABLES, schema_of
 from hourlake.session import checkpoint
 
@@ -57,7 +57,8 @@ def _with_members(responses: DataFrame) -> DataFrame:
     names, values = F.reverse(F.map_keys(hourly)), F.reverse(F.map_values(hourly))
 
     def array_named(name: Column) -> Column:
-        return F.get(values, F.array_position(names, name).cast("int") - 1).try_cast("array<variant>")
+        index = F.array_position(names, name).cast("int") - 1
+        return F.get(values, index).try_cast("array<variant>")
 
     members = F.transform(
         F.array_remove(F.array_distinct(names), "time"),
@@ -186,7 +187,9 @@ def failure_streaks(tried: DataFrame) -> DataFrame:
             F.max(F.when(~failed, F.col("fetched_at"))).alias("recovered_at"),
         )
         .where(F.col("n_failures") > 0)
-        .select("first_response_id", "location_id", "first_at", "last_at", "n_failures", "recovered_at")
+        .select(
+            "first_response_id", "location_id", "first_at", "last_at", "n_failures", "recovered_at"
+        )
     )
 
 
@@ -199,7 +202,7 @@ def recoveries(tried: DataFrame) -> DataFrame:
     healing = F.when(waited <= clock.DAY_SECONDS * clock.MICROS, answer)
     return (
         Sequences.of(tried, ["location_id"], order)
-        .scan(answer=last_known(F.when(~failed, F.struct("response_id", "fetched_at"))))
+        .scan(answer=minimum(F.when(~failed, F.struct("fetched_at", "response_id"))))
         .where(failed)
         .rows()
         .select(

@@ -67,7 +67,7 @@ def regions(locations: DataFrame, hop_km: float = 25) -> DataFrame:
 
 
 def rain_systems(raw: DataFrame, hop_km: float = 25) -> DataFrame:
-    """Group wet hours that follow each other in a city, or coincide in nearby ones, into systems."""
+    """Systems of wet hours that follow each other in a city or coincide in nearby ones."""
     wet = _sited_readings(raw, PRECIPITATION).where(F.col(PRECIPITATION) >= WET_MM)
     wet = checkpoint(wet.withColumn("reading", F.monotonically_increasing_id()))
     placed = wet.where(_is_placed())
@@ -112,14 +112,13 @@ def neighbour_check(raw: DataFrame, radius_km: float = 50, tolerance: float = 8)
     known = checkpoint(placed_temperatures(raw))
     near = Neighbourhoods.of(known, radius_km)
     histograms = near.gather(known, [HOUR, TEMPERATURE], F.count("*").alias("n"))
+    known = near.merge_alike(known)
 
-    disc = Window.partitionBy(*site_hour).orderBy(TEMPERATURE)
-    ranks = {
-        "rank": F.sum("n").over(disc.rowsBetween(Window.unboundedPreceding, 0)),
-        "size": F.sum("n").over(disc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    }
+    disc = Window.partitionBy(*site_hour)
+    ascending = disc.orderBy(TEMPERATURE).rowsBetween(Window.unboundedPreceding, 0)
+    ranks = {"rank": F.sum("n").over(ascending), "half": F.floor(F.sum("n").over(disc) / 2)}
     middle = [
-        F.min(F.when(F.col("rank") >= F.floor(F.col("size") / 2) + step, value)).alias(f"middle_{step}")
+        F.min(F.when(F.col("rank") >= F.col("half") + step, value)).alias(f"middle_{step}")
         for step in range(3)
     ]
     discs = (
@@ -170,17 +169,18 @@ def temperature_grid(raw: DataFrame, nodes_per_degree: int = 2, radius_km: float
         .withColumn("grid_lon", wrapped / nodes_per_degree)
         .where(F.abs("grid_lat") < 90)
     )
-    km = F.greatest("km", F.lit(1.0))
-    weight = 1 / (km * km)
+    distance = geo.distance_km(lat, lon, F.col("grid_lat"), F.col("grid_lon"))
+    weight = 1 / F.greatest(F.col("km") * F.col("km"), F.lit(1.0))
     return (
-        computed_once(reached, "km", geo.distance_km(lat, lon, F.col("grid_lat"), F.col("grid_lon")))
+        computed_once(reached, "km", distance)
         .where(F.col("km") <= radius_km)
         .groupBy(HOUR, "grid_lat", "grid_lon")
         .agg(
             F.count("*").alias("n_readings"),
             (F.sum(weight * F.col(TEMPERATURE)) / F.sum(weight)).alias(TEMPERATURE),
         )
-        .select(label_of(F.col(HOUR)).alias(LABEL), "grid_lat", "grid_lon", "n_readings", TEMPERATURE)
+        .select(label_of(F.col(HOUR)).alias(LABEL), "*")
+        .drop(HOUR)
     )
 
 

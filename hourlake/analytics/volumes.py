@@ -49,11 +49,12 @@ def distinct_keys(raw: DataFrame, precision: int = 14) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), sketch(CITY).alias("cities"), sketch(*KEY).alias("keys"))
     )
     sketches = ("cities", "keys", "keys_to_date")
+    estimates = (F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in sketches)
     return (
         Sequences.of(days, [], ["load_day"])
         .scan(keys_to_date=Running(F.col("keys"), F.hll_union_agg, F.hll_union))
         .rows()
-        .select("load_day", "n_rows", *(F.hll_sketch_estimate(s).alias(f"approx_{s}") for s in sketches))
+        .select("load_day", "n_rows", *estimates)
     )
 
 

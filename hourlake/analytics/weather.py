@@ -125,7 +125,7 @@ def band_spells(raw: DataFrame) -> DataFrame:
 
 
 def rain_events(raw: DataFrame, max_step: int = 3) -> DataFrame:
-    """Each city's wet hours, grouped into events while they are at most ``max_step`` hours apart."""
+    """Each city's events: runs of wet hours that are at most ``max_step`` hours apart."""
     amount = F.col(PRECIPITATION)
     totals = {
         "wet_hours": (F.sum, F.lit(1)),
@@ -172,14 +172,14 @@ def fill_gaps(raw: DataFrame, longest: int = 6) -> DataFrame:
         }
 
     last_step = F.when(steps <= longest + 1, steps - 1).otherwise(0)
-    filled = step > 0
+    filled, on_the_line = step > 0, value + F.col("rise") * step / steps
     return (
         series.over_hours(temperatures(raw), ahead, after=longest + 1)
         .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
         .select(
             CITY,
             F.when(filled, label_of(F.col(HOUR) + step)).otherwise(F.col(LABEL)).alias(LABEL),
-            F.when(filled, value + F.col("rise") * step / steps).otherwise(value).alias(TEMPERATURE),
+            F.when(filled, on_the_line).otherwise(value).alias(TEMPERATURE),
             filled.alias("filled"),
         )
     )
@@ -242,7 +242,8 @@ def degree_days(raw: DataFrame, base: float = 18, fewest_hours: int = 20) -> Dat
             F.avg(F.greatest(F.lit(0.0), above)).alias("cooling"),
         )
         .where(F.col("n_hours") >= fewest_hours)
-        .withColumns({f"{name}_to_date": F.sum(name).over(so_far) for name in ("heating", "cooling")})
+        .withColumn("heating_to_date", F.sum("heating").over(so_far))
+        .withColumn("cooling_to_date", F.sum("cooling").over(so_far))
     )
 
 

@@ -31,7 +31,8 @@ def strict_json(text: Column, schema: DataType) -> Column:
         return F.when(intact, F.get(parsed["items"], 0))
 
     # Passing the result to a lambda parses once, however often ``unwrap`` refers to it.
-    return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STANDARD_JSON_ONLY)), unwrap), 0)
+    results = F.array(F.from_json(wrapped, envelope, _STANDARD_JSON_ONLY))
+    return F.get(F.transform(results, unwrap), 0)
 
 
 def json_type(value: Column) -> Column:

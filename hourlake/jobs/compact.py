@@ -23,12 +23,9 @@ def mark_surplus(raw: DataFrame, keep_versions_from: date) -> DataFrame:
     version = F.struct(*VERSION_ORDER)
     newer = F.col("newer")
     old_hour = F.col(LABEL) < keep_versions_from.isoformat()
-    return (
-        Sequences.of(raw, KEY, newest_first())
-        .scan(newer=previous(version))
-        .rows()
-        .select(*RAW_COLUMNS, (newer.isNotNull() & (old_hour | (newer == version))).alias("surplus"))
-    )
+    surplus = newer.isNotNull() & (old_hour | (newer == version))
+    compared = Sequences.of(raw, KEY, newest_first()).scan(newer=previous(version)).rows()
+    return compared.select(*RAW_COLUMNS, surplus.alias("surplus"))
 
 
 def compact(raw: Table, keep_versions_from: date) -> int:

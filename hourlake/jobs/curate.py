@@ -18,7 +18,9 @@ log = logging.getLogger(__name__)
 WATERMARK = "watermark"
 
 
-def todays_rows(raw: DataFrame, now: datetime | None = None, zone: str = defaults.ZONE) -> DataFrame:
+def todays_rows(
+    raw: DataFrame, now: datetime | None = None, zone: str = defaults.ZONE
+) -> DataFrame:
     """The curated rows of the day that it is in ``zone``, forecasts included."""
     now = clock.fixed_now(now)
     return curate(on_day(raw, clock.today(now, zone)), now)
@@ -57,7 +59,9 @@ def backfill(
     return _logged(curated, curated.merge(curate(between_days(raw, first_day, last_day), now), KEY))
 
 
-def merge_since_watermark(raw: DataFrame, curated: Table, now: datetime | None = None) -> MergeCounts:
+def merge_since_watermark(
+    raw: DataFrame, curated: Table, now: datetime | None = None
+) -> MergeCounts:
     """Upsert whatever was loaded after the last such merge, for any day.
 
     A row only replaces an older one. The new watermark is published together with the rows, so

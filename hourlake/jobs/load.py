@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hourlake.defaults import APPEND, TRUNCATE
 from hourlake.operators import records
-from hourlake.operators.sequences import Sequences, last_known, total
+from hourlake.operators.sequences import Sequences, maximum, total
 from hourlake.session import checkpoint
 from hourlake.sources.tables import Table
 
@@ -131,7 +131,7 @@ def batch_report(batches: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         Sequences.of(judge_batches(batches, lines), [], ["submitted_at", "batch_id"])
         .scan(ever_loaded=total(loaded))
-        .scan(wiped=last_known(F.when(F.col("status") == REPLACED, ever_loaded - loaded)))
+        .scan(wiped=maximum(F.when(F.col("status") == REPLACED, ever_loaded - loaded)))
         .rows()
         .withColumn("table_rows", ever_loaded - F.coalesce("wiped", F.lit(0)))
         .select("batch_id", "n_records", "n_invalid", "status", "rows_loaded", "table_rows")

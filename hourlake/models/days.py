@@ -67,7 +67,7 @@ def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
 
 
 def _all_in_use(points: DataFrame, axes: Sequence[str], centres: list, count: int) -> list:
-    """K-means can leave a cluster empty. Give each such one the worst-served point as its centre."""
+    """K-means can leave clusters empty. Move each of those to the worst-served point."""
     while True:
         clusters = (
             computed_once(points, "nearest", _nearest(axes, centres))

@@ -126,7 +126,8 @@ def correct_first_forecasts(
     usable = computed_once(raw, "seconds", clock.stamp_seconds(F.col(LOADED))).where(
         F.col("seconds").isNotNull() & is_finite(F.col(TEMPERATURE))
     )
-    earliest = F.struct((-F.col("seconds")).alias("age"), TEMPERATURE, _if_possible(FELT).alias(FELT))
+    age = (-F.col("seconds")).alias("age")
+    earliest = F.struct(age, TEMPERATURE, _if_possible(FELT).alias(FELT))
     revised = (
         usable.groupBy(*KEY)
         .agg(F.max(earliest).alias("first"), F.max(F.struct("seconds", TEMPERATURE)).alias("final"))

@@ -47,8 +47,8 @@ def impute_felt_temperature(raw: DataFrame, cutoff: date) -> DataFrame:
     }
     rows = _with_split(complete, F.col(FELT).isNotNull(), cutoff).withColumns(features)
     gap = F.col(FELT) - F.col(TEMPERATURE)
-    believable = (F.abs(gap) <= _WIDEST_FELT_GAP) & is_possible(HUMIDITY) & (wind == F.col(WIND_SPEED))
-    train = rows.where((F.col("split") == TRAIN) & believable)
+    sound = is_possible(HUMIDITY) & (wind == F.col(WIND_SPEED))
+    train = rows.where((F.col("split") == TRAIN) & sound & (F.abs(gap) <= _WIDEST_FELT_GAP))
     predicted = air + fit_linear(train, list(features), gap)
     return rows.select(*KEY, "split", FELT, predicted.alias("predicted"))
 
@@ -60,16 +60,17 @@ def impute_weather_code(raw: DataFrame, cutoff: date, depth: int = 8) -> DataFra
     code counts as missing.
     """
     inputs = [TEMPERATURE, HUMIDITY, PRECIPITATION]
-    rows = _with_split(readings(raw, *inputs, CODE).dropna(subset=inputs), is_possible(CODE), cutoff)
-    rows = rows.withColumns({name: clamp(F.col(name), -1000, 1000) for name in inputs})
-    rows = rows.select(*KEY, "split", CODE, feature_vector(inputs))
+    complete = readings(raw, *inputs, CODE).dropna(subset=inputs)
+    rows = (
+        _with_split(complete, is_possible(CODE), cutoff)
+        .withColumns({name: clamp(F.col(name), -1000, 1000) for name in inputs})
+        .select(*KEY, "split", CODE, feature_vector(inputs))
+    )
     train = rows.where(F.col("split") == TRAIN)
     if train.isEmpty():
         scored = rows.withColumn("prediction", F.lit(None))
     else:
-        tree = DecisionTreeClassifier(
-            labelCol=CODE, maxDepth=depth, maxBins=128, seed=0, probabilityCol="", rawPredictionCol=""
-        )
+        tree = DecisionTreeClassifier(labelCol=CODE, maxDepth=depth, maxBins=128, seed=0)
         scored = tree.fit(train).transform(rows)
     predicted = F.col("prediction").cast("long").alias("predicted_code")
     return scored.select(*KEY, "split", CODE, predicted)

@@ -2,8 +2,8 @@
 
 Weather moves all nearby towns together, so a step in one town's difference from the others
 points to a change in its data, such as moved coordinates. The step also shows, weakened and
-reversed, in each neighbour's difference. As in climate homogenisation, only the strongest step in
-a neighbourhood is therefore believed. It is taken out of the series and the search is repeated
+reversed, in each neighbour's difference. As in climate homogenisation, a step is therefore only
+believed if it can't be such an echo. It is taken out of the series and the search is repeated
 until no step remains.
 """
 
@@ -46,7 +46,7 @@ def find_level_shifts(
 
     found = []
     while True:
-        shifts = checkpoint(_strongest(steps, near, smallest, days_each_side))
+        shifts = checkpoint(_believable(steps, near, smallest, days_each_side))
         found.append(shifts.withColumn("pass_no", F.lit(len(found) + 1)))
         so_far = reduce(DataFrame.union, found)
         if shifts.isEmpty():
@@ -98,7 +98,7 @@ def _relative_steps(days: DataFrame, near: Neighbourhoods, side: int) -> DataFra
     patches = near.gather(spans, [HOUR], F.count("*").alias("n"), *sums)
     others = F.sum("n") - 1
     differences = [
-        F.first(name) - F.try_divide(F.sum(f"sum_{name}") - F.first(name), others) for name in offsets
+        F.first(day) - F.try_divide(F.sum(f"sum_{day}") - F.first(day), others) for day in offsets
     ]
     before, after = F.array(*differences[:side]), F.array(*differences[side:])
     rise, fall = F.array_min(after) - F.array_max(before), F.array_min(before) - F.array_max(after)
@@ -114,8 +114,12 @@ def _relative_steps(days: DataFrame, near: Neighbourhoods, side: int) -> DataFra
     )
 
 
-def _strongest(steps: DataFrame, near: Neighbourhoods, smallest: float, side: int) -> DataFrame:
-    """The clear steps that beat their city's adjacent days, and then their neighbours' steps."""
+def _believable(steps: DataFrame, near: Neighbourhoods, smallest: float, side: int) -> DataFrame:
+    """The clear steps that beat their city's adjacent days and are no echo of other steps.
+
+    That holds for the strongest step in a neighbourhood, and for any that dwarfs what all the
+    opposite steps around it could cause. The second test settles a dense region in a few passes.
+    """
     size, reach = F.abs("shift_c"), 24 * side
     strength = F.struct(size.alias("size"), HOUR, CITY)
     clear = steps.where((size >= smallest) & (F.col("margin") >= size / 2))
@@ -125,13 +129,22 @@ def _strongest(steps: DataFrame, near: Neighbourhoods, smallest: float, side: in
         reach,
         reach,
     ).where(strength == F.col("best"))
-    rivals = near.gather(peaks, [HOUR], F.max(strength).alias("rival"))
+    rising = F.col("shift_c") > 0
+    rivals = near.gather(
+        peaks,
+        [HOUR],
+        F.max(strength).alias("strongest"),
+        F.sum(F.when(rising, size).otherwise(0)).alias("rises"),
+        F.sum(F.when(rising, 0).otherwise(size)).alias("falls"),
+    )
+    opposite = F.sum(F.when(rising, F.col("falls")).otherwise(F.col("rises")))
+    echo = F.col("opposite") / F.col("n_neighbours")
     return (
         near.around(peaks, rivals, [HOUR])
         .groupBy(CITY, HOUR, "shift_c", "n_neighbours")
-        .agg(F.max("rival").alias("rival"))
-        .where(strength == F.col("rival"))
-        .drop("rival")
+        .agg(F.max("strongest").alias("strongest"), opposite.alias("opposite"))
+        .where((strength == F.col("strongest")) | (echo <= size / 2))
+        .drop("strongest", "opposite")
     )
 
 

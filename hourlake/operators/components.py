@@ -32,7 +32,7 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     ties = pieces.join(leaders, "node").select(
         F.col("component").alias("a"), F.col("leader").alias("b")
     )
-    found = _through_leaders(leaders, _shrink_and_solve(ties, seed=0)).withColumnRenamed("node", node)
+    found = _through_leaders(leaders, _shrink_and_solve(ties, seed=0)).toDF(node, "component")
     return rows.join(found, node, "left").withColumn("component", F.coalesce("component", node))
 
 

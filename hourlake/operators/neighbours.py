@@ -68,8 +68,17 @@ class Neighbourhoods:
         tiles = checkpoint(reduce(DataFrame.union, reach))
         if not shared:
             return cls(tiles, None)
-        used = tiles.select(PATCH).distinct()
-        return cls(tiles, checkpoint(lookup(reduce(DataFrame.union, shared), used, [PATCH], "inner")))
+        members, used = reduce(DataFrame.union, shared), tiles.select(PATCH).distinct()
+        return cls(tiles, checkpoint(lookup(members, used, [PATCH], "inner")))
+
+    def merge_alike(self, rows: DataFrame) -> DataFrame:
+        """Move rows whose discs hold the same patches to one site, so they can share the work."""
+        if self.shared is None:
+            return rows
+        discs = self.reach.groupBy(*SITE).agg(F.sort_array(F.collect_list(PATCH)).alias("disc"))
+        centres = discs.groupBy("disc").agg(F.min(F.struct(*SITE)).alias("centre"))
+        moves = checkpoint(lookup(discs, centres, ["disc"]).drop("disc"))
+        return rows.join(moves, SITE).select(*rows.drop(*SITE).columns, "centre.*")
 
     def gather(self, rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
         """Aggregate ``rows`` per patch and ``by``."""
@@ -79,7 +88,7 @@ class Neighbourhoods:
         return placed.groupBy(PATCH, *by).agg(*totals)
 
     def around(self, rows: DataFrame, gathered: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Pair each row with what was gathered in its disc, its own site included, for its ``by``."""
+        """Pair each row with what was gathered for its ``by`` in its disc, itself included."""
         return lookup(rows.join(self.reach, SITE), gathered, [PATCH, *by], "inner").drop(PATCH)
 
     def links(self, rows: DataFrame, node: str, by: Sequence[str] = ()) -> DataFrame:
@@ -162,13 +171,14 @@ def nearest(rows: DataFrame, node: str, count: int, radius_km: float) -> DataFra
         .agg(F.max(F.when(F.col("count").isNotNull(), F.col("level")).otherwise(0)).alias("level"))
         .withColumn("cell", F.explode(geo.cells_around(2 * search_km)))
     )
-    candidates = at_levels.select(
-        *_as_other(F.col(node).alias("neighbour_id"), "level", geo.cell(2 * search_km).alias("cell"))
+    candidates = at_levels.withColumn("cell", geo.cell(2 * search_km)).select(
+        *_as_other(F.col(node).alias("neighbour_id"), "level", "cell")
     )
+    metres = F.round(_km_to_other() * 1000).cast("long")
     measured = (
         searches.join(candidates, ["level", "cell"])
         .where(_km_to_other() <= radius_km)
-        .select(*SITE, "neighbour_id", F.round(_km_to_other() * 1000).cast("long").alias("distance_m"))
+        .select(*SITE, "neighbour_id", metres.alias("distance_m"))
     )
     order = [F.col("distance_m"), F.col("neighbour_id")]
     shortlists = (
@@ -176,9 +186,9 @@ def nearest(rows: DataFrame, node: str, count: int, radius_km: float) -> DataFra
         .groupBy(*SITE)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("shortlist"))
     )
-    others = F.slice(F.filter("shortlist", lambda each: each["neighbour_id"] != F.col(node)), 1, count)
+    others = F.filter("shortlist", lambda each: each["neighbour_id"] != F.col(node))
     return (
         lookup(rows, shortlists, SITE, "inner")
-        .select(node, F.posexplode(others))
+        .select(node, F.posexplode(F.slice(others, 1, count)))
         .select(node, (F.col("pos") + 1).alias("place"), "col.neighbour_id", "col.distance_m")
     )

@@ -19,15 +19,14 @@ from hourlake.session import checkpoint, shuffle_partitions
 BUCKETS_PER_TASK = 8
 SMALLEST_CROWD = 20_000
 
-_GROUP, _SLICE, _POSITION, _TIE = "_group", "_slice", "_position", "_tie"
+_GROUP, _SLICE, _POSITION = "_group", "_slice", "_position"
 
 
 @dataclass(frozen=True)
 class Running:
     """An aggregate of ``value`` from the group's first row up to and including the current one.
 
-    ``fold`` must also accept its own results, and ``combine`` joins an earlier result with a
-    later one.
+    ``fold`` must accept its own results and not depend on order; ``combine`` joins two results.
     """
 
     value: Column
@@ -37,8 +36,8 @@ class Running:
     def within(self, rows: WindowSpec) -> Column:
         return self.fold(self.value).over(rows.rowsBetween(Window.unboundedPreceding, 0))
 
-    def summary(self, result: Column) -> Column:
-        return F.max_by(result, _POSITION)
+    def summary(self) -> Column:
+        return self.fold(self.value)
 
     def across(self, summary: Column, slices: WindowSpec) -> Column:
         return F.lag(replace(self, value=summary).within(slices)).over(slices)
@@ -57,7 +56,7 @@ class Adjacent:
     def within(self, rows: WindowSpec) -> Column:
         return F.lead(self.value, self.step).over(rows)
 
-    def summary(self, result: Column) -> Column:
+    def summary(self) -> Column:
         return F.min_by(self.value, F.col(_POSITION) * self.step)
 
     def across(self, summary: Column, slices: WindowSpec) -> Column:
@@ -87,11 +86,6 @@ def maximum(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def last_known(value: Column) -> Running:
-    """The most recent value that is not null."""
-    return Running(value, lambda each: F.last(each, ignorenulls=True), lambda _, later: later)
-
-
 def previous(value: Column) -> Adjacent:
     """The value in the row before; null in a group's first row."""
     return Adjacent(value, -1)
@@ -134,7 +128,7 @@ class Sequences:
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         return self._apply(
             lambda rows: rows.withColumns({n: each.within(window) for n, each in columns.items()}),
-            lambda rows: _scan_slices(rows, self.order, columns),
+            lambda rows: _scan_slices(rows, columns),
         )
 
     def where(self, condition: Column) -> "Sequences":
@@ -143,8 +137,9 @@ class Sequences:
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
+        helpers = (_GROUP, _SLICE, _POSITION)
         parts = (part for part in (self.whole, self.sliced) if part is not None)
-        return reduce(DataFrame.unionByName, (part.drop(_GROUP, _SLICE, _TIE) for part in parts))
+        return reduce(DataFrame.unionByName, (part.drop(*helpers) for part in parts))
 
     def _apply(self, to_whole: Callable, to_sliced: Callable) -> "Sequences":
         return replace(
@@ -165,28 +160,37 @@ def _in_crowded_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Number even ranges of the order. The partition a row came from splits runs of copies.
+    """Number even ranges of the order, and the rows in each.
 
     Spark draws the range bounds anew for every evaluation, so the result has to be stored.
     """
-    group = F.struct(F.lit(0).alias("_all"), *keys)
+    # An id lets a cut fall between copies. The sort makes a retried task give out the same ids.
+    numbered = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn(
+        _POSITION, F.monotonically_increasing_id()
+    )
+    # Crowded groups are known to be large; a whole table may be tiny, so Spark sizes its ranges.
+    count = [shuffle_partitions(rows.sparkSession)] if keys else []
     return checkpoint(
-        rows.withColumns({_GROUP: group, _TIE: F.spark_partition_id()})
-        .repartitionByRange(*keys, *order, _TIE)
-        .withColumns({_SLICE: F.spark_partition_id(), _TIE: F.monotonically_increasing_id()})
+        numbered.repartitionByRange(*count, *keys, *order, _POSITION)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
+        .withColumn(_GROUP, F.struct(F.lit(0).alias("_all"), *keys))
     )
 
 
-def _scan_slices(rows: DataFrame, order: Sequence[Column], columns: dict) -> DataFrame:
-    inside = Window.partitionBy(_GROUP, _SLICE).orderBy(*order, _TIE)
+def _scan_slices(rows: DataFrame, columns: dict[str, Running | Adjacent]) -> DataFrame:
+    inside = Window.partitionBy(_SLICE, _GROUP).orderBy(_POSITION)
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    local = rows.withColumns({name: each.within(inside) for name, each in columns.items()})
     carry = F.struct(*(each.across(F.col(n), slices).alias(n) for n, each in columns.items()))
-    carried = (
-        local.withColumn(_POSITION, F.row_number().over(inside))
-        .groupBy(_GROUP, _SLICE)
-        .agg(*(each.summary(F.col(name)).alias(name) for name, each in columns.items()))
-        .select(_GROUP, _SLICE, carry.alias("_carry"))
+    is_cut = F.count("*").over(Window.partitionBy(_GROUP)) > 1
+    carried = checkpoint(
+        rows.groupBy(_SLICE, _GROUP)
+        .agg(*(each.summary().alias(name) for name, each in columns.items()))
+        .select(_SLICE, _GROUP, F.when(is_cut, carry).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
     )
-    completed = {n: each.complete(F.col(n), F.col("_carry")[n]) for n, each in columns.items()}
-    return local.join(carried, [_GROUP, _SLICE]).withColumns(completed).drop("_carry")
+    completed = {
+        name: each.complete(each.within(inside), F.col("_carry")[name])
+        for name, each in columns.items()
+    }
+    return rows.join(carried, [_SLICE, _GROUP], "left").withColumns(completed).drop("_carry")

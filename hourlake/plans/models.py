@@ -12,7 +12,9 @@ from hourlake.sources.dataset import Dataset
 CUTOFF = date(2024, 1, 12)
 
 
-def forecast_bias_correction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def forecast_bias_correction(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """Each revised hour's first temperature, corrected by what past revisions teach."""
     return forecasting.correct_first_forecasts(Dataset(spark, data_dir).raw, cutoff)
 

@@ -125,8 +125,8 @@ FROM incomplete GROUP BY location_id, run
 LOCATION_NAME_CONFLICTS = r"""
 WITH folded AS (
     SELECT *, min(location_id) OVER (PARTITION BY folded_name) AS first_id FROM (
-        SELECT *,
-            trim(regexp_replace(lower(nfc_normalize(city)), '[\s\v]+', ' ', 'g'), ' ') AS folded_name
+        SELECT *, trim(regexp_replace(lower(nfc_normalize(city)), '[\s\v]+', ' ', 'g'), ' ')
+            AS folded_name
         FROM locations WHERE city IS NOT NULL
     )
 )

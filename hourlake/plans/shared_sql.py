@@ -34,7 +34,7 @@ def band(temperature: str = "temperatura_c") -> str:
 
 def _parsed(text: str, layout: str) -> str:
     value = f"try_strptime({text}, '{layout}')"
-    return f"(CASE WHEN strftime({value}, '{layout}') = {text} AND year({value}) > 0 THEN {value} END)"
+    return f"if(strftime({value}, '{layout}') = {text} AND year({value}) > 0, {value}, NULL)"
 
 
 def date_of(text: str) -> str:
@@ -149,7 +149,8 @@ ANSWERS = f"""documents AS (
     FROM answers WHERE readable
 ), answer_rows AS (
     SELECT response_id, run_id, city AS ciudad, lat AS latitud, lon AS longitud, timestamp_hora,
-        left(timestamp_hora, 10) AS fecha, try_cast(substr(timestamp_hora, 12, 2) AS BIGINT) AS hora,
+        left(timestamp_hora, 10) AS fecha,
+        try_cast(substr(timestamp_hora, 12, 2) AS BIGINT) AS hora,
         {MEASURES}, {stamp("fetched_at")} AS cargado_en_utc
     FROM hours WHERE outcome = 'ok'
 ), runs AS (

@@ -39,7 +39,8 @@ FROM pairs QUALIFY place <= 3
 
 LOCATION_REGIONS = f"""
 WITH RECURSIVE {_PLACES}, nodes AS (SELECT location_id AS id FROM places), edges AS (
-    SELECT p.location_id AS a, q.location_id AS b FROM places p JOIN places q ON {_km("p", "q")} <= 25
+    SELECT p.location_id AS a, q.location_id AS b
+    FROM places p JOIN places q ON {_km("p", "q")} <= 25
 ), {_COMPONENTS}
 SELECT location_id, component AS region_id,
     nullif(count(component) OVER (PARTITION BY component), 0) AS region_size
@@ -79,7 +80,8 @@ GROUP BY a.ciudad, a.timestamp_hora, a.temperatura_c HAVING count(*) >= 2
 
 TEMPERATURE_GRID = f"""
 WITH {_PLACED}, sites AS (SELECT DISTINCT lat, lon FROM known), nodes AS (
-    SELECT lat, unnest(range(-360, 360)) / 2 AS lon FROM (SELECT unnest(range(-179, 180)) / 2 AS lat)
+    SELECT lat, unnest(range(-360, 360)) / 2 AS lon
+    FROM (SELECT unnest(range(-179, 180)) / 2 AS lat)
 ), near AS MATERIALIZED (
     SELECT s.lat, s.lon, n.lat AS grid_lat, n.lon AS grid_lon, {_km("s", "n")} AS km,
         1 / greatest(km, 1) ** 2 AS weight
@@ -92,7 +94,8 @@ FROM known JOIN near USING (lat, lon) GROUP BY ALL
 
 SPATIAL_GAP_FILL = f"""
 WITH RECURSIVE {READINGS}, {_PLACES}, edges AS MATERIALIZED (
-    SELECT p.location_id AS a, q.location_id AS b FROM places p JOIN places q ON {_km("p", "q")} <= 25
+    SELECT p.location_id AS a, q.location_id AS b
+    FROM places p JOIN places q ON {_km("p", "q")} <= 25
 ), slots AS (
     SELECT location_id, city AS ciudad,
         printf('2024-01-15T%02d:00', unnest(range(24))) AS timestamp_hora

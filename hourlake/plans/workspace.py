@@ -48,7 +48,7 @@ class Workspace:
         return table
 
     def unbanded(self, start: Dataset) -> Table:
-        """The curated table, starting as a dataset's export: it has no band until it is replaced."""
+        """The curated table as a dataset's export: it has no band until it is replaced."""
         self.table("curated_weather", Layout(UNBANDED)).attach(start.path("curated_prior"))
         return self.table("curated_weather", layouts.CURATED, in_catalog=True)
 

@@ -122,7 +122,8 @@ DAILY_EXTREMES = schema_of(
     }
 )
 BAND_CHANGES = schema_of(
-    dict.fromkeys([*KEY, LOADED, "old_band", "new_band"], StringType()) | {TEMPERATURE: DoubleType()}
+    dict.fromkeys([*KEY, LOADED, "old_band", "new_band"], StringType())
+    | {TEMPERATURE: DoubleType()}
 )
 RECOVERIES = schema_of(
     {

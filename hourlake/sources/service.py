@@ -30,7 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Service = Callable[[DataFrame], DataFrame]
 
-ANSWER = StructType([each for each in schemas.RESPONSES if each.name not in ("run_id", "days_back")])
+ANSWER = StructType(
+    [column for column in schemas.RESPONSES if column.name not in ("run_id", "days_back")]
+)
 
 _ARROW_ANSWER = to_arrow_schema(ANSWER)
 

@@ -122,13 +122,14 @@ def _responses(chance: random.Random) -> list[dict]:
     for number in range(160):
         text = broken[number - 140] if 140 <= number < 140 + len(broken) else chance.choice(sound)
         status = 200 if number >= 140 else chance.choice([200, 200, 200, 399, 400, 429, None])
+        hours_ago = chance.choice([0, 0.1, 12, 12.5, 13, 24, 24.1, 48])
         rows.append(
             response(
                 number * 37 % 211 - 20,
                 text,
                 run_id=number // 3,
                 location_id=chance.choice([0] * 8 + list(range(1, 10)) * 2 + [12, 99]),
-                fetched_at=NOW - timedelta(hours=chance.choice([0, 0.1, 12, 12.5, 13, 24, 24.1, 48])),
+                fetched_at=NOW - timedelta(hours=hours_ago),
                 days_back=chance.choice([1, 1, 0, 3, None, -1, 36_501]),
                 http_status=status,
                 failure=chance.choice([None, "timeout", "Timeout", "reset"]),
@@ -160,8 +161,9 @@ def _lines(chance: random.Random, records: list[dict]) -> list[tuple]:
 
 
 def _elapsed_runs(chance: random.Random) -> list[tuple]:
-    typed = [None, "", "2024-1-5 1:2:3", "2024-01-15\t 12:00:01", "0001-01-01", "9999-12-31 23:59:59"]
-    typed += ["1582-10-10", "2024-03-10 02:30:00", "2023-02-29", "2024-01-05 24:00:00", "2024-01-05\n"]
+    typed = [None, "", "2024-1-5 1:2:3", "2024-01-15\t 12:00:01", "0001-01-01"]
+    typed += ["9999-12-31 23:59:59", "1582-10-10", "2024-03-10 02:30:00"]
+    typed += ["2023-02-29", "2024-01-05 24:00:00", "2024-01-05\n"]
     values = [None, datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
     values += [datetime(2024, 1, 15, 12, 0, 0, 1), datetime(9999, 12, 30, 1, 2, 3, 400)]
     zoned = [value and value.replace(tzinfo=UTC) for value in values]
@@ -181,11 +183,12 @@ def write_dataset(folder: Path, tables: dict[str, list]) -> str:
 def odd_tables(seed: int = 0) -> dict[str, list]:
     """The rows of every table."""
     chance = random.Random(seed)
-    raw, unseen = _raw_rows(chance), _raw_rows(chance)
-    curated = {(row["ciudad"], row["timestamp_hora"]): row for row in chance.sample(raw + unseen, 600)}
+    raw = _raw_rows(chance)
+    wider = raw + _raw_rows(chance)
+    curated = {(row["ciudad"], row["timestamp_hora"]): row for row in chance.sample(wider, 600)}
     records = [
-        {name: None if isinstance(v, float) and not math.isfinite(v) else v for name, v in row.items()}
-        for row in chance.sample(raw + unseen, 60)
+        {name: v for name, v in row.items() if not isinstance(v, float) or math.isfinite(v)}
+        for row in chance.sample(wider, 60)
     ]
     arrays = [json.dumps(records[n : n + 25], indent=2) for n in (0, 0, 20)]
     arrays += ["", "[]", json.dumps(records[50]), json.dumps(records[45:])[:-1]]
@@ -193,7 +196,7 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
     places = [*TOWNS, (None, 40.0, -3.0), ("Álava", 40.0, -3.0), ("Álava", 1.0, 1.0)]
     places += [("Nowhere", None, math.nan), ("Off", 91.0, 0.0)]
     places += [(f"Unfetched {n}", 40.3 + n / 6, -3.3) for n in range(1, 4)]
-    modes = [None, "WRITE_APPEND", "WRITE_APPEND", "WRITE_APPEND", "WRITE_TRUNCATE", "write_append", ""]
+    modes = [None, *["WRITE_APPEND"] * 3, "WRITE_TRUNCATE", "write_append", ""]
     return {
         "locations": [(number, *place) for number, place in enumerate(places)],
         "api_responses": _responses(chance),
@@ -203,7 +206,8 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
             for row in curated.values()
         ],
         "load_batches": [
-            (n, NOW - timedelta(hours=chance.randrange(9)), chance.choice(modes)) for n in range(2, 46)
+            (n, NOW - timedelta(hours=chance.randrange(9)), chance.choice(modes))
+            for n in range(2, 46)
         ],
         "load_lines": _lines(chance, records),
         "snapshot_files": [(number, NOW, text) for number, text in enumerate(arrays)],

@@ -26,7 +26,8 @@ TODAY = [("Madrid", 10.0, "Templada"), ("Bilbao", None, "Muy calida"), ("Sevilla
 
 @pytest.fixture
 def target(spark, curated):
-    rows = [raw_row("Madrid", -16, 3.0), raw_row("Madrid", 8, 12.0, LATEST), raw_row("Bilbao", 8, 4.0)]
+    rows = [raw_row("Madrid", -16, 3.0), raw_row("Madrid", 8, 12.0, LATEST)]
+    rows += [raw_row("Bilbao", 8, 4.0)]
     curated.replace(curation.curate(frame(spark, rows), NOW - timedelta(hours=1)))
     return curated
 
@@ -35,6 +36,10 @@ def published(table):
     return table.read().select("ciudad", "temperatura_c", "categoria_temperatura")
 
 
+def temperatures(table) -> list[float]:
+    return sorted(row.temperatura_c for row in table.read().collect())
+
+
 def test_a_rebuild_keeps_only_todays_newest_rows(spark, target):
     for rows in (RAW_ROWS, RAW_ROWS[::-1] * 2):
         assert curate.rebuild(frame(spark, rows), target, NOW) == 3
@@ -66,7 +71,7 @@ def test_a_merge_does_not_create_its_target(spark, curated):
 def test_a_backfill_can_be_limited_to_some_days(spark, target):
     counts = curate.backfill(frame(spark, RAW_ROWS), target, NOW, last_day=date(2024, 1, 14))
     assert counts == MergeCounts(inserted=0, updated=1)
-    assert sorted(row.temperatura_c for row in published(target).collect()) == [4.0, 5.0, 12.0]
+    assert temperatures(target) == [4.0, 5.0, 12.0]
 
 
 def test_the_watermark_moves_only_with_the_rows(spark, target, stopped):
@@ -76,7 +81,7 @@ def test_the_watermark_moves_only_with_the_rows(spark, target, stopped):
     assert target.note(curate.WATERMARK) is None
 
     assert curate.merge_since_watermark(raw, target, NOW) == MergeCounts(inserted=1, updated=1)
-    assert sorted(row.temperatura_c for row in published(target).collect()) == [4.0, 5.0, 12.0, 20.0]
+    assert temperatures(target) == [4.0, 5.0, 12.0, 20.0]
     folders = target.folders()
     assert curate.merge_since_watermark(raw, target, NOW) == MergeCounts()
     assert (target.note(curate.WATERMARK), target.folders()) == (LATE, folders)

@@ -50,9 +50,11 @@ def test_an_unknown_mode_is_refused(spark, raw):
 
 
 def test_batches_apply_in_order_of_submission(spark, filled):
-    lines = lines_of(spark, {n: [line(f"Batch {n}")] for n in range(1, 6)} | {6: [line("Bad"), "{"]})
+    sound = {number: [line(f"Batch {number}")] for number in range(1, 6)}
+    lines = lines_of(spark, sound | {6: [line("Bad"), "{"]})
     later = NOW + timedelta(microseconds=1)
-    harmless = [(1, NOW, None), (5, later, "write_truncate"), (6, later, TRUNCATE), (7, later, TRUNCATE)]
+    harmless = [(1, NOW, None), (5, later, "write_truncate")]
+    harmless += [(6, later, TRUNCATE), (7, later, TRUNCATE)]
     load.load_batches(frame(spark, harmless, schemas.LOAD_BATCHES), lines, filled)
     assert cities(filled) == ["Batch 1", "Old", "Old", "Old"]
 

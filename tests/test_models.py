@@ -53,7 +53,8 @@ def weather(clean) -> list[dict]:
     for row in chance.sample([row for row in rows if row["fecha"] < "2024-01-09"], 60):
         row[chance.choice(numbers)] = chance.choice([None, math.nan, math.inf, 1e300, -999.0])
     odd = [rows[0] | {"timestamp_hora": "soon"}, rows[-1] | {"ciudad": "New", "longitud": None}]
-    return rows + odd + [rows[-1] | {"ciudad": "Holes", "temp_aparente_c": None, "codigo_clima": 255}]
+    odd += [rows[-1] | {"ciudad": "Holes", "temp_aparente_c": None, "codigo_clima": 255}]
+    return rows + odd
 
 
 def run(spark, model, rows: list[dict], *arguments) -> pd.DataFrame:

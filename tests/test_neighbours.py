@@ -27,7 +27,8 @@ def places() -> list[tuple]:
     chance = random.Random(2)
     points = [(10.0, 10.0)] * 60 + scattered(chance, 150, 10, 10, 0.0002)
     points += scattered(chance, 150, 10, 10.3, 0.5) + scattered(chance, 80, -20, 180, 1.0)
-    points += [(90 - chance.choice([0, chance.random()]), chance.uniform(-180, 180)) for _ in range(60)]
+    polar = [90 - chance.choice([0, chance.random()]) for _ in range(60)]
+    points += [(lat, chance.uniform(-180, 180)) for lat in polar]
     chance.shuffle(points)
     return [(number, *point) for number, point in enumerate([*points, (0.0, 0.0), (-0.0, 0.0)])]
 

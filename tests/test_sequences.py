@@ -25,7 +25,7 @@ def scanned_by_hand(rows: list[tuple]) -> list[tuple]:
     times = [None, *(at for _, at, _ in rows), None]
     for number, row in enumerate(rows, start=1):
         known += [] if row[2] is None else [row[2]]
-        figures = (sum(known), min(known), max(known), known[-1]) if known else (None,) * 4
+        figures = (sum(known), min(known), max(known)) if known else (None,) * 3
         results.append((*row, number, *figures, times[number - 1], times[number + 1]))
     return results
 
@@ -43,7 +43,6 @@ def test_sliced_groups_scan_like_whole_ones(spark, keys):
         total=sequences.total(value),
         least=sequences.minimum(value),
         greatest=sequences.maximum(value),
-        last=sequences.last_known(value),
         before=sequences.previous(at),
         after=sequences.following(at),
     )
@@ -57,7 +56,7 @@ def test_sliced_groups_scan_like_whole_ones(spark, keys):
 
 
 def test_even_identical_rows_are_spread_over_tasks(spark):
-    copies = spark.range(0, 800, 1, 8).select(F.lit("hot").alias("key"), F.lit(0).alias("at"))
+    copies = spark.range(0, 800, 1, 1).select(F.lit("hot").alias("key"), F.lit(0).alias("at"))
     ordered = Sequences.of(copies, ["key"], ["at"])
     sizes = ordered.sliced.groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in sizes) <= 200

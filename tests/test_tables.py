@@ -102,7 +102,8 @@ def test_snapshot_files_keep_nulls_and_accents(spark, snapshot):
     row = raw_row("Málaga \U0001f30d", temperature=None)
     snapshot.replace(frame(spark, [row]))
     (folder,) = snapshot.folders()
-    text = "".join(part.read_text("utf-8") for part in Path(folder.removeprefix("file:")).glob("*.json"))
+    parts = Path(folder.removeprefix("file:")).glob("*.json")
+    text = "".join(part.read_text("utf-8") for part in parts)
     assert json.loads(text) == row
     assert row["ciudad"] in text
 

@@ -38,9 +38,9 @@ def test_distinct_counts_are_within_five_percent(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(7)
     rows = [
-        raw_row(f"Town {chance.randrange(300 * day)}", chance.randrange(24), loaded=f"2024-01-0{day}T")
+        raw_row(f"Town {chance.randrange(300 * day)}", number % 24, loaded=f"2024-01-0{day}T")
         for day in range(1, 6)
-        for _ in range(5000)
+        for number in range(5000)
     ] + [raw_row("", "", loaded=""), raw_row("a", "b", loaded=""), raw_row(loaded=None)]
     found = volumes.distinct_keys(frame(spark, rows)).orderBy("load_day").collect()
     assert len(found) == 6
