@@ -1 +1 @@
-"""Batch jobs that change stored tables. Each can be stopped at any point and run again."""
+"""Batch jobs that change stored tables. A stop at any point leaves the tables whole."""

@@ -28,13 +28,19 @@ def mark_surplus(raw: DataFrame, keep_versions_from: date) -> DataFrame:
     return compared.select(*RAW_COLUMNS, surplus.alias("surplus"))
 
 
-def compact(raw: Table, keep_versions_from: date) -> int:
+def compact(
+    raw: Table,
+    keep_versions_from: date,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> int:
     """Move surplus rows to the table's archive, and return how many moved.
 
     No key's newest row changes. The smaller table and the archived rows are published together,
-    so after a stop each row is in exactly one of them.
+    so after a stop each row is in exactly one of them. A range of days keeps a routine
+    compaction from rewriting the whole history.
     """
-    rows = raw.read()
+    rows = raw.read(raw.days(first_day, last_day))
     marked = checkpoint(mark_surplus(rows, keep_versions_from))
     surplus = marked.where("surplus").drop("surplus")
     if surplus.isEmpty():

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from hourlake import defaults
 from hourlake.functions import clock
 from hourlake.operators.curation import between_days, curate, on_day
+from hourlake.operators.merge import UpdateRule
 from hourlake.schemas import KEY, LOADED
-from hourlake.sources.tables import MergeCounts, Table
+from hourlake.sources.tables import MergeCounts, Notes, Table
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,19 @@ def rebuild(
     return count
 
 
+def merge_rows(
+    raw: DataFrame,
+    curated: Table,
+    now: datetime | None = None,
+    update_if: UpdateRule | None = None,
+    notes: Notes = None,
+) -> MergeCounts:
+    """Curate all the given raw rows and upsert them into the curated table."""
+    counts = curated.merge(curate(raw, now), KEY, update_if, notes, keys_from=raw)
+    log.info("%s: %d rows inserted, %d updated", curated.location, counts.inserted, counts.updated)
+    return counts
+
+
 def merge_today(
     raw: DataFrame, curated: Table, now: datetime | None = None, zone: str = defaults.ZONE
 ) -> MergeCounts:
@@ -45,7 +59,8 @@ def merge_today(
 
     The raw table is the authority: its row replaces a match even if the match looks newer.
     """
-    return _logged(curated, curated.merge(todays_rows(raw, now, zone), KEY))
+    now = clock.fixed_now(now)
+    return merge_rows(on_day(raw, clock.today(now, zone)), curated, now)
 
 
 def backfill(
@@ -56,7 +71,7 @@ def backfill(
     last_day: date | None = None,
 ) -> MergeCounts:
     """Upsert a range of days, all by default, so that late revisions get published too."""
-    return _logged(curated, curated.merge(curate(between_days(raw, first_day, last_day), now), KEY))
+    return merge_rows(between_days(raw, first_day, last_day), curated, now)
 
 
 def merge_since_watermark(
@@ -72,13 +87,8 @@ def merge_since_watermark(
     fresh = raw.where(loaded.isNotNull() if watermark is None else loaded > watermark)
     (reached,) = fresh.agg(F.max(loaded)).first()
     notes = None if reached is None else {WATERMARK: reached}
-    return _logged(curated, curated.merge(curate(fresh, now), KEY, _loaded_later, notes))
+    return merge_rows(fresh, curated, now, _loaded_later, notes)
 
 
 def _loaded_later(old: Column, new: Column) -> Column:
     return old[LOADED].isNull() | (old[LOADED] < new[LOADED])
-
-
-def _logged(curated: Table, counts: MergeCounts) -> MergeCounts:
-    log.info("%s: %d rows inserted, %d updated", curated.location, counts.inserted, counts.updated)
-    return counts

@@ -1,5 +1,6 @@
 """The whole daily job, from fetched answers to the published curated table."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,6 +12,8 @@ from hourlake.jobs.curate import merge_today
 from hourlake.jobs.ingest import resume_ingest
 from hourlake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DailyResult:
@@ -41,10 +44,12 @@ def daily_run(
     ingested = resume_ingest(responses, locations, raw, snapshot)
     curated.ensure()
     merged = merge_today(raw.read([clock.today(now, zone)]), curated, now, zone)
-    return DailyResult(
+    result = DailyResult(
         ingested.runs_failed,
         ingested.rows_fetched,
         ingested.rows_loaded,
         merged.updated,
         merged.inserted,
     )
+    log.info("daily run for %s: %s", clock.today(now, zone), result)
+    return result

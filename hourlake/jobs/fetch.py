@@ -56,7 +56,7 @@ def fetch(
         .select(*schemas.RESPONSES.names)
     )
     outcomes = (
-        payloads.judge(answered)
+        payloads.classify(answered)
         .join(locations.select("location_id", "city"), "location_id")
         .select("run_id", "location_id", "city", "outcome", "http_status", "n_rows")
     )

@@ -12,7 +12,7 @@ from hourlake.jobs.snapshots import save_snapshot
 from hourlake.operators import payloads
 from hourlake.operators.sequences import Sequences, total
 from hourlake.session import checkpoint
-from hourlake.sources.tables import Table
+from hourlake.sources.tables import Notes, Table
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,11 @@ class IngestResult:
     table_rows: int
     runs: DataFrame
 
+    @property
+    def failed_runs(self) -> DataFrame:
+        """The runs that loaded nothing, with the counts that tell why."""
+        return self.runs.where(F.col("status") != payloads.RUN_LOADED)
+
 
 def ingest(
     responses: DataFrame,
@@ -89,7 +94,7 @@ def loaded_runs(raw: Table) -> DataFrame:
     return raw.log(_RUNS, _RUN_SCHEMA)
 
 
-def load_answers(located: DataFrame, raw: Table, notes: dict | None = None) -> int:
+def load_answers(located: DataFrame, raw: Table, notes: Notes = None) -> int:
     """Append the good answers' rows and quarantine all other answers, in one write."""
     others = located.where(F.col("outcome") != payloads.OK).select(*_QUARANTINE_SCHEMA.names)
     return raw.append(payloads.raw_rows(located), logs={_QUARANTINE: others}, notes=notes)
@@ -123,11 +128,11 @@ def quarantined_responses(raw: Table) -> DataFrame:
 
 def run_report(responses: DataFrame, locations: DataFrame, rows_before: int) -> DataFrame:
     """What ingesting would do with each run, and the table's size after it. Nothing is written."""
-    # Bodies shrink to a verdict where they are read, so only narrow rows are shuffled.
-    verdicts = payloads.judge(responses).select(
+    # Bodies shrink to an outcome where they are read, so only narrow rows are shuffled.
+    outcomes = payloads.classify(responses).select(
         "response_id", "run_id", "location_id", "fetched_at", "outcome", "n_rows"
     )
-    runs = payloads.summarise_runs(payloads.locate(verdicts.distinct(), locations))
+    runs = payloads.summarise_runs(payloads.locate(outcomes.distinct(), locations))
     return (
         Sequences.of(runs, [], ["ended_at", "run_id"])
         .scan(table_rows=total(F.col("rows_loaded")))

@@ -10,7 +10,7 @@ from hourlake.defaults import APPEND, TRUNCATE
 from hourlake.operators import records
 from hourlake.operators.sequences import Sequences, maximum, total
 from hourlake.session import checkpoint
-from hourlake.sources.tables import Table
+from hourlake.sources.tables import Notes, Table
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def load_batch(lines: DataFrame, raw: Table, mode: str = APPEND) -> LoadResult:
     return load_rows(records.all_rows(records.parse_lines(lines)), raw, mode)
 
 
-def append_lines(lines: DataFrame, raw: Table, notes: dict | None = None) -> int:
+def append_lines(lines: DataFrame, raw: Table, notes: Notes = None) -> int:
     """Append every valid ``line_text`` and quarantine the invalid ones, in one write."""
     parsed = records.parse_lines(lines)
     parsed = checkpoint(
@@ -76,7 +76,7 @@ def quarantined_lines(raw: Table) -> DataFrame:
     return raw.log(_QUARANTINE, _QUARANTINE_SCHEMA)
 
 
-def judge_batches(batches: DataFrame, lines: DataFrame) -> DataFrame:
+def classify_batches(batches: DataFrame, lines: DataFrame) -> DataFrame:
     """Count each batch's records and decide its ``status``. One invalid record rejects it."""
     counts = (
         records.parse_lines(lines)
@@ -109,15 +109,15 @@ def load_batches(batches: DataFrame, lines: DataFrame, raw: Table) -> LoadResult
     """
     raw.ensure()
     turn = F.struct(F.unix_micros("submitted_at").alias("micros"), "batch_id")
-    judged = checkpoint(judge_batches(batches, lines).withColumn("turn", turn))
-    last_truncation, refused = judged.agg(
+    classified = checkpoint(classify_batches(batches, lines).withColumn("turn", turn))
+    last_truncation, refused = classified.agg(
         F.max(F.when(F.col("status") == REPLACED, F.col("turn"))),
         F.count_if(F.col("status").isin(BAD_MODE, REJECTED)),
     ).first()
     if refused:
         log.warning("%d batches were refused for an invalid record or an unknown mode", refused)
 
-    surviving = judged.where(F.col("rows_loaded") > 0)
+    surviving = classified.where(F.col("rows_loaded") > 0)
     if last_truncation:
         bound = F.struct(*(F.lit(value).cast("long") for value in last_truncation))
         surviving = surviving.where(F.col("turn") >= bound)
@@ -129,7 +129,7 @@ def batch_report(batches: DataFrame, lines: DataFrame) -> DataFrame:
     """Each batch's status, and the size after it of a table that starts empty."""
     loaded, ever_loaded = F.col("rows_loaded"), F.col("ever_loaded")
     return (
-        Sequences.of(judge_batches(batches, lines), [], ["submitted_at", "batch_id"])
+        Sequences.of(classify_batches(batches, lines), [], ["submitted_at", "batch_id"])
         .scan(ever_loaded=total(loaded))
         .scan(wiped=maximum(F.when(F.col("status") == REPLACED, ever_loaded - loaded)))
         .rows()

@@ -1,7 +1,7 @@
 """Short-range forecasts from the raw table's own history.
 
 Each model learns only from hours before a ``cutoff`` day and predicts the hours from that day
-on. The real outcome is returned beside each prediction, so that the model can be judged.
+on. The real outcome is returned beside each prediction, so that the model can be scored.
 """
 
 from datetime import date

@@ -25,7 +25,7 @@ PATCH = "patch"
 # A cell with more sites than this is crowded. In the others every site is measured.
 CROWD = 64
 
-# Cells are only judged as a whole when rounding can't matter, and are not split below this.
+# Cells are only taken as a whole when rounding can't matter, and are not split below this.
 _TOLERANCE_KM = 1e-6
 
 

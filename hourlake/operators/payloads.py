@@ -67,24 +67,24 @@ def decode(responses: DataFrame) -> DataFrame:
     )
 
 
-def judge(responses: DataFrame) -> DataFrame:
+def classify(responses: DataFrame) -> DataFrame:
     """Decode each response and add its ``outcome`` and the ``n_rows`` that it would load."""
     hourless = F.exists("labels", lambda label: label_hour(label).isNull())
-    verdict = (
+    finding = (
         F.when(~F.col("readable") | hourless, MALFORMED)
         .when(F.size("labels") == 0, EMPTY)
         .otherwise(OK)
     )
-    judged = computed_once(decode(responses), "outcome", F.coalesce(request_failure(), verdict))
+    classified = computed_once(decode(responses), "outcome", F.coalesce(request_failure(), finding))
     n_rows = F.when(F.col("outcome") == OK, F.size("labels")).otherwise(0)
-    return judged.withColumn("n_rows", n_rows.cast("long"))
+    return classified.withColumn("n_rows", n_rows.cast("long"))
 
 
-def locate(judged: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add each judged response's ``city``, ``lat`` and ``lon``. Rows need a city to load."""
+def locate(classified: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add each classified response's ``city``, ``lat`` and ``lon``. Rows need a city to load."""
     nameless = (F.col("outcome") == OK) & F.col("city").isNull()
     places = locations.select("location_id", "city", "lat", "lon")
-    return judged.join(places, "location_id", "left").withColumns(
+    return classified.join(places, "location_id", "left").withColumns(
         {
             "outcome": F.when(nameless, NO_CITY).otherwise(F.col("outcome")),
             "n_rows": F.when(nameless, 0).otherwise(F.col("n_rows")),
@@ -93,8 +93,8 @@ def locate(judged: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def answers(responses: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each response once, judged and located. Repeated deliveries are exact copies."""
-    return locate(judge(responses.distinct()), locations)
+    """Each response once, classified and located. Repeated deliveries are exact copies."""
+    return locate(classify(responses.distinct()), locations)
 
 
 def unnest(decoded: DataFrame, *carried: str | Column) -> DataFrame:
@@ -129,7 +129,7 @@ def raw_rows(located: DataFrame) -> DataFrame:
 
 
 def missing_values() -> Column:
-    """The number of null measures in the rows that a judged response loads."""
+    """The number of null measures in the rows that a classified response loads."""
     used = F.col("n_rows").cast("int")
     present = (
         F.coalesce(F.array_size(F.array_compact(F.slice(name, 1, used))), F.lit(0))

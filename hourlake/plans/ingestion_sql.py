@@ -21,12 +21,12 @@ FROM {LISTED}
 
 FETCH_LOCATIONS = f"""
 WITH {ANSWERS}, latest AS (
-    SELECT * FROM judged
+    SELECT * FROM classified
     QUALIFY row_number() OVER (
         PARTITION BY location_id ORDER BY fetched_at DESC, response_id DESC) = 1
 )
-SELECT location_id, city, coalesce(verdict, 'network_error') AS outcome, http_status,
-    CASE WHEN verdict = 'ok' THEN len(labels) ELSE 0 END AS n_rows
+SELECT location_id, city, coalesce(finding, 'network_error') AS outcome, http_status,
+    CASE WHEN finding = 'ok' THEN len(labels) ELSE 0 END AS n_rows
 FROM {LISTED} LEFT JOIN latest USING (location_id)
 """
 

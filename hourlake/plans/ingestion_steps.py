@@ -69,8 +69,9 @@ def safe_array_get(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_empty_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound answers that have any labels, with their number."""
-    judged = payloads.judge(Dataset(spark, data_dir).responses)
-    return judged.where(F.col("outcome") == payloads.OK).select("response_id", "n_rows").distinct()
+    classified = payloads.classify(Dataset(spark, data_dir).responses)
+    filled = classified.where(F.col("outcome") == payloads.OK)
+    return filled.select("response_id", "n_rows").distinct()
 
 
 def unnest_parallel_arrays(spark: SparkSession, data_dir: str) -> DataFrame:

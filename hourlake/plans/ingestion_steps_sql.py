@@ -38,7 +38,7 @@ _LENGTHS = ", ".join(
 
 PAYLOAD_DECODE = f"""
 WITH {ANSWERS}
-SELECT response_id, len(labels)::INT AS n_labels, {_LENGTHS} FROM judged WHERE readable
+SELECT response_id, len(labels)::INT AS n_labels, {_LENGTHS} FROM classified WHERE readable
 """
 
 _LAST_VALUES = ", ".join(
@@ -46,10 +46,12 @@ _LAST_VALUES = ", ".join(
     for name, column in schemas.VARIABLES.items()
 )
 
-SAFE_ARRAY_GET = f"WITH {ANSWERS} SELECT response_id, {_LAST_VALUES} FROM judged WHERE readable"
+SAFE_ARRAY_GET = f"""
+WITH {ANSWERS} SELECT response_id, {_LAST_VALUES} FROM classified WHERE readable
+"""
 
 DROP_EMPTY_PAYLOADS = f"""
-WITH {ANSWERS} SELECT response_id, len(labels) AS n_rows FROM judged WHERE verdict = 'ok'
+WITH {ANSWERS} SELECT response_id, len(labels) AS n_rows FROM classified WHERE finding = 'ok'
 """
 
 _VARIABLES = ", ".join(f"{column} AS {name}" for name, column in schemas.VARIABLES.items())

@@ -3,7 +3,7 @@
 from hourlake.plans.shared_sql import CHECKED_RECORD, RAW_COLUMNS, RECORDS, newest
 
 # era counts the truncations so far.
-_BATCHES = f"""{RECORDS}, judged AS (
+_BATCHES = f"""{RECORDS}, classified AS (
     SELECT batch_id, submitted_at, count(line_no) AS n_records, count(reason) AS n_invalid,
         CASE WHEN n_records = 0 THEN 'empty'
             WHEN modo NOT IN ('WRITE_APPEND', 'WRITE_TRUNCATE') THEN 'bad_mode'
@@ -14,7 +14,7 @@ _BATCHES = f"""{RECORDS}, judged AS (
     GROUP BY batch_id, submitted_at, modo
 ), batches AS (
     SELECT *, count(*) FILTER (status = 'replaced') OVER (ORDER BY submitted_at, batch_id) AS era
-    FROM judged
+    FROM classified
 )"""
 
 BATCH_LOAD_JOB = f"""

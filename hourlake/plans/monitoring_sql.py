@@ -16,7 +16,7 @@ WITH {ANSWERS}, windows AS (
         timezone('UTC', fetched_at)::DATE AS end_date,
         end_date - CASE WHEN days_back BETWEEN 0 AND 36500 THEN days_back ELSE 1 END AS start_date,
         timezone('Europe/Madrid', fetched_at)::DATE AS local_today
-    FROM judged WHERE readable
+    FROM classified WHERE readable
 ), expected AS (
     SELECT *, [{label("t")} FOR t IN range(
         start_date::TIMESTAMP, (end_date + 1)::TIMESTAMP, INTERVAL 1 HOUR)] AS wanted

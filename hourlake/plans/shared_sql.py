@@ -117,12 +117,12 @@ _ARRAYS = ", ".join(
     for variable, column in schemas.VARIABLES.items()
 )
 
-# Each response with its verdict (judged) and place (answers), the rows of the good ones
+# Each response with its finding (classified) and place (answers), the rows of the good ones
 # (hours, answer_rows), each run's status (runs) and the rows of the sound runs (ingested).
 ANSWERS = f"""documents AS (
     SELECT DISTINCT *, CASE WHEN http_status < 400 AND json_valid(body) THEN body END AS doc
     FROM api_responses
-), judged AS (
+), classified AS (
     SELECT *,
         coalesce(doc ->> '$.hourly.time[*]', []) AS labels,
         coalesce(
@@ -138,11 +138,11 @@ ANSWERS = f"""documents AS (
                 < len(labels) THEN 'malformed'
             WHEN len(labels) = 0 THEN 'empty'
             ELSE 'ok'
-        END AS verdict
+        END AS finding
     FROM documents
 ), answers AS (
-    SELECT *, CASE WHEN verdict = 'ok' AND city IS NULL THEN 'no_city' ELSE verdict END AS outcome
-    FROM judged LEFT JOIN locations USING (location_id)
+    SELECT *, CASE WHEN finding = 'ok' AND city IS NULL THEN 'no_city' ELSE finding END AS outcome
+    FROM classified LEFT JOIN locations USING (location_id)
 ), hours AS (
     SELECT response_id, run_id, outcome, city, lat, lon, fetched_at,
         unnest(range(len(labels)))::INT AS pos, unnest(labels) AS timestamp_hora, {_ARRAYS}

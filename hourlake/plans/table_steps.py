@@ -83,7 +83,7 @@ def replace_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines_of_batches(data: Dataset, condition: Column) -> DataFrame:
-    chosen = checkpoint(load.judge_batches(data.batches, data.lines).where(condition))
+    chosen = checkpoint(load.classify_batches(data.batches, data.lines).where(condition))
     return data.lines.join(chosen, "batch_id", "left_semi")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from hourlake.sources import files
 from hourlake.sources.layouts import UNDATED
 
 
@@ -50,6 +51,7 @@ def register(
         return table
 
     own = {_digest(path): path for path in paths if path.startswith(f"{location}/data/")}
+    files.make_folder(spark, f"{location}/data")
     by_day = external_table(f"{location}/data", "PARTITIONED BY (day STRING, part STRING)")
     if own:
         partitions = " ".join(

@@ -1,6 +1,6 @@
 """Reading the inputs of a job, which it never changes."""
 
-from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,20 @@ CATALOG_PREFIX = "table:"
 
 
 def read_rows(
-    spark: SparkSession, source: str, schema: StructType, days: Iterable | None = None
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """The columns of ``schema`` from ``table:<catalog name>``, a stored table or plain Parquet.
 
-    Of a stored table only ``days`` are read, if given. That saves work but replaces no filter.
+    A stored table's days outside the range are skipped. That saves work but replaces no filter.
     """
     if source.startswith(CATALOG_PREFIX):
         rows = spark.table(source.removeprefix(CATALOG_PREFIX))
     elif (table := Table(spark, source, Layout(schema))).exists():
-        rows = table.read(days)
+        rows = table.read(table.days(first_day, last_day))
     else:
         rows = spark.read.schema(schema).parquet(source)
     return rows.select(*schema.names)

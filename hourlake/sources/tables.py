@@ -4,19 +4,20 @@ Spark's overwrite deletes the old files before the new ones are complete, and it
 folder that the same query reads. So every write here is an ordinary ``DataFrame.write`` to a new
 folder, which is then published by creating one small file that lists the table's folders::
 
-    data/<write>/day=2024-01-15/part-*.parquet    rows, by day
-    logs/<name>/<write>/part-*.parquet            companion rows, such as a quarantine
-    versions/0000000007.json                      the current folders, and the jobs' notes
+    data/<write>/day=2024-01-15/    rows, by day
+    logs/<name>/<write>/            companion rows, such as a quarantine
+    versions/0000000007.json        the current folders, and the jobs' notes
 
 Until that file exists readers see the previous table. Logs and notes (a watermark, say) are
 published with the rows, so a restarted job knows exactly what is done. Nothing is ever deleted;
-``retired_folders`` tells a retention policy what it may remove. A table takes one writer at a time.
+``retired_paths`` tells a retention policy what it may remove. A table takes one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,10 @@ class _Version:
     logs: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def file(self) -> str:
+        return f"versions/{self.number:010d}.json"
+
 
 class Table:
     """A table at ``location``. With a ``name`` it is also kept visible in the catalog."""
@@ -88,9 +93,10 @@ class Table:
         """The folders that hold the table's rows now, for tools that read files."""
         return [self._path(path) for paths in self._existing().folders.values() for path in paths]
 
-    def days(self) -> list[str]:
-        """The days that hold rows, in order."""
-        return sorted(self._existing().folders.keys() - {UNDATED})
+    def days(self, first: date | None = None, last: date | None = None) -> list[str]:
+        """The days from ``first`` to ``last`` that hold rows, in order. Either end may be open."""
+        low, high = str(first or date.min), str(last or date.max)
+        return sorted(day for day in self._existing().folders if low <= day <= high)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that ``rows`` would be filed under. The calendar bounds their number."""
@@ -99,6 +105,7 @@ class Table:
     def log(self, name: str, schema: StructType | str) -> DataFrame:
         """The rows published so far under a log's name."""
         paths = [self._path(folder) for folder in self._current().logs.get(name, [])]
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return self._load(paths, schema, "parquet")
 
     def note(self, name: str, default: str | int | None = None) -> str | int | None:
@@ -121,7 +128,7 @@ class Table:
         With no rows, logs or notes nothing is published, not even an empty table.
         """
         version = self._compatible()
-        added, counts = self._write(rows)
+        added, counts = self._write(rows, self.layout)
         if added or logs or notes:
             self._publish(replace(version, folders=_joined(version.folders, added)), logs, notes)
         return counts["rows"]
@@ -131,7 +138,7 @@ class Table:
     ) -> int:
         """Make ``rows`` the whole table, schema included, and return their number."""
         version = self._current()
-        added, counts = self._write(rows)
+        added, counts = self._write(rows, self.layout)
         if added or not unless_empty:
             schema = self.layout.schema.jsonValue()
             self._publish(replace(version, schema=schema, folders=added), logs, notes)
@@ -149,13 +156,15 @@ class Table:
         keys: Sequence[str],
         update_if: UpdateRule | None = None,
         notes: Notes = None,
+        keys_from: DataFrame | None = None,
     ) -> MergeCounts:
         """Upsert ``source`` into the existing table. ``keys`` must determine a row's day.
 
-        Only the days that the source touches are read and rewritten.
+        Only the days that the source touches are read and rewritten. If the source is costly,
+        they can be looked up in ``keys_from``, cheaper rows with the same keys.
         """
         self._existing()
-        days = self.days_of(source)
+        days = self.days_of(source if keys_from is None else keys_from)
         if not days:
             if notes:
                 self.annotate(notes)
@@ -165,16 +174,16 @@ class Table:
         counts = self._swap(days, merged, None, notes, **tallies)
         return MergeCounts(counts["inserted"], counts["updated"])
 
-    def retired_folders(self) -> list[str]:
-        """Folders that were replaced, or written and never published.
+    def retired_paths(self) -> list[str]:
+        """Folders that were replaced or never published, and the lists of earlier versions.
 
-        A running job's output is among the latter, so only remove them while none is running.
+        A running job's output is not published yet, so only remove them while none is running.
         """
-        version = self._current()
-        listed = [*version.folders.values(), *version.logs.values()]
-        live = {self._path(folder) for folders in listed for folder in folders}
-        patterns = (f"{self.location}/data/*/{_DAY}=*", f"{self.location}/logs/*/*")
-        found = (path for pattern in patterns for path in files.matching(self.spark, pattern))
+        version = self._existing()
+        listed = [*version.folders.values(), *version.logs.values(), [version.file]]
+        live = {self._path(path) for paths in listed for path in paths}
+        patterns = (f"data/*/{_DAY}=*", f"logs/*/*/{_DAY}=*", "versions/*")
+        found = (path for each in patterns for path in files.matching(self.spark, self._path(each)))
         return [path for path in found if path not in live]
 
     def _current(self) -> _Version:
@@ -198,34 +207,41 @@ class Table:
     def _path(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.location}/{folder}"
 
-    def _load(self, paths: list[str], schema: StructType | str, file_format: str) -> DataFrame:
+    def _load(self, paths: list[str], schema: StructType, file_format: str) -> DataFrame:
+        if not paths:
+            return self.spark.range(0).select().to(schema)
         return self.spark.read.schema(schema).format(file_format).load(paths)
 
     def _swap(
         self, days: Sequence, rows: DataFrame, logs: Logs, notes: Notes, **tallies: Column
     ) -> dict[str, int]:
         version, replaced = self._compatible(), _with_undated(days)
-        added, counts = self._write(rows, gather=len(days) > _FEW_DAYS, **tallies)
+        added, counts = self._write(rows, self.layout, gather=len(days) > _FEW_DAYS, **tallies)
         kept = {day: paths for day, paths in version.folders.items() if day not in replaced}
         self._publish(replace(version, folders=_joined(kept, added)), logs, notes)
         return counts
 
     def _write(
-        self, rows: DataFrame, gather: bool = True, **tallies: Column
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        area: str = "data",
+        gather: bool = True,
+        **tallies: Column,
     ) -> tuple[dict[str, list[str]], dict[str, int]]:
         """Write to a new folder. Returns its day folders and the counts taken on the way."""
-        folder = f"data/{uuid.uuid4().hex}"
-        filed = _conforming(rows, self.layout).withColumn(_DAY, self.layout.folder_name())
-        if gather and self.layout.day:
+        folder = f"{area}/{uuid.uuid4().hex}"
+        filed = _conforming(rows, layout).withColumn(_DAY, layout.folder_name())
+        if gather and layout.day:
             # Few files per day, while a day too large for one task is still split.
             filed = filed.hint("rebalance", _DAY)
         tallies = {"rows": F.lit(True)} | tallies
         seen = Observation()
         (
             filed.observe(seen, *(F.count_if(test).alias(name) for name, test in tallies.items()))
-            .select(*self.layout.schema.names, _DAY)
-            .write.format(self.layout.format)
-            .options(**self.layout.options)
+            .select(*layout.schema.names, _DAY)
+            .write.format(layout.format)
+            .options(**layout.options)
             .partitionBy(_DAY)
             .save(self._path(folder))
         )
@@ -235,17 +251,17 @@ class Table:
         return added, seen.get if added else dict.fromkeys(tallies, 0)
 
     def _publish(self, version: _Version, logs: Logs = None, notes: Notes = None) -> None:
-        logged = {name: [f"logs/{name}/{uuid.uuid4().hex}"] for name in logs or {}}
-        for name, (folder,) in logged.items():
-            logs[name].write.parquet(self._path(folder))
+        logged = {}
+        for name, rows in (logs or {}).items():
+            added, _ = self._write(rows, Layout(rows.schema), f"logs/{name}")
+            logged[name] = added.get(UNDATED, [])
         version = replace(
             version,
             number=version.number + 1,
             logs=_joined(version.logs, logged),
             notes=version.notes | dict(notes or {}),
         )
-        path = f"{self.location}/versions/{version.number:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(version)))
+        files.create_text(self.spark, self._path(version.file), json.dumps(asdict(version)))
         self._register(version)
 
     def _register(self, version: _Version) -> None:

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hourlake import schemas
+from hourlake.jobs.curate import merge_rows
 from hourlake.jobs.ingest import load_answers, without_good_bodies
 from hourlake.jobs.load import append_lines
 from hourlake.operators import payloads
-from hourlake.operators.curation import curate
 from hourlake.operators.versions import VERSION_ORDER
 from hourlake.session import checkpoint
 from hourlake.sources import layouts
@@ -65,7 +65,7 @@ def merge_stream(raw: DataFrame, curated: Table, schedule: Schedule) -> Streamin
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(curated):
-            curated.merge(curate(batch.rows), schemas.KEY, _is_newer, batch.receipt)
+            merge_rows(batch.rows, curated, update_if=_is_newer, notes=batch.receipt)
 
     return schedule.start(raw, apply)
 

@@ -50,7 +50,7 @@ def damaged_lines() -> list[str]:
     return [*lines, '{"ciudad": null, "timestamp_hora": "b", "ciudad": "twice"}']
 
 
-def test_lines_are_judged_as_a_strict_parser_would(spark):
+def test_lines_are_classified_as_a_strict_parser_would(spark):
     lines = damaged_lines()
     numbered = [(1, number, line) for number, line in enumerate([*lines, "", "   "])]
     parsed = records.parse_lines(frame(spark, numbered, schemas.LOAD_LINES))

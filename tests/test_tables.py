@@ -45,8 +45,9 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, raw):
     assert raw.replace(earlier.where("hora > 0")) == 2
     assert contents(raw) == ROWS[1:]
     assert earlier.count() == 3
-    assert len(raw.retired_folders()) == 2
-    assert not set(raw.retired_folders()) & set(raw.folders())
+    retired = [path.rpartition("/")[2] for path in raw.retired_paths()]
+    assert retired == ["day=2024-01-14", "day=2024-01-15", "0000000001.json"]
+    assert not set(raw.retired_paths()) & set(raw.folders())
 
 
 @pytest.mark.parametrize("write", [Table.append, Table.replace])
