@@ -1,4 +1,4 @@
-"""Default settings of the weather jobs. Each one can be overridden by an argument."""
+"""Fixed values and default settings of the weather jobs."""
 
 # The public forecast service and what is asked of it.
 ENDPOINT = "https://api.open-meteo.com/v1/forecast"

@@ -18,6 +18,11 @@ log = logging.getLogger(__name__)
 
 _RUNS = "runs"
 _RUN_SCHEMA = "run_id bigint, start_no int, rows_loaded bigint"
+_FAILURES = "failed_runs"
+_FAILURE_SCHEMA = (
+    "run_id bigint, status string, n_deliveries bigint, "
+    "n_requests bigint, n_failed bigint, n_malformed bigint, n_empty bigint"
+)
 _QUARANTINE = "quarantined_responses"
 _QUARANTINE_SCHEMA = StructType([*schemas.RESPONSES, StructField("outcome", StringType())])
 
@@ -76,17 +81,35 @@ def ingest(
 
 
 def resume_ingest(
-    responses: DataFrame, locations: DataFrame, raw: Table, snapshot: Table | None = None
+    responses: DataFrame,
+    locations: DataFrame,
+    raw: Table,
+    snapshot: Table | None = None,
+    retry_failed: bool = False,
 ) -> IngestResult:
-    """Ingest only the runs that the table's own record doesn't list yet.
+    """Ingest only the runs that the table's own record doesn't list as loaded.
 
     It is safe to call after a stop at any point. Starts are numbered from 1, and the record shows
-    which one loaded each run.
+    which one loaded each run. A run that failed is tried again once more of its responses have
+    arrived, or with ``retry_failed``, as after a correction of the location list.
+
+    Finding the pending runs reads one column. Only their bodies are parsed, so a start's cost
+    hardly grows with the history.
     """
     start_no = raw.note("ingest_starts", 0) + 1
     raw.annotate({"ingest_starts": start_no})
-    pending = responses.join(loaded_runs(raw), "run_id", "left_anti")
-    return ingest(pending, locations, raw, snapshot, start_no)
+    runs = responses.groupBy("run_id").agg(F.count("*").alias("n_deliveries"))
+    pending = runs.join(loaded_runs(raw), "run_id", "left_anti")
+    if not retry_failed:
+        pending = pending.join(failed_attempts(raw), runs.columns, "left_anti")
+    pending = checkpoint(pending)
+    in_range = F.col("run_id").between(*pending.agg(F.min("run_id"), F.max("run_id")).first())
+
+    waiting = responses.where(in_range).join(pending, "run_id", "left_semi")
+    result = ingest(waiting, locations, raw, snapshot, start_no)
+    if result.runs_failed:
+        raw.annotate(logs={_FAILURES: result.failed_runs.join(pending, "run_id")})
+    return result
 
 
 def loaded_runs(raw: Table) -> DataFrame:
@@ -94,6 +117,11 @@ def loaded_runs(raw: Table) -> DataFrame:
     return raw.log(_RUNS, _RUN_SCHEMA)
 
 
+def failed_attempts(raw: Table) -> DataFrame:
+    """Each time that a start found a run unfit to load, with the counts that tell why."""
+    return raw.log(_FAILURES, _FAILURE_SCHEMA)
+
+
 def load_answers(located: DataFrame, raw: Table, notes: Notes = None) -> int:
     """Append the good answers' rows and quarantine all other answers, in one write."""
     others = located.where(F.col("outcome") != payloads.OK).select(*_QUARANTINE_SCHEMA.names)

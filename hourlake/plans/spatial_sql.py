@@ -69,11 +69,14 @@ NEIGHBOUR_TEMPERATURE_CHECK = f"""
 WITH {_PLACED}, sites AS (SELECT DISTINCT lat, lon FROM known), near AS MATERIALIZED (
     SELECT p.lat, p.lon, q.lat AS other_lat, q.lon AS other_lon
     FROM sites p JOIN sites q ON {_km("p", "q")} <= 50
+), reaching AS MATERIALIZED (
+    SELECT ciudad, timestamp_hora, t, temperatura_c, other_lat, other_lon
+    FROM known JOIN near USING (lat, lon)
 )
 SELECT a.ciudad, a.timestamp_hora, a.temperatura_c, count(*) AS n_neighbours,
     median(b.temperatura_c) AS neighbour_median,
     round(abs(a.temperatura_c - neighbour_median), 2) > 8 AS suspect
-FROM known a JOIN near USING (lat, lon)
+FROM reaching a
 JOIN known b ON b.t = a.t AND b.lat = other_lat AND b.lon = other_lon AND b.ciudad <> a.ciudad
 GROUP BY a.ciudad, a.timestamp_hora, a.temperatura_c HAVING count(*) >= 2
 """

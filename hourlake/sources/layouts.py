@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,15 +28,23 @@ class Layout:
     options: dict = field(default_factory=dict)
 
     def folder_name(self) -> Column:
-        """A row's day as text. Deriving it from a date keeps stray text out of paths."""
-        if self.day is None:
-            return F.lit(UNDATED)
-        return F.coalesce(self.day().cast("string"), F.lit(UNDATED))
+        """The day that a row is filed under, as text."""
+        return F.coalesce(self.day().cast("string"), F.lit(UNDATED)) if self.day else F.lit(UNDATED)
 
 
 def date_of_label() -> Column:
-    """The label's date. It follows from the key, so a merge knows which days it can touch."""
-    return clock.strict_date(label_day(F.col(LABEL)))
+    """The label's date. It follows from the key, so a merge knows which days it can touch.
+
+    Only a real date is used, which keeps stray text out of paths.
+    """
+    day = label_day(F.col(LABEL))
+    return F.when(clock.strict_date(day).isNotNull(), day)
+
+
+def date_of_instant(column: str) -> Column:
+    """The UTC date of a timestamp column, if its year has four digits."""
+    day = clock.utc_date(F.col(column))
+    return F.when(F.year(day).between(1, 9999), day)
 
 
 def _date_of_raw_row() -> Column:
@@ -48,7 +57,7 @@ RAW = Layout(schemas.RAW, _date_of_raw_row, KEY)
 CURATED = Layout(schemas.CURATED, date_of_label, KEY)
 RESPONSES = Layout(
     schemas.RESPONSES,
-    lambda: clock.utc_date(F.col("fetched_at")),
+    partial(date_of_instant, "fetched_at"),
     ["response_id", "run_id", "location_id", "fetched_at"],
 )
 

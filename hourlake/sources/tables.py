@@ -112,9 +112,9 @@ class Table:
         """The value last published under a note's name."""
         return self._current().notes.get(name, default)
 
-    def annotate(self, notes: Notes) -> None:
-        """Publish notes without changing any row."""
-        self._publish(self._current(), notes=notes)
+    def annotate(self, notes: Notes = None, logs: Logs = None) -> None:
+        """Publish notes or logs without changing any row."""
+        self._publish(self._current(), logs, notes)
 
     def attach(self, path: str) -> None:
         """Add existing files to the table without copying them. They are only ever read."""

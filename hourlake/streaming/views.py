@@ -6,7 +6,8 @@ that is filed by day, and only the groups that the batch touches are worked out
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,22 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourlake import schemas
 from hourlake.analytics import revisions, service, weather
-from hourlake.functions.clock import utc_date
 from hourlake.operators.versions import deciding_columns, newest, with_hour
 from hourlake.schemas import CITY, KEY, PRECIPITATION
 from hourlake.session import checkpoint
-from hourlake.sources.layouts import Layout, date_of_label
+from hourlake.sources.layouts import RESPONSES, UNDATED, Layout, date_of_instant, date_of_label
 from hourlake.sources.tables import Table
 from hourlake.streaming.batches import Batch, Schedule
 
-
-def _day_of(instant: str) -> Callable[[], Column]:
-    return lambda: utc_date(F.col(instant))
-
-
 DAILY = Layout(schemas.DAILY_EXTREMES, lambda: F.col(weather.LOCAL_DATE))
 BAND_CHANGES = Layout(schemas.BAND_CHANGES, date_of_label)
-RECOVERIES = Layout(schemas.RECOVERIES, _day_of("failed_at"))
+RECOVERIES = Layout(schemas.RECOVERIES, partial(date_of_instant, "failed_at"))
 
 
 def daily_summary_stream(raw: DataFrame, daily: Table, schedule: Schedule) -> StreamingQuery:
@@ -87,7 +82,7 @@ def recovery_stream(responses: DataFrame, failures: Table, schedule: Schedule) -
         if not batch.is_new_to(failures):
             return
         tried = service.attempts(batch.rows)
-        history = _history_of(failures, tried, _day_of("fetched_at"))
+        history = _history_of(failures, tried, RESPONSES.day)
         if batch.is_new_to(history):
             history.append(tried, notes=batch.receipt)
         # An answer can heal the previous day's failures, and a failure looks into the next day.
@@ -100,4 +95,7 @@ def recovery_stream(responses: DataFrame, failures: Table, schedule: Schedule) -
 
 
 def _widened(days: Sequence[str], step: int) -> list[str]:
-    return sorted({*days, *(str(date.fromisoformat(day) + timedelta(step)) for day in days)})
+    """The days, those ``step`` days from them, and the folder of undated rows."""
+    numbers = [date.fromisoformat(day).toordinal() + step for day in days if day != UNDATED]
+    shifted = (str(date.fromordinal(n)) for n in numbers if 1 <= n <= date.max.toordinal())
+    return sorted({*days, *shifted, UNDATED})

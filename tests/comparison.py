@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` with each Parquet table of the folder as a view."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB"}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path

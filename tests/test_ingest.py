@@ -50,6 +50,21 @@ def test_a_stop_neither_loses_nor_doubles_a_run(inputs, raw, stopped, published,
     assert_same_rows(ingest.loaded_runs(raw), [(1, 1, 3), (2, start_no, 2)])
 
 
+def test_a_failed_run_is_retried_only_for_a_reason(spark, inputs, raw):
+    first = [response(1, http_status=500), response(2, run_id=2, location_id=7)]
+    assert ingest.resume_ingest(*inputs(first), raw).runs_failed == 2
+    assert_same_rows(
+        ingest.failed_attempts(raw).select("run_id", "status"), [(1, "no_rows"), (2, "aborted")]
+    )
+
+    responses, places = inputs([*first, response(3)])
+    late = ingest.resume_ingest(responses, places, raw)
+    assert (late.runs_loaded, late.runs_failed) == (1, 0)
+
+    corrected = frame(spark, [(7, "Brea", 41.0, -2.0)], schemas.LOCATIONS)
+    assert ingest.resume_ingest(responses, corrected, raw, retry_failed=True).table_rows == 6
+
+
 def test_a_lenient_ingest_quarantines_only_the_bad_answers(inputs, raw):
     ingest.ingest_leniently(*inputs(SOUND + FAILED), raw)
     assert raw.read().count() == 8
