@@ -17,14 +17,14 @@ from hourlake.operators.joins import lookup
 from hourlake.operators.neighbours import SITE, Neighbourhoods, nearest
 from hourlake.operators.versions import HOUR, readings
 from hourlake.schemas import CITY, LABEL, LATITUDE, LONGITUDE, PRECIPITATION, TEMPERATURE
-from hourlake.session import checkpoint
+from hourlake.session import checkpoint, stored
 
 # Edges are partitioned by tiles of this size, so that most components lie within one task.
 _TILE_DEGREES = 5
 _TILE_HOURS = 24 * 7
 
 # Filling merges its finished passes once there are this many, to keep the plan small.
-_PASSES_PER_MERGE = 32
+PASSES_PER_MERGE = 32
 
 
 def _is_placed() -> Column:
@@ -203,12 +203,12 @@ def fill_from_neighbours(
 
     finished, hops = [], 0
     while True:
-        state = checkpoint(state.select(*slot, TEMPERATURE))
+        state = stored(state.select(*slot, TEMPERATURE))
         fresh, gaps = state.where(value.isNotNull()), state.where(value.isNull()).drop(TEMPERATURE)
         if fresh.isEmpty():
             break
         finished.append(fresh.withColumn("fill_round", F.lit(hops)))
-        if len(finished) > _PASSES_PER_MERGE:
+        if len(finished) > PASSES_PER_MERGE:
             finished[1:] = [checkpoint(reduce(DataFrame.union, finished[1:]).hint("rebalance"))]
         offers = near.gather(fresh, [HOUR], F.sum(value).alias("sum"), F.count("*").alias("n"))
         state = (

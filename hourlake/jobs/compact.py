@@ -40,12 +40,15 @@ def compact(
     so after a stop each row is in exactly one of them. A range of days keeps a routine
     compaction from rewriting the whole history.
     """
-    rows = raw.read(raw.days(first_day, last_day))
+    raw = raw.pinned()
+    days = raw.days(first_day, last_day)
+    rows = raw.read(days)
     marked = checkpoint(mark_surplus(rows, keep_versions_from))
     surplus = marked.where("surplus").drop("surplus")
     if surplus.isEmpty():
         return 0
-    moved = rows.count() - raw.replace(marked.where(~F.col("surplus")), logs={_ARCHIVE: surplus})
+    kept = raw.replace_days(days, marked.where(~F.col("surplus")), logs={_ARCHIVE: surplus})
+    moved = rows.count() - kept
     log.info("archived %d rows of %s", moved, raw.location)
     return moved
 

@@ -42,6 +42,7 @@ def fetch(
     for every later step. Locations that brought no rows are logged as rejects.
     """
     locations = locations_or_default(responses.spark, locations)
+    responses = responses.pinned()
     run_id = responses.note("last_run_id", 0) + 1
     last_id = responses.note("last_response_id", 0)
     wanted = (

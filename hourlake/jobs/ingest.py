@@ -12,7 +12,7 @@ from hourlake.jobs.snapshots import save_snapshot
 from hourlake.operators import payloads
 from hourlake.operators.sequences import Sequences, total
 from hourlake.session import checkpoint
-from hourlake.sources.tables import Notes, Table
+from hourlake.sources.tables import Logs, Notes, Table
 
 log = logging.getLogger(__name__)
 
@@ -92,24 +92,30 @@ def resume_ingest(
     It is safe to call after a stop at any point. Starts are numbered from 1, and the record shows
     which one loaded each run. A run that failed is tried again once more of its responses have
     arrived, or with ``retry_failed``, as after a correction of the location list.
-
-    Finding the pending runs reads one column. Only their bodies are parsed, so a start's cost
-    hardly grows with the history.
     """
+    raw = raw.pinned()
     start_no = raw.note("ingest_starts", 0) + 1
     raw.annotate({"ingest_starts": start_no})
+    pending = pending_runs(responses, raw, retry_failed)
+    result = ingest(responses_of(pending, responses), locations, raw, snapshot, start_no)
+    if result.runs_failed:
+        raw.annotate(logs={_FAILURES: result.failed_runs.join(pending, "run_id")})
+    return result
+
+
+def pending_runs(responses: DataFrame, raw: Table, retry_failed: bool = False) -> DataFrame:
+    """The runs that are neither loaded nor known to fail as they stand. Reads one column."""
     runs = responses.groupBy("run_id").agg(F.count("*").alias("n_deliveries"))
     pending = runs.join(loaded_runs(raw), "run_id", "left_anti")
     if not retry_failed:
         pending = pending.join(failed_attempts(raw), runs.columns, "left_anti")
-    pending = checkpoint(pending)
-    in_range = F.col("run_id").between(*pending.agg(F.min("run_id"), F.max("run_id")).first())
+    return checkpoint(pending)
 
-    waiting = responses.where(in_range).join(pending, "run_id", "left_semi")
-    result = ingest(waiting, locations, raw, snapshot, start_no)
-    if result.runs_failed:
-        raw.annotate(logs={_FAILURES: result.failed_runs.join(pending, "run_id")})
-    return result
+
+def responses_of(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """The responses of some runs. The range of their ids lets the scan skip the other files."""
+    in_range = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
+    return responses.where(in_range).join(runs, "run_id", "left_semi")
 
 
 def loaded_runs(raw: Table) -> DataFrame:
@@ -122,10 +128,10 @@ def failed_attempts(raw: Table) -> DataFrame:
     return raw.log(_FAILURES, _FAILURE_SCHEMA)
 
 
-def load_answers(located: DataFrame, raw: Table, notes: Notes = None) -> int:
+def load_answers(located: DataFrame, raw: Table, logs: Logs = None, notes: Notes = None) -> int:
     """Append the good answers' rows and quarantine all other answers, in one write."""
     others = located.where(F.col("outcome") != payloads.OK).select(*_QUARANTINE_SCHEMA.names)
-    return raw.append(payloads.raw_rows(located), logs={_QUARANTINE: others}, notes=notes)
+    return raw.append(payloads.raw_rows(located), {_QUARANTINE: others, **(logs or {})}, notes)
 
 
 def without_good_bodies(located: DataFrame) -> DataFrame:
@@ -139,7 +145,8 @@ def ingest_leniently(responses: DataFrame, locations: DataFrame, raw: Table) ->
     Returns every response's outcome, with the rows it loaded and the null measures in them.
     """
     located = checkpoint(without_good_bodies(payloads.answers(responses, locations)))
-    load_answers(located, raw)
+    record = located.groupBy("run_id").agg(F.sum("n_rows").alias("rows_loaded"))
+    load_answers(located, raw, {_RUNS: record.where(F.col("rows_loaded") > 0)})
     return located.select(
         "response_id",
         "run_id",

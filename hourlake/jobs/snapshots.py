@@ -32,6 +32,7 @@ def restore(files: DataFrame, raw: Table) -> RestoreResult:
     """
     parsed = checkpoint(parse_arrays(files))
     saved = parsed.select(F.inline("records")).distinct()
+    raw = raw.pinned()
     raw.ensure()
     # The table is first cut down to the saved rows: that join can split its skewed side.
     present = raw.read(raw.days_of(saved)).intersect(saved)

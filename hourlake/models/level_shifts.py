@@ -20,7 +20,7 @@ from hourlake.operators.sequences import Sequences, total
 from hourlake.operators.series import at_offset, over_hours
 from hourlake.operators.versions import HOUR
 from hourlake.schemas import CITY, TEMPERATURE
-from hourlake.session import checkpoint
+from hourlake.session import checkpoint, stored
 
 _FEWEST_HOURS = 20
 _FEWEST_NEIGHBOURS = 2
@@ -46,12 +46,12 @@ def find_level_shifts(
 
     found = []
     while True:
-        shifts = checkpoint(_believable(steps, near, smallest, days_each_side))
+        shifts = stored(_believable(steps, near, smallest, days_each_side))
         found.append(shifts.withColumn("pass_no", F.lit(len(found) + 1)))
         so_far = reduce(DataFrame.union, found)
         if shifts.isEmpty():
             break
-        days = checkpoint(_adjusted(days, shifts))
+        days = stored(_adjusted(days, shifts))
         # A day is adjusted once at most, so the search always ends.
         steps = _relative_steps(days, near, days_each_side).join(so_far, [CITY, HOUR], "left_anti")
         steps = checkpoint(steps)

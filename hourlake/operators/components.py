@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.operators.joins import lookup
-from hourlake.session import checkpoint
+from hourlake.session import checkpoint, stored
 
 # Tasks receive this module's code with their work, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,7 +38,7 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def _shrink_and_solve(edges: DataFrame, seed: int) -> DataFrame:
     """The ``component`` of every ``node`` that has an edge."""
-    edges = checkpoint(edges.where(F.col("a") != F.col("b")).distinct())
+    edges = stored(edges.where(F.col("a") != F.col("b")).distinct())
     if edges.count() <= EDGES_IN_MEMORY:
         return _join_up_locally(edges.coalesce(1))
 

@@ -10,6 +10,7 @@ result across the cuts. Both ways give exactly the same values.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,22 @@ SMALLEST_CROWD = 20_000
 _GROUP, _SLICE, _POSITION = "_group", "_slice", "_position"
 
 
+class Scan(Protocol):
+    """A window function that can be worked out range by range."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        """The result over a whole group, or over one range by itself."""
+
+    def summary(self) -> Column:
+        """The aggregate that holds all that other ranges need to know of a range."""
+
+    def across(self, summary: Column, slices: WindowSpec) -> Column:
+        """What the summaries of a group's other ranges carry into this one."""
+
+    def complete(self, result: Column, carried: Column) -> Column:
+        """A row's result within its range, corrected by what was carried in."""
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate of ``value`` from the group's first row up to and including the current one.
@@ -123,7 +140,7 @@ class Sequences:
             return cls(keys, order, rows, None)
         return cls(keys, order, rows.where(~crowded), _cut(rows.where(crowded), keys, order))
 
-    def scan(self, **columns: Running | Adjacent) -> "Sequences":
+    def scan(self, **columns: Scan) -> "Sequences":
         """Add one column per argument."""
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         return self._apply(
@@ -178,7 +195,7 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataF
     )
 
 
-def _scan_slices(rows: DataFrame, columns: dict[str, Running | Adjacent]) -> DataFrame:
+def _scan_slices(rows: DataFrame, columns: dict[str, Scan]) -> DataFrame:
     inside = Window.partitionBy(_SLICE, _GROUP).orderBy(_POSITION)
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
     carry = F.struct(*(each.across(F.col(n), slices).alias(n) for n, each in columns.items()))

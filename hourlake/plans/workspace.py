@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourlake.operators.curation import with_band
 from hourlake.schemas import UNBANDED
-from hourlake.session import scratch_folder
+from hourlake.session import scratch_folder, stored
 from hourlake.sources import layouts
 from hourlake.sources.dataset import Dataset
 from hourlake.sources.layouts import Layout
@@ -58,5 +58,4 @@ class Workspace:
 
     def stored(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result as Parquet and read it back."""
-        rows.write.parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return stored(rows, self.path(name))

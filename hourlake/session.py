@@ -56,3 +56,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet, by default inside the shared folder, and read them back.
+
+    Loops need this in place of ``checkpoint``, which hands on the plan's size estimate. Each
+    pass's joins square that number, until after some twenty passes planning itself stalls.
+    """
+    path = path or scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -10,9 +10,13 @@ folder, which is then published by creating one small file that lists the table'
 
 Until that file exists readers see the previous table. Logs and notes (a watermark, say) are
 published with the rows, so a restarted job knows exactly what is done. Nothing is ever deleted;
-``retired_paths`` tells a retention policy what it may remove. A table takes one writer at a time.
+``retired_paths`` tells a retention policy what it may remove.
+
+A table takes one writer at a time. If two jobs overlap all the same, the second to publish finds
+its file taken and fails, rather than undoing the first one's work.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -69,10 +73,20 @@ class Table:
         self.location = files.absolute(spark, location)
         self.layout = layout
         self.name = name
+        self._pinned: _Version | None = None
+
+    def pinned(self) -> "Table":
+        """A handle that sees only its own writes, and fails to publish after anyone else has.
+
+        It is for jobs whose write depends on what they read.
+        """
+        handle = copy.copy(self)
+        handle._pinned = self._current()
+        return handle
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._current().number > 0
+        return self._newest_list() is not None
 
     def ensure(self) -> None:
         """Create the table, and its namespace, if missing. Existing rows are left alone."""
@@ -84,10 +98,7 @@ class Table:
 
     def read(self, days: Iterable | None = None) -> DataFrame:
         """All rows, or those filed under ``days`` together with the undated ones."""
-        version = self._existing()
-        wanted = version.folders if days is None else _with_undated(days)
-        paths = [self._path(folder) for day in wanted for folder in version.folders.get(day, [])]
-        return self._load(paths, StructType.fromJson(version.schema), self.layout.format)
+        return self._read(self._existing(), days)
 
     def folders(self) -> list[str]:
         """The folders that hold the table's rows now, for tools that read files."""
@@ -127,7 +138,8 @@ class Table:
 
         With no rows, logs or notes nothing is published, not even an empty table.
         """
-        version = self._compatible()
+        version = self._current()
+        self._check_columns(version)
         added, counts = self._write(rows, self.layout)
         if added or logs or notes:
             self._publish(replace(version, folders=_joined(version.folders, added)), logs, notes)
@@ -148,7 +160,7 @@ class Table:
         self, days: Sequence, rows: DataFrame, logs: Logs = None, notes: Notes = None
     ) -> int:
         """Put ``rows`` in the place of what ``read(days)`` returns, and return their number."""
-        return self._swap(days, rows, logs, notes)["rows"]
+        return self._swap(self._current(), days, rows, logs, notes)["rows"]
 
     def merge(
         self,
@@ -163,15 +175,15 @@ class Table:
         Only the days that the source touches are read and rewritten. If the source is costly,
         they can be looked up in ``keys_from``, cheaper rows with the same keys.
         """
-        self._existing()
+        version = self._existing()
         days = self.days_of(source if keys_from is None else keys_from)
         if not days:
             if notes:
-                self.annotate(notes)
+                self._publish(version, notes=notes)
             return MergeCounts()
-        merged = upsert(self.read(days), source, keys, update_if)
+        merged = upsert(self._read(version, days), source, keys, update_if)
         tallies = {"inserted": F.col(ACTION) == INSERT, "updated": F.col(ACTION) == UPDATE}
-        counts = self._swap(days, merged, None, notes, **tallies)
+        counts = self._swap(version, days, merged, None, notes, **tallies)
         return MergeCounts(counts["inserted"], counts["updated"])
 
     def retired_paths(self) -> list[str]:
@@ -186,9 +198,15 @@ class Table:
         found = (path for each in patterns for path in files.matching(self.spark, self._path(each)))
         return [path for path in found if path not in live]
 
+    def _newest_list(self) -> str | None:
+        return files.last_matching(self.spark, self._path("versions/*.json"))
+
     def _current(self) -> _Version:
-        path = files.last_matching(self.spark, f"{self.location}/versions/*.json")
+        if self._pinned:
+            return self._pinned
+        path = self._newest_list()
         if path is None:
+            self._check_unused()
             return _Version(self.layout.schema.jsonValue())
         return _Version(**json.loads(files.read_text(self.spark, path)))
 
@@ -198,24 +216,39 @@ class Table:
             raise MissingTableError(f"there is no table at {self.location}")
         return version
 
-    def _compatible(self) -> _Version:
-        version = self._current()
+    def _check_columns(self, version: _Version) -> None:
         if version.schema != self.layout.schema.jsonValue():
             raise TypeError(f"the table at {self.location} has other columns; replace it instead")
-        return version
+
+    def _check_unused(self) -> None:
+        """Starting a table among plain Parquet files would silently hide their rows."""
+        if files.last_matching(self.spark, self._path("{*.parquet,*=*}")):
+            raise FileExistsError(f"{self.location} holds other data; attach it to a new table")
 
     def _path(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.location}/{folder}"
 
+    def _read(self, version: _Version, days: Iterable | None) -> DataFrame:
+        wanted = version.folders if days is None else _with_undated(days)
+        paths = [self._path(folder) for day in wanted for folder in version.folders.get(day, [])]
+        return self._load(paths, StructType.fromJson(version.schema), self.layout.format)
+
     def _load(self, paths: list[str], schema: StructType, file_format: str) -> DataFrame:
         if not paths:
             return self.spark.range(0).select().to(schema)
         return self.spark.read.schema(schema).format(file_format).load(paths)
 
     def _swap(
-        self, days: Sequence, rows: DataFrame, logs: Logs, notes: Notes, **tallies: Column
+        self,
+        version: _Version,
+        days: Sequence,
+        rows: DataFrame,
+        logs: Logs,
+        notes: Notes,
+        **tallies: Column,
     ) -> dict[str, int]:
-        version, replaced = self._compatible(), _with_undated(days)
+        self._check_columns(version)
+        replaced = _with_undated(days)
         added, counts = self._write(rows, self.layout, gather=len(days) > _FEW_DAYS, **tallies)
         kept = {day: paths for day, paths in version.folders.items() if day not in replaced}
         self._publish(replace(version, folders=_joined(kept, added)), logs, notes)
@@ -262,6 +295,8 @@ class Table:
             notes=version.notes | dict(notes or {}),
         )
         files.create_text(self.spark, self._path(version.file), json.dumps(asdict(version)))
+        if self._pinned:
+            self._pinned = version
         self._register(version)
 
     def _register(self, version: _Version) -> None:

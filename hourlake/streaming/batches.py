@@ -19,6 +19,8 @@ from hourlake.sources.tables import Table
 # A backlog is worked off in batches of about this size.
 BATCH_BYTES = 64 * 2**30
 
+BATCHES_PER_REWRITE = 32
+
 
 def _landing_reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     # By default Spark ignores files that are a week older than the newest. None is too late here.
@@ -56,6 +58,19 @@ class Batch:
         """Whether ``table`` has yet to publish this batch's receipt."""
         return table.note(self.stream, -1) < self.number
 
+    def add_to(self, table: Table, rows: DataFrame) -> None:
+        """Append ``rows`` to ``table``, unless this batch already has.
+
+        Now and then their days are rewritten instead, so that small files don't pile up.
+        """
+        if not self.is_new_to(table):
+            return
+        if (self.number + 1) % BATCHES_PER_REWRITE:
+            table.append(rows, notes=self.receipt)
+        else:
+            days = table.days_of(rows)
+            table.replace_days(days, table.read(days).unionByName(rows), notes=self.receipt)
+
 
 @dataclass(frozen=True)
 class Schedule:

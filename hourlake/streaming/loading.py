@@ -42,8 +42,8 @@ def ingest_stream(
         fresh = batch.rows.join(earlier, "response_id", "left_anti")
         located = checkpoint(without_good_bodies(payloads.answers(fresh, locations)))
         if batch.is_new_to(raw):
-            load_answers(located, raw, batch.receipt)
-        seen.append(located, notes=batch.receipt)
+            load_answers(located, raw, notes=batch.receipt)
+        batch.add_to(seen, located.select(*_SEEN.schema.names))
 
     return schedule.start(responses, apply)
 

@@ -64,8 +64,7 @@ def _keep_current(
             return
         condensed = checkpoint(condense(batch.rows))
         history = _history_of(view, condensed, view.layout.day)
-        if batch.is_new_to(history):
-            history.append(condensed, notes=batch.receipt)
+        batch.add_to(history, condensed)
         days, touched = history.days_of(condensed), condensed.select(*groups).distinct()
         redone = derive(history.read(days).join(touched, list(groups), "left_semi"))
         untouched = view.read(days).join(touched, list(groups), "left_anti")
@@ -83,8 +82,7 @@ def recovery_stream(responses: DataFrame, failures: Table, schedule: Schedule) -
             return
         tried = service.attempts(batch.rows)
         history = _history_of(failures, tried, RESPONSES.day)
-        if batch.is_new_to(history):
-            history.append(tried, notes=batch.receipt)
+        batch.add_to(history, tried)
         # An answer can heal the previous day's failures, and a failure looks into the next day.
         days = _widened(history.days_of(tried), -1)
         matched = service.recoveries(history.read(_widened(days, 1)).distinct())

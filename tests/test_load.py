@@ -88,6 +88,16 @@ def test_a_second_restore_appends_nothing(spark, filled):
     assert cities(filled) == ["Lost", "Old", "Old", "Old"]
 
 
+def test_compacting_some_days_leaves_the_others_alone(spark, raw):
+    raw.append(frame(spark, [raw_row(hour=hour) for hour in (-48, -24, 0)] * 2))
+    middle = date(2024, 1, 14)
+    assert compact(raw, date(2024, 1, 1), first_day=middle, last_day=middle) == 1
+    assert_same_rows(
+        raw.read().groupBy("fecha").count(),
+        [("2024-01-13", 2), ("2024-01-14", 1), ("2024-01-15", 2)],
+    )
+
+
 def test_compaction_keeps_every_row_in_exactly_one_place(spark, odd_data, raw, stopped):
     original, keep_from = Dataset(spark, odd_data).raw, date(2024, 1, 10)
     size = raw.append(original)

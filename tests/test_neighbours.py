@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hourlake.analytics.spatial import regions
+from hourlake import schemas
+from hourlake.analytics import spatial
 from hourlake.operators import components, neighbours
 from hourlake.operators.neighbours import Neighbourhoods, nearest
 from tests.comparison import assert_same_rows
-from tests.rows import frame
+from tests.rows import NOW, frame, raw_row
 
 SCHEMA = "location_id bigint, lat double, lon double"
 
@@ -75,7 +76,17 @@ def test_nearest_agrees_with_measuring_every_pair(spark, places, km):
 def test_regions_agree_with_linking_every_pair(spark, places, km):
     labels = smallest_connected(km <= 25)
     expected = [(n, label, labels.count(label)) for n, label in enumerate(labels)]
-    assert_same_rows(regions(frame(spark, places, SCHEMA)), expected)
+    assert_same_rows(spatial.regions(frame(spark, places, SCHEMA)), expected)
+
+
+def test_filling_spreads_along_a_long_chain_from_both_ends(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "PASSES_PER_MERGE", 8)
+    chain = frame(spark, [(n, f"Town {n}", n * 0.15, 5.0) for n in range(61)], schemas.LOCATIONS)
+    ends = frame(spark, [raw_row("Town 0", temperature=2.0), raw_row("Town 60", temperature=8.0)])
+    filled = spatial.fill_from_neighbours(chain, ends, NOW.date())
+    assert filled.count() == 61 * 24
+    expected = [(n, 2.0, n) for n in range(30)] + [(60 - n, 8.0, n) for n in range(30)]
+    assert_same_rows(filled.dropna().drop("timestamp_hora"), [*expected, (30, 5.0, 30)])
 
 
 def test_components_of_a_graph_that_no_task_may_hold(spark, monkeypatch):

@@ -63,6 +63,24 @@ def test_a_failed_write_changes_nothing(spark, raw, stopped, write):
     assert (raw.note("mark"), raw.log("seen", "id bigint").count()) == (None, 0)
 
 
+def test_a_write_based_on_a_stale_read_fails(spark, raw):
+    raw.append(frame(spark, ROWS[:1]))
+    slow_job = raw.pinned()
+    slow_job.append(frame(spark, ROWS[1:2]))
+    raw.append(frame(spark, ROWS[2:]))
+    assert contents(slow_job) == ROWS[:2]
+    with pytest.raises(FileExistsError):
+        slow_job.replace(slow_job.read())
+    assert contents(raw) == ROWS
+
+
+def test_a_table_is_not_started_among_other_data(spark, raw):
+    frame(spark, ROWS).write.parquet(raw.location)
+    with pytest.raises(FileExistsError, match="holds other data"):
+        raw.append(frame(spark, ROWS))
+    assert read_rows(spark, raw.location, schemas.RAW).count() == 3
+
+
 def test_reading_a_day_finds_rows_by_label_or_by_date(spark, raw):
     misdated = raw_row(hour=-48, fecha="2024-01-15")
     odd = [misdated, raw_row(hour="../x=/y"), raw_row(hour=3, fecha=None), raw_row(fecha="")]
