@@ -29,12 +29,13 @@ def window_check(responses: DataFrame, zone: str = defaults.ZONE) -> DataFrame:
     local_today = clock.zoned_date(F.col("fetched_at"), zone)
     first_hour, last_hour = F.unix_date("start_date") * 24, F.unix_date("end_date") * 24 + 23
     expected = F.filter("labels", lambda label: hour_index(label).between(first_hour, last_hour))
-    todays = F.filter("labels", lambda label: label.startswith(F.col("local_today").cast("string")))
+    todays = F.filter("labels", lambda label: label.startswith(F.col("today_text")))
     return (
         payloads.decode(responses)
         .where("readable")
         .withColumns({"start_date": first, "end_date": last, "local_today": local_today})
         .withColumn("labels", F.array_distinct("labels"))
+        .transform(computed_once, "today_text", F.col("local_today").cast("string"))
         .select(
             "response_id",
             "start_date",

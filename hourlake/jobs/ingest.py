@@ -11,7 +11,7 @@ from hourlake import schemas
 from hourlake.jobs.snapshots import save_snapshot
 from hourlake.operators import payloads
 from hourlake.operators.sequences import Sequences, total
-from hourlake.session import checkpoint
+from hourlake.session import checkpoint, stored
 from hourlake.sources.tables import Logs, Notes, Table
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def ingest(
     loaded are recorded with the rows, in the same write.
     """
     located = checkpoint(payloads.answers(responses, locations).drop("body"))
-    runs = checkpoint(payloads.summarise_runs(located))
+    runs = stored(payloads.summarise_runs(located))
     sound = F.col("status") == payloads.RUN_LOADED
     runs_loaded, runs_failed, rows_fetched = runs.agg(
         F.count_if(sound), F.count_if(~sound), F.coalesce(F.sum("rows_fetched"), F.lit(0))
@@ -109,7 +109,7 @@ def pending_runs(responses: DataFrame, raw: Table, retry_failed: bool = False) -
     pending = runs.join(loaded_runs(raw), "run_id", "left_anti")
     if not retry_failed:
         pending = pending.join(failed_attempts(raw), runs.columns, "left_anti")
-    return checkpoint(pending)
+    return stored(pending)
 
 
 def responses_of(runs: DataFrame, responses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hourlake.defaults import APPEND, TRUNCATE
 from hourlake.operators import records
 from hourlake.operators.sequences import Sequences, maximum, total
-from hourlake.session import checkpoint
+from hourlake.session import checkpoint, stored
 from hourlake.sources.tables import Notes, Table
 
 log = logging.getLogger(__name__)
@@ -109,7 +109,7 @@ def load_batches(batches: DataFrame, lines: DataFrame, raw: Table) -> LoadResult
     """
     raw.ensure()
     turn = F.struct(F.unix_micros("submitted_at").alias("micros"), "batch_id")
-    classified = checkpoint(classify_batches(batches, lines).withColumn("turn", turn))
+    classified = stored(classify_batches(batches, lines).withColumn("turn", turn))
     last_truncation, refused = classified.agg(
         F.max(F.when(F.col("status") == REPLACED, F.col("turn"))),
         F.count_if(F.col("status").isin(BAD_MODE, REJECTED)),

@@ -1,22 +1,26 @@
 """JSON copies of a batch: saving one before a load, and recovering from them after a stop."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.operators.records import parse_arrays
+from hourlake.schemas import CITY, LOADED
 from hourlake.session import checkpoint
 from hourlake.sources.tables import Table
 
+# A restore sends at most this many hashes, of eight bytes each, to every executor.
+MAX_BROADCAST_LOADS = 2_000_000
+
 
 @dataclass(frozen=True)
 class RestoreResult:
-    """The rows that were ``recovered``, and the files ``skipped`` as incomplete or invalid."""
+    """The rows that were ``recovered``, and any files ``skipped`` as incomplete or invalid."""
 
     rows_recovered: int
     recovered: DataFrame
-    skipped: DataFrame
+    skipped: DataFrame | None = None
 
 
 def save_snapshot(rows: DataFrame, snapshot: Table) -> int:
@@ -24,18 +28,30 @@ def save_snapshot(rows: DataFrame, snapshot: Table) -> int:
     return snapshot.replace(rows, unless_empty=True)
 
 
-def restore(files: DataFrame, raw: Table) -> RestoreResult:
-    """Append the records in each ``file_text`` that the raw table lacks, once each.
+def restore_rows(saved: DataFrame, raw: Table) -> RestoreResult:
+    """Append the ``saved`` rows that the raw table lacks, once each.
 
     Rows are compared in all their columns, so a second restore finds nothing to add. Only the
-    days that the files cover are read from the table.
+    days that they cover are read from the table.
     """
-    parsed = checkpoint(parse_arrays(files))
-    saved = parsed.select(F.inline("records")).distinct()
     raw = raw.pinned()
     raw.ensure()
-    # The table is first cut down to the saved rows: that join can split its skewed side.
-    present = raw.read(raw.days_of(saved)).intersect(saved)
-    recovered = checkpoint(saved.subtract(present))
+    present = _from_the_same_loads(raw.read(raw.days_of(saved)), saved).distinct()
+    recovered = checkpoint(saved.distinct().subtract(present))
+    return RestoreResult(raw.append(recovered), recovered)
+
+
+def restore(files: DataFrame, raw: Table) -> RestoreResult:
+    """Restore from files whose ``file_text`` is one JSON array of records."""
+    parsed = checkpoint(parse_arrays(files))
     skipped = parsed.where(F.col("records").isNull()).drop("records")
-    return RestoreResult(raw.append(recovered), recovered, skipped)
+    return replace(restore_rows(parsed.select(F.inline("records")), raw), skipped=skipped)
+
+
+def _from_the_same_loads(rows: DataFrame, saved: DataFrame) -> DataFrame:
+    """Drop rows that can't equal a saved one, if the saved loads are few enough to broadcast."""
+    load = F.xxhash64(CITY, LOADED)
+    loads = checkpoint(saved.select(load.alias("load")).distinct())
+    if loads.count() > MAX_BROADCAST_LOADS:
+        return rows
+    return rows.join(F.broadcast(loads), load == F.col("load"), "left_semi")

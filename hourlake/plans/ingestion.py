@@ -9,7 +9,7 @@ from hourlake.functions.clock import fixed_now
 from hourlake.jobs import ingest
 from hourlake.jobs.fetch import fetch
 from hourlake.plans.workspace import AS_OF, Workspace
-from hourlake.session import checkpoint
+from hourlake.session import stored
 from hourlake.sources import layouts
 from hourlake.sources.dataset import Dataset
 from hourlake.sources.locations import build_requests, locations_or_default
@@ -58,7 +58,7 @@ def ingest_resume(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     midnight = fixed_now(now).replace(hour=0, minute=0, second=0, microsecond=0)
     unfinished = data.responses.where(F.col("fetched_at") >= midnight).select("run_id").distinct()
-    finished = data.responses.join(checkpoint(unfinished), "run_id", "left_anti")
+    finished = data.responses.join(stored(unfinished), "run_id", "left_anti")
     for visible in (finished, data.responses, data.responses):
         ingest.resume_ingest(visible, data.locations, workspace.raw())
     return ingest.loaded_runs(workspace.raw())

@@ -10,7 +10,7 @@ from hourlake.jobs.snapshots import save_snapshot
 from hourlake.operators.curation import with_band
 from hourlake.plans.ingestion_steps import observation_projection
 from hourlake.plans.workspace import Workspace
-from hourlake.session import checkpoint
+from hourlake.session import stored
 from hourlake.sources import catalog
 from hourlake.sources.dataset import Dataset
 
@@ -83,7 +83,7 @@ def replace_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines_of_batches(data: Dataset, condition: Column) -> DataFrame:
-    chosen = checkpoint(load.classify_batches(data.batches, data.lines).where(condition))
+    chosen = stored(load.classify_batches(data.batches, data.lines).where(condition))
     return data.lines.join(chosen, "batch_id", "left_semi")
 
 

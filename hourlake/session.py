@@ -61,8 +61,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet, by default inside the shared folder, and read them back.
 
-    Loops need this in place of ``checkpoint``, which hands on the plan's size estimate. Each
-    pass's joins square that number, until after some twenty passes planning itself stalls.
+    Files have a real size, whereas ``checkpoint`` hands on the plan's estimate. So Spark can tell
+    that a small side of a join is small before it shuffles the large one. Loops need this too:
+    each pass's joins square the estimate, until after some twenty passes planning itself stalls.
     """
     path = path or scratch_folder(rows.sparkSession)
     rows.write.parquet(path)

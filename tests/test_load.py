@@ -78,7 +78,9 @@ def test_a_snapshot_is_replaced_unless_the_batch_is_empty(spark, snapshot):
     assert cities(snapshot) == ["Second", "Second"]
 
 
-def test_a_second_restore_appends_nothing(spark, filled):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_second_restore_appends_nothing(spark, filled, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(snapshots, "MAX_BROADCAST_LOADS", broadcast_limit)
     saved = json.dumps([raw_row("Old"), raw_row("Lost"), raw_row("Lost")], indent=2)
     cut_off = json.dumps([raw_row("Half"), raw_row("Half")])[:-20]
     files = frame(spark, list(enumerate([saved, saved, cut_off])), "id int, file_text string")
