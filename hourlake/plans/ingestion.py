@@ -41,10 +41,15 @@ def fetch_live_weather(
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot every sound run, load it into a new raw table, and return the table."""
+    """Snapshot the sound runs, load them into a new raw table, and return the table.
+
+    The runs that failed are listed beside it in the workspace.
+    """
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     raw = workspace.raw(in_catalog=True)
-    if not ingest.ingest(data.responses, data.locations, raw, workspace.snapshot()).rows_loaded:
+    result = ingest.ingest(data.responses, data.locations, raw, workspace.snapshot())
+    workspace.report("failed_runs", result.failed_runs)
+    if not result.rows_loaded:
         raw.ensure()
     return raw.read()
 

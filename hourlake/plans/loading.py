@@ -1,6 +1,5 @@
 """Plans that load JSON into the raw table and look after that table."""
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,6 @@ from hourlake.plans.workspace import AS_OF, Workspace
 from hourlake.schemas import LABEL, LOADED
 from hourlake.sources.dataset import Dataset
 
-log = logging.getLogger(__name__)
-
 
 def batch_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all loader calls to a new raw table, and return the table."""
@@ -68,8 +65,7 @@ def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the snapshot records that never reached the raw table, and return them."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     result = snapshots.restore(data.snapshot_files, workspace.raw(data))
-    workspace.stored("skipped_files", result.skipped)
-    log.info("the files that were skipped are listed in %s", workspace.path("skipped_files"))
+    workspace.report("skipped_files", result.skipped)
     return result.recovered
 
 

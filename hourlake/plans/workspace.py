@@ -1,5 +1,6 @@
 """Where a plan keeps the tables that it stores."""
 
+import logging
 import uuid
 from datetime import UTC, datetime
 
@@ -13,6 +14,8 @@ from hourlake.sources.dataset import Dataset
 from hourlake.sources.layouts import Layout
 from hourlake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # Plans take this as the present unless told otherwise, which makes their results repeatable.
 AS_OF = datetime(2024, 1, 15, 12, tzinfo=UTC)
 
@@ -59,3 +62,8 @@ class Workspace:
     def stored(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result as Parquet and read it back."""
         return stored(rows, self.path(name))
+
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Write a side result for people to look at, and log where it is."""
+        rows.write.json(self.path(name))
+        log.info("%s are listed in %s", name.replace("_", " "), self.path(name))

@@ -56,7 +56,11 @@ def _keep_current(
     groups: Sequence[str],
     derive: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Keep ``view`` equal to ``derive`` of all rows so far. Each group must lie within one day."""
+    """Keep ``view`` equal to ``derive`` of all rows so far.
+
+    Each group must lie within one day. Repeated rows must not matter to ``derive``, because a
+    batch that is repeated after a stop may find itself in the history.
+    """
     view.ensure()
 
     def apply(batch: Batch) -> None:
@@ -64,9 +68,11 @@ def _keep_current(
             return
         condensed = checkpoint(condense(batch.rows))
         history = _history_of(view, condensed, view.layout.day)
-        batch.add_to(history, condensed)
+        history.ensure()
         days, touched = history.days_of(condensed), condensed.select(*groups).distinct()
-        redone = derive(history.read(days).join(touched, list(groups), "left_semi"))
+        earlier = history.read(days).join(touched, list(groups), "left_semi")
+        batch.add_to(history, condensed)
+        redone = derive(earlier.unionByName(condensed))
         untouched = view.read(days).join(touched, list(groups), "left_anti")
         view.replace_days(days, untouched.unionByName(redone), notes=batch.receipt)
 
