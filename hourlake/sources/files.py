@@ -1,5 +1,6 @@
 """Small file operations on whatever file system Spark is set up for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def literal(path: str) -> str:
+    """``path`` for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern, in ascending order."""
     system, target = _resolve(spark, pattern)
