@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.llm import frames
+from hourlake.llm.frames import text_function
 from hourlake.llm.words import Words, bounds_of, lists_of, ranges, slices, struct_of
 from hourlake.session import stored
 
@@ -169,7 +169,7 @@ def _searches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Iterator
     for number in range(blocks):
         own = (F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number) & (F.col("text") != "")
         block = _Block.of(items.where(own).distinct().toArrow().sort_by("item_id"), docs, rule)
-        yield frames.text_function(block.search, f"array<{_LEAK}>")("text")
+        yield text_function(block.search, f"array<{_LEAK}>")("text")
 
 
 def _frequencies(docs: DataFrame, wanted: Words) -> np.ndarray:

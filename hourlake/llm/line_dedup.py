@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.llm import frames
-from hourlake.llm.frames import broadcast_if_small
+from hourlake.llm.frames import broadcast_if_small, spare_name, text_function, with_fields
 from hourlake.llm.words import (
     GOLDEN,
     Words,
@@ -152,11 +151,11 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
     Earlier means in a document with a smaller id or further up in the same one, whether or not that
     line is a repeat itself. Words are what stands between ASCII white space, compared exactly.
     """
-    described = frames.text_function(
+    described = text_function(
         bound.describe, "struct<hash: bigint, checksum: int, anchors: array<bigint>, blank: boolean>"
     )
     lines = _lines(docs.select("doc_id", "text").dropna(subset="doc_id"))
-    lines = frames.with_fields(lines, described("line"))
+    lines = with_fields(lines, described("line"))
     lines = stored(lines.where(~F.col("blank")).select(*_PLACE, *_IDENTITY, "anchors"))
 
     firsts = _shared(lines, _IDENTITY, F.min(F.struct(*_PLACE)).alias("first"))
@@ -174,7 +173,7 @@ def drop_repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> Data
     Blank lines stay. A text may end up empty, and a null one stays null. Rows that share an id are
     taken to hold the same document and lose the same lines. Rows without an id take no part.
     """
-    gone, lines = frames.spare_name(docs, "_gone"), frames.spare_name(docs, "_lines")
+    gone, lines = spare_name(docs, "_gone"), spare_name(docs, "_lines")
     marked = docs.join(_by_document(repeated_lines(docs, bound), gone), "doc_id", "left")
     affected = F.col(gone).isNotNull()
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.llm import frames
+from hourlake.llm.frames import labelled_sample, text_function, uniform, with_fields
 from hourlake.llm.words import Words, bounds_of, lists_of, owners, ranges, slices, struct_of
 from hourlake.operators.columns import computed_once
 from hourlake.session import stored
@@ -47,7 +47,7 @@ class DomainModel:
     def classify(self, text: Column | str) -> Column:
         """A text's ``n_tokens`` and ``membership``. Without words, that is the domains' prior."""
         returns = "struct<n_tokens: bigint, membership: array<double>>"
-        return frames.text_function(self._classify, returns)(text)
+        return text_function(self._classify, returns)(text)
 
     def _classify(self, texts: pa.Array) -> pa.Array:
         words = Words.folded(texts)
@@ -111,7 +111,7 @@ def fit_domains(
                 np.add.at(seen, domain * _FEATURES + _features(words), 1)
         yield pa.record_batch({"cell": np.flatnonzero(seen), "count": seen[seen > 0]})
 
-    sample = frames.labelled_sample(docs, known, "number", max_examples)
+    sample = labelled_sample(docs, known, "number", max_examples)
     partial = sample.mapInArrow(count, "cell bigint, count bigint")
     totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(domains), _FEATURES))
@@ -196,11 +196,11 @@ def with_rates(
     membership. Repeated rows each count, and are drawn together. Null ids are drawn by their text.
     """
     classified = model.classify("text")
-    members = stored(frames.with_fields(docs.select("text"), classified).drop("text"))
+    members = stored(with_fields(docs.select("text"), classified).drop("text"))
     mixture = fit_mixture(members, [weights.get(d, 0) for d in model.domains], tokens, max_rate)
-    draw = frames.uniform(F.lit("mixture"), F.lit(seed), F.coalesce("doc_id", F.xxhash64("text")))
+    draw = uniform(F.lit("mixture"), F.lit(seed), F.coalesce("doc_id", F.xxhash64("text")))
     return (
-        frames.with_fields(docs, classified)
+        with_fields(docs, classified)
         .withColumn("rate", mixture.rate(F.col("membership")))
         .withColumn("copies", F.ceil(F.col("rate") - draw).cast("int"))
     )

@@ -6,8 +6,6 @@ and joined to the message that first wrote them, which tells who answers whom. T
 is then cut into *dialogues*: straight lines of replies, as a chat model needs them.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -177,15 +175,16 @@ def _quoted_sources(lines: DataFrame) -> DataFrame:
 
 def _follow_to_the_top(hops: DataFrame) -> DataFrame:
     """Extend each run's hop to the start of its dialogue. Every pass doubles the hops' reach."""
-    pending, arrived = stored(hops), []
+    pending = stored(hops)
+    arrived = pending.limit(0)
     while not pending.isEmpty():
-        onward = pending.toDF("thread", "top", "next_top", "next_steps")
+        onward = pending.union(arrived).toDF("thread", "top", "next_top", "next_steps")
         joined = stored(pending.join(onward, ["thread", "top"], "left"))
-        arrived.append(joined.where(F.col("next_top").isNull()).select(*hops.columns))
+        arrived = arrived.union(joined.where(F.col("next_top").isNull()).select(*hops.columns))
         pending = joined.dropna(subset="next_top").select(
             "thread",
             "run",
             F.col("next_top").alias("top"),
             (F.col("steps") + F.col("next_steps")).alias("steps"),
         )
-    return reduce(DataFrame.union, arrived, pending)
+    return arrived

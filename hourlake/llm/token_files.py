@@ -103,7 +103,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per section: where it lies, and the tokens in it and before it."""
-    return spark.read.schema(f"{_SECTIONS}, start bigint").parquet(f"{folder}/index")
+    return spark.read.schema(f"{_SECTIONS}, start bigint").parquet(files.literal(f"{folder}/index"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

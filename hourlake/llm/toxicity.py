@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.llm import frames
+from hourlake.llm.frames import labelled_sample, spare_name, text_function
 from hourlake.llm.words import Words, bounds_of, hash_ranges, lists_of, owners, slices, struct_of
 from hourlake.operators.columns import computed_once
 from hourlake.session import stored
@@ -59,7 +59,7 @@ class Lexicon:
         """A text's ``n_words`` and its maximal ``segments``."""
         segment = "struct<start: bigint, end: bigint, log_odds: double>"
         returns = f"struct<n_words: bigint, segments: array<{segment}>>"
-        return frames.text_function(self._scan, returns)(text)
+        return text_function(self._scan, returns)(text)
 
     def _scan(self, texts: pa.Array) -> pa.Array:
         words = Words.folded(texts)
@@ -133,9 +133,9 @@ def fit_toxicity(
     the ``max_cues`` most telling tokens. Null ids and labels are ignored, and an id with both
     labels is toxic. Without toxic examples, the model finds nothing toxic.
     """
-    sample = frames.labelled_sample(docs, labels, "toxic", max_examples)
+    sample = labelled_sample(docs, labels, "toxic", max_examples)
     examples = stored(
-        sample.withColumn("family", frames.text_function(_least_shingle, "bigint")("text"))
+        sample.withColumn("family", text_function(_least_shingle, "bigint")("text"))
         .groupBy("family", (F.col("label").cast("int") > 0).alias("toxic"))
         .agg(F.min("text").alias("text"))
         .select("text", "toxic", F.pmod("family", F.lit(_FOLDS)).alias("fold"))
@@ -165,7 +165,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0
     count code points from 0, end excluded. Only the text is looked at and nothing is shuffled, so
     repeated rows score alike. A null or empty text has the lowest score and no passages.
     """
-    name = frames.spare_name(docs, "_scanned")
+    name = spare_name(docs, "_scanned")
     scanned = F.col(name)
     logit = model.intercept + model.slope * model.chance.evidence(scanned)
     rated = F.transform(
