@@ -5,9 +5,11 @@ value, keeps half-read documents and turns numbers into text. ``strict_json`` cl
 two holes. Members that must be text are decoded as ``variant`` and checked with ``json_type``.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from hourlake.schemas import schema_of
 
@@ -17,18 +19,32 @@ _STANDARD_JSON_ONLY = {
     "allowNonNumericNumbers": "false",
 }
 
+# A member name that no input can know.
+_SECRET = f"_{secrets.token_hex(8)}"
+
 
-def strict_json(text: Column, schema: DataType) -> Column:
+def strict_json(text: Column, schema: StructType | ArrayType) -> Column:
     """Decode ``text``; null unless it is exactly one JSON value that fits ``schema``.
 
-    The text is parsed inside an envelope, which trailing characters break or close early.
+    The schema is that of an object or of an array of objects. The text is parsed as the first
+    element of an array whose second is a secret marker. Anything after the value displaces the
+    marker, and the text can neither forge it nor reopen the array, whose name is secret too.
     """
-    envelope = schema_of({"items": ArrayType(schema), "end": BooleanType(), "broken": StringType()})
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"end":true}'))
+    is_array = isinstance(schema, ArrayType)
+    members = schema.elementType if is_array else schema
+    marked, marker = StructType([*members, StructField(_SECRET, BooleanType())]), f'{{"{_SECRET}":true}}'
+    if is_array:
+        marked, marker = ArrayType(marked), f"[{marker}]"
+    envelope = schema_of({_SECRET: ArrayType(marked), "broken": StringType()})
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{marker}]}}"))
+
+    def unmarked(value: Column) -> Column:
+        return value.dropFields(_SECRET)
 
     def unwrap(parsed: Column) -> Column:
-        intact = parsed["broken"].isNull() & parsed["end"] & (F.size(parsed["items"]) == 2)
-        return F.when(intact, F.get(parsed["items"], 0))
+        value, last = F.get(parsed[_SECRET], 0), F.get(parsed[_SECRET], 1)
+        intact = parsed["broken"].isNull() & (F.get(last, 0) if is_array else last)[_SECRET]
+        return F.when(intact, F.transform(value, unmarked) if is_array else unmarked(value))
 
     # Passing the result to a lambda parses once, however often ``unwrap`` refers to it.
     results = F.array(F.from_json(wrapped, envelope, _STANDARD_JSON_ONLY))

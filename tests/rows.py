@@ -60,3 +60,7 @@ def response(response_id: int, text: str | None = body(), **others) -> dict:
         | {"days_back": 1, "http_status": 200, "duration_ms": 80, "body": text}
         | others
     )
+
+
+# Made-up endings that try to close whatever a parser may have put around the text before them.
+FORGED_TAILS = [',null],"end":true} garbage', ',null],"x":[1', ",{}]}", '],"items":[{}', ",[{}]]}"]

@@ -2,7 +2,7 @@
 
 from hourlake import schemas
 from hourlake.operators import payloads
-from tests.rows import body, frame, label, response
+from tests.rows import FORGED_TAILS, body, frame, label, response
 
 PLACES = [(1, "Málaga", 36.7, -4.4), (2, None, 0.0, 0.0)]
 
@@ -36,6 +36,7 @@ def test_each_response_gets_the_first_outcome_that_applies(spark):
     malformed += [body(weather_code=[3.0]), body(precipitation=["1"]), body(precipitation=["NaN"])]
     malformed += [body(precipitation=[float("nan")]), body(time=["2024-01-15"]), body(time=[None])]
     malformed += [body(time=[20240115000800]), body(time=[[label(1)]]), body(time=label(1))]
+    malformed += [body() + tail for tail in FORGED_TAILS]
     cases = [
         ("ok", {"body": f" \n{body()}\r\n", "http_status": 304, "failure": "timeout"}),
         ("timeout", {"http_status": None, "failure": "timeout"}),

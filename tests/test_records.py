@@ -6,7 +6,7 @@ import random
 from hourlake import schemas
 from hourlake.operators import records
 from tests.comparison import assert_same_rows
-from tests.rows import frame, raw_row
+from tests.rows import FORGED_TAILS, frame, raw_row
 
 PYTHON_TYPES = {"string": (str,), "bigint": (int,), "double": (float, int)}
 TYPES = {name: PYTHON_TYPES[kind.simpleString()] for name, kind in schemas.RAW_TYPES.items()}
@@ -47,6 +47,7 @@ def damaged_lines() -> list[str]:
     for at in range(len(whole) + 1):
         lines += [whole[:at] + "x", whole[:at] + whole[at + 1 :]]
         lines += [whole[:at] + scrap + whole[at:] for scrap in scraps]
+    lines += [whole + tail for tail in FORGED_TAILS]
     return [*lines, '{"ciudad": null, "timestamp_hora": "b", "ciudad": "twice"}']
 
 
@@ -63,6 +64,7 @@ def test_an_array_file_is_taken_whole_or_not_at_all(spark):
     good = json.dumps([raw_row(), raw_row(hour=9)], indent=2)
     bad = [good[:-1], good + "]", "", json.dumps(raw_row()), json.dumps([raw_row(), None])]
     bad += [json.dumps([raw_row(), raw_row(hora=1.5)]), json.dumps([raw_row(), raw_row(None)])]
+    bad += [good + tail for tail in FORGED_TAILS]
     files = frame(spark, [(text,) for text in [good, "[]", *bad]], "file_text string")
     found = [row.records for row in records.parse_arrays(files).collect()]
     assert [record.asDict() for record in found[0]] == [raw_row(), raw_row(hour=9)]
