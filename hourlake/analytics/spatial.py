@@ -14,7 +14,7 @@ from hourlake.operators import series
 from hourlake.operators.columns import computed_once
 from hourlake.operators.components import with_components
 from hourlake.operators.joins import lookup
-from hourlake.operators.neighbours import SITE, Neighbourhoods, nearest
+from hourlake.operators.neighbours import PATCH, SITE, Neighbourhoods, links, nearest
 from hourlake.operators.versions import HOUR, readings
 from hourlake.schemas import CITY, LABEL, LATITUDE, LONGITUDE, PRECIPITATION, TEMPERATURE
 from hourlake.session import checkpoint, stored
@@ -56,7 +56,7 @@ def nearest_locations(locations: DataFrame, count: int = 3, radius_km: float = 5
 def regions(locations: DataFrame, hop_km: float = 25) -> DataFrame:
     """Group the locations that are connected by hops of at most ``hop_km``, however many."""
     placed = locations.where(_is_placed()).select("location_id", *SITE)
-    edges = Neighbourhoods.of(placed, hop_km).links(placed, "location_id")
+    edges = links(placed, "location_id", hop_km)
     grouped = checkpoint(with_components(placed.drop(*SITE), "location_id", _by_tile(edges)))
     sizes = grouped.groupBy("component").agg(
         F.min("location_id").alias("region_id"), F.count("*").alias("region_size")
@@ -71,13 +71,14 @@ def rain_systems(raw: DataFrame, hop_km: float = 25) -> DataFrame:
     wet = _sited_readings(raw, PRECIPITATION).where(F.col(PRECIPITATION) >= WET_MM)
     wet = checkpoint(wet.withColumn("reading", F.monotonically_increasing_id()))
     placed = wet.where(_is_placed())
-    in_space = Neighbourhoods.of(placed, hop_km).links(placed, "reading", [HOUR])
+    in_space = links(placed, "reading", hop_km, [HOUR])
     in_time = series.over_hours(
         wet.withColumnRenamed("reading", "a"),
         lambda hours: {"b": series.at_offset("a", -1, hours)},
         before=1,
     ).where(F.col("b").isNotNull())
-    edges = _by_tile(in_space.unionByName(in_time), F.floor(F.col(HOUR) / _TILE_HOURS))
+    edges = in_space.union(in_time.select(*in_space.columns))
+    edges = _by_tile(edges, F.floor(F.col(HOUR) / _TILE_HOURS))
     start = F.min(F.struct("first_hour", CITY))
     return (
         with_components(wet, "reading", edges)
@@ -192,34 +193,33 @@ def fill_from_neighbours(
     Values spread one hop per pass, as the mean of the neighbours that have one, until nothing
     more can be filled. ``fill_round`` is the number of hops from a real reading. A gap that is
     still open had no valued neighbour before, so each pass only offers the last pass's values.
+    Their neighbours are new unless one of the last two passes filled them, so gaps that nothing
+    reaches are never touched.
     """
-    value, slot = F.col(TEMPERATURE), ["location_id", *SITE, HOUR]
+    value, cell = F.col(TEMPERATURE), ["location_id", HOUR]
+    slot = [*cell, *SITE]
     placed = locations.where(_is_placed())
     near = Neighbourhoods.of(placed, hop_km)
     measured = readings(raw.where(F.col(LABEL).startswith(day.isoformat())), TEMPERATURE)
     hours = F.sequence(F.lit(first_hour_of(day)).cast("long"), F.lit(first_hour_of(day) + 23))
     slots = placed.withColumn(HOUR, F.explode(hours))
-    state = lookup(slots, measured.withColumnRenamed(CITY, "city"), ["city", HOUR])
-
-    finished, hops = [], 0
-    while True:
-        state = stored(state.select(*slot, TEMPERATURE))
-        fresh, gaps = state.where(value.isNotNull()), state.where(value.isNull()).drop(TEMPERATURE)
-        if fresh.isEmpty():
-            break
-        finished.append(fresh.withColumn("fill_round", F.lit(hops)))
-        if len(finished) > PASSES_PER_MERGE:
-            finished[1:] = [checkpoint(reduce(DataFrame.union, finished[1:]).hint("rebalance"))]
+    valued = measured.where(value.isNotNull()).withColumnRenamed(CITY, "city")
+    fresh = stored(lookup(slots, valued, ["city", HOUR], "inner").select(*slot, TEMPERATURE))
+
+    finished, before, hops = [fresh.withColumn("fill_round", F.lit(0))], fresh.limit(0), 0
+    while not fresh.isEmpty():
         offers = near.gather(fresh, [HOUR], F.sum(value).alias("sum"), F.count("*").alias("n"))
-        state = (
-            near.around(gaps, offers, [HOUR])
-            .unionByName(gaps, allowMissingColumns=True)
-            .groupBy(*slot)
+        means = (
+            near.reach.join(offers, PATCH)
+            .groupBy(*SITE, HOUR)
             .agg((F.sum("sum") / F.sum("n")).alias(TEMPERATURE))
         )
-        hops += 1
+        reached = placed.join(means, SITE).join(fresh.union(before), cell, "left_anti")
+        before, fresh, hops = fresh, stored(reached.select(*slot, TEMPERATURE)), hops + 1
+        finished.append(fresh.withColumn("fill_round", F.lit(hops)))
+        if len(finished) > PASSES_PER_MERGE:
+            finished[1:] = [checkpoint(reduce(DataFrame.union, finished[1:]).hint("rebalance"))]
 
-    never = state.withColumn("fill_round", F.lit(None).cast("int"))
-    return reduce(DataFrame.union, finished, never).select(
+    return slots.join(reduce(DataFrame.union, finished), cell, "left").select(
         "location_id", label_of(F.col(HOUR)).alias(LABEL), TEMPERATURE, "fill_round"
     )

@@ -4,7 +4,11 @@ Rows are located by ``lat`` and ``lon``, and all rows with the same coordinates
 The disc around a site is tiled exactly by *patches*. In thinly settled country each patch is a
 single site. A crowded grid cell that lies wholly in the disc is one patch, however many sites it
 holds, and a crowded cell on the disc's rim is split until that is decided. Callers aggregate per
-patch first, so a dense cluster costs its size and not its square.
+patch first. A cluster narrower than the radius then costs its size. In a wider one each site also
+meets the sites along its disc's rim, whose number grows with the square root of the density.
+
+Where only connection or the nearest few matter, ``links`` and ``nearest`` cost the same per site
+at any density.
 """
 
 from collections.abc import Sequence
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from hourlake.functions import geo
 from hourlake.operators.joins import lookup
 from hourlake.operators.versions import top_per_key
-from hourlake.session import checkpoint
+from hourlake.session import checkpoint, stored
 
 SITE = ["lat", "lon"]
 PATCH = "patch"
@@ -91,11 +95,73 @@ class Neighbourhoods:
         """Pair each row with what was gathered for its ``by`` in its disc, itself included."""
         return lookup(rows.join(self.reach, SITE), gathered, [PATCH, *by], "inner").drop(PATCH)
 
-    def links(self, rows: DataFrame, node: str, by: Sequence[str] = ()) -> DataFrame:
-        """Edges ``a``, ``b`` that connect the rows exactly as all pairs within the radius would."""
-        leaders = self.gather(rows, by, F.min(node).alias("b"))
-        paired = self.around(rows, leaders, by).withColumnRenamed(node, "a")
-        return paired.where(F.col("a") != F.col("b"))
+
+def links(rows: DataFrame, node: str, radius_km: float, by: Sequence[str] = ()) -> DataFrame:
+    """Edges ``a``, ``b`` that connect rows with equal ``by`` as all pairs within the radius would.
+
+    Cells are so small that all rows in one are neighbours. So each row is linked to its cell's
+    leader, and two cells need one edge if any of their sites are close enough. One site of each
+    mostly shows that. Otherwise the cells are split until one of a pair is small enough to measure.
+    Each edge also has ``by`` and a site near it.
+    """
+    chord = geo.chord_km(radius_km)
+    edge = (chord - _TOLERANCE_KM) / 3**0.5
+    placed = _positioned(rows.select(node, *SITE, *by)).withColumn("cell", geo.cell(edge))
+    leaders = placed.groupBy("cell", *by).agg(F.min(node).alias("leader"))
+    members = stored(lookup(placed, leaders, ["cell", *by]).drop("cell"))
+    edges = [members.select(F.col(node).alias("a"), F.col("leader").alias("b"), *SITE, *by)]
+
+    def key(size: float) -> Column:
+        return F.struct("leader", geo.cell(size).alias("cell"))
+
+    def boxes(size: float, name: str) -> DataFrame:
+        corners = (f(axis).alias(f"{f.__name__}_{axis}") for f in (F.min, F.max) for axis in geo.AXES)
+        box = F.struct("key", F.count("*").alias("n"), F.min(F.struct(*SITE)).alias("site"), *corners)
+        cells = members.withColumns({"key": key(size), f"{name}_parent": key(2 * size)})
+        return cells.groupBy("key", f"{name}_parent", *by).agg(box.alias(name)).drop("key")
+
+    def located(name: str) -> DataFrame:
+        return _positioned(boxes(edge, name).select(name, f"{name}.site.*", *by))
+
+    # Sites of two cells that can be linked are at most three radii apart.
+    pairs = (
+        located("one")
+        .select("one", *by, F.explode(geo.cells_around(6 * radius_km)).alias("area"))
+        .join(located("two").select("two", *by, geo.cell(6 * radius_km).alias("area")), ["area", *by])
+        .where(F.col("one.key.leader") < F.col("two.key.leader"))
+    )
+    ends = {"a": F.col("one.key.leader"), "b": F.col("two.key.leader")}
+    between = geo.distance_km(*(F.col(f"{box}.site.{n}") for box in ("one", "two") for n in SITE))
+    while True:
+        pairs = pairs.select("one", "two", *by).where(_between_boxes() <= chord + _TOLERANCE_KM)
+        pairs = stored(pairs.withColumns(ends))
+        linked = pairs.where(between <= radius_km).select("a", "b", "one.site.*", *by)
+        undecided = pairs.join(linked, ["a", "b"], "left_anti")
+        small = (F.least("one.n", "two.n") <= CROWD) | F.lit(edge < _TOLERANCE_KM)
+        sites = members.select(key(edge).alias("key"), *SITE).distinct()
+        measured = (
+            undecided.where(small & (F.col("one.n") + F.col("two.n") > 2))
+            .join(sites, F.col("one.key") == F.col("key"))
+            .join(sites.toDF("other", "other_lat", "other_lon"), F.col("two.key") == F.col("other"))
+            .where(_km_to_other() <= radius_km)
+        )
+        edges.append(linked.union(measured.select(*linked.columns)).dropDuplicates(["a", "b"]))
+        crowded = undecided.where(~small).select(*by, "one.key", F.col("two.key").alias("other"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, edges).where(F.col("a") != F.col("b"))
+        edge /= 2
+        pairs = crowded.join(boxes(edge, "one").drop(*by), F.col("key") == F.col("one_parent"))
+        pairs = pairs.join(boxes(edge, "two").drop(*by), F.col("other") == F.col("two_parent"))
+
+
+def _between_boxes() -> Column:
+    """The least straight distance between the boxes ``one`` and ``two``."""
+
+    def beyond(first: str, second: str, axis: str) -> Column:
+        return F.col(f"{first}.min_{axis}") - F.col(f"{second}.max_{axis}")
+
+    gaps = ((beyond("one", "two", axis), beyond("two", "one", axis)) for axis in geo.AXES)
+    return _length([F.greatest(*gap, F.lit(0.0)) for gap in gaps])
 
 
 def _positioned(rows: DataFrame) -> DataFrame:

@@ -65,6 +65,12 @@ def test_a_dense_cluster_costs_its_size_and_not_its_square(spark):
     assert near.reach.count() <= 8 * len(cluster)
 
 
+def test_links_grow_with_the_sites_of_a_wide_dense_area(spark):
+    for count in (1000, 4000):
+        sites = [(n, *site) for n, site in enumerate(scattered(random.Random(5), count, 0, 0, 0.5))]
+        assert neighbours.links(frame(spark, sites, SCHEMA), "location_id", 25).count() < count + 700
+
+
 def test_nearest_agrees_with_measuring_every_pair(spark, places, km):
     expected = []
     for own, distances in enumerate(km):
@@ -73,10 +79,12 @@ def test_nearest_agrees_with_measuring_every_pair(spark, places, km):
     assert_same_rows(nearest(frame(spark, places, SCHEMA), "location_id", 3, 50), expected)
 
 
-def test_regions_agree_with_linking_every_pair(spark, places, km):
-    labels = smallest_connected(km <= 25)
+@pytest.mark.parametrize(("crowd", "hop_km"), [(neighbours.CROWD, 25), (1, 25), (1, 9)])
+def test_regions_agree_with_linking_every_pair(spark, places, km, monkeypatch, crowd, hop_km):
+    monkeypatch.setattr(neighbours, "CROWD", crowd)
+    labels = smallest_connected(km <= hop_km)
     expected = [(n, label, labels.count(label)) for n, label in enumerate(labels)]
-    assert_same_rows(spatial.regions(frame(spark, places, SCHEMA)), expected)
+    assert_same_rows(spatial.regions(frame(spark, places, SCHEMA), hop_km), expected)
 
 
 def test_filling_spreads_along_a_long_chain_from_both_ends(spark, monkeypatch):
