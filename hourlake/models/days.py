@@ -19,6 +19,8 @@ from hourlake.session import checkpoint
 # Values are held within this before they are squared, so that no sum overflows.
 _HUGE = 1e100
 
+_IMPOSSIBLE = "impossible_hours"
+
 
 def cluster_days(raw: DataFrame, count: int = 6, fewest_hours: int = 20) -> DataFrame:
     """Sort city-days into ``count`` types by k-means on four standardised features."""
@@ -85,14 +87,13 @@ def _all_in_use(points: DataFrame, axes: Sequence[str], centres: list, count: in
 def score_days(raw: DataFrame) -> DataFrame:
     """Score how unusual each city-day is, and name the feature that stands out most.
 
-    A day is described by its departures from its city's median day. The score is their
-    Mahalanobis distance, so values that are each ordinary but don't belong together score high
-    too. An ordinary day scores about 2 to 3.
+    A day is described by its departures from what is usual in its city, and by the share of its
+    hours that hold an impossible value. The score is their Mahalanobis distance, so values that
+    are each ordinary but don't belong together score high too. An ordinary day scores about 2 to 3.
     """
-    air, felt, humidity, rain, wind = (
-        clamp(F.col(name), -1000, 1000)
-        for name in (TEMPERATURE, FELT, HUMIDITY, PRECIPITATION, WIND_SPEED)
-    )
+    measures = TEMPERATURE, FELT, HUMIDITY, PRECIPITATION, WIND_SPEED
+    air, felt, humidity, rain, wind = (clamp(F.col(name), -1000, 1000) for name in measures)
+    impossible = F.greatest(*(F.col(name).isNotNull() & ~is_possible(name) for name in measures))
     features = {
         "temp_mean": F.avg(air),
         "temp_range": F.max(air) - F.min(air),
@@ -102,18 +103,15 @@ def score_days(raw: DataFrame) -> DataFrame:
         "precipitation": F.asinh(F.sum(rain)),
         "wind_mean": F.avg(wind),
         "wind_range": F.max(wind) - F.min(wind),
+        _IMPOSSIBLE: F.avg(impossible.cast("double")),
     }
     names = list(features)
     days = checkpoint(
-        readings(raw, TEMPERATURE, FELT, HUMIDITY, PRECIPITATION, WIND_SPEED)
+        readings(raw, *measures)
         .groupBy(CITY, local_date())
         .agg(F.count("*").alias("n_hours"), *(value.alias(n) for n, value in features.items()))
     )
-    usual = days.groupBy(CITY).agg(
-        *(F.percentile_approx(name, 0.5, 100).alias(f"usual_{name}") for name in names)
-    )
-    departures = {n: F.coalesce(F.col(n) - F.col(f"usual_{n}"), F.lit(0.0)) for n in names}
-    days = checkpoint(lookup(days, usual, [CITY]).withColumns(departures).select(*days.columns))
+    days = checkpoint(_departures(days, [name for name in names if name != _IMPOSSIBLE]))
 
     # The days sought would inflate the covariance and hide, so it is estimated again without them.
     rough = _covariance(days, names)
@@ -131,6 +129,26 @@ def score_days(raw: DataFrame) -> DataFrame:
     )
 
 
+def _departures(days: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Subtract from each feature its mean over the city's *other* days without impossible values.
+
+    The median day of all cities counts as one more such day, so a town with one day, or with none
+    that is sound, is held against the rest. No day counts as more extreme than 1 in 100 of all.
+    """
+    sound = F.col(_IMPOSSIBLE) == 0
+    spreads = days.where(sound).agg(*(F.percentile_approx(n, [0.01, 0.5, 0.99]) for n in names))
+    totals, departures = [], {}
+    for name, spread in zip(names, spreads.first()):
+        low, pooled, high = spread or (0.0, 0.0, 0.0)
+        own = F.when(sound, clamp(F.col(name), low, high))
+        totals += [F.sum(own).alias(f"sum_{name}"), F.count(own).alias(f"count_{name}")]
+        others = F.zeroifnull(f"sum_{name}") - F.zeroifnull(own)
+        usual = (others + pooled) / (F.col(f"count_{name}") + own.isNull().cast("int"))
+        departures[name] = F.zeroifnull(F.col(name) - usual)
+    cities = days.groupBy(CITY).agg(*totals)
+    return lookup(days, cities, [CITY]).withColumns(departures).select(*days.columns)
+
+
 def _covariance(rows: DataFrame, names: Sequence[str]) -> np.ndarray:
     """Second moments about zero, with a floor that keeps the matrix invertible."""
     upper = np.triu_indices(len(names))

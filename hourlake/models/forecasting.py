@@ -114,13 +114,14 @@ def rain_probability(raw: DataFrame, cutoff: date, ahead: int = 3) -> DataFrame:
 
 
 def correct_first_forecasts(
-    raw: DataFrame, cutoff: date, zone: str = defaults.ZONE, fewest: int = 30
+    raw: DataFrame, cutoff: date, zone: str = defaults.ZONE, prior_hours: int = 10
 ) -> DataFrame:
     """Predict the final temperature of each revised hour from its first load.
 
-    The correction is the median revision of past hours that were loaded equally far ahead, given
-    at least ``fewest`` of them. A first temperature far from its own felt temperature is a
-    glitch; such hours start from the felt one and have a correction of their own.
+    The correction is the median revision of past hours that were loaded equally far ahead. It is
+    pulled towards the median of all past hours with the weight of ``prior_hours``, so a rare or
+    new lead is corrected too. A first temperature far from its own felt temperature is a glitch;
+    such hours start from the felt one and have a correction of their own.
     """
     first, final = F.col("first"), F.col("final")
     usable = computed_once(raw, "seconds", clock.stamp_seconds(F.col(LOADED))).where(
@@ -145,13 +146,12 @@ def correct_first_forecasts(
             (F.col(HOUR) < first_hour_of(cutoff)).alias("past"),
         )
     )
-    revision = F.percentile_approx(F.col("final_temp") - F.col("start"), 0.5, 1000)
-    corrections = (
-        hours.where("past")
-        .groupBy("case")
-        .agg(F.when(F.count("*") >= fewest, clamp(revision, -_GLITCH, _GLITCH)).alias("correction"))
-    )
-    corrected = F.col("start") + F.coalesce("correction", F.lit(0.0))
+    median = F.percentile_approx(F.col("final_temp") - F.col("start"), 0.5, 1000)
+    revision, count = clamp(median, -_GLITCH, _GLITCH), F.count("*")
+    pooled = hours.where("past").agg(revision).first()[0] or 0.0
+    shrunk = (count * revision + prior_hours * pooled) / (count + prior_hours)
+    corrections = hours.where("past").groupBy("case").agg(shrunk.alias("correction"))
+    corrected = F.col("start") + F.coalesce("correction", F.lit(pooled))
     return lookup(hours.where(~F.col("past")), corrections, ["case"]).select(
         *KEY, "first_temp", "final_temp", corrected.alias("corrected_temp")
     )

@@ -1,42 +1,48 @@
 """Lasting steps in a city's temperatures that its neighbours don't share.
 
-Weather moves all nearby towns together, so a step in one town's difference from the others
-points to a change in its data, such as moved coordinates. The step also shows, weakened and
-reversed, in each neighbour's difference. As in climate homogenisation, a step is therefore only
-believed if it can't be such an echo. It is taken out of the series and the search is repeated
-until no step remains.
+Weather moves all nearby towns together, so a step in the difference between two towns points to
+a change in the data of one, such as moved coordinates. As in pairwise homogenisation (Menne and
+Williams, 2009), it is pinned on the town that shows it against most of its nearest neighbours,
+the strongest first. It is taken out of the series and the search is repeated until none remains.
+
+Two towns are compared on the hours that both have, and a day with the nearest days on each side
+that they share. So short and missing days neither hide a step nor fake one.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.analytics.spatial import placed_temperatures
 from hourlake.functions.labels import date_of, hour_of_day
 from hourlake.functions.measures import is_possible
-from hourlake.operators.neighbours import SITE, Neighbourhoods
-from hourlake.operators.sequences import Sequences, total
-from hourlake.operators.series import at_offset, over_hours
+from hourlake.operators.columns import computed_once
+from hourlake.operators.neighbours import SITE, nearest
 from hourlake.operators.versions import HOUR
 from hourlake.schemas import CITY, TEMPERATURE
-from hourlake.session import checkpoint, stored
+from hourlake.session import stored
 
-_FEWEST_HOURS = 20
+# With a single neighbour, a step could be either town's.
 _FEWEST_NEIGHBOURS = 2
 
 
 def find_level_shifts(
-    raw: DataFrame, smallest: float = 2.0, days_each_side: int = 3, radius_km: float = 50
+    raw: DataFrame,
+    smallest: float = 2.0,
+    days_each_side: int = 3,
+    radius_km: float = 50,
+    neighbours: int = 16,
 ) -> DataFrame:
     """One row per shift of at least ``smallest`` °C, and one without a date for each other city.
 
-    ``shift_date`` is the first day at the new level and ``shift_c`` is what to subtract from
-    then on. ``days_tested`` tells a clean city from one with too little history or company.
+    ``shift_date`` is the first day with data at the new level and ``shift_c`` is what to subtract
+    from then on. ``days_tested`` tells a clean city from one with too little history or company.
     """
-    days = checkpoint(_daily_means(raw))
-    near = Neighbourhoods.of(days, radius_km)
-    steps = checkpoint(_relative_steps(days, near, days_each_side))
+    days = stored(_days(raw))
+    pairs = stored(_pairs(days, neighbours, radius_km))
+    differences = stored(_differences(days, pairs))
+    steps = stored(_steps(differences, smallest, days_each_side))
     tested = (
         days.select(CITY, F.lit(0).alias("tested"))
         .union(steps.select(CITY, F.lit(1)))
@@ -46,114 +52,109 @@ def find_level_shifts(
 
     found = []
     while True:
-        shifts = stored(_believable(steps, near, smallest, days_each_side))
+        shifts = stored(_strongest(steps, pairs, days_each_side))
         found.append(shifts.withColumn("pass_no", F.lit(len(found) + 1)))
         so_far = reduce(DataFrame.union, found)
         if shifts.isEmpty():
             break
-        days = stored(_adjusted(days, shifts))
+        steps = _steps(_adjusted(differences, so_far), smallest, days_each_side)
         # A day is adjusted once at most, so the search always ends.
-        steps = _relative_steps(days, near, days_each_side).join(so_far, [CITY, HOUR], "left_anti")
-        steps = checkpoint(steps)
+        steps = stored(steps.join(so_far, [CITY, "day"], "left_anti"))
 
     return tested.join(so_far, CITY, "left").select(
-        CITY,
-        "days_tested",
-        date_of(F.col(HOUR)).alias("shift_date"),
-        "shift_c",
-        "n_neighbours",
-        "pass_no",
+        CITY, "days_tested", F.col("day").alias("shift_date"), "shift_c", "n_neighbours", "pass_no"
     )
 
 
-def _daily_means(raw: DataFrame) -> DataFrame:
-    """One row per city and well-covered day, placed at the day's first hour and last site."""
+def _days(raw: DataFrame) -> DataFrame:
+    """One row per city and day, with its last ``site`` and its temperatures by hour."""
     return (
         placed_temperatures(raw)
         .where(is_possible(TEMPERATURE))
-        .groupBy(CITY, (F.col(HOUR) - hour_of_day(F.col(HOUR))).alias("midnight"))
+        .groupBy(CITY, date_of(F.col(HOUR)).alias("day"))
         .agg(
-            F.avg(TEMPERATURE).alias("level"),
-            F.count("*").alias("n_hours"),
-            *(F.max_by(name, HOUR).alias(name) for name in SITE),
+            F.collect_list(F.struct(hour_of_day(F.col(HOUR)), TEMPERATURE)).alias("hours"),
+            F.max_by(F.struct(*SITE), HOUR).alias("site"),
         )
-        .where(F.col("n_hours") >= _FEWEST_HOURS)
-        .select(CITY, F.col("midnight").alias(HOUR), *SITE, "level")
+        .withColumn("hours", F.map_from_entries("hours"))
     )
 
 
-def _relative_steps(days: DataFrame, near: Neighbourhoods, side: int) -> DataFrame:
-    """For each day, how a city's difference from its neighbours changes from the days before.
+def _pairs(days: DataFrame, count: int, radius_km: float) -> DataFrame:
+    """Each city with each ``other`` among its nearest, by the site where it has most days."""
+    usual = F.max(F.struct("count", "site"))["site"].alias("site")
+    cities = days.groupBy(CITY, "site").count().groupBy(CITY).agg(usual).select(CITY, "site.*")
+    found = nearest(stored(cities), CITY, count, radius_km)
+    return found.select(CITY, F.col("neighbour_id").alias("other"))
 
-    Only towns that have all the days take part, so one that joins or drops out fakes no step.
-    ``margin`` is the gap between all days after and all days before: small for a passing blip.
-    """
-    offsets = {f"day_{n}": 24 * (n - side) for n in range(2 * side)}
-
-    def surrounding(hours: WindowSpec) -> dict[str, Column]:
-        return {name: at_offset("level", offset, hours) for name, offset in offsets.items()}
-
-    spans = checkpoint(over_hours(days, surrounding, 24 * side, 24 * side).dropna())
-    sums = (F.sum(name).alias(f"sum_{name}") for name in offsets)
-    patches = near.gather(spans, [HOUR], F.count("*").alias("n"), *sums)
-    others = F.sum("n") - 1
-    differences = [
-        F.first(day) - F.try_divide(F.sum(f"sum_{day}") - F.first(day), others) for day in offsets
-    ]
-    before, after = F.array(*differences[:side]), F.array(*differences[side:])
-    rise, fall = F.array_min(after) - F.array_max(before), F.array_min(before) - F.array_max(after)
-    return (
-        near.around(spans, patches, [HOUR])
-        .groupBy(CITY, HOUR, *SITE)
-        .agg(
-            ((sum(differences[side:]) - sum(differences[:side])) / side).alias("shift_c"),
-            F.greatest(rise, fall).alias("margin"),
-            others.alias("n_neighbours"),
-        )
-        .where(F.col("n_neighbours") >= _FEWEST_NEIGHBOURS)
+
+def _differences(days: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each pair and day of its city, the median ``difference``; null without common hours."""
+    others = days.select(F.col(CITY).alias("other"), "day", F.col("hours").alias("its_hours"))
+    hourly = F.map_values(F.map_zip_with("hours", "its_hours", lambda _, own, its: own - its))
+    joined = days.join(pairs, CITY).join(others, ["other", "day"], "left")
+    middle = (F.get("hourly", F.shiftright(F.size("hourly") - end, 1)) for end in (0, 1))
+    return computed_once(joined, "hourly", F.sort_array(F.array_compact(hourly))).select(
+        CITY, "other", "day", (sum(middle) / 2).alias("difference")
     )
 
 
-def _believable(steps: DataFrame, near: Neighbourhoods, smallest: float, side: int) -> DataFrame:
-    """The clear steps that beat their city's adjacent days and are no echo of other steps.
+def _steps(differences: DataFrame, smallest: float, side: int) -> DataFrame:
+    """Each day that can be tested, with a ``shift_c`` if most neighbours see a clear one there.
 
-    That holds for the strongest step in a neighbourhood, and for any that dwarfs what all the
-    opposite steps around it could cause. The second test settles a dense region in a few passes.
+    A step is clear if all days after it lie well apart from all days before, unlike a blip.
     """
-    size, reach = F.abs("shift_c"), 24 * side
-    strength = F.struct(size.alias("size"), HOUR, CITY)
-    clear = steps.where((size >= smallest) & (F.col("margin") >= size / 2))
-    peaks = over_hours(
-        clear,
-        lambda hours: {"best": F.max(strength).over(hours.rangeBetween(-reach, reach))},
-        reach,
-        reach,
-    ).where(strength == F.col("best"))
-    rising = F.col("shift_c") > 0
-    rivals = near.gather(
-        peaks,
-        [HOUR],
-        F.max(strength).alias("strongest"),
-        F.sum(F.when(rising, size).otherwise(0)).alias("rises"),
-        F.sum(F.when(rising, 0).otherwise(size)).alias("falls"),
+    in_order = Window.partitionBy(CITY, "other").orderBy("day")
+
+    def nearest_known(direction: str) -> list[Column]:
+        calls = (f"{direction}(difference, {n}) IGNORE NULLS" for n in range(1, side + 1))
+        return [F.expr(call).over(in_order) for call in calls]
+
+    sides = {
+        "before": F.array_compact(F.array(*nearest_known("lag"))),
+        "after": F.slice(F.array_compact(F.array("difference", *nearest_known("lead"))), 1, side),
+    }
+    step = sum(F.get("after", n) - F.get("before", n) for n in range(side)) / side
+    gap = F.greatest(
+        F.array_min("after") - F.array_max("before"), F.array_min("before") - F.array_max("after")
     )
-    opposite = F.sum(F.when(rising, F.col("falls")).otherwise(F.col("rises")))
-    echo = F.col("opposite") / F.col("n_neighbours")
+    votes = F.sum(F.when(gap >= F.abs(step) / 2, F.signum(step)).otherwise(0))
+    agreed = (2 * F.abs(votes) > F.count("*")) & (F.abs(F.median(step)) >= smallest)
     return (
-        near.around(peaks, rivals, [HOUR])
-        .groupBy(CITY, HOUR, "shift_c", "n_neighbours")
-        .agg(F.max("strongest").alias("strongest"), opposite.alias("opposite"))
-        .where((strength == F.col("strongest")) | (echo <= size / 2))
-        .drop("strongest", "opposite")
+        differences.withColumns(sides)
+        .where((F.size("before") == side) & (F.size("after") == side))
+        .groupBy(CITY, "day")
+        .agg(F.when(agreed, F.median(step)).alias("shift_c"), F.count("*").alias("n_neighbours"))
+        .where(F.col("n_neighbours") >= _FEWEST_NEIGHBOURS)
+    )
+
+
+def _strongest(steps: DataFrame, pairs: DataFrame, side: int) -> DataFrame:
+    """The shifts that can't be the echo of a stronger one, in their own city or a neighbour."""
+    strength = F.struct(F.abs("shift_c").alias("size"), "day", CITY)
+    around = Window.partitionBy(CITY).orderBy("day").rowsBetween(-side, side)
+    peaks = steps.withColumn("best", F.max(strength).over(around)).where(
+        F.col("shift_c").isNotNull() & (strength == F.col("best"))
     )
+    rivals = pairs.join(peaks.select(F.col(CITY).alias("other"), "best"), "other").select(
+        F.col(CITY).alias("near"), F.col("best").alias("rival")
+    )
+    at_the_time = F.abs(F.datediff("rival.day", "day")) <= side
+    beaten = (F.col("near") == F.col(CITY)) & at_the_time & (F.col("rival") > F.col("best"))
+    return peaks.join(rivals, beaten, "left_anti").drop("best")
+
+
+def _adjusted(differences: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Take each shift out of its city's side of the differences, from its day on."""
+    by_city = shifts.groupBy(CITY).agg(F.collect_list(F.struct("day", "shift_c")))
 
+    def drift(name: str) -> Column:
+        past = F.filter(name, lambda shift: shift["day"] <= F.col("day"))["shift_c"]
+        return F.coalesce(F.aggregate(past, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
 
-def _adjusted(days: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Take each shift out of its city's levels from its day on."""
-    marked = days.join(shifts.select(CITY, HOUR, "shift_c"), [CITY, HOUR], "left")
     return (
-        Sequences.of(marked, [CITY], [HOUR])
-        .scan(drift=total(F.coalesce("shift_c", F.lit(0.0))))
-        .rows()
-        .select(CITY, HOUR, *SITE, (F.col("level") - F.col("drift")).alias("level"))
+        differences.join(by_city.toDF(CITY, "own"), CITY, "left")
+        .join(by_city.toDF("other", "its"), "other", "left")
+        .withColumn("difference", F.col("difference") - drift("own") + drift("its"))
+        .select(*differences.columns)
     )

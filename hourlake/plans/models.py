@@ -54,3 +54,8 @@ def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting shifts in each city's temperatures against its neighbours."""
     return find_level_shifts(Dataset(spark, data_dir).raw)
+
+
+def spring_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same search over the earlier season, in which most towns have weeks of history."""
+    return find_level_shifts(Dataset(spark, data_dir).spring)

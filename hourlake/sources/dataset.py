@@ -37,6 +37,11 @@ class Dataset:
         """The raw table: one row per city, hour and load."""
         return self._read("raw_weather", schemas.RAW)
 
+    @property
+    def spring(self) -> DataFrame:
+        """Raw rows of an earlier season, kept apart from the raw table."""
+        return self._read("raw_spring", schemas.RAW)
+
     @property
     def curated(self) -> DataFrame:
         """The curated table as earlier runs left it, exported without its band."""

@@ -10,6 +10,7 @@ import pytest
 
 from hourlake.models import days, forecasting, imputation
 from hourlake.models.level_shifts import find_level_shifts
+from hourlake.sources.dataset import Dataset
 from tests.comparison import assert_same_rows
 from tests.rows import frame, label, raw_row
 
@@ -186,3 +187,37 @@ def test_shifts_are_pinned_on_the_right_towns_and_a_blip_is_not_one(spark, clean
     assert shifts.ciudad.tolist() == ["Town 1", "Town 4"]
     assert set(shifts.shift_date) == {date(2024, 1, 8)}
     assert shifts.shift_c.tolist() == pytest.approx([12, 3], abs=0.8)
+
+
+@pytest.mark.parametrize(("lost", "first_day"), [("06", 8), ("07", 8), ("08", 9)])
+def test_missing_and_short_days_do_not_hide_a_shift(spark, clean, lost, first_day):
+    def survives(row: dict) -> bool:
+        if row["ciudad"] == "Town 1":
+            return row["fecha"][8:] != lost and (row["fecha"][8:] != "09" or row["hora"] < 4)
+        return int(row["fecha"][8:]) != 5 + int(row["ciudad"][-1])
+
+    def shifted(row: dict) -> dict:
+        step = 12 * (row["ciudad"] == "Town 1" and row["fecha"] >= "2024-01-08")
+        return row | {"temperatura_c": row["temperatura_c"] + step}
+
+    found = run(spark, find_level_shifts, list(map(shifted, filter(survives, clean)))).dropna()
+    assert list(zip(found.ciudad, found.shift_date)) == [("Town 1", date(2024, 1, first_day))]
+    assert found.shift_c.item() == pytest.approx(12, abs=0.5)
+
+
+def test_a_rare_and_a_new_lead_are_corrected(spark):
+    rows = []
+    for hour, lead in ((-200, 3), (-150, 3), (0, 3), (1, 40)):
+        rows.append(raw_row(hour=hour, temperature=12.0, loaded=f"{label(hour - lead)}:00"))
+        rows.append(raw_row(hour=hour, temperature=10.0, loaded=f"{label(hour + 24)}:00"))
+    found = run(spark, forecasting.correct_first_forecasts, rows, CUTOFF)
+    assert found.corrected_temp.tolist() == [10.0, 10.0]
+
+
+def test_impossible_days_rank_first_whatever_the_history_of_their_town(spark, samples):
+    faults = {"temperature": 500.0, "humedad_pct": 900.0, "velocidad_viento_kmh": 700.0}
+    spans = {"One day": 1, "Always": 10}
+    rows = [raw_row(town, -h - 1, **faults) for town, n in spans.items() for h in range(24 * n)]
+    raw = Dataset(spark, str(samples / "sf0.01")).raw.union(frame(spark, rows))
+    found = days.score_days(raw).toArrow().to_pandas()
+    assert found.score.rank(pct=True)[found.ciudad.isin(spans)].min() > 0.99
