@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,8 +113,9 @@ def folded_name(name: Column) -> Column:
     # Spark has no Unicode normalisation.
     @F.arrow_udf("string")
     def composed(names: pa.Array) -> pa.Array:
-        texts = names.to_pylist()
-        return pa.array([text and unicodedata.normalize("NFC", text) for text in texts], names.type)
+        wide = pc.invert(pc.string_is_ascii(names)).fill_null(False)
+        texts = [unicodedata.normalize("NFC", text) for text in names.filter(wide).to_pylist()]
+        return pc.replace_with_mask(names, wide, pa.array(texts, names.type))
 
     return F.trim(F.regexp_replace(F.lower(composed(name)), r"\s+", " "))
 

@@ -112,9 +112,9 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 
 def long_format(responses: DataFrame) -> DataFrame:
     """One row per answer, hour and variable with a number. New variables need no new column."""
-    once = responses.select("response_id", "location_id", "http_status", "body").distinct()
+    decoded = computed_once(_with_members(responses), "labels", F.transform("time", json_text))
     values = (
-        computed_once(_with_members(once), "labels", F.transform("time", json_text))
+        payloads.each_once(decoded.select("response_id", "location_id", "labels", "members"))
         .select("response_id", "location_id", "labels", F.inline("members"))
         .select("*", F.posexplode(F.transform("values", json_number)).alias("pos", "value"))
     )

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake import schemas
+from hourlake.functions.labels import label_day
 from hourlake.operators.sequences import Sequences, previous
 from hourlake.operators.versions import VERSION_ORDER, newest_first
 from hourlake.schemas import KEY, LABEL, RAW_COLUMNS
-from hourlake.session import checkpoint
+from hourlake.session import stored
 from hourlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -43,12 +44,17 @@ def compact(
     raw = raw.pinned()
     days = raw.days(first_day, last_day)
     rows = raw.read(days)
-    marked = checkpoint(mark_surplus(rows, keep_versions_from))
+    # Attached rows aren't filed by day, so the range has to be applied to each row as well.
+    day = label_day(F.col(LABEL))
+    inside = (day >= str(first_day or "")) & (day <= str(last_day) if last_day else F.lit(True))
+    marked = stored(mark_surplus(rows.where(inside), keep_versions_from))
     surplus = marked.where("surplus").drop("surplus")
-    if surplus.isEmpty():
+    moved = surplus.count()
+    if not moved:
         return 0
-    kept = raw.replace_days(days, marked.where(~F.col("surplus")), logs={_ARCHIVE: surplus})
-    moved = rows.count() - kept
+    kept = marked.where(~F.col("surplus")).drop("surplus")
+    outside = rows.where(~inside.eqNullSafe(True))
+    raw.replace_days(days, kept.unionByName(outside), logs={_ARCHIVE: surplus})
     log.info("archived %d rows of %s", moved, raw.location)
     return moved
 

@@ -45,9 +45,11 @@ def merge_rows(
     now: datetime | None = None,
     update_if: UpdateRule | None = None,
     notes: Notes = None,
+    days: list[str] | None = None,
 ) -> MergeCounts:
-    """Curate all the given raw rows and upsert them into the curated table."""
-    counts = curated.merge(curate(raw, now), KEY, update_if, notes, keys_from=raw)
+    """Curate all the given raw rows and upsert them, into ``days`` if those are known."""
+    days = curated.days_of(raw) if days is None else days
+    counts = curated.merge(curate(raw, now), KEY, update_if, notes, days)
     log.info("%s: %d rows inserted, %d updated", curated.location, counts.inserted, counts.updated)
     return counts
 
@@ -75,19 +77,26 @@ def backfill(
 
 
 def merge_since_watermark(
-    raw: DataFrame, curated: Table, now: datetime | None = None
+    raw: DataFrame | Table, curated: Table, now: datetime | None = None
 ) -> MergeCounts:
     """Upsert whatever was loaded after the last such merge, for any day.
 
     A row only replaces an older one. The new watermark is published together with the rows, so
-    it can never run ahead of them.
+    it can never run ahead of them. Of a stored raw table, only the writes that the last such merge
+    didn't see are opened.
     """
+    notes = {}
+    if isinstance(raw, Table):
+        raw, seen = raw.pinned(), f"merged from {raw.location}"
+        notes[seen] = raw.publication()
+        raw = raw.read_after(curated.note(seen, 0))
     watermark = curated.note(WATERMARK)
     loaded = F.col(LOADED)
     fresh = raw.where(loaded.isNotNull() if watermark is None else loaded > watermark)
-    (reached,) = fresh.agg(F.max(loaded)).first()
-    notes = None if reached is None else {WATERMARK: reached}
-    return merge_rows(fresh, curated, now, _loaded_later, notes)
+    reached = dict(fresh.groupBy(curated.folder_name()).agg(F.max(loaded)).collect())
+    if reached:
+        notes[WATERMARK] = max(reached.values())
+    return merge_rows(fresh, curated, now, _loaded_later, notes, list(reached))
 
 
 def _loaded_later(old: Column, new: Column) -> Column:

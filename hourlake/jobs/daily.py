@@ -24,6 +24,7 @@ class DailyResult:
     rows_loaded: int
     rows_updated: int
     rows_inserted: int
+    late_responses: int = 0
 
 
 def daily_run(
@@ -50,6 +51,7 @@ def daily_run(
         ingested.rows_loaded,
         merged.updated,
         merged.inserted,
+        ingested.late_responses,
     )
     log.info("daily run for %s: %s", clock.today(now, zone), result)
     return result

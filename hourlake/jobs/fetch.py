@@ -39,9 +39,10 @@ def fetch(
     """Send one request per location and append the answers to ``responses`` as a new run.
 
     The answers are checkpointed as they arrive. Spark would otherwise send the requests again
-    for every later step. Locations that brought no rows are logged as rejects.
+    for every later step. Locations that brought no rows are logged as rejects. None stands
+    for the default list, whereas an empty list means no requests.
     """
-    locations = locations_or_default(responses.spark, locations)
+    locations = locations_or_default(responses.spark) if locations is None else locations
     responses = responses.pinned()
     run_id = responses.note("last_run_id", 0) + 1
     last_id = responses.note("last_response_id", 0)

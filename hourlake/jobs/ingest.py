@@ -1,7 +1,7 @@
 """Turn fetched answers into hourly rows and append them to the raw table."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ from hourlake.sources.tables import Logs, Notes, Table
 
 log = logging.getLogger(__name__)
 
+# The outcome of a response that came after its run had been loaded.
+LATE = "late"
+
+_SETTLED = "settled_responses"
 _RUNS = "runs"
 _RUN_SCHEMA = "run_id bigint, start_no int, rows_loaded bigint"
 _FAILURES = "failed_runs"
@@ -37,6 +41,7 @@ class IngestResult:
     rows_loaded: int
     table_rows: int
     runs: DataFrame
+    late_responses: int = 0
 
     @property
     def failed_runs(self) -> DataFrame:
@@ -55,7 +60,7 @@ def ingest(
 
     A run loads wholly or not at all: one with a malformed answer, or with no rows, is reported
     as failed and doesn't affect the others. If no run loads, neither table is touched. The runs
-    loaded are recorded with the rows, in the same write.
+    loaded, and the responses that they had, are recorded in the same write as the rows.
     """
     located = checkpoint(payloads.answers(responses, locations).drop("body"))
     runs = stored(payloads.summarise_runs(located))
@@ -71,11 +76,12 @@ def ingest(
         record = runs.where(sound).select(
             "run_id", F.lit(start_no).cast("int").alias("start_no"), "rows_loaded"
         )
-        rows = payloads.raw_rows(located.join(record, "run_id", "left_semi"))
+        taken = located.join(record, "run_id", "left_semi") if runs_failed else located
+        rows = payloads.raw_rows(taken)
         if snapshot:
             save_snapshot(rows, snapshot)
-        rows_loaded = raw.append(rows, logs={_RUNS: record})
-    table_rows = raw.read().count() if raw.exists() else 0
+        rows_loaded = raw.append(rows, {_RUNS: record, _SETTLED: taken.select("response_id")})
+    table_rows = raw.count()
     log.info("loaded %d rows; %s holds %d", rows_loaded, raw.location, table_rows)
     return IngestResult(runs_loaded, runs_failed, rows_fetched, rows_loaded, table_rows, runs)
 
@@ -91,31 +97,57 @@ def resume_ingest(
 
     It is safe to call after a stop at any point. Starts are numbered from 1, and the record shows
     which one loaded each run. A run that failed is tried again once more of its responses have
-    arrived, or with ``retry_failed``, as after a correction of the location list.
+    arrived, or with ``retry_failed``, as after a correction of the location list. No run loads
+    twice, so a response that comes after its run was loaded is quarantined as late, and counted.
     """
     raw = raw.pinned()
     start_no = raw.note("ingest_starts", 0) + 1
     raw.annotate({"ingest_starts": start_no})
-    pending = pending_runs(responses, raw, retry_failed)
-    result = ingest(responses_of(pending, responses), locations, raw, snapshot, start_no)
-    if result.runs_failed:
-        raw.annotate(logs={_FAILURES: result.failed_runs.join(pending, "run_id")})
+    unsettled = unsettled_responses(responses, raw)
+    runs = unsettled.groupBy("run_id").agg(F.count("*").alias("n_deliveries"))
+    done = loaded_runs(raw).select("run_id", F.lit(True).alias("done")).distinct()
+    runs = runs.join(done, "run_id", "left").fillna(False)
+    if not retry_failed:
+        failed = failed_attempts(raw).withColumn("done", F.lit(False))
+        runs = runs.join(failed, runs.columns, "left_anti")
+    runs = stored(runs)
+    spans = runs.groupBy("done").agg(F.min("run_id"), F.max("run_id")).collect()
+    spans = {is_done: (first, last) for is_done, first, last in spans}
+
+    def of_runs(rows: DataFrame, is_done: bool) -> DataFrame:
+        # The range of the ids lets the scan skip the other runs' files.
+        in_range = F.col("run_id").between(*spans.get(is_done, (None, None)))
+        return rows.where(in_range).join(runs.where(F.col("done") == is_done), "run_id", "left_semi")
+
+    result = ingest(of_runs(responses, False), locations, raw, snapshot, start_no)
+    logs = {_FAILURES: result.failed_runs.join(runs, "run_id")} if result.runs_failed else {}
+    if True in spans:
+        late = stored(payloads.each_once(of_runs(unsettled, True)))
+        result = replace(result, late_responses=late.count())
+        log.warning("%d responses came after their runs were loaded", result.late_responses)
+        logs[_QUARANTINE] = late.withColumn("outcome", F.lit(LATE))
+        logs[_SETTLED] = late.select("response_id")
+    if logs:
+        raw.annotate(logs=logs)
     return result
 
 
-def pending_runs(responses: DataFrame, raw: Table, retry_failed: bool = False) -> DataFrame:
-    """The runs that are neither loaded nor known to fail as they stand. Reads one column."""
-    runs = responses.groupBy("run_id").agg(F.count("*").alias("n_deliveries"))
-    pending = runs.join(loaded_runs(raw), "run_id", "left_anti")
-    if not retry_failed:
-        pending = pending.join(failed_attempts(raw), runs.columns, "left_anti")
-    return stored(pending)
+def unsettled_responses(responses: DataFrame, raw: Table) -> DataFrame:
+    """The responses that were neither part of a load nor quarantined."""
+    return responses.join(raw.log(_SETTLED, "response_id bigint"), "response_id", "left_anti")
+
 
+def run_statuses(responses: DataFrame, raw: Table) -> DataFrame:
+    """When each run ``began``, and its ``exit_status``: 0 once it has loaded rows, else 1."""
+    loaded = loaded_runs(raw).select("run_id", F.lit(0).alias("exit_status")).distinct()
+    runs = responses.groupBy("run_id").agg(F.min("fetched_at").alias("began"))
+    return runs.join(loaded, "run_id", "left").fillna(1, "exit_status")
 
-def responses_of(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """The responses of some runs. The range of their ids lets the scan skip the other files."""
-    in_range = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
-    return responses.where(in_range).join(runs, "run_id", "left_semi")
+
+def exit_status(responses: DataFrame, raw: Table) -> int:
+    """The newest run's status, or 1 if there is none. A retry can't turn an outage into success."""
+    newest = F.max_by("exit_status", F.struct("began", "run_id"))
+    return run_statuses(responses, raw).agg(F.coalesce(newest, F.lit(1))).first()[0]
 
 
 def loaded_runs(raw: Table) -> DataFrame:
@@ -134,19 +166,15 @@ def load_answers(located: DataFrame, raw: Table, logs: Logs = None, notes: Notes
     return raw.append(payloads.raw_rows(located), {_QUARANTINE: others, **(logs or {})}, notes)
 
 
-def without_good_bodies(located: DataFrame) -> DataFrame:
-    """Forget the bodies that were decoded; only the quarantine needs the original text."""
-    return located.withColumn("body", F.when(F.col("outcome") != payloads.OK, F.col("body")))
-
-
 def ingest_leniently(responses: DataFrame, locations: DataFrame, raw: Table) -> DataFrame:
     """Load each good answer on its own merits, so that one bad body doesn't cost a whole run.
 
     Returns every response's outcome, with the rows it loaded and the null measures in them.
     """
-    located = checkpoint(without_good_bodies(payloads.answers(responses, locations)))
+    located = checkpoint(payloads.answers(responses, locations))
     record = located.groupBy("run_id").agg(F.sum("n_rows").alias("rows_loaded"))
-    load_answers(located, raw, {_RUNS: record.where(F.col("rows_loaded") > 0)})
+    record = record.where(F.col("rows_loaded") > 0)
+    load_answers(located, raw, {_RUNS: record, _SETTLED: located.select("response_id")})
     return located.select(
         "response_id",
         "run_id",

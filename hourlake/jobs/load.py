@@ -10,6 +10,7 @@ from hourlake.defaults import APPEND, TRUNCATE
 from hourlake.operators import records
 from hourlake.operators.sequences import Sequences, maximum, total
 from hourlake.session import checkpoint, stored
+from hourlake.sources import catalog, layouts, targets
 from hourlake.sources.tables import Notes, Table
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ class LoadResult:
 
 
 def _result(rows_loaded: int, raw: Table) -> LoadResult:
-    table_rows = raw.read().count() if raw.exists() else 0
+    table_rows = raw.count()
     log.info("loaded %d rows; %s holds %d", rows_loaded, raw.location, table_rows)
     return LoadResult(rows_loaded, table_rows)
 
@@ -44,11 +45,25 @@ def load_rows(rows: DataFrame, raw: Table, mode: str = APPEND) -> LoadResult:
 
     An empty batch changes nothing, even when truncating.
     """
-    if mode == APPEND:
-        return _result(raw.append(rows), raw)
-    if mode == TRUNCATE:
-        return _result(raw.replace(rows, unless_empty=True), raw)
-    raise ValueError(f"the mode must be {APPEND} or {TRUNCATE}, not {mode!r}")
+    count = raw.replace(rows, unless_empty=True) if _truncates(mode) else raw.append(rows)
+    return _result(count, raw)
+
+
+def load_by_name(rows: DataFrame, name: str, mode: str = APPEND) -> LoadResult:
+    """Load ``rows`` into an ordinary catalog table, as ``load_rows`` does into a stored one.
+
+    A view, a missing table or one with other column types raises ``UnfitTargetError``.
+    """
+    count = targets.insert(rows, name, layouts.RAW, _truncates(mode))
+    table_rows = rows.sparkSession.table(catalog.identifier(name)).count()
+    log.info("loaded %d rows; %s holds %d", count, name, table_rows)
+    return LoadResult(count, table_rows)
+
+
+def _truncates(mode: str) -> bool:
+    if mode not in (APPEND, TRUNCATE):
+        raise ValueError(f"the mode must be {APPEND} or {TRUNCATE}, not {mode!r}")
+    return mode == TRUNCATE
 
 
 def load_batch(lines: DataFrame, raw: Table, mode: str = APPEND) -> LoadResult:
@@ -107,7 +122,6 @@ def load_batches(batches: DataFrame, lines: DataFrame, raw: Table) -> LoadResult
     Whatever precedes the last accepted truncation would be wiped out by it. So only the batches
     from there on are loaded, in one write instead of one for each.
     """
-    raw.ensure()
     turn = F.struct(F.unix_micros("submitted_at").alias("micros"), "batch_id")
     classified = stored(classify_batches(batches, lines).withColumn("turn", turn))
     last_truncation, refused = classified.agg(
@@ -122,7 +136,10 @@ def load_batches(batches: DataFrame, lines: DataFrame, raw: Table) -> LoadResult
         bound = F.struct(*(F.lit(value).cast("long") for value in last_truncation))
         surviving = surviving.where(F.col("turn") >= bound)
     mode = TRUNCATE if last_truncation else APPEND
-    return load_batch(lines.join(surviving, "batch_id", "left_semi"), raw, mode)
+    result = load_batch(lines.join(surviving, "batch_id", "left_semi"), raw, mode)
+    if not result.rows_loaded:
+        raw.ensure()
+    return result
 
 
 def batch_report(batches: DataFrame, lines: DataFrame) -> DataFrame:

@@ -44,6 +44,12 @@ def upsert(
     )
 
 
+def split_by_range(target: DataFrame, source: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The target's rows within the source's range of one key, and the others, which can't match."""
+    in_range = F.col(key).between(*source.agg(F.min(key), F.max(key)).first())
+    return target.where(in_range), target.where(~in_range.eqNullSafe(True))
+
+
 def _without_repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fail on a repeated key. The check shares the join's shuffle and sort."""
     repeated = F.lag(F.lit(True)).over(Window.partitionBy(*keys).orderBy(*keys))

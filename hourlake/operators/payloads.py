@@ -12,6 +12,7 @@ from hourlake.functions.clock import load_stamp
 from hourlake.functions.documents import json_type, strict_json
 from hourlake.functions.labels import label_day, label_hour
 from hourlake.operators.columns import computed_once
+from hourlake.operators.versions import latest_per_key
 from hourlake.schemas import (
     CITY,
     LABEL,
@@ -93,8 +94,17 @@ def locate(classified: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def answers(responses: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each response once, classified and located. Repeated deliveries are exact copies."""
-    return locate(classify(responses.distinct()), locations)
+    """Each response once, classified and located. Only those that load no rows keep their body.
+
+    Bodies are decoded where they are read. Repeated deliveries are copies, so the id tells them.
+    """
+    unread = F.when(F.col("outcome") != OK, F.col("body"))
+    return each_once(locate(classify(responses), locations).withColumn("body", unread))
+
+
+def each_once(responses: DataFrame) -> DataFrame:
+    """One delivery of each response."""
+    return latest_per_key(responses, ["response_id"], ["location_id"])
 
 
 def unnest(decoded: DataFrame, *carried: str | Column) -> DataFrame:

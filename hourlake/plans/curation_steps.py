@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourlake.functions import clock, labels
 from hourlake.jobs.curate import todays_rows
 from hourlake.operators import curation
-from hourlake.operators.merge import ACTION, INSERT, UPDATE, upsert
+from hourlake.operators.merge import ACTION, KEEP, split_by_range, upsert
 from hourlake.operators.versions import newest
 from hourlake.plans.workspace import AS_OF
 from hourlake.schemas import KEY, LABEL, LABEL_DATE, LABEL_HOUR, LOADED, TEMPERATURE
@@ -60,15 +60,24 @@ def curated_projection(spark: SparkSession, data_dir: str, now: datetime = AS_OF
 
 def merge_upsert(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The curated table as today's merge would leave it, with what happened to each row."""
-    data = Dataset(spark, data_dir)
-    return upsert(curation.with_band(data.curated), todays_rows(data.raw, now), KEY)
+    source, reachable, history = _merge_sides(Dataset(spark, data_dir), now)
+    return upsert(reachable, source, KEY).unionByName(history.withColumn(ACTION, F.lit(KEEP)))
 
 
 def merge_matched_update(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The rows with which today's merge would replace curated ones."""
-    return merge_upsert(spark, data_dir, now).where(F.col(ACTION) == UPDATE).drop(ACTION)
+    source, reachable, _ = _merge_sides(Dataset(spark, data_dir), now)
+    return source.join(reachable, KEY, "left_semi").select(*source.columns)
 
 
 def merge_unmatched_insert(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The rows that today's merge would add."""
-    return merge_upsert(spark, data_dir, now).where(F.col(ACTION) == INSERT).drop(ACTION)
+    source, reachable, _ = _merge_sides(Dataset(spark, data_dir), now)
+    return source.join(reachable, KEY, "left_anti").select(*source.columns)
+
+
+def _merge_sides(data: Dataset, now: datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Today's rows, the curated rows that they could match, and the rest of the history."""
+    todays = curation.on_day(data.raw, clock.today(now))
+    target = curation.with_band(data.curated)
+    return todays_rows(data.raw, now), *split_by_range(target, todays, LABEL)

@@ -69,6 +69,29 @@ def ingest_resume(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return ingest.loaded_runs(workspace.raw())
 
 
+def ingest_exit_status(spark: SparkSession, data_dir: str, patience_ms: int = 500) -> DataFrame:
+    """A drill of two attempts that tells each run's rows, late responses and status after each.
+
+    Responses that took longer than ``patience_ms`` miss the first attempt.
+    """
+    data, workspace = Dataset(spark, data_dir), Workspace(spark)
+    prompt = data.responses.where(F.coalesce("duration_ms", F.lit(0)) <= patience_ms)
+    reports = []
+    for attempt, visible in enumerate((prompt, data.responses), start=1):
+        raw = workspace.raw()
+        ingest.resume_ingest(visible, data.locations, raw, workspace.snapshot())
+        loaded = ingest.loaded_runs(raw).where(F.col("start_no") == attempt)
+        late = ingest.quarantined_responses(raw).groupBy("run_id").agg(F.count("*").alias("n_late"))
+        reports.append(
+            ingest.run_statuses(visible, raw)
+            .join(loaded, "run_id", "left")
+            .join(late, "run_id", "left")
+            .withColumn("attempt", F.lit(attempt))
+            .select("attempt", "run_id", "rows_loaded", "n_late", "exit_status")
+        )
+    return DataFrame.union(*reports).fillna(0)
+
+
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good answers, quarantine the rest, and return each response's outcome."""
     data = Dataset(spark, data_dir)

@@ -27,7 +27,7 @@ WITH {ANSWERS}, latest AS (
 )
 SELECT location_id, city, coalesce(finding, 'network_error') AS outcome, http_status,
     CASE WHEN finding = 'ok' THEN len(labels) ELSE 0 END AS n_rows
-FROM {LISTED} LEFT JOIN latest USING (location_id)
+FROM locations LEFT JOIN latest USING (location_id)
 """
 
 INGEST_JOB = f"WITH {ANSWERS} SELECT * FROM ingested"
@@ -40,6 +40,22 @@ SELECT run_id,
 FROM runs WHERE status = 'loaded'
 """
 
+_PROMPT_ANSWERS = ANSWERS.replace(
+    "FROM api_responses", "FROM api_responses WHERE coalesce(duration_ms, 0) <= 500"
+)
+
+INGEST_EXIT_STATUS = f"""
+WITH prompt AS (WITH {_PROMPT_ANSWERS} FROM runs), complete AS (WITH {ANSWERS} FROM runs)
+SELECT 1 AS attempt, run_id, rows_loaded, 0::BIGINT AS n_late, (rows_loaded = 0)::INT AS exit_status
+FROM prompt
+UNION ALL
+SELECT 2, run_id, 0, complete.n_requests - prompt.n_requests, 0
+FROM complete JOIN prompt USING (run_id) WHERE prompt.rows_loaded > 0
+UNION ALL
+SELECT 2, run_id, rows_loaded, 0, (rows_loaded = 0)::INT
+FROM complete ANTI JOIN (SELECT run_id FROM prompt WHERE rows_loaded > 0) USING (run_id)
+"""
+
 _NULL_MEASURES = " + ".join(f"({name} IS NULL)::INT" for name in schemas.MEASURES)
 
 INGEST_WITH_QUARANTINE = f"""

@@ -1,19 +1,27 @@
 """Plans that load JSON into the raw table and look after that table."""
 
+import logging
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourlake.defaults import APPEND, TRUNCATE
 from hourlake.functions import clock
 from hourlake.functions.labels import label_day
 from hourlake.jobs import load, snapshots
 from hourlake.jobs.compact import compact
+from hourlake.jobs.rename import repair_city_names
 from hourlake.operators import records
 from hourlake.plans.workspace import AS_OF, Workspace
-from hourlake.schemas import LABEL, LOADED
+from hourlake.schemas import CITY, KEY, LABEL, LABEL_HOUR, LOADED, RAW_COLUMNS, UNBANDED
+from hourlake.session import stored
+from hourlake.sources import catalog
 from hourlake.sources.dataset import Dataset
 
+log = logging.getLogger(__name__)
+
 
 def batch_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all loader calls to a new raw table, and return the table."""
@@ -53,6 +61,64 @@ def raw_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def existing_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all valid lines into four targets made with plain Spark, and account for each by day.
+
+    One table is appended to and one truncated. A table with a mistyped column and a view are refused.
+    """
+    data, workspace = Dataset(spark, data_dir), Workspace(spark)
+    catalog.ensure_namespace(spark, workspace.namespace, workspace.folder)
+    prior = data.curated.select(*RAW_COLUMNS)
+    mistyped = prior.withColumn(LABEL_HOUR, F.col(LABEL_HOUR).cast("string"))
+    tables = {"append": data.raw, "truncate": prior, "mistyped": mistyped}
+    names = {target: f"{workspace.namespace}.to_{target}" for target in (*tables, "view")}
+    for target, rows in tables.items():
+        rows.write.saveAsTable(names[target], "parquet")
+    export = f"{workspace.namespace}.raw_export"
+    spark.catalog.createTable(export, data.path("raw_weather"), "parquet", data.raw.schema)
+    spark.sql(f"CREATE VIEW {names['view']} AS SELECT * FROM {export}")
+
+    def by_day(rows: DataFrame, name: str, *more: Column) -> DataFrame:
+        day = label_day(F.col(LABEL)).alias("label_day")
+        return rows.groupBy(day).agg(F.count("*").alias(name), *more)
+
+    valid = stored(records.valid_rows(records.parse_lines(data.lines)))
+    is_empty, reports = valid.isEmpty(), []
+    for target, name in names.items():
+        before = stored(by_day(spark.table(name), "rows_before"))
+        status = "empty" if is_empty else _try_load(valid, name, target == "truncate")
+        reports.append(
+            before.join(by_day(spark.table(name), "rows_after", _cities()), "label_day", "full")
+            .join(by_day(valid.where(F.lit(status == "loaded")), "rows_loaded"), "label_day", "left")
+            .withColumns({"target": F.lit(target), "status": F.lit(status)})
+        )
+    counts = "rows_before", "rows_loaded", "rows_after", "n_cities"
+    return reduce(DataFrame.union, reports).select("target", "label_day", "status", *counts).fillna(0)
+
+
+def _cities() -> Column:
+    return F.count_distinct(CITY).alias("n_cities")
+
+
+def _try_load(rows: DataFrame, name: str, truncate: bool) -> str:
+    try:
+        load.load_by_name(rows, name, TRUNCATE if truncate else APPEND)
+    except catalog.UnfitTargetError as reason:
+        log.warning("nothing was loaded: %s", reason)
+        return "refused"
+    return "loaded"
+
+
+def city_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each town one spelling in both tables; returns the curated rows with their raw count."""
+    data, workspace = Dataset(spark, data_dir), Workspace(spark)
+    raw, curated = workspace.raw(data), workspace.curated(data)
+    workspace.report("replaced_spellings", repair_city_names(data.locations, raw, curated))
+    versions = raw.read().groupBy(*KEY).agg(F.count("*").alias("raw_rows"))
+    counted = curated.read().join(versions, KEY, "left").fillna(0, "raw_rows")
+    return counted.select(*UNBANDED.names, "raw_rows")
+
+
 def json_snapshot_export(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Save the rows loaded on the current UTC day as the JSON snapshot, and read it back."""
     day = clock.fixed_now(now).date().isoformat()

@@ -1,6 +1,6 @@
 """The results of the loading plans, in DuckDB SQL."""
 
-from hourlake.plans.shared_sql import CHECKED_RECORD, RAW_COLUMNS, RECORDS, newest
+from hourlake.plans.shared_sql import CHECKED_RECORD, NEWEST_FIRST, RAW_COLUMNS, RECORDS, newest
 
 # era counts the truncations so far.
 _BATCHES = f"""{RECORDS}, classified AS (
@@ -64,3 +64,48 @@ RAW_COMPACTION = f"""
 SELECT DISTINCT * FROM raw_weather WHERE timestamp_hora >= '2024-01-08'
 UNION ALL SELECT * FROM {newest("timestamp_hora < '2024-01-08'")}
 """
+
+EXISTING_TABLE_LOAD = f"""
+WITH {RECORDS}, valid AS (FROM records WHERE reason IS NULL), held AS (
+    SELECT unnest(['append', 'view']) AS target, ciudad, timestamp_hora, false AS added
+    FROM raw_weather
+    UNION ALL SELECT unnest(['truncate', 'mistyped']), ciudad, timestamp_hora, false
+    FROM curated_prior
+    UNION ALL SELECT unnest(['append', 'truncate']), ciudad, timestamp_hora, true FROM valid
+), judged AS (
+    SELECT *,
+        CASE WHEN (SELECT count(*) FROM valid) = 0 THEN 'empty'
+            WHEN target IN ('mistyped', 'view') THEN 'refused' ELSE 'loaded' END AS status
+    FROM held
+)
+SELECT target, left(timestamp_hora, 10) AS label_day, status,
+    count(*) FILTER (NOT added) AS rows_before, count(*) FILTER (added) AS rows_loaded,
+    count(*) FILTER (stays) AS rows_after, count(DISTINCT ciudad) FILTER (stays) AS n_cities
+FROM (SELECT *, added OR target <> 'truncate' OR status = 'empty' AS stays FROM judged)
+GROUP BY ALL
+"""
+
+
+def _folded(name: str) -> str:
+    return rf"trim(regexp_replace(lower(nfc_normalize({name})), '[ \t-\r]+', ' ', 'g'), ' ')"
+
+
+def _renamed(table: str) -> str:
+    return f"""(
+        SELECT {table}.* REPLACE (coalesce(name, ciudad) AS ciudad) FROM {table}
+        LEFT JOIN towns ON folded = {_folded("ciudad")} AND lat = latitud AND lon = longitud
+    )"""
+
+
+CITY_NAME_REPAIR = f"""
+WITH towns AS (
+    SELECT {_folded("city")} AS folded, lat, lon, arg_min(city, location_id) AS name
+    FROM locations GROUP BY ALL
+), versions AS (
+    SELECT ciudad, timestamp_hora, count(*) AS raw_rows FROM {_renamed("raw_weather")} GROUP BY ALL
+)
+SELECT {RAW_COLUMNS}, transformado_en, coalesce(raw_rows, 0) AS raw_rows
+FROM {_renamed("curated_prior")} LEFT JOIN versions USING (ciudad, timestamp_hora)
+QUALIFY row_number() OVER (
+    PARTITION BY ciudad, timestamp_hora ORDER BY {NEWEST_FIRST}, transformado_en DESC) = 1
+"""

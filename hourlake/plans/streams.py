@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourlake.functions.labels import label_day
 from hourlake.plans.workspace import Workspace
-from hourlake.schemas import LOADED, TRANSFORMED
+from hourlake.schemas import CITY, LABEL, LOADED, TEMPERATURE, TRANSFORMED
 from hourlake.sources import layouts
 from hourlake.sources.dataset import Dataset
 from hourlake.sources.tables import Table
@@ -21,6 +21,9 @@ from hourlake.streaming.replay import replay
 
 StreamJob = Callable[[DataFrame, Table, Schedule], StreamingQuery]
 
+# The folders per day. A batch rewrites only those that hold its keys.
+BUCKETS = 4
+
 
 def _replayed(
     rows: DataFrame,
@@ -31,7 +34,8 @@ def _replayed(
 ) -> DataFrame:
     spark = rows.sparkSession
     workspace = Workspace(spark)
-    table, schedule = workspace.table("table", layout), Schedule(workspace.path("progress"))
+    table = Table(spark, workspace.path("table"), layout, buckets=BUCKETS)
+    schedule = Schedule(workspace.path("progress"))
 
     def start(landing: str) -> StreamingQuery:
         if as_text:
@@ -42,10 +46,10 @@ def _replayed(
     return table.read()
 
 
-def _raw_replayed(data: Dataset, job: StreamJob, layout: layouts.Layout) -> DataFrame:
-    """Raw rows arrive as whole loads, four days' worth at a time."""
+def _raw_replayed(data: Dataset, job: StreamJob, layout: layouts.Layout, *read: str) -> DataFrame:
+    """Raw rows, or the columns ``read`` of them, arrive as whole loads, four days at a time."""
     load_day = F.unix_date(label_day(F.col(LOADED)).try_cast("date"))
-    return _replayed(data.raw, job, layout, lot=F.floor(load_day / 4))
+    return _replayed(data.raw.select(*read or "*"), job, layout, lot=F.floor(load_day / 4))
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +91,11 @@ def stream_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load volume and missing temperatures in sliding three-hour windows of load time."""
-    return _raw_replayed(Dataset(spark, data_dir), activity.window_stream, activity.WINDOWS)
+    data = Dataset(spark, data_dir)
+    return _raw_replayed(data, activity.window_stream, activity.WINDOWS, LABEL, TEMPERATURE, LOADED)
 
 
 def stream_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's bursts of loading."""
-    return _raw_replayed(Dataset(spark, data_dir), activity.session_stream, activity.SESSIONS)
+    data = Dataset(spark, data_dir)
+    return _raw_replayed(data, activity.session_stream, activity.SESSIONS, CITY, LABEL, LOADED)

@@ -1,70 +1,121 @@
-"""Giving stored tables a name in the Spark catalog, so that SQL can read them."""
+"""Giving stored tables a name in the Spark catalog, so that SQL can read them.
+
+The data folders are partitions of an external table, and the name is a view of it. Changing the
+view is one catalog operation, so SQL never sees half of a write. The view's last column is
+``day``; a filter on it skips the other days' folders.
+"""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from hourlake.sources import files
-from hourlake.sources.layouts import UNDATED
-
+from hourlake.sources.layouts import UNDATED, day_of
 
-def _identifier(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+# The view's properties: the stored table that it belongs to, and the publication that it shows.
+# They avoid the package's name, because Spark redacts any property that has "url" in it.
+_OWNER, _SHOWN = "stored.table", "stored.publication"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+class UnfitTargetError(ValueError):
+    """A catalog name denotes something that can't take the rows. Nothing has been written."""
 
 
-def _digest(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
+def identifier(name: str) -> str:
+    """A dotted name, quoted for SQL."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, parent_folder: str) -> None:
     """Create a namespace inside ``parent_folder``; an existing one is left alone."""
     location = _literal(f"{parent_folder}/{namespace}.db")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} LOCATION {location}")
-
-
-def register(
-    spark: SparkSession, name: str, location: str, schema: StructType, paths: Sequence[str]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(namespace)} LOCATION {location}")
+
+
+def is_table(spark: SparkSession, name: str) -> bool:
+    """Whether ``name`` is an ordinary table, and not a view or free."""
+    quoted = identifier(name)
+    found = spark.catalog.tableExists(quoted)
+    return found and spark.catalog.getTable(quoted).tableType not in ("VIEW", "TEMPORARY")
+
+
+def publication_shown(spark: SparkSession, name: str, location: str) -> int | None:
+    """What ``name`` shows of the table at ``location``; None if it is free. Others are refused."""
+    if not spark.catalog.tableExists(identifier(name)):
+        return None
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {identifier(name)}").collect())
+    if properties.get(_OWNER) != _digest(location):
+        raise UnfitTargetError(f"{name} exists and is not the name of the table at {location}")
+    return int(properties[_SHOWN])
+
+
+def show(
+    spark: SparkSession,
+    name: str,
+    location: str,
+    schema: StructType,
+    publication: int,
+    folders: Collection[str],
+    shown: Collection[str] | None,
 ) -> None:
-    """Make ``name`` show exactly the Parquet data at ``paths``, which belongs to ``location``.
+    """Make ``name`` show ``folders``. Only those that differ from the ``shown`` ones are touched.
 
-    The data is registered in external tables, and ``name`` is a view of its current part.
-    Changing the view is one catalog operation, so SQL never sees half of a write. Its last column
-    is ``day``, the folder that a row is filed in; a filter on it skips the other folders.
+    If what is shown isn't known, as after a stop, the catalog is asked for it.
     """
-    namespace, _, _ = name.rpartition(".")
-    if namespace:
-        ensure_namespace(spark, namespace, location.rpartition("/")[0])
-    definitions, columns = schema.toDDL(), ", ".join(map(_identifier, schema.names))
+    view, definitions = identifier(name), schema.toDDL()
+    is_new = not spark.catalog.tableExists(view)
+    if is_new and "." in name:
+        ensure_namespace(spark, name.rpartition(".")[0], location.rpartition("/")[0])
 
     def external_table(path: str, partitioning: str = "") -> str:
-        table = _identifier(f"{name}_files_{_digest(definitions + path)}")
+        table = identifier(f"{name}_files_{_digest(definitions + path)}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({definitions}) USING parquet {partitioning} "
             f"LOCATION {_literal(path)}"
         )
         return table
 
-    own = {_digest(path): path for path in paths if path.startswith(f"{location}/data/")}
     files.make_folder(spark, f"{location}/data")
     by_day = external_table(f"{location}/data", "PARTITIONED BY (day STRING, part STRING)")
-    if own:
-        partitions = " ".join(
-            f"PARTITION (day = '{path.rpartition('=')[2]}', part = '{part}') "
-            f"LOCATION {_literal(path)}"
-            for part, path in own.items()
-        )
-        spark.sql(f"ALTER TABLE {by_day} ADD IF NOT EXISTS {partitions}")
-    current = f"part IN ({', '.join(map(_literal, own))})" if own else "false"
-    selects = [f"SELECT {columns}, day FROM {by_day} WHERE {current}"] + [
-        f"SELECT {columns}, '{UNDATED}' FROM {external_table(path)}"
-        for path in paths
-        if _digest(path) not in own
-    ]
-    verb = "ALTER" if spark.catalog.tableExists(_identifier(name)) else "CREATE"
-    spark.sql(f"{verb} VIEW {_identifier(name)} AS {' UNION ALL '.join(selects)}")
+    wanted, present = _parts(folders), _parts(shown or [])
+    if shown is None and not is_new:
+        listed = spark.sql(f"SHOW PARTITIONS {by_day}").collect()
+        present = {partition.rpartition("=")[2]: None for (partition,) in listed}
+    added, dropped = wanted.keys() - present.keys(), present.keys() - wanted.keys()
+    if added:
+        places = (f"{_partition(p)} LOCATION {_literal(f'{location}/{wanted[p]}')}" for p in added)
+        spark.sql(f"ALTER TABLE {by_day} ADD IF NOT EXISTS {' '.join(places)}")
+
+    # A part's name starts with its publication's number, which hides it until the view moves on.
+    gone = ", ".join(map(_literal, ["", *dropped]))
+    columns = ", ".join(map(identifier, schema.names))
+    current = f"part < '{publication + 1:010d}' AND part NOT IN ({gone})"
+    query = f"SELECT {columns}, day FROM {by_day} WHERE {current}"
+    for path in (folder for folder in folders if not folder.startswith("data/")):
+        query += f" UNION ALL SELECT {columns}, '{UNDATED}' FROM {external_table(path)}"
+    properties = f"TBLPROPERTIES ('{_OWNER}' = '{_digest(location)}', '{_SHOWN}' = '{publication}')"
+    spark.sql(f"{f'CREATE VIEW {view} {properties}' if is_new else f'ALTER VIEW {view}'} AS {query}")
+    if dropped:
+        spark.sql(f"ALTER TABLE {by_day} DROP IF EXISTS {', '.join(map(_partition, dropped))}")
+    if not is_new:
+        spark.sql(f"ALTER VIEW {view} SET {properties}")
+
+
+def _parts(folders: Collection[str]) -> dict[str, str]:
+    """The table's own folders, ``data/<write>/day=<day>``, by the name ``<write>.<day>``."""
+    own = (folder for folder in folders if folder.startswith("data/"))
+    return {folder.removeprefix("data/").replace("/day=", "."): folder for folder in own}
+
+
+def _partition(part: str) -> str:
+    return f"PARTITION (day = '{day_of(part.partition('.')[2])}', part = '{part}')"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]

@@ -22,17 +22,17 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that fit a glob pattern, in ascending order."""
-    system, target = _resolve(spark, pattern)
-    return [found.getPath().toString() for found in system.globStatus(target) or []]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, target = _resolve(spark, path)
+    return system.exists(target)
 
 
-def last_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest path that fits a glob pattern, if any does."""
-    system, target = _resolve(spark, pattern)
-    found = system.globStatus(target)
-    return found[len(found) - 1].getPath().toString() if found else None
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds, in ascending order; none if it isn't a folder."""
+    system, target = _resolve(spark, folder)
+    found = system.listStatus(target) if system.isDirectory(target) else []
+    return sorted(each.getPath().getName() for each in found)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -4,14 +4,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourlake import schemas
 from hourlake.functions import clock
 from hourlake.functions.labels import label_day
-from hourlake.schemas import KEY, LABEL, LABEL_DATE
+from hourlake.schemas import CITY, KEY, LABEL, LABEL_DATE
 
 # The folder for rows that belong to no particular day. Every read includes it.
 UNDATED = "undated"
@@ -19,17 +19,51 @@ UNDATED = "undated"
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, those that may not be null, and the date to file each row under."""
+    """A table's columns, those that may not be null, and the date to file each row under.
+
+    A table with several buckets splits each day by the hash of the column ``spread_by``.
+    """
 
     schema: StructType
     day: Callable[[], Column] | None = None
     required: Sequence[str] = ()
     format: str = "parquet"
     options: dict = field(default_factory=dict)
-
-    def folder_name(self) -> Column:
-        """The day that a row is filed under, as text."""
-        return F.coalesce(self.day().cast("string"), F.lit(UNDATED)) if self.day else F.lit(UNDATED)
+    spread_by: str = CITY
+
+    def folder_name(self, buckets: int = 1) -> Column:
+        """What a row is filed under: its day, as ``2024-01-15``, or ``2024-01-15_3`` in bucket 3."""
+        if not self.day:
+            return F.lit(UNDATED)
+        name = self.day().cast("string")
+        if buckets > 1:
+            bucket = F.pmod(F.xxhash64(self.spread_by), F.lit(buckets))
+            name = F.concat(name, F.lit("_"), bucket.cast("string"))
+        return F.coalesce(name, F.lit(UNDATED))
+
+    def mismatch(self, schema: StructType) -> str | None:
+        """What keeps ``schema`` from having these columns with their types, if anything."""
+        found = {column.name.lower(): column.dataType.simpleString() for column in schema}
+        for column in self.schema:
+            if found.get(column.name) != (expected := column.dataType.simpleString()):
+                return f"{column.name} is {found.get(column.name, 'missing')}, not {expected}"
+        return None
+
+    def checked(self, rows: DataFrame) -> DataFrame:
+        """Refuse wrong types at once, and make a null in a required column fail the query."""
+        if mismatch := self.mismatch(rows.schema):
+            raise TypeError(mismatch)
+        return rows.withColumns(
+            {
+                name: F.coalesce(F.col(name), F.raise_error(f"the required column {name} is null"))
+                for name in self.required
+            }
+        )
+
+
+def day_of(folder_name: str) -> str:
+    """A folder's name without its bucket."""
+    return folder_name.partition("_")[0]
 
 
 def date_of_label() -> Column:
@@ -59,6 +93,7 @@ RESPONSES = Layout(
     schemas.RESPONSES,
     partial(date_of_instant, "fetched_at"),
     ["response_id", "run_id", "location_id", "fetched_at"],
+    spread_by="location_id",
 )
 
 # JSON Lines in UTF-8, with nulls written out and accents left as they are.

@@ -29,13 +29,10 @@ from pyspark.sql.types import StructType
 
 from hourlake.operators.merge import ACTION, INSERT, UPDATE, UpdateRule, upsert
 from hourlake.sources import catalog, files
-from hourlake.sources.layouts import UNDATED, Layout
+from hourlake.sources.layouts import UNDATED, Layout, day_of
 
 _DAY = "day"
 
-# Writes to at most this many days skip the shuffle that gathers each day's rows.
-_FEW_DAYS = 3
-
 Logs = Mapping[str, DataFrame] | None
 Notes = Mapping[str, str | int] | None
 
@@ -55,69 +52,111 @@ class MergeCounts:
 @dataclass(frozen=True)
 class _Version:
     schema: dict
+    buckets: int = 1
     number: int = 0
+    rows: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     logs: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
     @property
-    def file(self) -> str:
-        return f"versions/{self.number:010d}.json"
+    def paths(self) -> list[str]:
+        return [path for paths in self.folders.values() for path in paths]
 
 
 class Table:
-    """A table at ``location``. With a ``name`` it is also kept visible in the catalog."""
+    """A table at ``location``. With a ``name`` it is also kept visible in the catalog.
+
+    A new table splits each day into ``buckets`` folders, so that a change to a few keys rewrites
+    only theirs. Wherever days are asked for, such a part of a day will do. A name that belongs to
+    anything else is refused before a row is written.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout, name: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        layout: Layout,
+        name: str | None = None,
+        buckets: int = 1,
+    ):
         self.spark = spark
         self.location = files.absolute(spark, location)
         self.layout = layout
         self.name = name
-        self._pinned: _Version | None = None
+        self._seen = _Version(layout.schema.jsonValue(), buckets)
+        self._pinned = False
 
     def pinned(self) -> "Table":
         """A handle that sees only its own writes, and fails to publish after anyone else has.
 
         It is for jobs whose write depends on what they read.
         """
+        self._current()
         handle = copy.copy(self)
-        handle._pinned = self._current()
+        handle._pinned = True
         return handle
 
+    def publication(self) -> int:
+        """How often the table has been published."""
+        if self._pinned:
+            return self._seen.number
+        number = self._seen.number
+        is_newest = files.exists(self.spark, self._list(number))
+        if is_newest and not files.exists(self.spark, self._list(number + 1)):
+            return number
+        names = files.names_in(self.spark, self._path("versions"))
+        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._newest_list() is not None
+        return self.publication() > 0
 
     def ensure(self) -> None:
         """Create the table, and its namespace, if missing. Existing rows are left alone."""
-        version = self._current()
-        if version.number:
-            self._register(version)
-        else:
+        version = self._writable()
+        if not version.number:
             self._publish(version)
 
     def read(self, days: Iterable | None = None) -> DataFrame:
         """All rows, or those filed under ``days`` together with the undated ones."""
         return self._read(self._existing(), days)
 
+    def read_after(self, publication: int) -> DataFrame:
+        """The rows written since a publication, and attached ones. No other file is opened."""
+        version, first = self._existing(), f"data/{publication + 1:010d}"
+        later = [path for path in version.paths if not "data/" < path < first]
+        return self._load(later, StructType.fromJson(version.schema), self.layout.format)
+
+    def count(self) -> int:
+        """The number of rows, which every write keeps up to date; 0 if there is no table."""
+        return self._current().rows
+
+    def buckets(self) -> int:
+        """Into how many folders each day is split."""
+        return self._current().buckets
+
+    def folder_name(self) -> Column:
+        """What a row is filed under in this table."""
+        return self.layout.folder_name(self.buckets())
+
     def folders(self) -> list[str]:
         """The folders that hold the table's rows now, for tools that read files."""
-        return [self._path(path) for paths in self._existing().folders.values() for path in paths]
+        return [self._path(path) for path in self._existing().paths]
 
     def days(self, first: date | None = None, last: date | None = None) -> list[str]:
         """The days from ``first`` to ``last`` that hold rows, in order. Either end may be open."""
         low, high = str(first or date.min), str(last or date.max)
-        return sorted(day for day in self._existing().folders if low <= day <= high)
+        return sorted(day for day in self._existing().folders if low <= day_of(day) <= high)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that ``rows`` would be filed under. The calendar bounds their number."""
-        return sorted(day for (day,) in rows.select(self.layout.folder_name()).distinct().collect())
+        return sorted(day for (day,) in rows.select(self.folder_name()).distinct().collect())
 
     def log(self, name: str, schema: StructType | str) -> DataFrame:
         """The rows published so far under a log's name."""
-        paths = [self._path(folder) for folder in self._current().logs.get(name, [])]
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self._load(paths, schema, "parquet")
+        return self._load(self._current().logs.get(name, []), schema, "parquet")
 
     def note(self, name: str, default: str | int | None = None) -> str | int | None:
         """The value last published under a note's name."""
@@ -125,42 +164,45 @@ class Table:
 
     def annotate(self, notes: Notes = None, logs: Logs = None) -> None:
         """Publish notes or logs without changing any row."""
-        self._publish(self._current(), logs, notes)
+        self._publish(self._writable(), logs, notes)
 
-    def attach(self, path: str) -> None:
-        """Add existing files to the table without copying them. They are only ever read."""
-        version = self._current()
-        added = {UNDATED: [files.absolute(self.spark, path)]}
-        self._publish(replace(version, folders=_joined(version.folders, added)))
+    def attach(self, path: str) -> int:
+        """Add existing files, which are only ever read, and return their number of rows."""
+        version, paths = self._writable(), [files.absolute(self.spark, path)]
+        count = self._load(paths, self.layout.schema, self.layout.format).count()
+        folders = _joined(version.folders, {UNDATED: paths})
+        self._publish(version, folders=folders, rows=version.rows + count)
+        return count
 
     def append(self, rows: DataFrame, logs: Logs = None, notes: Notes = None) -> int:
         """Add ``rows``, repeats included, and return their number.
 
         With no rows, logs or notes nothing is published, not even an empty table.
         """
-        version = self._current()
+        version = self._writable()
         self._check_columns(version)
-        added, counts = self._write(rows, self.layout)
+        added, counts = self._write(version, rows, self.layout)
         if added or logs or notes:
-            self._publish(replace(version, folders=_joined(version.folders, added)), logs, notes)
+            folders = _joined(version.folders, added)
+            self._publish(version, logs, notes, folders=folders, rows=version.rows + counts["rows"])
         return counts["rows"]
 
     def replace(
         self, rows: DataFrame, logs: Logs = None, notes: Notes = None, unless_empty: bool = False
     ) -> int:
         """Make ``rows`` the whole table, schema included, and return their number."""
-        version = self._current()
-        added, counts = self._write(rows, self.layout)
+        version = self._writable()
+        added, counts = self._write(version, rows, self.layout)
         if added or not unless_empty:
             schema = self.layout.schema.jsonValue()
-            self._publish(replace(version, schema=schema, folders=added), logs, notes)
+            self._publish(version, logs, notes, schema=schema, folders=added, rows=counts["rows"])
         return counts["rows"]
 
     def replace_days(
         self, days: Sequence, rows: DataFrame, logs: Logs = None, notes: Notes = None
     ) -> int:
         """Put ``rows`` in the place of what ``read(days)`` returns, and return their number."""
-        return self._swap(self._current(), days, rows, logs, notes)["rows"]
+        return self._swap(self._writable(), days, rows, logs, notes)["rows"]
 
     def merge(
         self,
@@ -168,15 +210,15 @@ class Table:
         keys: Sequence[str],
         update_if: UpdateRule | None = None,
         notes: Notes = None,
-        keys_from: DataFrame | None = None,
+        days: Sequence | None = None,
     ) -> MergeCounts:
-        """Upsert ``source`` into the existing table. ``keys`` must determine a row's day.
+        """Upsert ``source`` into the existing table. ``keys`` must determine a row's folder.
 
-        Only the days that the source touches are read and rewritten. If the source is costly,
-        they can be looked up in ``keys_from``, cheaper rows with the same keys.
+        Only the ``days`` that the source touches are read and rewritten. Pass them if they can be
+        had more cheaply than from the source.
         """
-        version = self._existing()
-        days = self.days_of(source if keys_from is None else keys_from)
+        self._existing()
+        version, days = self._writable(), self.days_of(source) if days is None else days
         if not days:
             if notes:
                 self._publish(version, notes=notes)
@@ -192,23 +234,27 @@ class Table:
         A running job's output is not published yet, so only remove them while none is running.
         """
         version = self._existing()
-        listed = [*version.folders.values(), *version.logs.values(), [version.file]]
-        live = {self._path(path) for paths in listed for path in paths}
-        patterns = (f"data/*/{_DAY}=*", f"logs/*/*/{_DAY}=*", "versions/*")
-        found = (path for each in patterns for path in files.matching(self.spark, self._path(each)))
-        return [path for path in found if path not in live]
+        logged = (path for paths in version.logs.values() for path in paths)
+        live = {*map(self._path, [*version.paths, *logged]), self._list(version.number)}
+        retired = []
+        for area, depth in (("data", 2), ("logs", 3), ("versions", 1)):
+            found = [self._path(area)]
+            for _ in range(depth):
+                found = [f"{at}/{name}" for at in found for name in files.names_in(self.spark, at)]
+            retired += [path for path in found if path not in live and "_SUCCESS" not in path]
+        return retired
 
-    def _newest_list(self) -> str | None:
-        return files.last_matching(self.spark, self._path("versions/*.json"))
+    def _path(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self.location}/{folder}"
+
+    def _list(self, publication: int) -> str:
+        return self._path(f"versions/{publication:010d}.json")
 
     def _current(self) -> _Version:
-        if self._pinned:
-            return self._pinned
-        path = self._newest_list()
-        if path is None:
-            self._check_unused()
-            return _Version(self.layout.schema.jsonValue())
-        return _Version(**json.loads(files.read_text(self.spark, path)))
+        number = self.publication()
+        if number != self._seen.number:
+            self._seen = _Version(**json.loads(files.read_text(self.spark, self._list(number))))
+        return self._seen
 
     def _existing(self) -> _Version:
         version = self._current()
@@ -216,26 +262,31 @@ class Table:
             raise MissingTableError(f"there is no table at {self.location}")
         return version
 
+    def _writable(self) -> _Version:
+        """The current version, once it is certain that the location and name are this table's."""
+        version = self._current()
+        others = [] if version.number else files.names_in(self.spark, self.location)
+        if any(name.endswith(".parquet") or "=" in name for name in others):
+            raise FileExistsError(f"{self.location} holds other data; attach it to a new table")
+        if self.name:
+            shown = catalog.publication_shown(self.spark, self.name, self.location)
+            if version.number and shown != version.number:
+                self._register(version, None)
+        return version
+
     def _check_columns(self, version: _Version) -> None:
         if version.schema != self.layout.schema.jsonValue():
             raise TypeError(f"the table at {self.location} has other columns; replace it instead")
 
-    def _check_unused(self) -> None:
-        """Starting a table among plain Parquet files would silently hide their rows."""
-        if files.last_matching(self.spark, self._path("{*.parquet,*=*}")):
-            raise FileExistsError(f"{self.location} holds other data; attach it to a new table")
-
-    def _path(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self.location}/{folder}"
-
     def _read(self, version: _Version, days: Iterable | None) -> DataFrame:
-        wanted = version.folders if days is None else _with_undated(days)
-        paths = [self._path(folder) for day in wanted for folder in version.folders.get(day, [])]
+        wanted = version.folders if days is None else _filed_under(version, days)
+        paths = [path for day in wanted for path in version.folders[day]]
         return self._load(paths, StructType.fromJson(version.schema), self.layout.format)
 
-    def _load(self, paths: list[str], schema: StructType, file_format: str) -> DataFrame:
-        if not paths:
-            return self.spark.range(0).select().to(schema)
+    def _load(self, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).limit(0).select().to(schema)
+        paths = [files.literal(self._path(folder)) for folder in folders]
         return self.spark.read.schema(schema).format(file_format).load(paths)
 
     def _swap(
@@ -248,24 +299,27 @@ class Table:
         **tallies: Column,
     ) -> dict[str, int]:
         self._check_columns(version)
-        replaced = _with_undated(days)
-        added, counts = self._write(rows, self.layout, gather=len(days) > _FEW_DAYS, **tallies)
+        added, counts = self._write(version, rows, self.layout, **tallies)
+        grown = counts.get("inserted")
+        if grown is None:
+            grown = counts["rows"] - self._read(version, days).count()
+        replaced = set(_filed_under(version, days))
         kept = {day: paths for day, paths in version.folders.items() if day not in replaced}
-        self._publish(replace(version, folders=_joined(kept, added)), logs, notes)
+        self._publish(version, logs, notes, folders=_joined(kept, added), rows=version.rows + grown)
         return counts
 
     def _write(
         self,
+        version: _Version,
         rows: DataFrame,
         layout: Layout,
         area: str = "data",
-        gather: bool = True,
         **tallies: Column,
     ) -> tuple[dict[str, list[str]], dict[str, int]]:
         """Write to a new folder. Returns its day folders and the counts taken on the way."""
-        folder = f"{area}/{uuid.uuid4().hex}"
-        filed = _conforming(rows, layout).withColumn(_DAY, layout.folder_name())
-        if gather and layout.day:
+        folder = f"{area}/{version.number + 1:010d}-{uuid.uuid4().hex}"
+        filed = layout.checked(rows).withColumn(_DAY, layout.folder_name(version.buckets))
+        if layout.day:
             # Few files per day, while a day too large for one task is still split.
             filed = filed.hint("rebalance", _DAY)
         tallies = {"rows": F.lit(True)} | tallies
@@ -278,50 +332,40 @@ class Table:
             .partitionBy(_DAY)
             .save(self._path(folder))
         )
-        written = files.matching(self.spark, f"{self._path(folder)}/{_DAY}=*")
-        days = [path.rpartition("=")[2] for path in written]
-        added = {day: [f"{folder}/{_DAY}={day}"] for day in days}
-        return added, seen.get if added else dict.fromkeys(tallies, 0)
-
-    def _publish(self, version: _Version, logs: Logs = None, notes: Notes = None) -> None:
+        written = [name for name in files.names_in(self.spark, self._path(folder)) if "=" in name]
+        counts = dict.fromkeys(tallies, 0) | seen.get
+        if counts["rows"] and not written:
+            raise OSError(f"the rows written to {self._path(folder)} are not there")
+        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in written}, counts
+
+    def _publish(
+        self, previous: _Version, logs: Logs = None, notes: Notes = None, **changes: object
+    ) -> None:
         logged = {}
         for name, rows in (logs or {}).items():
-            added, _ = self._write(rows, Layout(rows.schema), f"logs/{name}")
+            added, _ = self._write(previous, rows, Layout(rows.schema), f"logs/{name}")
             logged[name] = added.get(UNDATED, [])
         version = replace(
-            version,
-            number=version.number + 1,
-            logs=_joined(version.logs, logged),
-            notes=version.notes | dict(notes or {}),
+            previous,
+            number=previous.number + 1,
+            logs=_joined(previous.logs, logged),
+            notes=previous.notes | dict(notes or {}),
+            **changes,
         )
-        files.create_text(self.spark, self._path(version.file), json.dumps(asdict(version)))
-        if self._pinned:
-            self._pinned = version
-        self._register(version)
+        files.create_text(self.spark, self._list(version.number), json.dumps(asdict(version)))
+        self._seen = version
+        follows = previous.number and previous.schema == version.schema
+        self._register(version, previous.paths if follows else None)
 
-    def _register(self, version: _Version) -> None:
+    def _register(self, version: _Version, shown: list[str] | None) -> None:
         if self.name:
-            schema = StructType.fromJson(version.schema)
-            catalog.register(self.spark, self.name, self.location, schema, self.folders())
-
-
-def _conforming(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Refuse wrong types at once, and make a null in a required column fail the write."""
-    found = dict(rows.dtypes)
-    for column in layout.schema:
-        expected = column.dataType.simpleString()
-        if found.get(column.name) != expected:
-            raise TypeError(f"{column.name} is {found.get(column.name, 'missing')}, not {expected}")
-    return rows.withColumns(
-        {
-            name: F.coalesce(F.col(name), F.raise_error(f"the required column {name} is null"))
-            for name in layout.required
-        }
-    )
-
-
-def _with_undated(days: Iterable) -> list[str]:
-    return sorted({*map(str, days), UNDATED})
+            content = StructType.fromJson(version.schema), version.number, version.paths
+            catalog.show(self.spark, self.name, self.location, *content, shown)
+
+
+def _filed_under(version: _Version, days: Iterable) -> list[str]:
+    wanted = {*map(str, days), UNDATED}
+    return [name for name in version.folders if name in wanted or day_of(name) in wanted]
 
 
 def _joined(first: dict[str, list[str]], second: dict[str, list[str]]) -> dict[str, list[str]]:

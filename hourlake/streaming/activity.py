@@ -63,8 +63,8 @@ def session_stream(
 ) -> StreamingQuery:
     """Keep each city's bursts of loads that are at most ``gap_seconds`` apart.
 
-    The stored sessions are all the state there is: a batch is merged with those that end late
-    enough to touch it, so a late row can join two of them. Rows are first folded into bins as
+    The stored sessions are all the state there is: a batch is merged with the folders of those
+    that it can touch, so a late row can join two of them. Rows are first folded into bins as
     wide as the gap, which keeps an over-polled city out of the shuffle.
     """
     sessions.ensure()
@@ -81,15 +81,25 @@ def session_stream(
             }
         )
         bins = checkpoint(_fold(rows))
-        earliest = clock.date_at(clock.stamp_seconds(F.min("first_loaded")) - gap_seconds)
-        (first_day,) = bins.agg(earliest.cast("string")).first()
-        days = [day for day in sessions.days() if first_day and day >= first_day]
+        days = _folders_in_reach(sessions, bins, gap_seconds)
         merged = _merge_spans(sessions.read(days).unionByName(bins), gap_seconds)
         sessions.replace_days(days, merged, notes=batch.receipt)
 
     return schedule.start(raw, apply)
 
 
+def _folders_in_reach(sessions: Table, bins: DataFrame, gap_seconds: int) -> list[str]:
+    """The folders that hold a session within the gap of its own city's new loads."""
+    first, last = (clock.stamp_seconds(F.col(name)) for name in ("first_loaded", "last_loaded"))
+    reach = bins.groupBy(F.col(CITY).alias("loading")).agg(
+        (F.min(first) - gap_seconds).alias("since"), (F.max(last) + gap_seconds).alias("until")
+    )
+    (first_day,) = bins.agg(clock.date_at(F.min(first) - gap_seconds).cast("string")).first()
+    recent = sessions.read([day for day in sessions.days() if first_day and day >= first_day])
+    touches = (F.col(CITY) == F.col("loading")) & (last >= F.col("since")) & (first <= F.col("until"))
+    return sessions.days_of(recent.join(reach, touches, "left_semi"))
+
+
 def _merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
     pause = clock.stamp_seconds(F.col("first_loaded")) - clock.stamp_seconds(F.col("busy_until"))
     return _fold(

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from hourlake import schemas
 from hourlake.jobs.curate import merge_rows
-from hourlake.jobs.ingest import load_answers, without_good_bodies
+from hourlake.jobs.ingest import load_answers
 from hourlake.jobs.load import append_lines
 from hourlake.operators import payloads
 from hourlake.operators.versions import VERSION_ORDER
@@ -40,7 +40,7 @@ def ingest_stream(
             return
         earlier = seen.read(seen.days_of(batch.rows))
         fresh = batch.rows.join(earlier, "response_id", "left_anti")
-        located = checkpoint(without_good_bodies(payloads.answers(fresh, locations)))
+        located = checkpoint(payloads.answers(fresh, locations))
         if batch.is_new_to(raw):
             load_answers(located, raw, notes=batch.receipt)
         batch.add_to(seen, located.select(*_SEEN.schema.names))

@@ -30,6 +30,6 @@ def replay(
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").save(pending, file_format)
     files.make_folder(spark, landing)
     for number in range(deliveries):
-        for path in files.matching(spark, f"{pending}/delivery={number}"):
+        if files.exists(spark, path := f"{pending}/delivery={number}"):
             files.move(spark, path, f"{landing}/{number}")
         start(landing).awaitTermination()

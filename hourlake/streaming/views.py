@@ -2,7 +2,8 @@
 
 A late row can lower a maximum or withdraw a finding, and no watermark may drop it. Spark's state
 store would have to hold every key forever. Instead each batch is condensed into a history table
-that is filed by day, and only the groups that the batch touches are worked out again.
+that is filed by day and bucket like the view. Only the groups that the batch touches are worked
+out again, and only their folders are rewritten.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,13 +19,22 @@ from hourlake.analytics import revisions, service, weather
 from hourlake.operators.versions import deciding_columns, newest, with_hour
 from hourlake.schemas import CITY, KEY, PRECIPITATION
 from hourlake.session import checkpoint
-from hourlake.sources.layouts import RESPONSES, UNDATED, Layout, date_of_instant, date_of_label
+from hourlake.sources.layouts import (
+    RESPONSES,
+    UNDATED,
+    Layout,
+    date_of_instant,
+    date_of_label,
+    day_of,
+)
 from hourlake.sources.tables import Table
 from hourlake.streaming.batches import Batch, Schedule
 
 DAILY = Layout(schemas.DAILY_EXTREMES, lambda: F.col(weather.LOCAL_DATE))
 BAND_CHANGES = Layout(schemas.BAND_CHANGES, date_of_label)
-RECOVERIES = Layout(schemas.RECOVERIES, partial(date_of_instant, "failed_at"))
+RECOVERIES = Layout(
+    schemas.RECOVERIES, partial(date_of_instant, "failed_at"), spread_by="location_id"
+)
 
 
 def daily_summary_stream(raw: DataFrame, daily: Table, schedule: Schedule) -> StreamingQuery:
@@ -45,7 +55,8 @@ def band_change_stream(raw: DataFrame, feed: Table, schedule: Schedule) -> Strea
 
 def _history_of(view: Table, condensed: DataFrame, day: Callable[[], Column]) -> Table:
     columns = schemas.schema_of({each.name: each.dataType for each in condensed.schema})
-    return Table(view.spark, f"{view.location}/history", Layout(columns, day))
+    layout = Layout(columns, day, spread_by=view.layout.spread_by)
+    return Table(view.spark, f"{view.location}/history", layout, buckets=view.buckets())
 
 
 def _keep_current(
@@ -92,14 +103,17 @@ def recovery_stream(responses: DataFrame, failures: Table, schedule: Schedule) -
         # An answer can heal the previous day's failures, and a failure looks into the next day.
         days = _widened(history.days_of(tried), -1)
         matched = service.recoveries(history.read(_widened(days, 1)).distinct())
-        redone = matched.where(failures.layout.folder_name().isin(days))
+        redone = matched.where(failures.folder_name().isin(days))
         failures.replace_days(days, redone, notes=batch.receipt)
 
     return schedule.start(responses, apply)
 
 
 def _widened(days: Sequence[str], step: int) -> list[str]:
-    """The days, those ``step`` days from them, and the folder of undated rows."""
-    numbers = [date.fromisoformat(day).toordinal() + step for day in days if day != UNDATED]
-    shifted = (str(date.fromordinal(n)) for n in numbers if 1 <= n <= date.max.toordinal())
-    return sorted({*days, *shifted, UNDATED})
+    """The folders, their buckets ``step`` days from them, and the folder of undated rows."""
+    widened = {*days, UNDATED}
+    for name in widened - {UNDATED}:
+        number = date.fromisoformat(day_of(name)).toordinal() + step
+        if 1 <= number <= date.max.toordinal():
+            widened.add(name.replace(day_of(name), str(date.fromordinal(number))))
+    return sorted(widened)

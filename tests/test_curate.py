@@ -1,6 +1,7 @@
 """Choosing the newest version and publishing it."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -87,6 +88,16 @@ def test_the_watermark_moves_only_with_the_rows(spark, target, stopped):
     assert (target.note(curate.WATERMARK), target.folders()) == (LATE, folders)
 
 
+def test_catching_up_opens_only_new_writes(spark, raw, target):
+    raw.append(frame(spark, RAW_ROWS))
+    curate.merge_since_watermark(raw, target, NOW)
+    # The files merged already are corrupted for the test, so that opening them would fail.
+    for path in Path(raw.location.removeprefix("file:")).glob("data/*/*/*.parquet"):
+        path.write_bytes(b"not parquet")
+    raw.append(frame(spark, [raw_row("Lugo", 8, 7.0, LATEST)]))
+    assert curate.merge_since_watermark(raw, target, NOW) == MergeCounts(inserted=1)
+
+
 def test_an_upsert_refuses_repeated_source_keys_but_never_matches_nulls(spark):
     def table(*rows):
         return frame(spark, list(rows), "value int, key string")

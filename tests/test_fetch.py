@@ -82,6 +82,12 @@ def test_ids_continue_from_run_to_run(spark, tmp_path):
     assert_same_rows(responses.read().select("run_id", "response_id"), expected)
 
 
+def test_an_empty_table_of_locations_asks_for_nothing(spark, tmp_path):
+    responses = Table(spark, str(tmp_path / "responses"), layouts.RESPONSES)
+    result = fetch(frame(spark, [], schemas.LOCATIONS), service_that_logs_to(tmp_path), responses)
+    assert result.report.isEmpty() and not list(tmp_path.glob("*.sent"))
+
+
 def test_the_live_plan_lands_one_answer_per_location(spark, tmp_path):
     folder = write_dataset(tmp_path, {"locations": PLACES[:3]})
     landed = fetch_live_weather(spark, folder, service_that_logs_to(tmp_path))

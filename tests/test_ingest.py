@@ -65,6 +65,21 @@ def test_a_failed_run_is_retried_only_for_a_reason(spark, inputs, raw):
     assert ingest.resume_ingest(responses, corrected, raw, retry_failed=True).table_rows == 6
 
 
+def test_a_response_after_its_run_is_quarantined_once(inputs, raw):
+    ingest.resume_ingest(*inputs(SOUND), raw)
+    late = [response(9), response(9)]
+    results = [ingest.resume_ingest(*inputs(seen), raw) for seen in (late, SOUND + late)]
+    assert [(each.late_responses, each.table_rows) for each in results] == [(1, 5), (0, 5)]
+    found = ingest.quarantined_responses(raw).select("response_id", "outcome", "body")
+    assert_same_rows(found, [(9, "late", body())])
+
+
+def test_only_the_newest_run_decides_the_exit_status(inputs, raw):
+    ingest.ingest(*inputs([response(1, http_status=500), response(2, run_id=2), *FAILED]), raw)
+    seen = [[], [response(1), response(2, run_id=2)], [response(2, run_id=2), *FAILED]]
+    assert [ingest.exit_status(inputs(each)[0], raw) for each in seen] == [1, 0, 1]
+
+
 def test_a_lenient_ingest_quarantines_only_the_bad_answers(inputs, raw):
     ingest.ingest_leniently(*inputs(SOUND + FAILED), raw)
     assert raw.read().count() == 8

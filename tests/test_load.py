@@ -10,6 +10,8 @@ from hourlake.defaults import APPEND, TRUNCATE
 from hourlake.jobs import load, snapshots
 from hourlake.jobs.compact import archived_rows, compact
 from hourlake.jobs.load import LoadResult
+from hourlake.jobs.rename import repair_city_names
+from hourlake.operators.curation import curate
 from hourlake.operators.versions import newest
 from hourlake.sources.dataset import Dataset
 from tests.comparison import assert_same_rows
@@ -100,6 +102,32 @@ def test_compacting_some_days_leaves_the_others_alone(spark, raw):
     )
 
 
+def test_attached_rows_are_compacted_in_range_and_into_few_files(spark, raw, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [raw_row(f"Town {n}", hour) for n in range(40) for hour in (-24, 0)] * 2
+    frame(spark, rows).write.parquet(str(tmp_path / "export"))
+    raw.attach(str(tmp_path / "export"))
+    keep_from, long_ago, today = date(2024, 1, 1), date(2020, 1, 1), NOW.date()
+    assert (compact(raw, keep_from, long_ago, long_ago), raw.days()) == (0, [])
+    assert (compact(raw, keep_from, today, today), raw.count()) == (40, 120)
+    assert len(list(tmp_path.glob("raw/data/*/*/*.parquet"))) == 2
+
+
+def test_a_name_repair_survives_a_stop_between_the_tables(spark, raw, curated, stopped):
+    rows = [raw_row("Alba"), raw_row(" ALBA", temperature=25.0), raw_row("alba", latitud=None)]
+    places = frame(spark, [(2, "alba", 40.0, -3.0), (1, "Alba", 40.0, -3.0)], schemas.LOCATIONS)
+    raw.append(frame(spark, rows))
+    curated.replace(curate(frame(spark, rows), NOW))
+    with stopped(curated):
+        repair_city_names(places, raw, curated)
+    assert repair_city_names(places, raw, curated).collect() == [(" ALBA", 40.0, -3.0, "Alba")]
+    assert cities(raw) == ["Alba", "Alba", "alba"]
+    found = curated.read().select("ciudad", "categoria_temperatura")
+    assert_same_rows(found, [("Alba", "Calida"), ("alba", "Templada")])
+    repair_city_names(places, raw, curated)
+    assert (raw.publication(), curated.publication()) == (2, 2)
+
+
 def test_compaction_keeps_every_row_in_exactly_one_place(spark, odd_data, raw, stopped):
     original, keep_from = Dataset(spark, odd_data).raw, date(2024, 1, 10)
     size = raw.append(original)

@@ -117,6 +117,45 @@ def test_the_catalog_name_follows_every_write(spark, tmp_path):
     assert spark.read.parquet(existing).count() == 1
 
 
+def test_a_location_may_look_like_a_pattern(spark, tmp_path):
+    raw = Table(spark, str(tmp_path / "lake[1]" / "{a,b}*"), layouts.RAW)
+    assert raw.append(frame(spark, ROWS), {"seen": spark.range(2)}) == 3
+    again = Table(spark, raw.location, layouts.RAW)
+    assert (contents(again), again.log("seen", "id bigint").count()) == (ROWS, 2)
+    assert again.retired_paths() == []
+
+
+def test_the_row_count_is_kept_through_every_kind_of_write(spark, raw, tmp_path):
+    frame(spark, ROWS[:1]).write.parquet(str(tmp_path / "export"))
+    for write in (
+        lambda: raw.append(frame(spark, ROWS[1:])),
+        lambda: raw.attach(str(tmp_path / "export")),
+        lambda: raw.merge(frame(spark, [raw_row(hour=2), raw_row(hour=3)]), schemas.KEY),
+        lambda: raw.replace_days(["2024-01-15"], frame(spark, [raw_row()])),
+        lambda: raw.replace(frame(spark, [])),
+    ):
+        write()
+        assert raw.count() == raw.read().count()
+
+
+def test_the_catalog_takes_only_changes_and_catches_up_after_a_stop(
+    spark, tmp_path, stopped, monkeypatch
+):
+    name = f"test_{uuid.uuid4().hex}.weather"
+    raw = Table(spark, str(tmp_path / "raw"), layouts.RAW, name)
+    raw.append(frame(spark, ROWS))
+    with stopped(raw, after=True):
+        raw.replace(frame(spark, ROWS[:2]))
+    raw.ensure()
+    assert spark.table(name).count() == 2
+
+    run, statements = spark.sql, []
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    raw.append(frame(spark, [raw_row(hour=48)]))
+    assert " ".join(statements).count("PARTITION (") == 1 and "2024-01-14" not in str(statements)
+    assert spark.table(name).count() == 3
+
+
 def test_snapshot_files_keep_nulls_and_accents(spark, snapshot):
     row = raw_row("Málaga \U0001f30d", temperature=None)
     snapshot.replace(frame(spark, [row]))
