@@ -34,7 +34,7 @@ def test_membership_is_the_share_of_tokens(spark, model, writers):
     assert np.allclose([row[0] for row in found], expected, atol=0.001)
 
 
-@pytest.mark.parametrize("weights, share, max_rate", [([1, 1, 1], 0.3, 1), ([1, 1, 2], 0.7, 4)])
+@pytest.mark.parametrize("weights, share, max_rate", [([1, 1, 1], 0.3, 1), ([1, 1, 2], 0.55, 4)])
 def test_rates_meet_the_targets_within_their_bounds(spark, weights, share, max_rate):
     pick = np.random.default_rng(0)
     tokens, membership = pick.integers(0, 500, 400), pick.dirichlet([1.2, 0.5, 0.3], 400)
