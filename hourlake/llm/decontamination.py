@@ -5,7 +5,8 @@ is aligned with the item word by word (Smith and Waterman, 1981), so replaced, a
 words lower the score without hiding the copy.
 
 An n-gram is rare if its words, at their frequencies in the whole corpus, are unlikely to meet by
-chance. Its own count would not do: that rises with every leaked copy.
+chance, and if few items share it. Its own count in the corpus would not do: that rises with every
+leaked copy.
 
 The benchmark is taken in blocks of bounded size. Each block's seeds go to every task and are
 joined there, so the corpus is scanned twice per block and never shuffled.
@@ -39,7 +40,7 @@ _LEAK = "struct<item_id: bigint, start: bigint, end: bigint, score: bigint, simi
 class LeakRule:
     """What a seed is, and how well a passage must align to count as a copy.
 
-    Seeds have ``seed_words`` words and a chance of at most ``max_chance`` at any one place; the
+    Seeds have ``seed_words`` words and make at most ``max_chance`` hits per word of clean text; the
     rarer half of an item's n-grams always are seeds. A copy scores ``min_similarity`` of what the
     item itself would. But ``enough_words`` equal words always suffice, and fewer than
     ``least_words`` only if they are the whole item.
@@ -114,6 +115,8 @@ class _Block:
         places, ngrams = words.ngrams(rule.seed_words)
         frequencies = _frequencies(docs, words)
         chance = np.prod([frequencies[places + at] for at in range(rule.seed_words)], axis=0)
+        codes, _ = pd.factorize(ngrams)
+        chance *= np.bincount(codes)[codes]
         usual = pd.Series(chance).groupby(words.text_of(places)).transform("median").to_numpy()
         rare = chance <= np.maximum(usual, rule.max_chance)
         seeds, counts = np.unique(ngrams[rare], return_counts=True)
