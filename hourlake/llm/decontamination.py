@@ -138,9 +138,8 @@ class _Block:
         text, item, score, first, last = found.T.copy()
         start, end = words.spans(first, last)
         similarity = score / (MATCH * np.diff(self.bounds)[item])
-        leaks = struct_of(
-            item_id=self.item_ids.take(item), start=start, end=end, score=score, similarity=similarity
-        )
+        item_id = self.item_ids.take(item)
+        leaks = struct_of(item_id=item_id, start=start, end=end, score=score, similarity=similarity)
         return lists_of(np.searchsorted(text, np.arange(len(texts) + 1)), leaks)
 
     def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
@@ -149,7 +148,8 @@ class _Block:
         seeds = self.seeds.get_indexer(ngrams)
         positions, seeds = positions[seeds >= 0], seeds[seeds >= 0]
         counts = self.spans[seeds + 1] - self.spans[seeds]
-        positions, places = np.repeat(positions, counts), self.places[ranges(self.spans[seeds], counts)]
+        positions = np.repeat(positions, counts)
+        places = self.places[ranges(self.spans[seeds], counts)]
         text, item = words.text_of(positions), np.searchsorted(self.bounds, places, "right") - 1
 
         # Beyond this many words for each of the item's, the gaps cost more than all matches gain.
@@ -167,10 +167,10 @@ class _Block:
 
 def _searches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Iterator[Column]:
     """For each block of the benchmark, the array of its leaks in ``text``."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text")
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text") != "")
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / BLOCK_BYTES)
     for number in range(blocks):
-        own = (F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number) & (F.col("text") != "")
+        own = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number
         block = _Block.of(items.where(own).distinct().toArrow().sort_by("item_id"), docs, rule)
         yield text_function(block.search, f"array<{_LEAK}>")("text")
 

@@ -87,7 +87,7 @@ class DirectCode:
 
     @classmethod
     def from_arrays(cls, arrays: Iterator[np.ndarray]) -> "DirectCode":
-        """A code over what ``unpack`` returns. Nothing is copied, so a mapped file stays on disk."""
+        """A code over what ``unpack`` returns. Nothing is copied out of a mapped file."""
         alphabet, widths = next(arrays).view("<u4"), next(arrays).tolist()
         levels = [
             Level(width, next(arrays), next(arrays).view("<u8"), next(arrays).view("<u4"))

@@ -87,7 +87,7 @@ class EditBound:
                     yield rolling.hash(low, low + width, low) + piece
 
     def variants(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each line's variants, itself included, with a hash of the deleted positions as ``gaps``."""
+        """Each line's variants, itself included, with the deleted positions hashed as ``gaps``."""
         for batch in batches:
             for part in slices(batch["line"]):
                 words = Words.verbatim(batch["line"][part])
@@ -98,7 +98,7 @@ class EditBound:
 
     def _deletions(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         rolling, allowed = _Rolling(words), self.allowed(words.counts)
-        # A variant is the hashed ``head`` up to its last gap, and the line's words from ``rest`` on.
+        # A variant is the hashed ``head`` up to its last gap, and the words from ``rest`` on.
         line, rest = np.arange(len(allowed)), words.bounds[:-1]
         head = gaps = np.zeros(len(line), np.uint64)
         for deleted in range(self.max_edits + 1):
@@ -151,9 +151,8 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
     Earlier means in a document with a smaller id or further up in the same one, whether or not that
     line is a repeat itself. Words are what stands between ASCII white space, compared exactly.
     """
-    described = text_function(
-        bound.describe, "struct<hash: bigint, checksum: int, anchors: array<bigint>, blank: boolean>"
-    )
+    fields = "hash: bigint, checksum: int, anchors: array<bigint>, blank: boolean"
+    described = text_function(bound.describe, f"struct<{fields}>")
     lines = _lines(docs.select("doc_id", "text").dropna(subset="doc_id"))
     lines = with_fields(lines, described("line"))
     lines = stored(lines.where(~F.col("blank")).select(*_PLACE, *_IDENTITY, "anchors"))

@@ -176,7 +176,7 @@ def fit_mixture(
         tried = totals(rated, [mixture.moved(F.col("rate"), F.col("membership"), s) for s in steps])
         best = min(range(len(steps)), key=lambda each: loss(tried[each]))
         if len(mixture.steps) == max_steps or loss(tried[best]) >= 0.999 * loss(mixture.expected):
-            log.warning("the mixture has %s tokens instead of %s", mixture.expected, mixture.targets)
+            log.warning("mixed %s tokens instead of %s", mixture.expected, mixture.targets)
             break
         mixture = replace(mixture, steps=(*mixture.steps, steps[best]), expected=tried[best])
     return mixture

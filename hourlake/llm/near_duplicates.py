@@ -48,7 +48,8 @@ class Likeness:
         shingles = Shingles.of(texts, self.shingle_words)
         slots = self.bands * self.band_slots
         worded = np.diff(shingles.bounds) > 0
-        placed = mix(shingles.signatures(slots)[worded] + np.arange(slots, dtype=np.uint64) * GOLDEN)
+        signatures = shingles.signatures(slots)[worded]
+        placed = mix(signatures + np.arange(slots, dtype=np.uint64) * GOLDEN)
         keys = placed.reshape(-1, self.band_slots).sum(axis=1).view(np.int64)
         return lists_of(bounds_of(worded * self.bands), keys)
 
@@ -159,7 +160,7 @@ def _without_loners(docs: DataFrame, crowd: DataFrame, likeness: Likeness) -> Da
     loners = (
         texts.mapInArrow(likeness.shingles, "doc_id bigint, shingle bigint, weight double")
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("weight").alias("weight"), F.count("*").alias("n"))
+        .agg(*(F.min(name).alias(name) for name in ("doc_id", "weight")), F.count("*").alias("n"))
         .where(F.col("n") == 1)
         .groupBy("doc_id")
         .agg(F.sum("weight").alias("private"))

@@ -27,7 +27,8 @@ class KeyRanges:
         """One range per shuffle partition, with about equally many rows. Reads ``rows`` twice."""
         count = max(shuffle_partitions(rows.sparkSession), 2)
         shares = [part / count for part in range(1, count)]
-        splits = sorted(set(rows.agg(F.percentile_approx(key, shares, 10 * count)).first()[0] or []))
+        (quantiles,) = rows.agg(F.percentile_approx(key, shares, 10 * count)).first()
+        splits = sorted(set(quantiles or []))
         counts, sizes = [0] * (len(splits) + 1), [0] * (len(splits) + 1)
         totals = rows.groupBy(count_reached(splits, F.col(key))).agg(F.count("*"), F.sum(size))
         for part, its_rows, its_size in totals.collect():
@@ -42,7 +43,7 @@ class KeyRanges:
     def with_totals(
         self, rows: DataFrame, name: str, key: str, size: str, ties: Sequence[Column | str] = ()
     ) -> DataFrame:
-        """Add the struct ``name``: the ``rows`` and ``size`` before each row, by key, nulls first."""
+        """Add the struct ``name``: the ``rows`` and ``size`` before each row. Nulls are first."""
         part = spare_name(rows, "_range")
         ordered = Window.partitionBy(part).orderBy(key, size, *ties)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

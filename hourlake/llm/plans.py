@@ -125,7 +125,8 @@ def reply_ordered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one, up to one word."""
-    return line_dedup.drop_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's rate, and the copies drawn, in the largest mixture of the target languages."""
+    """Each document's rate and copies drawn in the largest mixture of the target languages."""
     model = language_model(spark, data_dir)
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     likeliest = F.array_position("membership", F.array_max("membership")).cast("int")

@@ -21,6 +21,7 @@ _ATTRIBUTION = r"(?m)^(?=.*+\R\s*+>).*(?:wrote|schrieb|a écrit|escribió).{0,20
 
 # Passages are both lines and sentences, so a quote is found after trimming or wrapping.
 _SENTENCE_BREAK = r"[.!?]\s+|\n\s*\n"
+_NO_LETTERS = r"[^\p{L}\p{N}]+"
 
 # No window spans more messages than this, however long a thread is.
 BLOCK_MESSAGES = 256
@@ -29,7 +30,7 @@ _MESSAGE = ["thread", "position"]
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """The messages without their quotes, each with its ``position`` and the one it is a ``reply_to``.
+    """The messages without their quotes, each with its ``position`` and its ``reply_to``.
 
     Positions count from 1 in the order of ``turn``, nulls first and ties by role and text. A
     message answers the earlier one of its conversation that it quotes at the shallowest level, or
@@ -77,9 +78,8 @@ def with_dialogues(linked: DataFrame) -> DataFrame:
             F.when(continues & ~follows, F.col("reply_to")).alias("parent"),
         )
     )
-    parents = runs.select(
-        "thread", at.alias("parent"), F.col("run").alias("top"), (at - F.col("run") + 1).alias("steps")
-    )
+    steps = (at - F.col("run") + 1).alias("steps")
+    parents = runs.select("thread", at.alias("parent"), F.col("run").alias("top"), steps)
     hops = runs.select("thread", "run", "parent").join(parents, ["thread", "parent"]).drop("parent")
     placed = runs.join(_follow_to_the_top(hops), ["thread", "run"], "left").select(
         *_MESSAGE,
@@ -93,18 +93,18 @@ def format_chats(messages: DataFrame, max_turns: int = 64) -> DataFrame:
     """One row per dialogue, or per ``part`` of ``max_turns`` messages of a longer one.
 
     ``reply_to`` is the position that the part's first message answers, ``turns`` lists its messages
-    and ``text`` shows each as ``<|role|>``, a line break, its own words and ``<|end|>``. A null role
-    is shown as ``unknown``. Every message of ``link_replies`` is in exactly one row.
+    and ``text`` shows each as ``<|role|>``, a line break, its own words and ``<|end|>``. A null
+    role is shown as ``unknown``. Every message of ``link_replies`` is in exactly one row.
     """
     part = F.floor(F.col("step") / max_turns).alias("part")
     shown = F.concat(
         F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), "text", F.lit("<|end|>")
-    )
-    message = F.struct("step", "reply_to", "turn", shown.alias("shown"))
+    ).alias("shown")
+    in_order = F.sort_array(F.collect_list(F.struct("step", "reply_to", "turn", shown)))
     return (
         with_dialogues(link_replies(messages))
         .groupBy("conv_id", "dialogue", part)
-        .agg(F.sort_array(F.collect_list(message)).alias("all"), F.count_if("quoted").alias("n_quoted"))
+        .agg(in_order.alias("all"), F.count_if("quoted").alias("n_quoted"))
         .select(
             "conv_id",
             "dialogue",
@@ -151,7 +151,7 @@ def _quoted_sources(lines: DataFrame) -> DataFrame:
     """For each message with a quote that can be traced, the position of its ``source``."""
     level = _at_depth(F.col("depth"))
     pieces = F.array_union(level, F.split(F.array_join(level, "\n"), _SENTENCE_BREAK))
-    letters = F.transform(pieces, lambda piece: F.regexp_replace(F.lower(piece), r"[^\p{L}\p{N}]+", ""))
+    letters = F.transform(pieces, lambda piece: F.regexp_replace(F.lower(piece), _NO_LETTERS, ""))
     passages = stored(
         lines.withColumn("depth", F.explode(F.array_distinct("lines.depth")))
         .select(*_MESSAGE, "depth", F.explode(F.array_distinct(letters)).alias("letters"))

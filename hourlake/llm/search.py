@@ -23,7 +23,7 @@ _MAX_SQUARED_LENGTH = 2.0**62
 
 
 def quantised(embedding: Column, scale: int = 256) -> Column:
-    """A map from each dimension to ``floor(scale * x)``; null if any ``x`` is null or not finite."""
+    """A map from each dimension to ``floor(scale * x)``; null unless every ``x`` is finite."""
     finite = F.forall(embedding, lambda x: F.abs(x) < math.inf)
     entries = F.transform(
         embedding, lambda x, at: F.struct(at.cast("bigint"), F.floor(x.cast("double") * scale))

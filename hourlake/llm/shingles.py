@@ -40,8 +40,9 @@ class Shingles:
             whole[has] = mix(whole[has] + words.hashes[words.bounds[short[has]] + place])
         hashes = np.concatenate([words.ngrams(width)[1], whole]) >> (64 - _HASH_BITS)
         owner = np.concatenate([owners(np.maximum(words.counts - width + 1, 0)), short])
+        keys = owner.astype(np.uint64) << _HASH_BITS | hashes
 
-        keys, repeats = np.unique(owner.astype(np.uint64) << _HASH_BITS | hashes, return_counts=True)
+        keys, repeats = np.unique(keys, return_counts=True)
         owner, weights = (keys >> _HASH_BITS).astype(np.int64), 1 + np.log(repeats)
         weights /= np.bincount(owner, weights)[owner]
         bounds = np.searchsorted(owner, np.arange(len(texts) + 1))

@@ -134,28 +134,26 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen_type = pa.list_(pa.struct({"node": pa.int32(), "what": pa.int64()}))
     for batch in batches:
         for part in slices(batch["html"]):
-            all_nodes, all_seen = [], []
-            for host, source in zip(batch["host"][part].to_pylist(), batch["html"][part].to_pylist()):
-                tree = PageTree(source or "")
-                numbers, nodes = _number_nodes(tree)
-                paths, seen = [_digest(host)], set()
-                for parent, style in nodes[1:]:
-                    paths.append(_digest(style, paths[parent]))
-                for number, block in zip(numbers, tree.blocks):
-                    if block.children:
-                        styles = (tree.blocks[child].style for child in block.children)
-                        seen.add((number, _digest("\n".join(style for style, _ in groupby(styles)))))
-                for block, text in tree.runs:
-                    text = _NUMBER.sub("0", text) if _is_label(tree, block, text) else text
-                    seen.add((numbers[block], _digest(text) + 1))
-                all_nodes.append(paths)
-                all_seen.append(list(seen))
-            columns = pa.array(all_nodes, pa.list_(pa.int64())), pa.array(all_seen, seen_type)
-            yield pa.record_batch([batch["page"][part], *columns], ["page", "nodes", "seen"])
-
-
-def _is_label(tree: PageTree, block: int, text: str) -> bool:
-    return len(text) <= _LABEL_CHARS and tree.blocks[block].tag == "div"
+            pages, hosts, sources = batch[part].columns
+            nodes, seen = zip(*map(_sight, hosts.to_pylist(), sources.to_pylist()))
+            columns = pa.array(nodes, pa.list_(pa.int64())), pa.array(seen, seen_type)
+            yield pa.record_batch([pages, *columns], ["page", "nodes", "seen"])
+
+
+def _sight(host: str, source: str | None) -> tuple[list[int], list[tuple[int, int]]]:
+    tree = PageTree(source or "")
+    numbers, nodes = _number_nodes(tree)
+    paths, seen = [_digest(host)], set()
+    for parent, style in nodes[1:]:
+        paths.append(_digest(style, paths[parent]))
+    for number, block in zip(numbers, tree.blocks):
+        if block.children:
+            styles = (tree.blocks[child].style for child in block.children)
+            seen.add((number, _digest("\n".join(style for style, _ in groupby(styles)))))
+    for block, text in tree.runs:
+        is_label = len(text) <= _LABEL_CHARS and tree.blocks[block].tag == "div"
+        seen.add((numbers[block], _digest(_NUMBER.sub("0", text) if is_label else text) + 1))
+    return paths, list(seen)
 
 
 @dataclass
@@ -197,7 +195,7 @@ class _RatedPage:
         return " ".join(text for block, text in self.runs if block in kept)
 
     def _mark_furniture(self) -> None:
-        """Furniture is inherited, but what wraps the page's main part is none, whatever its name."""
+        """Furniture is inherited, but what wraps the main part is none, whatever its name."""
         for block, branch in zip(reversed(self.blocks), reversed(self.branches)):
             inner = [self.branches[child] for child in block.children]
             branch.chars = block.chars + sum(each.chars for each in inner)
@@ -210,7 +208,8 @@ class _RatedPage:
         for block, branch in zip(self.blocks[1:], self.branches[1:]):
             most = branch.has_headline and 2 * branch.chars > self.branches[0].chars
             wraps = branch.has_main or (most and block.tag in ("div", "form", "section"))
-            branch.furniture = self.branches[block.parent].furniture or block.furniture and not wraps
+            inherited = self.branches[block.parent].furniture
+            branch.furniture = inherited or (block.furniture and not wraps)
 
     def _compose(self, ratings: list[dict]) -> None:
         for at in reversed(range(len(self.blocks))):
@@ -251,7 +250,8 @@ class _RatedPage:
             return False, 0.0
         mass = self._prose(at)[0]
         titled = branch.has_headline or self._follows_headline(at)
-        return bool(mass and block.in_article and titled), mass * _FAVOUR ** (block.in_article + titled)
+        signs = block.in_article + titled
+        return mass > 0 and signs == 2, mass * _FAVOUR**signs
 
     def _follows_headline(self, at: int) -> bool:
         """Whether a block comes second or third in a parent that starts with the headline."""
@@ -285,5 +285,6 @@ class _RatedPage:
         block, branch = self.blocks[at], self.branches[at]
         if branch.furniture or block.tag not in PROSE | {"div", "section", "article"}:
             return branch.furniture
-        links = block.tag in ("div", "section", "ul", "ol") and 3 * branch.plain_chars < branch.chars
-        return links or branch.importance < least
+        mostly_links = 3 * branch.plain_chars < branch.chars
+        is_menu = mostly_links and block.tag in ("div", "section", "ul", "ol")
+        return is_menu or branch.importance < least

@@ -98,7 +98,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     sections = stored(ordered.mapInArrow(write, _SECTIONS), f"{folder}/sections")
     ranges = KeyRanges.measure(sections, "section", "n_tokens")
     index = ranges.with_totals(sections, "start", "section", "n_tokens")
-    index.withColumn("start", F.col("start.size")).hint("rebalance").write.parquet(f"{folder}/index")
+    index = index.withColumn("start", F.col("start.size"))
+    index.hint("rebalance").write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,8 @@ class Words:
     def spelled(self, positions: np.ndarray) -> pa.Array:
         """The bytes of the words at ``positions``."""
         lengths = self.ends[positions] - self.starts[positions]
-        buffers = bounds_of(lengths).astype(np.int32), self.data[ranges(self.starts[positions], lengths)]
+        data = self.data[ranges(self.starts[positions], lengths)]
+        buffers = bounds_of(lengths).astype(np.int32), data
         return pa.Array.from_buffers(pa.binary(), len(lengths), [None, *map(pa.py_buffer, buffers)])
 
     def ngrams(self, width: int) -> tuple[np.ndarray, np.ndarray]:

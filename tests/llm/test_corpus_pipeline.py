@@ -9,7 +9,7 @@ from tests.llm.corpus import assert_extras_intact, plain_words, with_extras
 def test_each_stage_takes_effect_also_with_odd_rows(spark, samples):
     folder = str(samples / "sf0.01")
     docs = plans.table(spark, folder, "documents")
-    odd = [(None, None, None, None, None), (-1, "", None, None, 0), (-2, "ba" * 90_000, "en", "", 1)]
+    odd = [(None,) * 5, (-1, "", None, None, 0), (-2, "ba" * 90_000, "en", "", 1)]
     docs = docs.union(spark.createDataFrame(odd + docs.take(5), docs.schema))
     names = ("score", "rate", "class_id", "label", "row")
     docs = with_extras(docs, *names)
@@ -23,7 +23,8 @@ def test_each_stage_takes_effect_also_with_odd_rows(spark, samples):
     kept = {row.doc_id for row in after["toxicity"]}
     labels = plans.table(spark, folder, "labels").collect()
     outcomes = Counter((row.toxic, row.doc_id in kept) for row in labels)
-    assert outcomes[1, False] > 5 * outcomes[1, True] and outcomes[0, True] > 20 * outcomes[0, False]
+    assert outcomes[1, False] > 5 * outcomes[1, True]
+    assert outcomes[0, True] > 20 * outcomes[0, False]
 
     assert max(Counter(row.text for row in after["toxicity"]).values()) > 1
     assert max(Counter(row.text for row in after["near_dedup"]).values()) == 1
@@ -39,7 +40,7 @@ def test_each_stage_takes_effect_also_with_odd_rows(spark, samples):
     for language, weight in plans.LANGUAGE_WEIGHTS.items():
         assert abs(tokens[language] / tokens.total() - weight) < 0.06
 
-    assert Counter(row.doc_id for row in after["sharding"]) == Counter(r[0] for r in after["mixing"])
+    assert Counter(r[0] for r in after["sharding"]) == Counter(r[0] for r in after["mixing"])
 
 
 def test_an_empty_corpus_passes_every_stage(spark, samples):

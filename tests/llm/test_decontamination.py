@@ -43,7 +43,8 @@ def test_whole_and_edited_copies_are_found(spark, monkeypatch, block_bytes):
     texts += [f"{copies[1]} {writer.text(5)}" for _ in range(200)]
     benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
     found = sorted(decontamination.find_leaks(documents(spark, texts), benchmark).collect())
-    assert [row[:2] for row in found] == [(0, 0), (1, 1), (2, 2), *((at, 1) for at in range(5, 205))]
+    expected = [(0, 0), (1, 1), (2, 2), *((at, 1) for at in range(5, 205))]
+    assert [row[:2] for row in found] == expected
     assert [found[0].similarity, found[2].score] == [1.0, 2 * 37 - 7]
     assert [texts[at][found[at].start : found[at].end] for at in (0, 2)] == [copies[0], copies[2]]
     kept = decontamination.drop_leaks(documents(spark, texts), benchmark)
@@ -52,7 +53,8 @@ def test_whole_and_edited_copies_are_found(spark, monkeypatch, block_bytes):
 
 def test_odd_rows_and_empty_tables(spark):
     item = Writer(1).text(20)
-    rows = [(1, None), (2, ""), (3, "ba ce"), (4, f"{item} {item}"), (5, item), (5, item), (None, item)]
+    rows = [(1, None), (2, ""), (3, "ba ce"), (4, f"{item} {item}")]
+    rows += [(5, item), (5, item), (None, item)]
     docs = with_extras(documents(spark, rows), "item_id", "score")
     items = [(None, item), (None, item), (1, None), (2, ""), (3, "ba ce")]
     benchmark = with_extras(spark.createDataFrame(items, ITEMS), "doc_id")

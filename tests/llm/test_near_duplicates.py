@@ -36,7 +36,8 @@ def brute_force_classes(texts: list[str]) -> dict[int, int]:
 def test_similarity_is_exact_and_signatures_estimate_it():
     writer = Writer()
     base, refrain = writer.text(120), writer.text(8)
-    texts = [base, writer.edited(base, 3), f"{base} {f'{refrain} ' * 30}", f"{refrain} {refrain}", "ba"]
+    texts = [base, writer.edited(base, 3), f"{base} {f'{refrain} ' * 30}"]
+    texts += [f"{refrain} {refrain}", "ba"]
     shingles = Shingles.of(pa.array(texts), 5)
     signatures = shingles.signatures(4096)
     for a, b in combinations(range(len(texts)), 2):

@@ -23,8 +23,8 @@ def test_replies_follow_what_they_quote(spark):
     rows.append((2, 0, "c", "> Take the steam one.\nElsewhere."))
     found = quotations.format_chats(spark.createDataFrame(rows, MESSAGES))
     main = (
-        f"<|a|>\n{texts[0]}<|end|>\n<|b|>\nTake the steam one.<|end|>\n<|b|>\nIs it costly?<|end|>\n"
-        "<|a|>\nNo.<|end|>\n<|b|>\nOdd.<|end|>"
+        f"<|a|>\n{texts[0]}<|end|>\n<|b|>\nTake the steam one.<|end|>\n"
+        "<|b|>\nIs it costly?<|end|>\n<|a|>\nNo.<|end|>\n<|b|>\nOdd.<|end|>"
     )
     expected = [
         (1, 1, 0, None, [0, 10, 30, 40, 50], 2, main),
@@ -57,7 +57,8 @@ def test_a_crowded_random_thread_equals_a_plain_walk(spark, monkeypatch):
 
 def test_odd_rows_and_an_empty_table(spark):
     long = Writer().text(50_000)
-    rows = [(None, None, None, None), (None, 1, "b", long), (None, 1, "b", long), (None, 1, "a", "")]
+    rows = [(None, None, None, None), (None, 1, "b", long), (None, 1, "b", long)]
+    rows += [(None, 1, "a", "")]
     rows += [(None, 2, "a", "2 > 1"), (None, 3, "a", f"{'>' * 20_000} {long}")]
     messages = with_extras(spark.createDataFrame(rows, MESSAGES), "position", "thread", "lines")
     expected = [

@@ -23,7 +23,8 @@ def test_odd_rows_get_the_places_of_a_plain_running_sum(spark):
     rows += [(None, "no id"), (None, None), (7, ""), (8, "é" * 9000), (9, "same"), (9, "same")]
     docs = with_extras(documents(spark, rows), "_before", "_range", "shard", "size")
     found = sorted(sharding.assign_shards(docs, 7).collect(), key=lambda row: row.offset)
-    assert [(r.doc_id, r.size, r.offset, r.shard, r.slot) for r in found] == expected_places(rows, 7)
+    places = [(row.doc_id, row.size, row.offset, row.shard, row.slot) for row in found]
+    assert places == expected_places(rows, 7)
     assert_extras_intact(found, "_before", "_range")
 
 

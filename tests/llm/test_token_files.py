@@ -29,7 +29,8 @@ def encoder(request) -> tokenizing.Encoder:
 @settings(deadline=None, max_examples=300)
 def test_the_encoder_gives_the_ids_of_whole_texts(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))
-    expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    plain = encoder.tokenizer
+    expected = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
