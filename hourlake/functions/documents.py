@@ -32,7 +32,8 @@ def strict_json(text: Column, schema: StructType | ArrayType) -> Column:
     """
     is_array = isinstance(schema, ArrayType)
     members = schema.elementType if is_array else schema
-    marked, marker = StructType([*members, StructField(_SECRET, BooleanType())]), f'{{"{_SECRET}":true}}'
+    marked = StructType([*members, StructField(_SECRET, BooleanType())])
+    marker = f'{{"{_SECRET}":true}}'
     if is_array:
         marked, marker = ArrayType(marked), f"[{marker}]"
     envelope = schema_of({_SECRET: ArrayType(marked), "broken": StringType()})

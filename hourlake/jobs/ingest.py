@@ -117,7 +117,8 @@ def resume_ingest(
     def of_runs(rows: DataFrame, is_done: bool) -> DataFrame:
         # The range of the ids lets the scan skip the other runs' files.
         in_range = F.col("run_id").between(*spans.get(is_done, (None, None)))
-        return rows.where(in_range).join(runs.where(F.col("done") == is_done), "run_id", "left_semi")
+        wanted = runs.where(F.col("done") == is_done)
+        return rows.where(in_range).join(wanted, "run_id", "left_semi")
 
     result = ingest(of_runs(responses, False), locations, raw, snapshot, start_no)
     logs = {_FAILURES: result.failed_runs.join(runs, "run_id")} if result.runs_failed else {}

@@ -115,8 +115,10 @@ def links(rows: DataFrame, node: str, radius_km: float, by: Sequence[str] = ())
         return F.struct("leader", geo.cell(size).alias("cell"))
 
     def boxes(size: float, name: str) -> DataFrame:
-        corners = (f(axis).alias(f"{f.__name__}_{axis}") for f in (F.min, F.max) for axis in geo.AXES)
-        box = F.struct("key", F.count("*").alias("n"), F.min(F.struct(*SITE)).alias("site"), *corners)
+        lows = (F.min(axis).alias(f"min_{axis}") for axis in geo.AXES)
+        highs = (F.max(axis).alias(f"max_{axis}") for axis in geo.AXES)
+        site = F.min(F.struct(*SITE)).alias("site")
+        box = F.struct("key", F.count("*").alias("n"), site, *lows, *highs)
         cells = members.withColumns({"key": key(size), f"{name}_parent": key(2 * size)})
         return cells.groupBy("key", f"{name}_parent", *by).agg(box.alias(name)).drop("key")
 
@@ -124,10 +126,11 @@ def links(rows: DataFrame, node: str, radius_km: float, by: Sequence[str] = ())
         return _positioned(boxes(edge, name).select(name, f"{name}.site.*", *by))
 
     # Sites of two cells that can be linked are at most three radii apart.
+    area = 6 * radius_km
     pairs = (
         located("one")
-        .select("one", *by, F.explode(geo.cells_around(6 * radius_km)).alias("area"))
-        .join(located("two").select("two", *by, geo.cell(6 * radius_km).alias("area")), ["area", *by])
+        .select("one", *by, F.explode(geo.cells_around(area)).alias("area"))
+        .join(located("two").select("two", *by, geo.cell(area).alias("area")), ["area", *by])
         .where(F.col("one.key.leader") < F.col("two.key.leader"))
     )
     ends = {"a": F.col("one.key.leader"), "b": F.col("two.key.leader")}

@@ -64,7 +64,7 @@ def raw_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def existing_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all valid lines into four targets made with plain Spark, and account for each by day.
 
-    One table is appended to and one truncated. A table with a mistyped column and a view are refused.
+    One table is appended to and one truncated. A mistyped table and a view are refused.
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     catalog.ensure_namespace(spark, workspace.namespace, workspace.folder)
@@ -87,13 +87,15 @@ def existing_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for target, name in names.items():
         before = stored(by_day(spark.table(name), "rows_before"))
         status = "empty" if is_empty else _try_load(valid, name, target == "truncate")
+        loaded = valid.where(F.lit(status == "loaded"))
         reports.append(
             before.join(by_day(spark.table(name), "rows_after", _cities()), "label_day", "full")
-            .join(by_day(valid.where(F.lit(status == "loaded")), "rows_loaded"), "label_day", "left")
+            .join(by_day(loaded, "rows_loaded"), "label_day", "left")
             .withColumns({"target": F.lit(target), "status": F.lit(status)})
         )
     counts = "rows_before", "rows_loaded", "rows_after", "n_cities"
-    return reduce(DataFrame.union, reports).select("target", "label_day", "status", *counts).fillna(0)
+    report = reduce(DataFrame.union, reports)
+    return report.select("target", "label_day", "status", *counts).fillna(0)
 
 
 def _cities() -> Column:

@@ -96,7 +96,8 @@ def show(
     for path in (folder for folder in folders if not folder.startswith("data/")):
         query += f" UNION ALL SELECT {columns}, '{UNDATED}' FROM {external_table(path)}"
     properties = f"TBLPROPERTIES ('{_OWNER}' = '{_digest(location)}', '{_SHOWN}' = '{publication}')"
-    spark.sql(f"{f'CREATE VIEW {view} {properties}' if is_new else f'ALTER VIEW {view}'} AS {query}")
+    statement = f"CREATE VIEW {view} {properties}" if is_new else f"ALTER VIEW {view}"
+    spark.sql(f"{statement} AS {query}")
     if dropped:
         spark.sql(f"ALTER TABLE {by_day} DROP IF EXISTS {', '.join(map(_partition, dropped))}")
     if not is_new:

@@ -32,7 +32,7 @@ class Layout:
     spread_by: str = CITY
 
     def folder_name(self, buckets: int = 1) -> Column:
-        """What a row is filed under: its day, as ``2024-01-15``, or ``2024-01-15_3`` in bucket 3."""
+        """What a row is filed under: its day ``2024-01-15``, or ``2024-01-15_3`` in bucket 3."""
         if not self.day:
             return F.lit(UNDATED)
         name = self.day().cast("string")

@@ -15,7 +15,7 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def insert(rows: DataFrame, name: str, layout: Layout, truncate: bool = False) -> int:
-    """Add ``rows`` to the table ``name``, or put them in the place of its own; returns their number.
+    """Add ``rows`` to the table ``name``, or replace its own by them; returns their number.
 
     The table must have the layout's columns with their types, in any order, and keeps its schema;
     its other columns get null. All rows are checked and stored before it is touched, so a bad row
@@ -85,6 +85,6 @@ class CatalogTable(Table):
 
 
 def open_table(spark: SparkSession, location: str, layout: Layout, name: str | None) -> Table:
-    """The ordinary table ``name`` if there is one, and otherwise the stored table at ``location``."""
+    """The ordinary table ``name`` if there is one, or else the stored table at ``location``."""
     kind = CatalogTable if name and catalog.is_table(spark, name) else Table
     return kind(spark, location, layout, name)

@@ -96,7 +96,8 @@ def _folders_in_reach(sessions: Table, bins: DataFrame, gap_seconds: int) -> lis
     )
     (first_day,) = bins.agg(clock.date_at(F.min(first) - gap_seconds).cast("string")).first()
     recent = sessions.read([day for day in sessions.days() if first_day and day >= first_day])
-    touches = (F.col(CITY) == F.col("loading")) & (last >= F.col("since")) & (first <= F.col("until"))
+    overlaps = (last >= F.col("since")) & (first <= F.col("until"))
+    touches = (F.col(CITY) == F.col("loading")) & overlaps
     return sessions.days_of(recent.join(reach, touches, "left_semi"))
 
 

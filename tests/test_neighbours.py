@@ -68,7 +68,8 @@ def test_a_dense_cluster_costs_its_size_and_not_its_square(spark):
 def test_links_grow_with_the_sites_of_a_wide_dense_area(spark):
     for count in (1000, 4000):
         sites = [(n, *site) for n, site in enumerate(scattered(random.Random(5), count, 0, 0, 0.5))]
-        assert neighbours.links(frame(spark, sites, SCHEMA), "location_id", 25).count() < count + 700
+        edges = neighbours.links(frame(spark, sites, SCHEMA), "location_id", 25)
+        assert edges.count() < count + 700
 
 
 def test_nearest_agrees_with_measuring_every_pair(spark, places, km):
