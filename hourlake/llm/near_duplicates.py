@@ -72,9 +72,9 @@ class Likeness:
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For each row ``doc_id`` and ``class_id``: the least id that a chain of copies leads to.
 
-    Case and punctuation are ignored. Texts without words are copies only if they are equal, and a
-    null text is a copy of nothing. Rows that share an id are taken to hold the same document. Rows
-    without an id take no part and get no class.
+    Words are separated by white space; their case and outer punctuation are ignored. Blank texts
+    are copies only if they are equal, and a null text is a copy of nothing. Rows that share an id
+    are taken to hold the same document. Rows without an id take no part and get no class.
     """
     sketches = stored(
         docs.select(

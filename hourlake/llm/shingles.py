@@ -32,7 +32,7 @@ class Shingles:
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "Shingles":
         """A shingle seen ``n`` times weighs ``1 + ln n``. A shorter text is a single shingle."""
-        words = Words.folded(texts)
+        words = Words.trimmed(texts)
         short = np.flatnonzero((words.counts > 0) & (words.counts < width))
         whole = np.zeros(len(short), np.uint64)
         for place in range(width - 1):

@@ -38,21 +38,30 @@ class Words:
     def folded(cls, texts: pa.Array) -> "Words":
         """Runs of letters and digits, in lower case."""
         data, offsets = utf8(pc.utf8_lower(texts), terminator="\n")
-        inside = np.frombuffer(bytearray(data).translate(_ALPHANUMERIC), bool)
-        for lead, length in _SIGNS.items():
-            inside[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
-        return cls._from_mask(data, offsets, inside)
+        return cls._at(data, offsets, *_runs(_alphanumeric(data)))
 
     @classmethod
     def verbatim(cls, texts: pa.Array) -> "Words":
         """Whatever stands between ASCII white space, as it is written."""
         data, offsets = utf8(texts, terminator="\n")
-        inside = np.frombuffer(bytearray(data).translate(_VISIBLE), bool)
-        return cls._from_mask(data, offsets, inside)
+        return cls._at(data, offsets, *_runs(_among(data, _VISIBLE)))
 
     @classmethod
-    def _from_mask(cls, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> "Words":
-        starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
+    def trimmed(cls, texts: pa.Array) -> "Words":
+        """The same in lower case and without outer punctuation. A lone sign is still a word."""
+        data, offsets = utf8(pc.utf8_lower(texts), terminator="\n")
+        starts, ends = _runs(_among(data, _VISIBLE))
+        inner_starts, inner_ends = _runs(_alphanumeric(data))
+        first = np.append(np.searchsorted(inner_starts, starts), len(inner_starts))
+        lettered = np.flatnonzero(np.diff(first))
+        starts[lettered] = inner_starts[first[lettered]]
+        ends[lettered] = inner_ends[first[lettered + 1] - 1]
+        return cls._at(data, offsets, starts, ends)
+
+    @classmethod
+    def _at(
+        cls, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> "Words":
         hashes = hash_ranges(data, starts, ends - starts)
         return cls(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
@@ -168,3 +177,19 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 def lists_of(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow list array whose row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def _among(data: np.ndarray, table: bytes) -> np.ndarray:
+    return np.frombuffer(bytearray(data).translate(table), bool)
+
+
+def _alphanumeric(data: np.ndarray) -> np.ndarray:
+    inside = _among(data, _ALPHANUMERIC)
+    for lead, length in _SIGNS.items():
+        inside[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
+    return inside
+
+
+def _runs(inside: np.ndarray) -> np.ndarray:
+    """The starts and the ends of the runs of True. The last value must be False."""
+    return np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()

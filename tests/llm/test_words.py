@@ -32,6 +32,15 @@ def test_ngrams_stay_inside_their_text(texts):
     assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
 
 
+@given(TEXTS)
+@settings(deadline=None)
+def test_trimmed_words_lose_only_their_outer_signs(texts):
+    words = Words.trimmed(pa.array(texts, pa.string()))
+    split = [word for text in texts for word in (text or "").lower().split()]
+    found = words.spelled(np.arange(len(words.hashes))).cast(pa.string()).to_pylist()
+    assert found == [word.strip(".,«—\0") or word for word in split]
+
+
 def test_slices_cover_every_text_once():
     texts = pa.array(["x" * 50, None, "", "y" * 5, "z" * 500, "w"])
     parts = [texts[part].to_pylist() for part in slices(texts, 40)]
