@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.llm.words import slices
+from hourlake.llm.words import Words, owners, slices
 from hourlake.operators.columns import computed_once
 
 # The most fixed-width rows that are sent to every executor, some tens of megabytes.
@@ -55,13 +56,30 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of up to ``limit`` labelled ids, drawn by their hash.
+    """The ``text`` and ``label`` of up to ``limit`` labelled ids, drawn by their hash.
 
-    Null ids and labels are ignored, and the greatest of an id's labels counts.
+    Null ids and labels are ignored, and the greatest of an id's labels counts. Of each ``family``
+    of exact and near copies, one text per label is kept, so that no crowd outvotes the rest.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     draw = uniform(F.lit("example"), "doc_id")
     likely = known.where(draw < (2 * limit + 100) / max(known.count(), 1))
     drawn = likely.orderBy(draw, "doc_id").limit(limit)
-    return docs.select("doc_id", "text").join(broadcast_if_small(drawn, limit), "doc_id")
+    return (
+        docs.select("doc_id", "text")
+        .join(broadcast_if_small(drawn, limit), "doc_id")
+        .withColumn("family", text_function(_least_shingle, "bigint")("text"))
+        .groupBy("family", "label")
+        .agg(F.min("text").alias("text"))
+    )
+
+
+def _least_shingle(texts: pa.Array) -> pa.Array:
+    """A min-hash, which near copies mostly share. A short text's is the sum of its words."""
+    words = Words.folded(texts)
+    positions, shingles = words.ngrams(5)
+    least = np.zeros(len(texts), np.uint64)
+    np.add.at(least, owners(words.counts), words.hashes)
+    np.minimum.at(least, words.text_of(positions), shingles)
+    return pa.array(least.view(np.int64))

@@ -134,12 +134,8 @@ def fit_toxicity(
     labels is toxic. Without toxic examples, the model finds nothing toxic.
     """
     sample = labelled_sample(docs, labels, "toxic", max_examples)
-    examples = stored(
-        sample.withColumn("family", text_function(_least_shingle, "bigint")("text"))
-        .groupBy("family", (F.col("label").cast("int") > 0).alias("toxic"))
-        .agg(F.min("text").alias("text"))
-        .select("text", "toxic", F.pmod("family", F.lit(_FOLDS)).alias("fold"))
-    )
+    toxic, fold = F.col("label").cast("int") > 0, F.pmod("family", F.lit(_FOLDS))
+    examples = stored(sample.select("text", toxic.alias("toxic"), fold.alias("fold")))
     tokens, stems, counts, totals = _count_tokens(examples, max_cues)
 
     def lexicon(folds: np.ndarray) -> Lexicon:
@@ -218,16 +214,6 @@ def _without_echoes(words: Words, cues: np.ndarray) -> np.ndarray:
     return np.sort(np.delete(cues, 1 + np.flatnonzero(same & (np.diff(cues) <= ECHO_WORDS))))
 
 
-def _least_shingle(texts: pa.Array) -> pa.Array:
-    """A min-hash, which near copies mostly share. A short text's is the sum of its words."""
-    words = Words.folded(texts)
-    positions, shingles = words.ngrams(5)
-    least = np.zeros(len(texts), np.uint64)
-    np.add.at(least, owners(words.counts), words.hashes)
-    np.minimum.at(least, words.text_of(positions), shingles)
-    return pa.array(least.view(np.int64))
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many examples of each fold and label each word occurs."""
     for batch in batches:

@@ -22,6 +22,9 @@ def model(spark):
     texts = [north.text(100) for _ in range(20)] + [south.text(100) for _ in range(20)] + [None]
     labels = [(at, "north" if at < 20 else "south") for at in range(41)]
     labels += [(None, "north"), (1, None), (2, "elsewhere")]
+    # A crowd of mislabelled copies must not outvote the other examples.
+    texts += [texts[0]] * 900
+    labels += [(at, "south") for at in range(41, 941)]
     examples = documents(spark, texts), spark.createDataFrame(labels, LABELS)
     return mixing.fit_domains(*examples, ["north", "south", "unseen"])
 
