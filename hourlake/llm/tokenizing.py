@@ -1,8 +1,10 @@
 """Encoding texts with a ``tokenizers`` vocabulary, asking it about each different word once."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hourlake.llm.words import bounds_of, ranges, utf8
 
@@ -27,14 +29,14 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _splits_at_spaces(self.tokenizer)
+        self.token_bytes = _token_bytes(self.tokenizer) if self.by_word else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between the texts. A null text is empty."""
         if not self.by_word:
-            whole = texts.fill_null("").to_pylist()
-            found = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in whole]
-            return np.concatenate(found).astype(np.uint32), bounds_of(list(map(len, found)))
+            found = [self._ids(text) for text in texts.fill_null("").to_pylist()]
+            return np.concatenate(found), bounds_of(list(map(len, found)))
 
         data, offsets = utf8(texts)
         cuts = _word_starts(data, offsets)
@@ -44,6 +46,9 @@ class Encoder:
         ids = self.ids[ranges(bounds_of(self.lengths)[codes], lengths)]
         return ids, bounds_of(lengths)[np.searchsorted(cuts, offsets)]
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def _forget(self) -> None:
         self.words = pa.array([], pa.string())
         self.ids, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
@@ -54,15 +59,30 @@ class Encoder:
             self._forget()
         known = len(self.words)
         encoded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words, ids, lengths = encoded.dictionary, [self.ids], [self.lengths]
-        for start in range(known, len(self.words), _WORDS_PER_CALL):
-            new = self.words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, np.uint32))
-            lengths.append(np.bincount(found.word_ids, minlength=len(new)))
-        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
+        self.words = encoded.dictionary
+        if len(self.words) > known:
+            self._learn(*utf8(self.words[known:]))
         return encoded.indices.to_numpy()[known:]
 
+    def _learn(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        """Encode new words as running text, which is faster, cut where two would run together."""
+        apart = np.isin(offsets, _word_starts(data, offsets[:0]))
+        apart[::_WORDS_PER_CALL] = False
+        texts = (data[start:end].tobytes().decode() for start, end in pairwise(offsets[~apart]))
+        ids = np.concatenate([self._ids(text) for text in texts])
+        lengths = np.diff(np.searchsorted(bounds_of(self.token_bytes[ids]), offsets))
+        self.ids, self.lengths = np.append(self.ids, ids), np.append(self.lengths, lengths)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes that each id stands for: one per character, but added tokens are plain text."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        lengths[token_id] = len(added.content.encode())
+    return lengths
+
 
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
@@ -71,8 +91,11 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and isinstance(model := tokenizer.model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
         and not any(
-            added.rstrip or added.content.split() != [added.content]
+            added.lstrip or added.rstrip or added.content.split() != [added.content]
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )

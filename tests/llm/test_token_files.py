@@ -30,6 +30,7 @@ def encoder(request) -> tokenizing.Encoder:
 def test_the_encoder_gives_the_ids_of_whole_texts(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))
     plain = encoder.tokenizer
+    assert encoder.by_word == (plain.normalizer is None)
     expected = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
