@@ -11,7 +11,7 @@ from hourlake import schemas
 from hourlake.jobs.snapshots import save_snapshot
 from hourlake.operators import payloads
 from hourlake.operators.sequences import Sequences, total
-from hourlake.session import checkpoint, stored
+from hourlake.session import checkpoint, spread_if_small, stored
 from hourlake.sources.tables import Logs, Notes, Table
 
 log = logging.getLogger(__name__)
@@ -62,6 +62,7 @@ def ingest(
     as failed and doesn't affect the others. If no run loads, neither table is touched. The runs
     loaded, and the responses that they had, are recorded in the same write as the rows.
     """
+    responses = spread_if_small(responses, "response_id")
     located = checkpoint(payloads.answers(responses, locations).drop("body"))
     runs = stored(payloads.summarise_runs(located))
     sound = F.col("status") == payloads.RUN_LOADED

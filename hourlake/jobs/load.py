@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hourlake.defaults import APPEND, TRUNCATE
 from hourlake.operators import records
 from hourlake.operators.sequences import Sequences, maximum, total
-from hourlake.session import checkpoint, stored
+from hourlake.session import checkpoint, spread_if_small, stored
 from hourlake.sources import catalog, layouts, targets
 from hourlake.sources.tables import Notes, Table
 
@@ -94,7 +94,7 @@ def quarantined_lines(raw: Table) -> DataFrame:
 def classify_batches(batches: DataFrame, lines: DataFrame) -> DataFrame:
     """Count each batch's records and decide its ``status``. One invalid record rejects it."""
     counts = (
-        records.parse_lines(lines)
+        records.parse_lines(spread_if_small(lines, "batch_id", "line_no"))
         .groupBy("batch_id")
         .agg(F.count("*").alias("n_records"), F.count_if(F.isnull("record")).alias("n_invalid"))
     )

@@ -9,6 +9,9 @@ from hourlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# An input below this size is read by very few tasks, and costs next to nothing to shuffle.
+_SMALL_INPUT_BYTES = 32 << 20
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,6 +35,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input to all cores before costly parsing. A large one stays where it is."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *keys) if size < _SMALL_INPUT_BYTES else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
