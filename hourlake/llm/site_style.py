@@ -153,7 +153,9 @@ def _sight(host: str, source: str | None) -> tuple[list[int], list[tuple[int, in
     for block, text in tree.runs:
         is_label = len(text) <= _LABEL_CHARS and tree.blocks[block].tag == "div"
         seen.add((numbers[block], _digest(_NUMBER.sub("0", text) if is_label else text) + 1))
-    return paths, list(seen)
+    # Showing nothing is a style too, so that every node of a page is in the tree.
+    empty = set(numbers) - {number for number, _ in seen}
+    return paths, [*seen, *((number, _digest("")) for number in empty)]
 
 
 @dataclass

@@ -75,3 +75,13 @@ def test_odd_rows_and_an_empty_table(spark):
     assert sorted(row.text for row in found) == sorted(text for *_, text in cases)
     assert_extras_intact(found, "_page", "ratings", "host")
     assert site_style.extract_main_text(pages.limit(0)).isEmpty()
+
+
+def test_empty_elements_and_hosts_with_nothing_to_show(spark):
+    words = Writer(4).text(60)
+    spaced = f'<div class="clear"></div><article><p>{words}</p><div id="end"></div></article>'
+    rows = [(1, "https://one.example/", spaced), (2, "https://two.example/", None)]
+    rows += [(3, "https://three.example/", "<div></div>")]
+    pages = spark.createDataFrame(rows, PAGES)
+    found = site_style.extract_main_text(pages).select("page_id", "text")
+    assert dict(found.collect()) == {1: words, 2: "", 3: ""}
