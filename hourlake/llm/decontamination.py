@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from hourlake.llm.frames import text_function
 from hourlake.llm.words import Words, bounds_of, lists_of, ranges, slices, struct_of
+from hourlake.operators.columns import computed_once
 from hourlake.session import stored
 
 # About this much benchmark text is held in memory at a time.
@@ -71,6 +72,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     return reduce(DataFrame.union, found)
 
 
+def with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """Add to every row ``leaks``: the list of what ``find_leaks`` finds in it, empty if clean."""
+    searches = _searches(docs, benchmark, rule)
+    marked = computed_once(docs, "leaks", next(searches))
+    for more in searches:
+        marked = computed_once(stored(marked), "leaks", F.concat("leaks", more))
+    return marked
+
+
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` finds nothing."""
     kept = docs

@@ -111,11 +111,10 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each benchmark item that a document holds, and one for each clean document."""
-    docs = table(spark, data_dir, "documents")
-    leaks = decontamination.find_leaks(docs, table(spark, data_dir, "benchmark"))
-    contaminated = F.col("score").isNotNull().alias("contaminated")
-    report = docs.select("doc_id").join(leaks, "doc_id", "left")
-    return report.select("doc_id", contaminated, *leaks.columns[1:])
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = decontamination.with_leaks(docs, table(spark, data_dir, "benchmark"))
+    contaminated = (F.size("leaks") > 0).alias("contaminated")
+    return marked.select("doc_id", contaminated, F.inline_outer("leaks"))
 
 
 def reply_ordered_chats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hourlake.llm import decontamination
+from hourlake.llm import decontamination, plans
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import Writer, documents, with_extras
 
 ITEMS = "item_id bigint, text string"
@@ -49,6 +50,17 @@ def test_whole_and_edited_copies_are_found(spark, monkeypatch, block_bytes):
     assert [texts[at][found[at].start : found[at].end] for at in (0, 2)] == [copies[0], copies[2]]
     kept = decontamination.drop_leaks(documents(spark, texts), benchmark)
     assert sorted(row.doc_id for row in kept.collect()) == [3, 4]
+    marked = decontamination.with_leaks(documents(spark, texts), benchmark).collect()
+    assert sorted((row.doc_id, leak.item_id) for row in marked for leak in row.leaks) == expected
+
+
+def test_the_report_has_repeated_rows_once_each_and_flags_null_ids(spark, tmp_path):
+    item = Writer(1).text(20)
+    docs = documents(spark, [(1, None), (5, item), (5, item), (5, item), (None, item)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(9, item)], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
+    report = plans.benchmark_leaks(spark, str(tmp_path)).select("doc_id", "contaminated", "item_id")
+    assert_same_rows(report, [(1, False, None), (None, True, 9), *[(5, True, 9)] * 3])
 
 
 def test_odd_rows_and_empty_tables(spark):
