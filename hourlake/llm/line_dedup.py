@@ -17,9 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourlake.llm.crowds import join_totals, shared_keys, split_join
 from hourlake.llm.frames import broadcast_if_small, spare_name, text_function, with_fields
 from hourlake.llm.words import (
     GOLDEN,
@@ -33,7 +34,6 @@ from hourlake.llm.words import (
     struct_of,
 )
 from hourlake.operators.columns import computed_once
-from hourlake.operators.joins import lookup
 from hourlake.session import stored
 
 _PLACE = ["doc_id", "line_no"]
@@ -157,11 +157,11 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
     lines = with_fields(lines, described("line"))
     lines = stored(lines.where(~F.col("blank")).select(*_PLACE, *_IDENTITY, "anchors"))
 
-    firsts = _shared(lines, _IDENTITY, F.min(F.struct(*_PLACE)).alias("first"))
-    lines = lines.join(firsts, _IDENTITY, "left")
+    firsts = shared_keys(lines, _IDENTITY, F.min(F.struct(*_PLACE)).alias("first"))
+    lines = join_totals(lines, firsts, _IDENTITY, _PLACE, "left")
     repeats = F.coalesce(F.col("first") < F.struct(*_PLACE), F.lit(False))
     anchored = lines.where(~repeats).select(*_PLACE, F.explode("anchors").alias("anchor"))
-    suspects = anchored.join(_shared(anchored, ["anchor"]), "anchor", "left_semi")
+    suspects = join_totals(anchored, shared_keys(anchored, ["anchor"]), ["anchor"], _PLACE)
     near = _near_repeats(stored(_texts_of(docs, suspects)), bound)
     return lines.where(repeats).select(*_PLACE).union(near).distinct()
 
@@ -189,12 +189,6 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _shared(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """The ``keys`` that several rows have."""
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("count"), *more)
-    return broadcast_if_small(stored(counted.where(F.col("count") > 1).drop("count")))
-
-
 def _by_document(places: DataFrame, name: str) -> DataFrame:
     gathered = stored(places.groupBy("doc_id").agg(F.collect_set("line_no").alias(name)))
     return broadcast_if_small(gathered, gathered.agg(F.sum(F.size(name))).first()[0] or 0)
@@ -215,20 +209,19 @@ def _near_repeats(lines: DataFrame, bound: EditBound) -> DataFrame:
         bound.variants, "doc_id bigint, line_no int, variant bigint, gaps bigint"
     )
     place = F.struct(*_PLACE).alias("place")
-    meeting = variants.join(_shared(variants, ["variant"]), "variant", "left_semi")
-    meeting = stored(meeting.select("variant", "gaps", place))
-    offered = meeting.groupBy("variant", "gaps").agg(F.min("place").alias("earlier"))
-    pairs = (
-        meeting.select("variant", "place")
-        .distinct()
-        .join(offered.select("variant", "earlier").distinct(), "variant")
-        .where(F.col("earlier") < F.col("place"))
-        .select("place", "earlier")
-    )
+    shared = shared_keys(variants, ["variant"]).withColumn("sharers", F.col("count"))
+    meeting = join_totals(variants, shared, ["variant"], _PLACE)
+    meeting = stored(meeting.select("variant", "sharers", "gaps", place))
+    offered = meeting.groupBy("variant", "sharers", "gaps").agg(F.min("place").alias("earlier"))
+    offered = offered.select("variant", F.col("sharers").alias("count"), "earlier").distinct()
+    asking = meeting.select("variant", "place").distinct()
+    pairs = join_totals(asking, stored(offered), ["variant"], ["place"])
+    pairs = stored(pairs.where(F.col("earlier") < F.col("place")).select("place", "earlier"))
+
     texts = lines.select(place, "line")
+    partners = texts.toDF("earlier", "other").join(pairs.groupBy("earlier").count(), "earlier")
     return (
-        pairs.join(texts, "place")
-        .join(texts.toDF("earlier", "other"), "earlier")
+        split_join(pairs.join(texts, "place"), stored(partners), ["earlier"], ["place"])
         .where(F.arrow_udf(bound.holds, "boolean")("line", "other"))
         .select("place.*")
     )

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourlake.llm.crowds import join_totals, shared_keys
 from hourlake.llm.frames import broadcast_if_small, text_function
 from hourlake.llm.shingles import TOLERANCE, Shingles
 from hourlake.llm.words import GOLDEN, bounds_of, lists_of, mix, slices
 from hourlake.operators.components import with_components
-from hourlake.operators.joins import lookup
 from hourlake.session import stored
 
 # A block holds about this much text, and about this many texts at most.
@@ -84,23 +84,27 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
             text_function(likeness.buckets, "array<bigint>")("text").alias("buckets"),
         )
     )
-    copied = _shared(sketches.dropna(subset="digest"), "digest", "original")
-    original = F.when(F.col("doc_id").isNotNull(), F.coalesce("original", "doc_id"))
-    sketches = sketches.join(copied, "digest", "left").withColumn("original", original)
+    known = sketches.dropna(subset=["doc_id", "digest"])
+    copied = shared_keys(known, ["digest"], F.min("doc_id").alias("original"))
+    known = _with_totals(known, copied, "digest", "left")
 
-    members = _groups(sketches.where(F.col("doc_id") == F.col("original")))
+    members = _groups(known.where(F.col("doc_id") == F.coalesce("original", "doc_id")))
     links = _verify(docs, _in_blocks(members), likeness)
     crowd = members.where(F.col("blocks") > 1)
     if not crowd.isEmpty():
         crowd = stored(with_components(_without_loners(docs, crowd, likeness), "doc_id", links))
         links = links.union(_verify(docs, _across_blocks(crowd), likeness))
 
-    linked = links.select(F.explode(F.array("a", "b")).alias("original")).distinct()
-    linked = stored(with_components(linked, "original", links))
-    least = linked.groupBy("component").agg(F.min("original").alias("class_id"))
-    return sketches.join(lookup(linked, least, ["component"]), "original", "left").select(
-        "doc_id", F.coalesce("class_id", "original").alias("class_id")
+    # Exact copies get their class through their digest, and all other texts through their id.
+    classes = _least_linked(links)
+    of_copies = copied.join(classes.toDF("original", "class_id"), "original", "left").select(
+        "digest", "count", F.coalesce("class_id", "original").alias("shared_class")
     )
+    rows = _with_totals(sketches.dropna(subset="doc_id"), stored(of_copies), "digest", "left")
+    classified = rows.join(classes, "doc_id", "left").select(
+        "doc_id", F.coalesce("shared_class", "class_id", "doc_id").alias("class_id")
+    )
+    return classified.union(sketches.where(F.isnull("doc_id")).select("doc_id", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -119,10 +123,16 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return kept.union(once)
 
 
-def _shared(rows: DataFrame, key: str, first: str) -> DataFrame:
-    """The values of ``key`` that several documents have, with the least id as ``first``."""
-    counted = rows.groupBy(key).agg(F.min("doc_id").alias(first), F.count("doc_id").alias("count"))
-    return broadcast_if_small(stored(counted.where(F.col("count") > 1).drop("count")))
+def _with_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    return join_totals(rows, totals, [key], ["doc_id"], how)
+
+
+def _least_linked(links: DataFrame) -> DataFrame:
+    """For each ``doc_id`` with a link, the least id that it is connected to, as ``class_id``."""
+    linked = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    linked = stored(with_components(linked, "doc_id", links))
+    least = shared_keys(linked, ["component"], F.min("doc_id").alias("class_id"))
+    return _with_totals(linked, least, "component").select("doc_id", "class_id")
 
 
 def _block_count(size: Column) -> Column:
@@ -136,11 +146,14 @@ def _block_among(count: str) -> Column:
 def _groups(sketches: DataFrame) -> DataFrame:
     """Each group's members, its ``leader`` included, and the number of ``blocks`` that it needs."""
     entries = sketches.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    members = entries.join(_shared(entries, "bucket", "leader"), "bucket")
+    leaders = shared_keys(entries, ["bucket"], F.min("doc_id").alias("leader"))
+    members = _with_totals(entries, leaders, "bucket")
     members = stored(members.select("leader", "doc_id", "size").distinct())
-    blocks = members.groupBy("leader").agg(_block_count(F.sum("size")).alias("blocks"))
-    crowded = broadcast_if_small(stored(blocks.where(F.col("blocks") > 1)))
-    return members.join(crowded, "leader", "left").fillna(1, "blocks")
+    blocks = members.groupBy("leader").agg(
+        F.count("*").alias("count"), _block_count(F.sum("size")).alias("blocks")
+    )
+    crowded = stored(blocks.where(F.col("blocks") > 1))
+    return _with_totals(members, crowded, "leader", "left").fillna(1, "blocks")
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -171,8 +184,11 @@ def _without_loners(docs: DataFrame, crowd: DataFrame, likeness: Likeness) -> Da
 
 def _across_blocks(crowd: DataFrame) -> DataFrame:
     """Deal the members so that each one outside its group's largest class meets all others."""
-    classes = crowd.groupBy("leader", "component").agg(F.sum("size").alias("size"))
+    classes = crowd.groupBy("leader", "component").agg(
+        F.count("*").alias("count"), F.sum("size").alias("size")
+    )
     groups = classes.groupBy("leader").agg(
+        F.sum("count").alias("count"),
         F.max(F.struct("size", "component"))["component"].alias("largest"),
         _block_count(F.max("size")).alias("inner"),
         _block_count(F.sum("size") - F.max("size")).alias("outer"),
@@ -182,7 +198,7 @@ def _across_blocks(crowd: DataFrame) -> DataFrame:
     partners = F.when(inside, outer).otherwise(outer + F.col("inner"))
     task = F.greatest(block, "partner") * outer + F.least(block, "partner")
     return stored(
-        lookup(crowd, groups.where(outer > 0), ["leader"], "inner")
+        _with_totals(crowd, stored(groups.where(outer > 0)), "leader")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select("leader", "doc_id", "component", task.alias("task"))
     )

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from hourlake.llm.crowds import join_totals
 from hourlake.llm.frames import broadcast_if_small, spare_name
 from hourlake.llm.page_tree import PROSE, PageTree
 from hourlake.llm.words import slices
@@ -81,7 +82,7 @@ def style_tree(sightings: DataFrame) -> DataFrame:
     """Each ``node``'s number of ``styles``, and its ``presentation`` and ``content`` importance.
 
     ``sightings`` has a row for each style (``what`` is even) and text (odd) that a page shows at a
-    node. An importance is the entropy of those, as a share of the most that their number allows.
+    node. An importance is the entropy of those, as a share of the most that their ``count`` allows.
     """
     count = F.col("count")
 
@@ -96,6 +97,7 @@ def style_tree(sightings: DataFrame) -> DataFrame:
         .count()
         .groupBy("node")
         .agg(
+            F.sum(count).alias("count"),
             F.count_if(F.col("what") % 2 == 0).alias("styles"),
             importance(0).alias("presentation"),
             importance(1).alias("content"),
@@ -108,9 +110,9 @@ def _rate(pages: DataFrame) -> DataFrame:
     seen = F.transform("seen", lambda one: one.withField("node", F.get("nodes", one["node"])))
     tree = stored(style_tree(pages.select(F.inline(seen))))
     rating = F.struct("number", "styles", "presentation", "content")
+    nodes = pages.select("page", F.posexplode("nodes").alias("number", "node"))
     return stored(
-        pages.select("page", F.posexplode("nodes").alias("number", "node"))
-        .join(broadcast_if_small(tree), "node")
+        join_totals(nodes, tree, ["node"], ["page"])
         .groupBy("page")
         .agg(F.sort_array(F.collect_list(rating)).alias("ratings"))
     )

@@ -2,7 +2,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hourlake.llm import frames, line_dedup
+from hourlake.llm import crowds, frames, line_dedup
 from hourlake.llm.line_dedup import EditBound
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import Writer, assert_extras_intact, documents, with_extras
@@ -28,6 +28,7 @@ def test_the_bounded_distance_is_exact(a, b, edits):
 @pytest.mark.parametrize("bound, broadcast", [(EditBound(), 10**6), (EditBound(2, 4), 0)])
 def test_repeats_equal_brute_force(spark, monkeypatch, bound, broadcast):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast)
+    monkeypatch.setattr(crowds, "PART_ROWS", 2)
     pick = Writer().random
     lines = [pick.choices("abcde", k=length) for length in (3, 7, 8, 9, 15, 16, 17, 20, 32, 41)]
     while len(lines) < 260:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hourlake.llm import frames, near_duplicates
+from hourlake.llm import crowds, frames, near_duplicates
 from hourlake.llm.shingles import Shingles
 from tests.llm.corpus import Writer, assert_extras_intact, documents, plain_words, with_extras
 
@@ -52,6 +52,7 @@ def test_classes_equal_brute_force(spark, monkeypatch, crowded):
     if crowded:
         monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 3)
         monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(crowds, "PART_ROWS", 3)
     writer = Writer(2)
     base, passage, long = writer.text(120), writer.text(70), writer.text(1500)
     chain = [writer.text(120)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hourlake.llm import frames, site_style
+from hourlake.llm import crowds, frames, site_style
 from hourlake.llm.page_tree import PageTree
 from tests.llm.corpus import Writer, assert_extras_intact, with_extras
 
@@ -49,6 +49,7 @@ def test_broken_markup_is_read_as_a_browser_would(source, expected):
 @pytest.mark.parametrize("broadcast", [10**6, 0])
 def test_only_the_article_is_left_in_every_layout(spark, monkeypatch, broadcast):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast)
+    monkeypatch.setattr(crowds, "PART_ROWS", 5)
     writer, rows, expected = Writer(), [], {}
     legal = writer.text(90)
     for name, layout in LAYOUTS.items():
