@@ -165,9 +165,9 @@ def hourly_health(responses: DataFrame) -> DataFrame:
 
 
 def attempts(responses: DataFrame) -> DataFrame:
-    """Each request once, with whether it ``failed``. Bodies aren't read."""
+    """Each delivery of a request, with whether it ``failed``. Bodies aren't read."""
     failed = (~payloads.is_answered()).alias("failed")
-    return responses.select("response_id", "location_id", "fetched_at", failed).distinct()
+    return responses.select("response_id", "location_id", "fetched_at", failed)
 
 
 def failure_streaks(tried: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def failure_streaks(tried: DataFrame) -> DataFrame:
     start = F.min(F.when(failed, F.struct("fetched_at", "response_id")))
     # A streak, and the answer that ends it, have the same number of answers before them.
     return (
-        Sequences.of(tried, ["location_id"], ["fetched_at", "response_id"])
+        Sequences.of(tried, ["location_id"], ["fetched_at", "response_id"], distinct=True)
         .scan(answers=total(answered))
         .rows()
         .groupBy("location_id", F.col("answers") - answered)
@@ -202,7 +202,7 @@ def recoveries(tried: DataFrame) -> DataFrame:
     waited = F.unix_micros(answer["fetched_at"]) - F.unix_micros("fetched_at")
     healing = F.when(waited <= clock.DAY_SECONDS * clock.MICROS, answer)
     return (
-        Sequences.of(tried, ["location_id"], order)
+        Sequences.of(tried, ["location_id"], order, distinct=True)
         .scan(answer=minimum(F.when(~failed, F.struct("fetched_at", "response_id"))))
         .where(failed)
         .rows()

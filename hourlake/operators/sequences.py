@@ -130,12 +130,22 @@ class Sequences:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> "Sequences":
-        """Group by ``keys``, or not at all if there are none. Ties in ``order`` fall either way."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str | Column],
+        distinct: bool = False,
+    ) -> "Sequences":
+        """Group by ``keys``, or not at all if there are none. Ties in ``order`` fall either way.
+
+        With ``distinct``, repeated rows go after the groups are sized, which saves a shuffle.
+        """
         order = [F.col(each) if isinstance(each, str) else each for each in order]
+        crowded = _in_crowded_group(rows, keys) if keys else None
+        rows = rows.distinct() if distinct else rows
         if not keys:
             return cls(keys, order, None, _cut(rows, keys, order))
-        crowded = _in_crowded_group(rows, keys)
         if crowded is None:
             return cls(keys, order, rows, None)
         return cls(keys, order, rows.where(~crowded), _cut(rows.where(crowded), keys, order))

@@ -102,7 +102,7 @@ def recovery_stream(responses: DataFrame, failures: Table, schedule: Schedule) -
         batch.add_to(history, tried)
         # An answer can heal the previous day's failures, and a failure looks into the next day.
         days = _widened(history.days_of(tried), -1)
-        matched = service.recoveries(history.read(_widened(days, 1)).distinct())
+        matched = service.recoveries(history.read(_widened(days, 1)))
         redone = matched.where(failures.folder_name().isin(days))
         failures.replace_days(days, redone, notes=batch.receipt)
 
