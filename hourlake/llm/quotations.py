@@ -4,6 +4,9 @@ Messages have a ``conv_id``, a ``turn`` that orders them, a ``role`` and a ``tex
 starts with ``>`` is a quote, one level deeper for each further ``>``. Quoted passages are hashed
 and joined to the message that first wrote them, which tells who answers whom. The resulting tree
 is then cut into *dialogues*: straight lines of replies, as a chat model needs them.
+
+Quotes shrink to hashes where they are read. All linking is done on those, and a message's own
+words are only joined back at the end.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,61 +35,18 @@ _MESSAGE = ["thread", "position"]
 def link_replies(messages: DataFrame) -> DataFrame:
     """The messages without their quotes, each with its ``position`` and its ``reply_to``.
 
-    Positions count from 1 in the order of ``turn``, nulls first and ties by role and text. A
-    message answers the earlier one of its conversation that it quotes at the shallowest level, or
-    of several the one it quotes most, or the latest. Then ``quoted`` is true. Without a quote that
-    can be traced, it answers the message before it.
+    Positions count from 1 in the order of ``turn``, nulls first, ties by role and then by a hash
+    of the text. A message answers the earlier one of its conversation that it quotes at the
+    shallowest level, or of several the one it quotes most, or the latest. Then ``quoted`` is true.
+    Without a quote that can be traced, it answers the message before it.
 
     Repeated rows count once, a null text is empty, and a null ``conv_id`` is a conversation like
     any other. Other columns are left out.
     """
-    numbered = stored(_numbered(messages))
-    lines = computed_once(numbered, "lines", _lines(F.col("text")))
-    own = F.array_join(_at_depth(F.lit(0)), "\n")
-    before = F.nullif(F.col("position") - 1, F.lit(0))
-    return (
-        lines.select(*_MESSAGE, "turn", "role", F.btrim(own, F.lit(" \t\n")).alias("text"))
-        .join(_quoted_sources(lines), _MESSAGE, "left")
-        .select(
-            "thread.conv_id",
-            "position",
-            "turn",
-            "role",
-            "text",
-            F.coalesce("source", before).alias("reply_to"),
-            F.col("source").isNotNull().alias("quoted"),
-        )
-    )
-
-
-def with_dialogues(linked: DataFrame) -> DataFrame:
-    """Add to linked messages their ``dialogue``, named by its first position, and ``step`` in it.
-
-    A message's first reply continues its dialogue, and each later reply starts a new one.
-    """
-    linked = stored(linked).withColumn("thread", F.struct("conv_id"))
-    first = linked.groupBy("thread", "reply_to").agg(F.min("position").alias("first_reply"))
-    at = F.col("position")
-    continues = F.col("first_reply").eqNullSafe(at)
-    # Most messages just follow the one before. A window settles such runs without any loop.
-    follows = continues & (F.col("reply_to") == at - 1) & (at % BLOCK_MESSAGES != 0)
-    block = Window.partitionBy("thread", F.floor(at / BLOCK_MESSAGES)).orderBy(at)
-    runs = stored(
-        lookup(linked.select(*_MESSAGE, "reply_to"), first, ["thread", "reply_to"]).select(
-            *_MESSAGE,
-            F.max(F.when(~follows, at)).over(block).alias("run"),
-            F.when(continues & ~follows, F.col("reply_to")).alias("parent"),
-        )
-    )
-    steps = (at - F.col("run") + 1).alias("steps")
-    parents = runs.select("thread", at.alias("parent"), F.col("run").alias("top"), steps)
-    hops = runs.select("thread", "run", "parent").join(parents, ["thread", "parent"]).drop("parent")
-    placed = runs.join(_follow_to_the_top(hops), ["thread", "run"], "left").select(
-        *_MESSAGE,
-        F.coalesce("top", "run").alias("dialogue"),
-        (F.coalesce("steps", F.lit(0)) + at - F.col("run")).alias("step"),
+    parsed = stored(_parsed(messages))
+    return _with_text(_linked(parsed), parsed).select(
+        "thread.conv_id", "position", "turn", "role", "text", "reply_to", "quoted"
     )
-    return linked.join(placed, _MESSAGE).drop("thread")
 
 
 def format_chats(messages: DataFrame, max_turns: int = 64) -> DataFrame:
@@ -101,9 +61,10 @@ def format_chats(messages: DataFrame, max_turns: int = 64) -> DataFrame:
         F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), "text", F.lit("<|end|>")
     ).alias("shown")
     in_order = F.sort_array(F.collect_list(F.struct("step", "reply_to", "turn", shown)))
+    parsed = stored(_parsed(messages))
     return (
-        with_dialogues(link_replies(messages))
-        .groupBy("conv_id", "dialogue", part)
+        _with_text(_with_dialogues(stored(_linked(parsed))), parsed)
+        .groupBy(F.col("thread.conv_id").alias("conv_id"), "dialogue", part)
         .agg(in_order.alias("all"), F.count_if("quoted").alias("n_quoted"))
         .select(
             "conv_id",
@@ -117,19 +78,46 @@ def format_chats(messages: DataFrame, max_turns: int = 64) -> DataFrame:
     )
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    # As a struct, a null id equals itself in joins.
-    thread = F.struct("conv_id").alias("thread")
-    rows = messages.select(thread, "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-    identity = F.struct("turn", "role", F.md5("text").alias("digest"))
-    return (
-        Sequences.of(rows, ["thread"], ["turn", "role", "text"])
-        .scan(before=previous(identity))
-        .where(~identity.eqNullSafe(F.col("before")))
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each row's own ``text``, its hashed ``passages`` and a ``digest`` that only repeats share."""
+    text = F.coalesce("text", F.lit(""))
+    whole = F.concat(F.to_json(F.struct("conv_id", "turn", "role")), text)
+    rows = computed_once(messages.select("conv_id", "turn", "role", "text"), "lines", _lines(text))
+    return rows.select(
+        # As a struct, a null id equals itself in joins.
+        F.struct("conv_id").alias("thread"),
+        "turn",
+        "role",
+        F.unhex(F.md5(whole)).alias("digest"),
+        F.btrim(F.array_join(_at_depth(F.lit(0)), "\n"), F.lit(" \t\n")).alias("text"),
+        F.flatten(F.transform(F.array_distinct("lines.depth"), _passages)).alias("passages"),
+    )
+
+
+def _with_text(rows: DataFrame, parsed: DataFrame) -> DataFrame:
+    return rows.join(parsed.select("digest", "text").dropDuplicates(["digest"]), "digest")
+
+
+def _linked(parsed: DataFrame) -> DataFrame:
+    """One narrow row per different message, with its ``position``, ``reply_to`` and ``quoted``."""
+    digest = F.col("digest")
+    numbered = stored(
+        Sequences.of(parsed.drop("text"), ["thread"], ["turn", "role", "digest"])
+        .scan(before=previous(digest))
+        .where(~digest.eqNullSafe(F.col("before")))
         .scan(position=position())
         .rows()
         .drop("before")
     )
+    before = F.nullif(F.col("position") - 1, F.lit(0))
+    return numbered.join(_quoted_sources(numbered), _MESSAGE, "left").select(
+        *_MESSAGE,
+        "turn",
+        "role",
+        "digest",
+        F.coalesce("source", before).alias("reply_to"),
+        F.col("source").isNotNull().alias("quoted"),
+    )
 
 
 def _lines(text: Column) -> Column:
@@ -147,17 +135,22 @@ def _at_depth(depth: Column) -> Column:
     return F.filter("lines", lambda line: line["depth"] == depth)["content"]
 
 
-def _quoted_sources(lines: DataFrame) -> DataFrame:
-    """For each message with a quote that can be traced, the position of its ``source``."""
-    level = _at_depth(F.col("depth"))
+def _passages(depth: Column) -> Column:
+    """The hash and number of ``letters`` of each line and sentence at one quote depth."""
+    level = _at_depth(depth)
     pieces = F.array_union(level, F.split(F.array_join(level, "\n"), _SENTENCE_BREAK))
     letters = F.transform(pieces, lambda piece: F.regexp_replace(F.lower(piece), _NO_LETTERS, ""))
-    passages = stored(
-        lines.withColumn("depth", F.explode(F.array_distinct("lines.depth")))
-        .select(*_MESSAGE, "depth", F.explode(F.array_distinct(letters)).alias("letters"))
-        .where(F.col("letters") != "")
-        .withColumns({"passage": F.xxhash64("letters"), "letters": F.length("letters")})
+    return F.transform(
+        F.array_remove(F.array_distinct(letters), ""),
+        lambda each: F.struct(
+            depth.alias("depth"), F.xxhash64(each).alias("passage"), F.length(each).alias("letters")
+        ),
     )
+
+
+def _quoted_sources(numbered: DataFrame) -> DataFrame:
+    """For each message with a quote that can be traced, the position of its ``source``."""
+    passages = numbered.select(*_MESSAGE, F.inline("passages"))
     originals = (
         passages.where(F.col("depth") == 0)
         .groupBy("thread", "passage")
@@ -173,6 +166,34 @@ def _quoted_sources(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_dialogues(linked: DataFrame) -> DataFrame:
+    """Add to stored links their ``dialogue``, named by its first position, and ``step`` in it.
+
+    A message's first reply continues its dialogue, and each later reply starts a new one.
+    """
+    first = linked.groupBy("thread", "reply_to").agg(F.min("position").alias("first_reply"))
+    at = F.col("position")
+    continues = F.col("first_reply").eqNullSafe(at)
+    # Most messages just follow the one before. A window settles such runs without any loop.
+    follows = continues & (F.col("reply_to") == at - 1) & (at % BLOCK_MESSAGES != 0)
+    block = Window.partitionBy("thread", F.floor(at / BLOCK_MESSAGES)).orderBy(at)
+    runs = stored(
+        lookup(linked, first, ["thread", "reply_to"]).select(
+            *linked.columns,
+            F.max(F.when(~follows, at)).over(block).alias("run"),
+            F.when(continues & ~follows, F.col("reply_to")).alias("parent"),
+        )
+    )
+    steps = (at - F.col("run") + 1).alias("steps")
+    parents = runs.select("thread", at.alias("parent"), F.col("run").alias("top"), steps)
+    hops = runs.select("thread", "run", "parent").join(parents, ["thread", "parent"]).drop("parent")
+    return runs.join(_follow_to_the_top(hops), ["thread", "run"], "left").select(
+        *linked.columns,
+        F.coalesce("top", "run").alias("dialogue"),
+        (F.coalesce("steps", F.lit(0)) + at - F.col("run")).alias("step"),
+    )
+
+
 def _follow_to_the_top(hops: DataFrame) -> DataFrame:
     """Extend each run's hop to the start of its dialogue. Every pass doubles the hops' reach."""
     pending = stored(hops)
