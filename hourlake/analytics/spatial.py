@@ -26,6 +26,9 @@ _TILE_HOURS = 24 * 7
 # Filling merges its finished passes once there are this many, to keep the plan small.
 PASSES_PER_MERGE = 32
 
+# A patch's histograms for one day travel in lists of at most this many bars.
+BARS_PER_LIST = 4096
+
 
 def _is_placed() -> Column:
     return geo.is_on_earth(F.col("lat"), F.col("lon"))
@@ -110,12 +113,14 @@ def neighbour_check(raw: DataFrame, radius_km: float = 50, tolerance: float = 8)
     every reading the median of the others.
     """
     value, site_hour = F.col(TEMPERATURE), [*SITE, HOUR]
+    day = F.floor(F.col(HOUR) / 24).alias("day")
     known = checkpoint(placed_temperatures(raw))
     near = Neighbourhoods.of(known, radius_km)
     histograms = near.gather(known, [HOUR, TEMPERATURE], F.count("*").alias("n"))
     known = near.merge_alike(known)
+    bars = _bars_around(near, known.select(*SITE, day).distinct(), histograms.select("*", day))
 
-    disc = Window.partitionBy(*site_hour)
+    disc = Window.partitionBy("site_day", *site_hour)
     ascending = disc.orderBy(TEMPERATURE).rowsBetween(Window.unboundedPreceding, 0)
     ranks = {"rank": F.sum("n").over(ascending), "half": F.floor(F.sum("n").over(disc) / 2)}
     middle = [
@@ -123,9 +128,8 @@ def neighbour_check(raw: DataFrame, radius_km: float = 50, tolerance: float = 8)
         for step in range(3)
     ]
     discs = (
-        near.around(known.select(*site_hour).distinct(), histograms, [HOUR])
-        .withColumns(ranks)
-        .groupBy(*site_hour)
+        bars.withColumns(ranks)
+        .groupBy("site_day", *site_hour)
         .agg((F.sum("n") - 1).alias("n_neighbours"), *middle)
         .where(F.col("n_neighbours") >= 2)
     )
@@ -146,6 +150,26 @@ def neighbour_check(raw: DataFrame, radius_km: float = 50, tolerance: float = 8)
     )
 
 
+def _bars_around(near: Neighbourhoods, site_days: DataFrame, histograms: DataFrame) -> DataFrame:
+    """The histogram bars in each site's disc on its days, partitioned by the hash ``site_day``.
+
+    A site meets a patch once a day and not once an hour, and the lists are only unpacked after the
+    last shuffle.
+    """
+    in_day = Window.partitionBy(PATCH, "day").orderBy(HOUR, TEMPERATURE)
+    lists = (
+        histograms.withColumn("list", F.ceil(F.row_number().over(in_day) / BARS_PER_LIST))
+        .groupBy(PATCH, "day", "list")
+        .agg(F.collect_list(F.struct(HOUR, TEMPERATURE, "n")).alias("bars"))
+    )
+    return (
+        near.around(site_days, lists, ["day"])
+        .select(F.xxhash64(*SITE, "day").alias("site_day"), *SITE, "bars")
+        .repartition("site_day")
+        .select("site_day", *SITE, F.inline("bars"))
+    )
+
+
 def temperature_grid(raw: DataFrame, nodes_per_degree: int = 2, radius_km: float = 50) -> DataFrame:
     """Each hour's temperatures on a regular map, weighted by inverse squared distance.
 
