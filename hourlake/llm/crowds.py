@@ -27,16 +27,28 @@ def shared_keys(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFr
 
 
 def join_totals(
-    rows: DataFrame, totals: DataFrame, keys: Sequence[str], salt: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    totals: DataFrame,
+    keys: Sequence[str],
+    salt: Sequence[Column | str],
+    how: str = "inner",
+    entries: int | None = None,
 ) -> DataFrame:
-    """Like ``split_join``, for ``totals`` of fixed width, which are broadcast if they are few."""
-    if totals.count() <= frames.MAX_BROADCAST_ROWS:
+    """Like ``split_join``, for narrow ``totals``, which are broadcast if they are few.
+
+    For totals that hold arrays, pass the total number of their ``entries``.
+    """
+    if (totals.count() if entries is None else entries) <= frames.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(totals.drop("count")), list(keys), how)
     return split_join(rows, totals, keys, salt, how)
 
 
 def split_join(
-    rows: DataFrame, totals: DataFrame, keys: Sequence[str], salt: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    totals: DataFrame,
+    keys: Sequence[str],
+    salt: Sequence[Column | str],
+    how: str = "inner",
 ) -> DataFrame:
     """An inner, left or semi join of ``rows`` to the stored ``totals``, without their ``count``.
 

@@ -11,6 +11,7 @@ nothing about a host with one page. So the markup is used as a prior: text in li
 elements that call themselves furniture, has no importance.
 
 The tree is never built in one place. It is a table of counts per node, so a host may be any size.
+A page that a host serves under countless addresses, such as its error page, is split over tasks.
 """
 
 import math
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from hourlake.llm.crowds import join_totals
-from hourlake.llm.frames import broadcast_if_small, spare_name
+from hourlake.llm.frames import spare_name
 from hourlake.llm.page_tree import PROSE, PageTree
 from hourlake.llm.words import slices
 from hourlake.operators.columns import computed_once
@@ -55,13 +56,15 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     Null or empty HTML, or a page with nothing but furniture, gives an empty text. Repeated pages
     all get their text but count once in the tree.
     """
-    page, ratings = spare_name(pages, "_page"), spare_name(pages, "_ratings")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
-    key = F.xxhash64(host, "html")
-    sightings = pages.select(key.alias("page"), host.alias("host"), "html").mapInArrow(
+    key = F.xxhash64(host, "html").alias("page")
+    sightings = pages.select(key, host.alias("host"), "html").mapInArrow(
         _sightings, "page bigint, nodes array<bigint>, seen array<struct<node: int, what: bigint>>"
     )
-    rated = _rate(stored(sightings.dropDuplicates(["page"])))
+    different = sightings.groupBy("page").agg(
+        F.count("*").alias("count"), *(F.first(name).alias(name) for name in ("nodes", "seen"))
+    )
+    rated = _rate(stored(different))
     entries = rated.agg(F.sum(F.size("ratings"))).first()[0] or 0
 
     @F.arrow_udf("string")
@@ -72,10 +75,12 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
         ]
         return pa.array(texts, pa.string())
 
-    joined = pages.withColumn(page, key).join(
-        broadcast_if_small(rated.toDF(page, ratings), entries), page
-    )
-    return computed_once(joined, "text", main_text("html", ratings)).drop(page, ratings, "html")
+    # Copies differ in their other columns. As text those can be hashed, whatever their types.
+    salt, ratings = F.col("row").dropFields("html").cast("string"), spare_name(pages, "_ratings")
+    packed = pages.select(key, F.struct("*").alias("row"))
+    joined = join_totals(packed, rated, ["page"], [salt], entries=entries)
+    joined = joined.select("row.*", F.col("ratings").alias(ratings))
+    return computed_once(joined, "text", main_text("html", ratings)).drop(ratings, "html")
 
 
 def style_tree(sightings: DataFrame) -> DataFrame:
@@ -106,14 +111,14 @@ def style_tree(sightings: DataFrame) -> DataFrame:
 
 
 def _rate(pages: DataFrame) -> DataFrame:
-    """For each ``page``, the ``ratings`` of its nodes in the order of ``_number_nodes``."""
+    """Each ``page``, its ``count``, and its nodes' ``ratings`` as ``_number_nodes`` lists them."""
     seen = F.transform("seen", lambda one: one.withField("node", F.get("nodes", one["node"])))
     tree = stored(style_tree(pages.select(F.inline(seen))))
     rating = F.struct("number", "styles", "presentation", "content")
-    nodes = pages.select("page", F.posexplode("nodes").alias("number", "node"))
+    nodes = pages.select("page", "count", F.posexplode("nodes").alias("number", "node"))
     return stored(
         join_totals(nodes, tree, ["node"], ["page"])
-        .groupBy("page")
+        .groupBy("page", "count")
         .agg(F.sort_array(F.collect_list(rating)).alias("ratings"))
     )
 

@@ -1,6 +1,7 @@
 """All pages here are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourlake.llm import crowds, frames, site_style
 from hourlake.llm.page_tree import PageTree
@@ -86,3 +87,17 @@ def test_empty_elements_and_hosts_with_nothing_to_show(spark):
     pages = spark.createDataFrame(rows, PAGES)
     found = site_style.extract_main_text(pages).select("page_id", "text")
     assert dict(found.collect()) == {1: words, 2: "", 3: ""}
+
+
+def test_the_copies_of_one_page_are_spread_over_tasks(spark, monkeypatch, configure):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(crowds, "PART_ROWS", 10)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(at, "https://one.example/", "<p>Not found</p>") for at in range(400)]
+    pages = with_extras(spark.createDataFrame(rows, PAGES), "count", "row", "page", "_part")
+    found = site_style.extract_main_text(pages.withColumn("headers", F.create_map("url", "url")))
+    found = found.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.page_id, row.text) for row in found) == [(r[0], "Not found") for r in rows]
+    assert_extras_intact(found, "count", "row", "page", "_part")
+    tasks = [row.task for row in found]
+    assert max(map(tasks.count, set(tasks))) < len(rows) / 3
