@@ -3,7 +3,8 @@
 1. Equal texts are set aside: only the first of them goes on.
 2. Texts that agree in a whole band of their signatures share a bucket. Buckets with the same
    first document make one *group*, so a text travels once for it and not once per band.
-3. A task verifies a group on its whole texts, and returns only the links that connect it.
+3. The texts of all groups are fetched by one join with the corpus, which is not read after that.
+   A task verifies a group on its whole texts, and returns only the links that connect it.
 4. A group too large for a task is verified in blocks, which connects a crowd of near copies at
    linear cost. Texts with too many shingles of their own, as when a crowd merely shares a passage,
    can have no partner at all. Only what then remains outside the group's largest class meets
@@ -89,11 +90,12 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     known = _with_totals(known, copied, "digest", "left")
 
     members = _groups(known.where(F.col("doc_id") == F.coalesce("original", "doc_id")))
-    links = _verify(docs, _in_blocks(members), likeness)
+    texts = _texts_of(docs, members)
+    links = _verify(texts, _in_blocks(members), likeness)
     crowd = members.where(F.col("blocks") > 1)
     if not crowd.isEmpty():
-        crowd = stored(with_components(_without_loners(docs, crowd, likeness), "doc_id", links))
-        links = links.union(_verify(docs, _across_blocks(crowd), likeness))
+        crowd = stored(with_components(_without_loners(texts, crowd, likeness), "doc_id", links))
+        links = links.union(_verify(texts, _across_blocks(crowd), likeness))
 
     # Exact copies get their class through their digest, and all other texts through their id.
     classes = _least_linked(links)
@@ -156,6 +158,13 @@ def _groups(sketches: DataFrame) -> DataFrame:
     return _with_totals(members, crowded, "leader", "left").fillna(1, "blocks")
 
 
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The stored text of each member, once however many rows repeat its id."""
+    ids = broadcast_if_small(members.select("doc_id"))
+    wanted = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return stored(wanted.dropDuplicates(["doc_id"]))
+
+
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Deal each member to one block of its group, and the leader to all of them."""
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -166,12 +175,11 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _without_loners(docs: DataFrame, crowd: DataFrame, likeness: Likeness) -> DataFrame:
+def _without_loners(texts: DataFrame, crowd: DataFrame, likeness: Likeness) -> DataFrame:
     """Leave out the texts that share too little with all others together to match any one."""
-    ids = broadcast_if_small(crowd.select("doc_id"))
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     loners = (
-        texts.mapInArrow(likeness.shingles, "doc_id bigint, shingle bigint, weight double")
+        texts.join(broadcast_if_small(crowd.select("doc_id")), "doc_id", "left_semi")
+        .mapInArrow(likeness.shingles, "doc_id bigint, shingle bigint, weight double")
         .groupBy("shingle")
         .agg(*(F.min(name).alias(name) for name in ("doc_id", "weight")), F.count("*").alias("n"))
         .where(F.col("n") == 1)
@@ -204,7 +212,6 @@ def _across_blocks(crowd: DataFrame) -> DataFrame:
     )
 
 
-def _verify(docs: DataFrame, dealt: DataFrame, likeness: Likeness) -> DataFrame:
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(dealt), "doc_id")
-    blocks = texts.groupBy("leader", "task")
+def _verify(texts: DataFrame, dealt: DataFrame, likeness: Likeness) -> DataFrame:
+    blocks = texts.join(broadcast_if_small(dealt), "doc_id").groupBy("leader", "task")
     return stored(blocks.applyInArrow(lambda block: likeness.links(block), "a bigint, b bigint"))

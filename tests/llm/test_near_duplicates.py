@@ -84,3 +84,16 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicates.drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_a_row_repeated_many_times_is_verified_once(spark):
+    class Watched(near_duplicates.Likeness):
+        def links(self, block):
+            if len(block) > 2:
+                raise ValueError(f"a block got {len(block)} rows")
+            return super().links(block)
+
+    text = Writer().text(200)
+    docs = documents(spark, [(1, text)] * 300 + [(2, text + " more"), (3, Writer(1).text(200))])
+    classes = near_duplicates.duplicate_classes(docs, Watched())
+    assert sorted(classes.collect()) == [(1, 1)] * 300 + [(2, 1), (3, 3)]
