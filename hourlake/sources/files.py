@@ -2,9 +2,13 @@
 
 import re
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# The capability, and the option, by which an object store refuses to replace a file.
+_ONLY_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -46,15 +50,49 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing one is an error."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    system, target = _resolve(spark, draft)
-    stream = system.create(target, False)
+    """Create a small file that appears whole or not at all. An existing one is an error.
+
+    The file system itself decides between writers that race: by a conditional upload on an object
+    store, a hard link on a mounted disk, and otherwise by a rename, which HDFS never lets replace
+    a file. A store with none of these only gets a look beforehand.
+    """
+    system, target = _resolve(spark, path)
+    if system.hasPathCapability(target, _ONLY_IF_ABSENT):
+        _write(system.createFile(target).must(_ONLY_IF_ABSENT, True).build(), text)
+        return
+    place = system.makeQualified(target).toUri()
+    if place.getScheme() == "file" and _link_into_place(Path(place.getPath()), text):
+        return
+    draft = _draft_of(path)
+    _write(system.create(_resolve(spark, draft)[1], False), text)
+    move(spark, draft, path)
+
+
+def _draft_of(path: Path | str) -> str:
+    return f"{path}.{uuid.uuid4().hex}.draft"
+
+
+def _write(stream, text: str) -> None:
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, path)
+
+
+def _link_into_place(path: Path, text: str) -> bool:
+    """Create a local file by a hard link to its draft. False if the disk has no hard links."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    draft = Path(_draft_of(path))
+    draft.write_bytes(text.encode())
+    try:
+        path.hardlink_to(draft)
+    except FileExistsError:
+        raise
+    except OSError:
+        return False
+    finally:
+        draft.unlink()
+    return True
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

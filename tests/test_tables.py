@@ -2,7 +2,9 @@
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,3 +174,34 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.create_text(spark, path, "second")
     assert files.read_text(spark, path) == "first"
+
+
+def test_of_writers_that_race_exactly_one_publishes(spark, tmp_path):
+    writers, together = list("abcdefgh"), Barrier(8)
+
+    def publish(path: str, writer: str) -> str | None:
+        together.wait(timeout=60)
+        try:
+            files.create_text(spark, path, writer)
+        except FileExistsError:
+            return None
+        return writer
+
+    with ThreadPoolExecutor(len(writers)) as pool:
+        for number in range(40):
+            path = str(tmp_path / f"{number}.json")
+            winners = [each for each in pool.map(publish, [path] * len(writers), writers) if each]
+            assert winners == [files.read_text(spark, path)]
+    assert not list(tmp_path.glob("*.draft"))
+
+
+def test_a_disk_without_hard_links_can_publish(spark, tmp_path, monkeypatch):
+    def refuse(path: Path, draft: Path) -> None:
+        raise PermissionError("this disk has no hard links")
+
+    monkeypatch.setattr(Path, "hardlink_to", refuse)
+    path = str(tmp_path / "1.json")
+    files.create_text(spark, path, "first")
+    with pytest.raises(FileExistsError):
+        files.create_text(spark, path, "second")
+    assert files.read_text(spark, path) == "first"
