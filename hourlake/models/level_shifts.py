@@ -2,7 +2,7 @@
 
 Weather moves all nearby towns together, so a step in the difference between two towns points to
 a change in the data of one, such as moved coordinates. As in pairwise homogenisation (Menne and
-Williams, 2009), it is pinned on the town that shows it against most of its nearest neighbours,
+Williams, 2009), it is pinned on the town that shows it against most towns within the radius,
 the strongest first. It is taken out of the series and the search is repeated until none remains.
 
 Two towns are compared on the hours that both have, and a day with the nearest days on each side
@@ -18,7 +18,7 @@ from hourlake.analytics.spatial import placed_temperatures
 from hourlake.functions.labels import date_of, hour_of_day
 from hourlake.functions.measures import is_possible
 from hourlake.operators.columns import computed_once
-from hourlake.operators.neighbours import SITE, nearest
+from hourlake.operators.neighbours import SITE, Neighbourhoods
 from hourlake.operators.versions import HOUR
 from hourlake.schemas import CITY, TEMPERATURE
 from hourlake.session import stored
@@ -32,7 +32,6 @@ def find_level_shifts(
     smallest: float = 2.0,
     days_each_side: int = 3,
     radius_km: float = 50,
-    neighbours: int = 16,
 ) -> DataFrame:
     """One row per shift of at least ``smallest`` °C, and one without a date for each other city.
 
@@ -40,7 +39,7 @@ def find_level_shifts(
     from then on. ``days_tested`` tells a clean city from one with too little history or company.
     """
     days = stored(_days(raw))
-    pairs = stored(_pairs(days, neighbours, radius_km))
+    pairs = stored(_pairs(days, 2 * days_each_side, radius_km))
     differences = stored(_differences(days, pairs))
     steps = stored(_steps(differences, smallest, days_each_side))
     tested = (
@@ -80,12 +79,18 @@ def _days(raw: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(days: DataFrame, count: int, radius_km: float) -> DataFrame:
-    """Each city with each ``other`` among its nearest, by the site where it has most days."""
+def _pairs(days: DataFrame, fewest_days: int, radius_km: float) -> DataFrame:
+    """Each city with each ``other`` within the radius, by the site where it has most days.
+
+    A test takes ``fewest_days`` that both have, so a city with fewer can be part of none.
+    """
     usual = F.max(F.struct("count", "site"))["site"].alias("site")
-    cities = days.groupBy(CITY, "site").count().groupBy(CITY).agg(usual).select(CITY, "site.*")
-    found = nearest(stored(cities), CITY, count, radius_km)
-    return found.select(CITY, F.col("neighbour_id").alias("other"))
+    cities = days.groupBy(CITY, "site").count().groupBy(CITY).agg(usual, F.sum("count").alias("n"))
+    cities = stored(cities.where(F.col("n") >= fewest_days).select(CITY, "site.*"))
+    discs = Neighbourhoods.of(cities, radius_km)
+    members = discs.gather(cities, [], F.collect_list(CITY).alias("others"))
+    found = discs.around(cities, members, []).select(CITY, F.explode("others").alias("other"))
+    return found.where(F.col(CITY) != F.col("other"))
 
 
 def _differences(days: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -205,6 +205,31 @@ def test_missing_and_short_days_do_not_hide_a_shift(spark, clean, lost, first_da
     assert found.shift_c.item() == pytest.approx(12, abs=0.5)
 
 
+def steady_town(name: str, north: float, n_days: int, step: float = 0.0) -> list[dict]:
+    """Four readings a day up to 2024-01-15, which rise by ``step`` on 2024-01-08."""
+    return [
+        raw_row(name, hour, 10.0 + step * (hour >= -24 * 7), latitud=40 + north)
+        for hour in HOURS[-24 * n_days :: 6]
+    ]
+
+
+def test_a_crowd_of_short_histories_does_not_hide_a_shift(spark):
+    rows = steady_town("Moved", 0.0, 14, step=5)
+    rows += steady_town("North", 0.3, 14) + steady_town("South", -0.3, 14)
+    rows += steady_town("Out of reach", 1.0, 14)
+    for n in range(40):
+        rows += steady_town(f"Young {n}", (n + 1) / 2000, 2 if n % 2 else 6)
+    found = run(spark, find_level_shifts, rows)
+    assert len(found) == 44
+    assert found.dropna().values.tolist() == [["Moved", 9, date(2024, 1, 8), 5.0, 2, 1]]
+
+
+def test_every_town_within_the_radius_has_a_vote(spark):
+    rows = [row for n in range(80) for row in steady_town(f"Town {n}", n / 2000, 14, 5 * (n == 0))]
+    found = run(spark, find_level_shifts, rows).dropna()
+    assert list(zip(found.ciudad, found.n_neighbours)) == [("Town 0", 79)]
+
+
 def test_a_rare_and_a_new_lead_are_corrected(spark):
     rows = []
     for hour, lead in ((-200, 3), (-150, 3), (0, 3), (1, 40)):
