@@ -1,19 +1,25 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or with a few words changed.
 
-Two lines within ``k`` word edits of each other become equal once up to ``k`` words are deleted from
-each (Bocek, Hunt and Stiller, 2007). So lines emit the hashes of those *variants*, equal variants
-are joined, and the pairs are verified by their edit distance. Three things keep that small, and
-none of them loses a pair:
-
-- Exact repeats are settled first, and only a line's first occurrence goes on.
-- ``k`` edits leave one of ``k + 1`` pieces of a line intact. A line that shares no such *anchor*
-  with another has no neighbour, and emits no variants.
-- Lines that reach a variant by deleting the same positions are equally far from any third line
-  that reaches it, so only the earliest of them is offered as a partner.
+Exact repeats are settled first, and only a line's first occurrence goes on. Each line has
+*anchors*, runs of words chosen so that two lines within the bound are sure to share one. A line
+that shares none has no neighbour. The others are paired in one of two ways, neither of which loses
+a repeat, and the pairs are verified by their edit distance.
+
+Short lines permit one edit, and become equal once up to one word is deleted from each (Bocek, Hunt
+and Stiller, 2007). They emit the hashes of those *variants*, and equal variants are joined. Lines
+that reach a variant by deleting the same position are equally far from any third line that reaches
+it, so only the earliest of them is offered as a partner.
+
+Long lines permit ``k`` edits and would have about ``n ** k`` variants, so they meet on their
+anchors. All runs of a few words are ranked in one order, and a line's anchors are its first runs in
+that order, as many as hold ``k + 1`` that don't overlap (Xiao, Wang and Lin, 2008). One of those
+survives the edits, and is an anchor of both lines if taken from the one that stops sooner.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,19 +43,35 @@ from hourlake.operators.columns import computed_once
 from hourlake.session import stored
 
 _PLACE = ["doc_id", "line_no"]
+_PLACE_TYPE = "struct<doc_id: bigint, line_no: int>"
 _IDENTITY = ["hash", "checksum"]
 
+# The lines that share an anchor are compared in blocks of about this size, to spread the work.
+BLOCK_LINES = 512
+
+# The size of the bit set that stands for a line's words.
+_SKETCH_BITS = 512
+
 
 @dataclass(frozen=True)
 class EditBound:
-    """Lines may differ by one word for each ``words_per_edit`` of the shorter, up to ``max_edits``.
+    """Lines may differ by one word for each ``words_per_edit`` of the shorter.
 
-    A line of ``n`` words has about ``n ** max_edits`` variants.
+    That holds at any length, unless ``max_edits`` is given.
     """
 
-    max_edits: int = 1
+    max_edits: int = sys.maxsize
     words_per_edit: int = 8
 
+    def __post_init__(self) -> None:
+        if self.words_per_edit < 2 and self.max_edits > 1:
+            raise ValueError("words_per_edit must be 2 or more, or lines need share no word at all")
+
+    @property
+    def single(self) -> "EditBound":
+        """The bound as it applies to short lines."""
+        return replace(self, max_edits=min(self.max_edits, 1))
+
     def allowed(self, words: np.ndarray | int) -> np.ndarray:
         """The edits that a line of so many words permits."""
         return np.minimum(words // self.words_per_edit, self.max_edits)
@@ -60,11 +82,16 @@ class EditBound:
         rolling, starts, ends = _Rolling(words), words.bounds[:-1], words.bounds[1:]
         placed = mix(words.hashes + ranges(0, words.counts).astype(np.uint64) * GOLDEN)
         summed = np.cumsum(np.append(np.uint64(0), placed))
-        long = self.allowed(words.counts) > 0
-        anchors = np.sort(np.stack(list(self._anchors(rolling, starts[long], ends[long])), axis=1))
-        fresh = np.diff(anchors, prepend=anchors[:, :1] - 1) != 0
-        counts = np.zeros(len(lines), np.int64)
-        counts[long] = fresh.sum(axis=1)
+        allowed = self.allowed(words.counts)
+        short = np.flatnonzero(self._is_short(words.counts))
+        pieces = self.single._anchors(rolling, starts[short], ends[short])
+        found = [(short, piece) for piece in pieces]
+        found.append(self._first_runs(words, rolling, np.where(allowed > 1, allowed + 1, 0)))
+        line, anchors = map(np.concatenate, zip(*found))
+        order = _by_line(line, anchors)
+        line, anchors = line[order], anchors[order]
+        fresh = (np.diff(anchors, prepend=anchors[:1]) != 0) | (np.diff(line, prepend=-1) != 0)
+        counts = np.bincount(line[fresh], minlength=len(lines))
         return struct_of(
             hash=(summed[ends] - summed[starts]).view(np.int64),
             checksum=(rolling.hash(starts, ends, starts) >> 32).astype(np.int32),
@@ -72,6 +99,42 @@ class EditBound:
             blank=words.counts == 0,
         )
 
+    def _is_short(self, words: np.ndarray) -> np.ndarray:
+        """Whether a line of so many words can be in a pair that permits exactly one edit."""
+        return (self.allowed(words) > 0) & (self.allowed(words - 1) <= 1)
+
+    def _first_runs(
+        self, words: Words, rolling: "_Rolling", needed: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The line and rank of each line's first runs, up to where ``needed`` lie clear apart."""
+        width = max(self.words_per_edit // 2, 1)
+        counts = (words.counts - width + 1) * (needed > 0)
+        line, low = owners(counts), ranges(words.bounds[:-1], counts)
+        # Any fixed order is exact. Long words tend to be rare, so their runs come first.
+        brevity = 255 - np.minimum(words.ends - words.starts, 255).astype(np.uint64)
+        ranks = brevity[low] << 56 | mix(rolling.hash(low, low + width, low)) >> 8
+
+        last = np.iinfo(np.uint64).max
+        free, places, apart = np.full(len(words.hashes) + 2 * width, last), low + width, []
+        free[places], left = ranks, np.arange(len(low))
+        for _ in range(width):
+            least = left
+            for shift in range(1, width):
+                at, rank = places[least], ranks[least]
+                least = least[(rank < free[at - shift]) & (rank <= free[at + shift])]
+            apart.append(least)
+            free[places[least, None] + np.arange(1 - width, width)] = last
+            left = left[free[places[left]] != last]
+        apart = np.concatenate(apart)
+        apart = apart[_by_line(line[apart], ranks[apart])]
+
+        # A line in which too few were found keeps all its runs, and so has room for enough.
+        found, limit = np.bincount(line[apart], minlength=len(needed)), np.full(len(needed), last)
+        enough = (found >= needed) & (needed > 0)
+        limit[enough] = ranks[apart[(bounds_of(found)[:-1] + needed - 1)[enough]]]
+        kept = ranks <= limit[line]
+        return line[kept], ranks[kept]
+
     def _anchors(self, rolling: "_Rolling", starts: np.ndarray, ends: np.ndarray) -> Iterator:
         """The pieces of a partner that is no longer, at each place where they could lie."""
         last = self.max_edits
@@ -87,7 +150,7 @@ class EditBound:
                     yield rolling.hash(low, low + width, low) + piece
 
     def variants(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each line's variants, itself included, with the deleted positions hashed as ``gaps``."""
+        """Each short line's variants, itself included, with the deleted position as ``gaps``."""
         for batch in batches:
             for part in slices(batch["line"]):
                 words = Words.verbatim(batch["line"][part])
@@ -97,11 +160,12 @@ class EditBound:
                     yield pa.record_batch([*places, *hashes], [*_PLACE, "variant", "gaps"])
 
     def _deletions(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        rolling, allowed = _Rolling(words), self.allowed(words.counts)
+        rolling, allowed = _Rolling(words), self.single.allowed(words.counts)
         # A variant is the hashed ``head`` up to its last gap, and the words from ``rest`` on.
-        line, rest = np.arange(len(allowed)), words.bounds[:-1]
+        line = np.flatnonzero(self._is_short(words.counts))
+        rest = words.bounds[line]
         head = gaps = np.zeros(len(line), np.uint64)
-        for deleted in range(self.max_edits + 1):
+        for deleted in range(self.single.max_edits + 1):
             origin, end = words.bounds[line] + deleted, words.bounds[line + 1]
             yield line, head + rolling.hash(rest, end, origin), gaps
             choices = (end - rest) * (allowed[line] > deleted)
@@ -110,6 +174,20 @@ class EditBound:
             gaps = gaps[each] * GOLDEN + (gap - origin[each] + 1).astype(np.uint64)
             line, rest = line[each], gap + 1
 
+    def sketch(self, lines: pa.Array) -> pa.Array:
+        """Each line's number of ``words``, the ``edits`` it permits, and a bit for each word."""
+        words = Words.verbatim(lines)
+        line = owners(words.counts)
+        hashes = words.hashes[_by_line(line, words.hashes)]
+        # A word's second use is another bit than its first, which tells repetitive lines apart.
+        at = np.arange(len(line))
+        fresh = (np.diff(hashes, prepend=hashes[:1]) != 0) | (np.diff(line, prepend=-1) != 0)
+        use = (at - np.maximum.accumulate(at * fresh)).astype(np.uint64)
+        bits = np.zeros((len(lines), _SKETCH_BITS), bool)
+        bits[line, mix(hashes + use * GOLDEN) % _SKETCH_BITS] = True
+        packed = pa.array(list(map(bytes, np.packbits(bits, axis=1))), pa.binary())
+        return struct_of(words=words.counts, edits=self.allowed(words.counts), bits=packed)
+
     def holds(self, lines: pa.Array, others: pa.Array) -> pa.Array:
         """Whether each line is within the bound of the other one beside it."""
         pairs = zip(lines.cast(pa.binary()).to_pylist(), others.cast(pa.binary()).to_pylist())
@@ -132,17 +210,33 @@ class _Rolling:
         return (self.sums[high] - self.sums[low]) * self.inverses[origin]
 
 
+def _by_line(line: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The order by line and then by value."""
+    order = np.argsort(values)
+    narrow = line.astype(np.min_scalar_type(line.max(initial=0)))
+    return order[np.argsort(narrow[order], kind="stable")]
+
+
 def within_edits(a: Sequence, b: Sequence, edits: int) -> bool:
-    """Whether the Levenshtein distance is at most ``edits``."""
-    if a == b:
-        return True
-    if not edits or abs(len(a) - len(b)) > edits:
+    """Whether the Levenshtein distance is at most ``edits`` (Ukkonen, 1985)."""
+    if abs(len(a) - len(b)) > edits or len(set(a).difference(b)) > edits:
         return False
-    same = next((at for at, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return any(
-        within_edits(a[same + from_a :], b[same + from_b :], edits - 1)
-        for from_a, from_b in ((1, 1), (1, 0), (0, 1))
-    )
+    # How far into ``a`` the edits spent so far lead, by the number of words that ``b`` is ahead.
+    reached, goal = {0: -1}, len(b) - len(a)
+    for spent in range(edits + 1):
+        before, reached, spare = reached, {}, edits - spent
+        for ahead in range(max(-spent, goal - spare), min(spent, goal + spare) + 1):
+            at = max(before.get(ahead, -2), before.get(ahead + 1, -2)) + 1
+            end = min(len(a), len(b) - ahead)
+            at = min(max(at, before.get(ahead - 1, -1)), end)
+            if at < max(0, -ahead):
+                continue
+            while at < end and a[at] == b[at + ahead]:
+                at += 1
+            reached[ahead] = at
+        if reached.get(goal) == len(a):
+            return True
+    return False
 
 
 def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame:
@@ -161,9 +255,13 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
     lines = join_totals(lines, firsts, _IDENTITY, _PLACE, "left")
     repeats = F.coalesce(F.col("first") < F.struct(*_PLACE), F.lit(False))
     anchored = lines.where(~repeats).select(*_PLACE, F.explode("anchors").alias("anchor"))
-    suspects = join_totals(anchored, shared_keys(anchored, ["anchor"]), ["anchor"], _PLACE)
-    near = _near_repeats(stored(_texts_of(docs, suspects)), bound)
-    return lines.where(repeats).select(*_PLACE).union(near).distinct()
+    suspects = stored(join_totals(anchored, shared_keys(anchored, ["anchor"]), ["anchor"], _PLACE))
+    sketched = text_function(bound.sketch, "struct<words: bigint, edits: bigint, bits: binary>")
+    texts = stored(with_fields(_texts_of(docs, suspects), sketched("line")))
+    short = texts.where((F.col("edits") == 1) | (F.col("words") == 2 * bound.words_per_edit))
+    near = _near_repeats(short.select(*_PLACE, "line"), bound)
+    far = _long_repeats(texts.where(F.col("edits") > 1), suspects, bound)
+    return lines.where(repeats).select(*_PLACE).union(near).union(far).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame:
@@ -204,7 +302,7 @@ def _texts_of(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _near_repeats(lines: DataFrame, bound: EditBound) -> DataFrame:
-    """The places of those different ``lines`` that have an earlier neighbour among them."""
+    """The places of those different, short ``lines`` that have an earlier neighbour among them."""
     variants = lines.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInArrow(
         bound.variants, "doc_id bigint, line_no int, variant bigint, gaps bigint"
     )
@@ -216,12 +314,102 @@ def _near_repeats(lines: DataFrame, bound: EditBound) -> DataFrame:
     offered = offered.select("variant", F.col("sharers").alias("count"), "earlier").distinct()
     asking = meeting.select("variant", "place").distinct()
     pairs = join_totals(asking, stored(offered), ["variant"], ["place"])
-    pairs = stored(pairs.where(F.col("earlier") < F.col("place")).select("place", "earlier"))
+    pairs = pairs.where(F.col("earlier") < F.col("place")).select("place", "earlier")
+    return _verified(pairs, lines, bound).select("place.*")
 
-    texts = lines.select(place, "line")
+
+def _long_repeats(lines: DataFrame, anchors: DataFrame, bound: EditBound) -> DataFrame:
+    """The same for long ``lines``, from the ``anchors`` that they share.
+
+    One neighbour settles a line. So it tries the earliest line at each of its anchors, then the
+    likeliest of each block, and only then all others. That keeps a crowd of copies cheap.
+    """
+    place = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "line_no").alias("place")
+    held = anchors.join(lines, _PLACE, "left_semi").select("anchor", place)
+    firsts = shared_keys(held, ["anchor"], F.min("place").alias("earlier"))
+    firsts = firsts.withColumn("sharers", F.col("count"))
+    held = stored(join_totals(held, firsts, ["anchor"], ["place"]).where("earlier < place"))
+    found = stored(_verified(held.select("place", "earlier").distinct(), lines, bound))
+
+    sketches = lines.select(place, "words", "edits", "bits").distinct()
+    members = held.where(F.col("sharers") > 2).join(sketches, "place")
+    member = F.struct("place.doc_id", "place.line_no", "words", "edits", "bits")
+    part = F.pmod(F.xxhash64("place"), F.ceil(F.col("sharers") / BLOCK_LINES)).alias("part")
+    for likeliest in (True, False):
+        settled = found.distinct().withColumn("settled", F.lit(True))
+        blocks = stored(
+            members.join(settled, "place", "left")
+            .groupBy("anchor", "sharers", part)
+            .agg(
+                F.collect_list(F.when(F.isnull("settled"), member)).alias("asking"),
+                F.collect_list(member).alias("offered"),
+            )
+        )
+        parts = F.sequence(F.lit(0), F.ceil(F.col("sharers") / BLOCK_LINES) - 1)
+        asking = blocks.where(F.size("asking") > 0).withColumn("part", F.explode(parts))
+        met = asking.select("anchor", "part", "asking").join(
+            blocks.select("anchor", "part", "offered").hint("shuffle_hash"), ["anchor", "part"]
+        )
+        pairs = met.select("asking", "offered").mapInArrow(
+            partial(_candidates, likeliest=likeliest), f"place {_PLACE_TYPE}, earlier {_PLACE_TYPE}"
+        )
+        found = found.union(stored(_verified(pairs.distinct(), lines, bound)))
+    return found.select("place.*")
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], likeliest: bool) -> Iterator[pa.RecordBatch]:
+    """Pair each ``asking`` line with the earlier ``offered`` ones that its sketch can't rule out.
+
+    An edit changes the length by one at most, and takes at most one bit from either line.
+    """
+    for batch in batches:
+        asking, offered = _Sketches(batch["asking"]), _Sketches(batch["offered"])
+        row = owners(np.diff(asking.bounds))
+        starts, counts = offered.bounds[row], np.diff(offered.bounds)[row]
+        for low in range(0, len(row), BLOCK_LINES):
+            some = slice(low, low + BLOCK_LINES)
+            a, b = low + owners(counts[some]), ranges(starts[some], counts[some])
+            doc, its_doc = asking.doc_id[a], offered.doc_id[b]
+            above = offered.line_no[b] < asking.line_no[a]
+            allowed = np.minimum(asking.edits[a], offered.edits[b])
+            kept = np.abs(asking.words[a] - offered.words[b]) <= allowed
+            kept &= (its_doc < doc) | (its_doc == doc) & above
+            a, b, allowed = a[kept], b[kept], allowed[kept]
+            common = np.zeros(len(a), np.int16)
+            for own, its in zip(asking.bits, offered.bits):
+                common += np.bitwise_count(own[a] & its[b])
+            least = np.maximum(asking.ones[a], offered.ones[b]) - common
+            kept = np.flatnonzero(least <= allowed)
+            if likeliest:
+                kept = kept[_by_line(a[kept] - low, least[kept])]
+                kept = kept[np.diff(a[kept], prepend=-1) != 0]
+            yield pa.record_batch({"place": asking.at(a[kept]), "earlier": offered.at(b[kept])})
+
+
+class _Sketches:
+    """Lists of sketched lines as flat arrays. List ``i`` is ``bounds[i]:bounds[i + 1]``."""
+
+    def __init__(self, lists: pa.ListArray):
+        *numbers, bits = lists.flatten().flatten()
+        self.bounds = bounds_of(lists.value_lengths().to_numpy())
+        self.doc_id, self.line_no, self.words, self.edits = (each.to_numpy() for each in numbers)
+        packed = np.frombuffer(b"".join(bits.to_pylist()), np.uint64)
+        self.bits = packed.reshape(-1, _SKETCH_BITS // 64).T.copy()
+        self.ones = np.bitwise_count(self.bits).sum(axis=0, dtype=np.int16)
+
+    def at(self, lines: np.ndarray) -> pa.StructArray:
+        """The places of some of the lines."""
+        return struct_of(doc_id=self.doc_id[lines], line_no=self.line_no[lines])
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, bound: EditBound) -> DataFrame:
+    """The ``place`` of each pair whose line is within the bound of the ``earlier`` one."""
+    pairs, texts = stored(pairs), lines.select(F.struct(*_PLACE).alias("place"), "line")
+    if pairs.isEmpty():
+        return pairs.select("place")
     partners = texts.toDF("earlier", "other").join(pairs.groupBy("earlier").count(), "earlier")
     return (
         split_join(pairs.join(texts, "place"), stored(partners), ["earlier"], ["place"])
         .where(F.arrow_udf(bound.holds, "boolean")("line", "other"))
-        .select("place.*")
+        .select("place")
     )

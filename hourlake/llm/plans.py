@@ -123,7 +123,7 @@ def reply_ordered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that repeat an earlier one, up to one word."""
+    """Each document's text without the lines that repeat an earlier one, up to one word in 8."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
 

@@ -49,6 +49,19 @@ def test_repeats_equal_brute_force(spark, monkeypatch, bound, broadcast):
     assert 80 < len(expected) < 240
 
 
+def test_the_bound_grows_with_the_line(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 2)
+    # Made-up lines, each followed by a copy just beyond the bound and by one just within it.
+    writer, texts = Writer(2), []
+    for length in (16, 23, 24, 64, 200, 1000):
+        line = writer.text(length)
+        beyond = writer.edited(line, length // 8 + 1)
+        grown = f"{beyond} {writer.text(length // 8)}"
+        texts.append("\n".join([line, beyond, writer.edited(line, length // 8), grown]))
+    found = line_dedup.repeated_lines(documents(spark, texts))
+    assert_same_rows(found, [(doc_id, at) for doc_id in range(len(texts)) for at in (2, 3)])
+
+
 def test_odd_rows(spark):
     writer = Writer(1)
     long, stutter = writer.text(50_000), "ba " * 20_000
