@@ -1,11 +1,16 @@
 """Finding benchmark items in training text, also where they were edited.
 
-An item's *seeds* are its rare word n-grams. Where a document holds a seed, the passage around it
-is aligned with the item word by word (Smith and Waterman, 1981), so replaced, added and missing
-words lower the score without hiding the copy.
+An item's *seeds* are its rarer pairs of words, side by side or one word apart, and all its long
+runs of words. Where a document holds enough of them, the passage around them is aligned with the
+item word by word (Smith and Waterman, 1981), so replaced, added and missing words lower the score
+without hiding the copy.
 
-An n-gram is rare if its words, at their frequencies in the whole corpus, are unlikely to meet by
-chance, and if few items share it. Its own count in the corpus would not do: that rises with every
+After its first word, an alignment gains only where two equal words are at most one edit apart, so
+the pairs that a document shares with an item bound its score. An item's commonest pairs are not
+looked up but taken as present. They are too few to pass by themselves, so no copy is lost.
+
+A pair is common if its words, at their frequencies in the whole corpus, are likely to meet by
+chance, or if many items share it. Its own count in the corpus would not do: that rises with every
 leaked copy.
 
 The benchmark is taken in blocks of bounded size. Each block's seeds go to every task and are
@@ -24,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.llm.frames import text_function
-from hourlake.llm.words import Words, bounds_of, lists_of, ranges, slices, struct_of
+from hourlake.llm.words import Words, bounds_of, lists_of, mix, ranges, slices, struct_of
 from hourlake.operators.columns import computed_once
 from hourlake.session import stored
 
@@ -34,24 +39,29 @@ BLOCK_BYTES = 8_000_000
 # What an alignment gains for equal words, and pays for a replaced, added or missing one.
 MATCH, EDIT = 2, 1
 
+# The numbers of edits between two equal words at which the second still raises the score.
+_GAPS = range(math.ceil(MATCH / EDIT))
+
+# The share of a passing score that common pairs are credited with. It affects only the speed.
+_CREDIT = 2 / 3
+
 _LEAK = "struct<item_id: bigint, start: bigint, end: bigint, score: bigint, similarity: double>"
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """What a seed is, and how well a passage must align to count as a copy.
+    """How well a passage must align to count as a copy.
 
-    Seeds have ``seed_words`` words and make at most ``max_chance`` hits per word of clean text; the
-    rarer half of an item's n-grams always are seeds. A copy scores ``min_similarity`` of what the
-    item itself would. But ``enough_words`` equal words always suffice, and fewer than
-    ``least_words`` only if they are the whole item.
+    A copy scores ``min_similarity`` of what the item itself would. But ``enough_words`` equal words
+    always suffice, and fewer than ``least_words`` only if they are the whole item. An unbroken run
+    of ``run_words`` equal words counts whatever the item's length.
     """
 
-    seed_words: int = 3
-    max_chance: float = 1e-7
+    shortest_item: int = 3
     min_similarity: float = 0.5
     least_words: int = 8
     enough_words: int = 25
+    run_words: int = 13
 
     def passing_score(self, length: int) -> float:
         """The least score of a copy of an item with ``length`` words."""
@@ -65,8 +75,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     Rows hold ``doc_id``, ``item_id``, ``start`` and ``end`` in code points from 0 (end excluded),
     the alignment's ``score`` and its ``similarity``, which is 1 for a whole, unchanged item. Of
     equal copies the first counts. Case and punctuation are ignored. Null texts, and items shorter
-    than a seed, match nothing. Null ids are reported as they are. Repeated items count once, and
-    repeated documents are each reported.
+    than the rule's shortest, match nothing. Null ids are reported as they are. Repeated items count
+    once, and repeated documents are each reported.
     """
     found = [docs.select("doc_id", F.inline(leaks)) for leaks in _searches(docs, benchmark, rule)]
     return reduce(DataFrame.union, found)
@@ -107,39 +117,81 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return *divmod(int(best[end]), unit), end - 1
 
 
+def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair's first position, its hash, and the most that its second word adds to a score."""
+    found, mixed = [], mix(words.hashes)
+    for gap in _GAPS:
+        first = ranges(words.bounds[:-1], np.maximum(words.counts - gap - 1, 0))
+        gains = np.full(len(first), MATCH - gap * EDIT, np.int8)
+        found.append((first, mixed[first] + words.hashes[first + gap + 1], gains))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+@dataclass(frozen=True)
+class _Seeds:
+    """Hashes, of which those numbered ``numbers[spans[k]:spans[k + 1]]`` equal ``keys[k]``."""
+
+    keys: pd.Index
+    spans: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> "_Seeds":
+        keys, counts = np.unique(hashes, return_counts=True)
+        return cls(pd.Index(keys), bounds_of(counts), np.argsort(hashes))
+
+    def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each meeting of one of ``hashes`` with an equal seed, the numbers of both."""
+        keys = self.keys.get_indexer(hashes)
+        found = np.flatnonzero(keys >= 0)
+        starts = self.spans[keys[found]]
+        counts = self.spans[keys[found] + 1] - starts
+        return np.repeat(found, counts), self.numbers[ranges(starts, counts)]
+
+
 @dataclass(frozen=True)
 class _Block:
-    """Some items' words, and for ``seeds[s]`` the ``places[spans[s]:spans[s + 1]]`` among them."""
+    """Some items' words, their seeds with their places, and the gain each item's pairs ``owe``."""
 
     rule: LeakRule
     item_ids: pa.Array
     words: np.ndarray
     bounds: np.ndarray
-    seeds: pd.Index
-    spans: np.ndarray
-    places: np.ndarray
+    runs: _Seeds
+    run_places: np.ndarray
+    pairs: _Seeds
+    pair_places: np.ndarray
+    gains: np.ndarray
+    owe: np.ndarray
 
     @classmethod
     def of(cls, items: pa.Table, docs: DataFrame, rule: LeakRule) -> "_Block":
+        lengths = Words.folded(items["text"].combine_chunks()).counts
+        items = items.filter(lengths >= rule.shortest_item)
         words = Words.folded(items["text"].combine_chunks())
-        places, ngrams = words.ngrams(rule.seed_words)
-        frequencies = _frequencies(docs, words)
-        chance = np.prod([frequencies[places + at] for at in range(rule.seed_words)], axis=0)
-        codes, _ = pd.factorize(ngrams)
-        chance *= np.bincount(codes)[codes]
-        usual = pd.Series(chance).groupby(words.text_of(places)).transform("median").to_numpy()
-        rare = chance <= np.maximum(usual, rule.max_chance)
-        seeds, counts = np.unique(ngrams[rare], return_counts=True)
-        index = pd.Index(seeds), bounds_of(counts), places[rare][np.argsort(ngrams[rare])]
-        return cls(rule, items["item_id"].combine_chunks(), words.hashes, words.bounds, *index)
+        places, pairs, gains = _pairs(words)
+        frequencies, (codes, _) = _frequencies(docs, words), pd.factorize(pairs)
+        seconds = places + 1 + (MATCH - gains) // EDIT
+        chance = frequencies[places] * frequencies[seconds] * np.bincount(codes)[codes]
+        chance = np.bincount(places, chance, len(words.hashes))
+        commonest = np.lexsort((-chance, words.text_of(np.arange(len(chance)))))
+
+        needed = np.array([rule.passing_score(length) for length in words.counts]) - MATCH
+        credited = (needed * _CREDIT // MATCH).astype(np.int64)
+        rare = ~np.isin(places, commonest[ranges(words.bounds[:-1], credited)])
+        run_places, runs = words.ngrams(rule.run_words)
+        seeds = _Seeds.of(runs), run_places, _Seeds.of(pairs[rare]), places[rare], gains[rare]
+        item_ids = items["item_id"].combine_chunks()
+        return cls(rule, item_ids, words.hashes, words.bounds, *seeds, needed - MATCH * credited)
 
     def search(self, texts: pa.Array) -> pa.Array:
         words, best = Words.folded(texts), {}
-        for text, item, low, high in self._passages(words):
+        for text, item, low, high, has_run in self._passages(words):
             wanted = self.words[self.bounds[item] : self.bounds[item + 1]]
-            passage, needed = words.hashes[low:high], self.rule.passing_score(len(wanted))
+            passage = words.hashes[low:high]
+            needed = 0 if has_run else self.rule.passing_score(len(wanted))
             if (text, item) in best:
-                needed = best[text, item][0] + 1
+                needed = max(needed, best[text, item][0] + 1)
             if MATCH * np.isin(wanted, passage).sum() >= needed:
                 score, first, last = align(wanted, passage)
                 if score >= needed:
@@ -152,15 +204,35 @@ class _Block:
         leaks = struct_of(item_id=item_id, start=start, end=end, score=score, similarity=similarity)
         return lists_of(np.searchsorted(text, np.arange(len(texts) + 1)), leaks)
 
-    def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, item and range of words around each seed. Ranges that overlap are joined."""
-        positions, ngrams = words.ngrams(self.rule.seed_words)
-        seeds = self.seeds.get_indexer(ngrams)
-        positions, seeds = positions[seeds >= 0], seeds[seeds >= 0]
-        counts = self.spans[seeds + 1] - self.spans[seeds]
-        positions = np.repeat(positions, counts)
-        places = self.places[ranges(self.spans[seeds], counts)]
-        text, item = words.text_of(positions), np.searchsorted(self.bounds, places, "right") - 1
+    def _item_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, places, "right") - 1
+
+    def _promising_pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Where pairs lie in a text and in an item, if the two share enough of them for a copy."""
+        positions, pairs, gains = _pairs(words)
+        found, seeds = self.pairs.hits(pairs)
+        positions, places = positions[found], self.pair_places[seeds]
+        # An alignment uses each place of an item once, however often the text repeats its pair.
+        size = len(self.words) + 1
+        use, uses = pd.factorize(words.text_of(positions) * size + places)
+        best = np.zeros(len(uses), np.int8)
+        np.maximum.at(best, use, np.minimum(gains[found], self.gains[seeds]))
+        item = self._item_of(uses % size)
+        meeting, _ = pd.factorize(uses // size * size + item)
+        enough = (np.bincount(meeting, best)[meeting] >= self.owe[item])[use]
+        return positions[enough], places[enough]
+
+    def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int, bool]]:
+        """The text, item and range of words around each seed, and whether it holds a long run.
+
+        Ranges that overlap are joined.
+        """
+        starts, runs = words.ngrams(self.rule.run_words)
+        found, seeds = self.runs.hits(runs)
+        positions, places = self._promising_pairs(words)
+        positions = np.append(starts[found], positions)
+        places = np.append(self.run_places[seeds], places)
+        text, item = words.text_of(positions), self._item_of(places)
 
         # Beyond this many words for each of the item's, the gaps cost more than all matches gain.
         stretch = 1 + MATCH // EDIT
@@ -172,7 +244,8 @@ class _Block:
         apart = item * len(words.hashes)
         reached = np.maximum.accumulate(np.append(0, apart + high))[:-1]
         new = np.flatnonzero(apart + low >= reached)
-        return zip(text[new], item[new], low[new], np.maximum.reduceat(high, new))
+        has_run = np.logical_or.reduceat(order < len(found), new)
+        return zip(text[new], item[new], low[new], np.maximum.reduceat(high, new), has_run)
 
 
 def _searches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Iterator[Column]:

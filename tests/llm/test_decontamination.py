@@ -54,6 +54,48 @@ def test_whole_and_edited_copies_are_found(spark, monkeypatch, block_bytes):
     assert sorted((row.doc_id, leak.item_id) for row in marked for leak in row.leaks) == expected
 
 
+def test_every_long_excerpt_and_regularly_edited_copy_is_found(spark):
+    # The item and its corrupted copies are made up for the test.
+    writer = Writer(2)
+    item = writer.words(100)
+    copies = [item[at : at + 13] for at in range(88)]
+    copies += [["x" if at % n == n - 1 else word for at, word in enumerate(item)] for n in (2, 3)]
+    copies += [[f"{word} x" for word in item], [word for at, word in enumerate(item) if at % 3]]
+    texts = [" ".join(["before", *words, "after"]) for words in [*copies, item[:12]]]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], ITEMS)
+    found = sorted(decontamination.find_leaks(documents(spark, texts), benchmark).collect())
+    assert [row.doc_id for row in found] == list(range(len(copies)))
+    assert texts[5][found[5].start : found[5].end] == " ".join(copies[5])
+
+
+def test_seeds_lose_nothing_against_aligning_everything(spark):
+    # Made-up items over few words, with random corruptions that leave many near the passing score.
+    writer, rule = Writer(3), decontamination.LeakRule()
+    pick, vocabulary = writer.random, writer.words(30)
+    items = [pick.choices(vocabulary, k=length) for length in (3, 8, 12, 20, 35, 60)]
+    texts = []
+    for _ in range(200):
+        text = list(pick.choice(items))
+        for _ in range(pick.randint(0, len(text))):
+            at = pick.randint(0, len(text))
+            text[at : at + pick.randint(0, 1)] = pick.choices(vocabulary, k=pick.randint(0, 1))
+        texts.append(text)
+
+    def runs(words: list) -> set:
+        return set(zip(*(words[at:] for at in range(13))))
+
+    expected = [
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := int(textbook_score(item, text))) >= rule.passing_score(len(item))
+        or runs(item) & runs(text)
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
+    found = decontamination.find_leaks(documents(spark, list(map(" ".join, texts))), benchmark)
+    assert_same_rows(found.select("doc_id", "item_id", "score"), expected)
+
+
 def test_the_report_has_repeated_rows_once_each_and_flags_null_ids(spark, tmp_path):
     item = Writer(1).text(20)
     docs = documents(spark, [(1, None), (5, item), (5, item), (5, item), (None, item)])
