@@ -7,6 +7,9 @@ the strongest first. It is taken out of the series and the search is repeated un
 
 Two towns are compared on the hours that both have, and a day with the nearest days on each side
 that they share. So short and missing days neither hide a step nor fake one.
+
+A town's hours are sent once to each team of nearby towns, not once to every neighbour. A pair's
+daily differences travel as one row, and a pass only goes over the towns near the last one's steps.
 """
 
 from functools import reduce
@@ -17,11 +20,10 @@ from pyspark.sql import functions as F
 from hourlake.analytics.spatial import placed_temperatures
 from hourlake.functions.labels import date_of, hour_of_day
 from hourlake.functions.measures import is_possible
-from hourlake.operators.columns import computed_once
-from hourlake.operators.neighbours import SITE, Neighbourhoods
+from hourlake.operators.neighbours import SITE, Neighbourhoods, in_teams, seats_taken
 from hourlake.operators.versions import HOUR
 from hourlake.schemas import CITY, TEMPERATURE
-from hourlake.session import stored
+from hourlake.session import stored, tasks_for
 
 # With a single neighbour, a step could be either town's.
 _FEWEST_NEIGHBOURS = 2
@@ -39,9 +41,11 @@ def find_level_shifts(
     from then on. ``days_tested`` tells a clean city from one with too little history or company.
     """
     days = stored(_days(raw))
-    pairs = stored(_pairs(days, 2 * days_each_side, radius_km))
-    differences = stored(_differences(days, pairs))
-    steps = stored(_steps(differences, smallest, days_each_side))
+    cities = in_teams(_cities(days, 2 * days_each_side), radius_km)
+    pairs = stored(_pairs(cities, radius_km))
+    tasks = tasks_for(raw.sparkSession, pairs.agg(F.sum("n_days")).first()[0] or 0)
+    differences = stored(_differences(days, cities, pairs, tasks))
+    steps = stored(_steps(_by_day(differences, tasks), smallest, days_each_side))
     tested = (
         days.select(CITY, F.lit(0).alias("tested"))
         .union(steps.select(CITY, F.lit(1)))
@@ -56,9 +60,12 @@ def find_level_shifts(
         so_far = reduce(DataFrame.union, found)
         if shifts.isEmpty():
             break
-        steps = _steps(_adjusted(differences, so_far), smallest, days_each_side)
+        moved = stored(_and_neighbours(shifts, pairs))
+        adjusted = _adjusted(differences.join(moved, CITY, "left_semi"), so_far, tasks)
+        redone = _steps(adjusted, smallest, days_each_side)
         # A day is adjusted once at most, so the search always ends.
-        steps = stored(steps.join(so_far, [CITY, "day"], "left_anti"))
+        redone = redone.join(so_far, [CITY, "day"], "left_anti")
+        steps = stored(steps.join(moved, CITY, "left_anti").unionByName(redone))
 
     return tested.join(so_far, CITY, "left").select(
         CITY, "days_tested", F.col("day").alias("shift_date"), "shift_c", "n_neighbours", "pass_no"
@@ -75,33 +82,66 @@ def _days(raw: DataFrame) -> DataFrame:
             F.collect_list(F.struct(hour_of_day(F.col(HOUR)), TEMPERATURE)).alias("hours"),
             F.max_by(F.struct(*SITE), HOUR).alias("site"),
         )
-        .withColumn("hours", F.map_from_entries("hours"))
+        .withColumn("hours", F.map_from_entries(F.sort_array("hours")))
     )
 
 
-def _pairs(days: DataFrame, fewest_days: int, radius_km: float) -> DataFrame:
-    """Each city with each ``other`` within the radius, by the site where it has most days.
+def _cities(days: DataFrame, fewest_days: int) -> DataFrame:
+    """Each city with its ``n_days``, at the site where it has most of them.
 
     A test takes ``fewest_days`` that both have, so a city with fewer can be part of none.
     """
     usual = F.max(F.struct("count", "site"))["site"].alias("site")
-    cities = days.groupBy(CITY, "site").count().groupBy(CITY).agg(usual, F.sum("count").alias("n"))
-    cities = stored(cities.where(F.col("n") >= fewest_days).select(CITY, "site.*"))
+    sites = days.groupBy(CITY, "site").count()
+    cities = sites.groupBy(CITY).agg(usual, F.sum("count").alias("n_days"))
+    return cities.where(F.col("n_days") >= fewest_days).select(CITY, "n_days", "site.*")
+
+
+def _pairs(cities: DataFrame, radius_km: float) -> DataFrame:
+    """Each city with each ``other`` within the radius."""
     discs = Neighbourhoods.of(cities, radius_km)
     members = discs.gather(cities, [], F.collect_list(CITY).alias("others"))
-    found = discs.around(cities, members, []).select(CITY, F.explode("others").alias("other"))
-    return found.where(F.col(CITY) != F.col("other"))
-
-
-def _differences(days: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each pair and day of its city, the median ``difference``; null without common hours."""
-    others = days.select(F.col(CITY).alias("other"), "day", F.col("hours").alias("its_hours"))
-    hourly = F.map_values(F.map_zip_with("hours", "its_hours", lambda _, own, its: own - its))
-    joined = days.join(pairs, CITY).join(others, ["other", "day"], "left")
-    middle = (F.get("hourly", F.shiftright(F.size("hourly") - end, 1)) for end in (0, 1))
-    return computed_once(joined, "hourly", F.sort_array(F.array_compact(hourly))).select(
-        CITY, "other", "day", (sum(middle) / 2).alias("difference")
+    found = discs.around(cities, members, []).withColumn("other", F.explode("others"))
+    return found.where(F.col(CITY) != F.col("other")).drop("others", *SITE)
+
+
+def _and_neighbours(shifts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The cities with a difference that the ``shifts`` change."""
+    near = pairs.join(shifts.select(F.col(CITY).alias("other")), "other", "left_semi")
+    return near.select(CITY).union(shifts.select(CITY)).distinct()
+
+
+def _differences(days: DataFrame, cities: DataFrame, pairs: DataFrame, tasks: int) -> DataFrame:
+    """For each pair, the median difference ``by_day`` of its city; null without common hours."""
+    # The stored days are far larger than their files suggest, so they must not be broadcast.
+    histories = (
+        days.join(cities.hint("shuffle_hash"), CITY)
+        .groupBy(CITY, "team", "seat")
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "hours"))).alias("history"))
     )
+    others = histories.select(F.col(CITY).alias("other"), F.col("history").alias("its_history"))
+    lent = pairs.groupBy("team", "other").agg(seats_taken()).join(others.hint("merge"), "other")
+
+    def median(ordered: Column) -> Column:
+        return sum(F.get(ordered, F.shiftright(F.size(ordered) - end, 1)) for end in (0, 1)) / 2
+
+    def difference(day: Column, hours: Column) -> Column:
+        hourly = F.map_zip_with(hours, F.col("its_history")[day], lambda _, own, its: own - its)
+        return F.sort_array(F.array_compact(F.map_values(hourly)))
+
+    by_day = F.transform_values(F.transform_values("history", difference), lambda _, d: median(d))
+    return (
+        lent.repartition(tasks, "team")
+        .join(histories.repartition(tasks, "team").hint("merge"), "team")
+        .where(F.getbit("seats", "seat") == 1)
+        .select(CITY, "other", by_day.alias("by_day"))
+    )
+
+
+def _by_day(differences: DataFrame, tasks: int) -> DataFrame:
+    """One row per pair and ``day``, unpacked where the city's other pairs are."""
+    together = differences.repartition(tasks, CITY)
+    return together.select("*", F.explode("by_day").alias("day", "difference")).drop("by_day")
 
 
 def _steps(differences: DataFrame, smallest: float, side: int) -> DataFrame:
@@ -149,7 +189,7 @@ def _strongest(steps: DataFrame, pairs: DataFrame, side: int) -> DataFrame:
     return peaks.join(rivals, beaten, "left_anti").drop("best")
 
 
-def _adjusted(differences: DataFrame, shifts: DataFrame) -> DataFrame:
+def _adjusted(differences: DataFrame, shifts: DataFrame, tasks: int) -> DataFrame:
     """Take each shift out of its city's side of the differences, from its day on."""
     by_city = shifts.groupBy(CITY).agg(F.collect_list(F.struct("day", "shift_c")))
 
@@ -157,9 +197,9 @@ def _adjusted(differences: DataFrame, shifts: DataFrame) -> DataFrame:
         past = F.filter(name, lambda shift: shift["day"] <= F.col("day"))["shift_c"]
         return F.coalesce(F.aggregate(past, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
 
+    shifted = differences.join(by_city.toDF("other", "its"), "other", "left")
     return (
-        differences.join(by_city.toDF(CITY, "own"), CITY, "left")
-        .join(by_city.toDF("other", "its"), "other", "left")
+        _by_day(shifted.join(by_city.toDF(CITY, "own"), CITY, "left"), tasks)
         .withColumn("difference", F.col("difference") - drift("own") + drift("its"))
-        .select(*differences.columns)
+        .select(CITY, "other", "day", "difference")
     )

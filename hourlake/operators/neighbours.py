@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.functions import geo
@@ -29,6 +29,9 @@ PATCH = "patch"
 # A cell with more sites than this is crowded. In the others every site is measured.
 CROWD = 64
 
+# A team has at most this many rows, so that one bit of a long can stand for each.
+TEAM_SEATS = 63
+
 # Cells are only taken as a whole when rounding can't matter, and are not split below this.
 _TOLERANCE_KM = 1e-6
 
@@ -84,18 +87,39 @@ class Neighbourhoods:
         moves = checkpoint(lookup(discs, centres, ["disc"]).drop("disc"))
         return rows.join(moves, SITE).select(*rows.drop(*SITE).columns, "centre.*")
 
+    def in_patches(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every patch that it lies in."""
+        placed = rows.select("*", _single_site(*SITE))
+        return placed if self.shared is None else placed.unionByName(rows.join(self.shared, SITE))
+
     def gather(self, rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
         """Aggregate ``rows`` per patch and ``by``."""
-        placed = rows.select("*", _single_site(*SITE))
-        if self.shared is not None:
-            placed = placed.unionByName(rows.join(self.shared, SITE))
-        return placed.groupBy(PATCH, *by).agg(*totals)
+        return self.in_patches(rows).groupBy(PATCH, *by).agg(*totals)
 
     def around(self, rows: DataFrame, gathered: DataFrame, by: Sequence[str]) -> DataFrame:
         """Pair each row with what was gathered for its ``by`` in its disc, itself included."""
         return lookup(rows.join(self.reach, SITE), gathered, [PATCH, *by], "inner").drop(PATCH)
 
 
+def in_teams(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Give each of the distinct ``rows`` a ``seat`` in a small ``team`` of nearby ones.
+
+    The discs of a team overlap, so what lies in them can be sent once to the team, and not once to
+    each of its members.
+    """
+    cell = F.xxhash64(geo.cell(4 * max(radius_km, _TOLERANCE_KM)))
+    number = F.row_number().over(Window.partitionBy("cell").orderBy(*SITE, *rows.columns)) - 1
+    numbered = _positioned(rows).withColumn("cell", cell).withColumn("number", number)
+    team = F.concat_ws("/", "cell", F.floor(F.col("number") / TEAM_SEATS)).alias("team")
+    seat = (F.col("number") % TEAM_SEATS).alias("seat")
+    return stored(numbered.select(*rows.columns, team, seat))
+
+
+def seats_taken() -> Column:
+    """The aggregate ``seats``, with one bit for each ``seat`` of a team that occurs."""
+    return F.bit_or(F.expr("shiftleft(1L, seat)")).alias("seats")
+
+
 def links(rows: DataFrame, node: str, radius_km: float, by: Sequence[str] = ()) -> DataFrame:
     """Edges ``a``, ``b`` that connect rows with equal ``by`` as all pairs within the radius would.
 

@@ -12,6 +12,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # An input below this size is read by very few tasks, and costs next to nothing to shuffle.
 _SMALL_INPUT_BYTES = 32 << 20
 
+# So many narrow rows can be sorted in a few hundred megabytes.
+_TASK_ROWS = 1_000_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -35,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The tasks for a shuffle of lists that unpack into ``rows``, which their bytes don't show."""
+    return max(spark.sparkContext.defaultParallelism, rows // _TASK_ROWS + 1)
+
+
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input to all cores before costly parsing. A large one stays where it is."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

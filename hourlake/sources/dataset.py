@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hourlake import schemas
+from hourlake.sources.splits import in_small_splits
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,10 @@ class Dataset:
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def _read_hourly(self, table: str, schema: StructType) -> DataFrame:
+        path = self.path(table)
+        return in_small_splits(self.spark, lambda spark: spark.read.schema(schema).parquet(path))
+
     @property
     def locations(self) -> DataFrame:
         """The places to fetch."""
@@ -35,17 +40,17 @@ class Dataset:
     @property
     def raw(self) -> DataFrame:
         """The raw table: one row per city, hour and load."""
-        return self._read("raw_weather", schemas.RAW)
+        return self._read_hourly("raw_weather", schemas.RAW)
 
     @property
     def spring(self) -> DataFrame:
         """Raw rows of an earlier season, kept apart from the raw table."""
-        return self._read("raw_spring", schemas.RAW)
+        return self._read_hourly("raw_spring", schemas.RAW)
 
     @property
     def curated(self) -> DataFrame:
         """The curated table as earlier runs left it, exported without its band."""
-        return self._read("curated_prior", schemas.UNBANDED)
+        return self._read_hourly("curated_prior", schemas.UNBANDED)
 
     @property
     def batches(self) -> DataFrame:

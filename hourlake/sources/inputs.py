@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hourlake.sources.layouts import Layout
+from hourlake.sources.splits import in_small_splits
 from hourlake.sources.tables import Table
 
 CATALOG_PREFIX = "table:"
@@ -29,7 +30,7 @@ def read_rows(
     elif (table := Table(spark, source, Layout(schema))).exists():
         rows = table.read(table.days(first_day, last_day))
     else:
-        rows = spark.read.schema(schema).parquet(source)
+        rows = in_small_splits(spark, lambda reader: reader.read.schema(schema).parquet(source))
     return rows.select(*schema.names)
 
 
