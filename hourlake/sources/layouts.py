@@ -75,6 +75,11 @@ def date_of_label() -> Column:
     return F.when(clock.strict_date(day).isNotNull(), day)
 
 
+def folder_of_key(buckets: int) -> Column:
+    """The folder of a city-hour in a table that files rows under their label's date."""
+    return CURATED.folder_name(buckets)
+
+
 def date_of_instant(column: str) -> Column:
     """The UTC date of a timestamp column, if its year has four digits."""
     day = clock.utc_date(F.col(column))

@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourlake.operators.merge import ACTION, INSERT, UPDATE, UpdateRule, upsert
+from hourlake.operators.parts import PART, Parts
 from hourlake.sources import catalog, files
 from hourlake.sources.layouts import UNDATED, Layout, day_of
+from hourlake.sources.splits import in_small_splits
 
 _DAY = "day"
 
@@ -211,11 +213,13 @@ class Table:
         update_if: UpdateRule | None = None,
         notes: Notes = None,
         days: Sequence | None = None,
+        parts: Parts | None = None,
     ) -> MergeCounts:
         """Upsert ``source`` into the existing table. ``keys`` must determine a row's folder.
 
         Only the ``days`` that the source touches are read and rewritten. Pass them if they can be
-        had more cheaply than from the source.
+        had more cheaply than from the source. If the source was dealt into ``parts``, the table's
+        rows join it there, and nothing is shuffled again.
         """
         self._existing()
         version, days = self._writable(), self.days_of(source) if days is None else days
@@ -223,7 +227,8 @@ class Table:
             if notes:
                 self._publish(version, notes=notes)
             return MergeCounts()
-        merged = upsert(self._read(version, days), source, keys, update_if)
+        target = self._read(version, days)
+        merged = upsert(parts.deal(target) if parts else target, source, keys, update_if)
         tallies = {"inserted": F.col(ACTION) == INSERT, "updated": F.col(ACTION) == UPDATE}
         counts = self._swap(version, days, merged, None, notes, **tallies)
         return MergeCounts(counts["inserted"], counts["updated"])
@@ -287,7 +292,9 @@ class Table:
         if not folders:
             return self.spark.range(0).limit(0).select().to(schema)
         paths = [files.literal(self._path(folder)) for folder in folders]
-        return self.spark.read.schema(schema).format(file_format).load(paths)
+        return in_small_splits(
+            self.spark, lambda spark: spark.read.schema(schema).format(file_format).load(paths)
+        )
 
     def _swap(
         self,
@@ -319,7 +326,7 @@ class Table:
         """Write to a new folder. Returns its day folders and the counts taken on the way."""
         folder = f"{area}/{version.number + 1:010d}-{uuid.uuid4().hex}"
         filed = layout.checked(rows).withColumn(_DAY, layout.folder_name(version.buckets))
-        if layout.day:
+        if layout.day and PART not in rows.columns:
             # Few files per day, while a day too large for one task is still split.
             filed = filed.hint("rebalance", _DAY)
         tallies = {"rows": F.lit(True)} | tallies

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from hourlake.sources import files
 from hourlake.sources.inputs import read_lines
+from hourlake.sources.splits import in_small_splits
 from hourlake.sources.tables import Table
 
 # A backlog is worked off in batches of about this size.
@@ -33,7 +34,9 @@ def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in ``folder``."""
-    return _landing_reader(spark, batch_bytes).schema(schema).parquet(folder)
+    return in_small_splits(
+        spark, lambda reader: _landing_reader(reader, batch_bytes).schema(schema).parquet(folder)
+    )
 
 
 def watch_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -68,7 +71,7 @@ class Batch:
         if (self.number + 1) % BATCHES_PER_REWRITE:
             table.append(rows, notes=self.receipt)
         else:
-            days = table.days_of(rows)
+            days, rows = table.days_of(rows), rows.select(*table.layout.schema.names)
             table.replace_days(days, table.read(days).unionByName(rows), notes=self.receipt)
 
 

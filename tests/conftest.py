@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hourlake.session import build_session
 from hourlake.sources import files, layouts
@@ -101,3 +102,18 @@ def stopped(monkeypatch):
             yield
 
     return at
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys, configure) -> list[str]:
+    """Collects the physical plan of each write to a table."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plans, save = [], DataFrameWriter.save
+
+    def recording(writer: DataFrameWriter, *arguments) -> None:
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording)
+    return plans
