@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from hourlake import schemas
 from hourlake.functions.labels import label_day
+from hourlake.operators.parts import PART, Parts, and_part
 from hourlake.operators.sequences import Sequences, previous
 from hourlake.operators.versions import VERSION_ORDER, newest_first
 from hourlake.schemas import KEY, LABEL, RAW_COLUMNS
-from hourlake.session import stored
+from hourlake.session import scratch_folder
+from hourlake.sources import files
+from hourlake.sources.layouts import folder_of_key
+from hourlake.sources.splits import in_small_splits
 from hourlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -25,8 +29,9 @@ def mark_surplus(raw: DataFrame, keep_versions_from: date) -> DataFrame:
     newer = F.col("newer")
     old_hour = F.col(LABEL) < keep_versions_from.isoformat()
     surplus = newer.isNotNull() & (old_hour | (newer == version))
-    compared = Sequences.of(raw, KEY, newest_first()).scan(newer=previous(version)).rows()
-    return compared.select(*RAW_COLUMNS, surplus.alias("surplus"))
+    versions = Sequences.of(raw, and_part(raw, KEY), newest_first())
+    compared = versions.scan(newer=previous(version)).rows()
+    return compared.select(*and_part(raw, RAW_COLUMNS), surplus.alias("surplus"))
 
 
 def compact(
@@ -47,18 +52,30 @@ def compact(
     # Attached rows aren't filed by day, so the range has to be applied to each row as well.
     day = label_day(F.col(LABEL))
     inside = (day >= str(first_day or "")) & (day <= str(last_day) if last_day else F.lit(True))
-    marked = stored(mark_surplus(rows.where(inside), keep_versions_from))
-    surplus = marked.where("surplus").drop("surplus")
+    parts = Parts.of(rows.where(inside), folder_of_key(raw.buckets()))
+    marked = _staged(mark_surplus(parts.deal(rows.where(inside)), keep_versions_from))
+    surplus = marked.where("surplus").drop("surplus", PART)
     moved = surplus.count()
     if not moved:
         return 0
     kept = marked.where(~F.col("surplus")).drop("surplus")
     outside = rows.where(~inside.eqNullSafe(True))
+    if PART in kept.columns:
+        outside = outside.withColumn(PART, F.hash(raw.folder_name())).hint("rebalance", PART)
     raw.replace_days(days, kept.unionByName(outside), logs={_ARCHIVE: surplus})
     log.info("archived %d rows of %s", moved, raw.location)
     return moved
 
 
+def _staged(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once. Each task writes one file, so a part's rows stay together."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return in_small_splits(
+        rows.sparkSession, lambda spark: spark.read.schema(rows.schema).parquet(files.literal(path))
+    )
+
+
 def archived_rows(raw: Table) -> DataFrame:
     """Every row that compaction has taken out of the table."""
     return raw.log(_ARCHIVE, schemas.RAW)
