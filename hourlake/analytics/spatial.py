@@ -4,20 +4,30 @@ import math
 from datetime import date
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.functions import geo
-from hourlake.functions.labels import first_hour_of, label_of
+from hourlake.functions.labels import first_hour_of, hour_of_day, label_of
 from hourlake.functions.measures import WET_MM
 from hourlake.operators import series
 from hourlake.operators.columns import computed_once
 from hourlake.operators.components import with_components
 from hourlake.operators.joins import lookup
-from hourlake.operators.neighbours import PATCH, SITE, Neighbourhoods, links, nearest
+from hourlake.operators.neighbours import (
+    PATCH,
+    SITE,
+    Neighbourhoods,
+    in_teams,
+    links,
+    nearest,
+    seats_taken,
+)
 from hourlake.operators.versions import HOUR, readings
 from hourlake.schemas import CITY, LABEL, LATITUDE, LONGITUDE, PRECIPITATION, TEMPERATURE
-from hourlake.session import checkpoint, stored
+from hourlake.session import checkpoint, stored, tasks_for
 
 # Edges are partitioned by tiles of this size, so that most components lie within one task.
 _TILE_DEGREES = 5
@@ -110,63 +120,111 @@ def neighbour_check(raw: DataFrame, radius_km: float = 50, tolerance: float = 8)
 
     All readings at a site share one histogram of their disc for each hour. Leaving out one
     value moves the median by one rank at most, so three values from the histogram's middle give
-    every reading the median of the others.
+    every reading the median of the others. Rows travel as whole days, and are only unpacked into
+    hours after the last shuffle.
     """
-    value, site_hour = F.col(TEMPERATURE), [*SITE, HOUR]
-    day = F.floor(F.col(HOUR) / 24).alias("day")
-    known = checkpoint(placed_temperatures(raw))
+    value, day = F.col(TEMPERATURE), F.floor(F.col(HOUR) / 24).alias("day")
+    reading = F.struct(hour_of_day(F.col(HOUR)).alias(HOUR), TEMPERATURE)
+    known = stored(
+        placed_temperatures(raw)
+        .groupBy(CITY, *SITE, day)
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(reading))).alias("hours"))
+    )
     near = Neighbourhoods.of(known, radius_km)
-    histograms = near.gather(known, [HOUR, TEMPERATURE], F.count("*").alias("n"))
+    histograms = _histograms(near.in_patches(known))
     known = near.merge_alike(known)
-    bars = _bars_around(near, known.select(*SITE, day).distinct(), histograms.select("*", day))
-
-    disc = Window.partitionBy("site_day", *site_hour)
-    ascending = disc.orderBy(TEMPERATURE).rowsBetween(Window.unboundedPreceding, 0)
-    ranks = {"rank": F.sum("n").over(ascending), "half": F.floor(F.sum("n").over(disc) / 2)}
-    middle = [
-        F.min(F.when(F.col("rank") >= F.col("half") + step, value)).alias(f"middle_{step}")
-        for step in range(3)
-    ]
-    discs = (
-        bars.withColumns(ranks)
-        .groupBy("site_day", *site_hour)
-        .agg((F.sum("n") - 1).alias("n_neighbours"), *middle)
-        .where(F.col("n_neighbours") >= 2)
-    )
+    discs = _disc_middles(near, known.select(*SITE, "day").distinct(), histograms, radius_km)
 
     def without_own(step: int) -> Column:
-        here = F.col(f"middle_{step}")
-        return F.when(here < value, here).otherwise(F.col(f"middle_{step + 1}"))
+        here, above = (F.get("middles", 3 * F.col(HOUR) + step + n) for n in (0, 1))
+        return F.when(here < value, here).otherwise(above)
 
     odd = F.col("n_neighbours") % 2 == 1
     median = F.when(odd, without_own(0)).otherwise(without_own(0) / 2 + without_own(1) / 2)
-    return lookup(known, discs, site_hour, "inner").select(
-        CITY,
-        label_of(F.col(HOUR)).alias(LABEL),
-        TEMPERATURE,
-        "n_neighbours",
-        median.alias("neighbour_median"),
-        (F.round(F.abs(value - median), 2) > tolerance).alias("suspect"),
+    # The stored days are far larger than their files suggest, so they must not be broadcast.
+    return (
+        lookup(known.hint("merge"), discs, [*SITE, "day"], "inner")
+        .select(CITY, "day", "totals", "middles", F.explode("hours").alias(HOUR, TEMPERATURE))
+        .withColumn("n_neighbours", F.get("totals", F.col(HOUR)) - 1)
+        .where(F.col("n_neighbours") >= 2)
+        .select(
+            CITY,
+            label_of(24 * F.col("day") + F.col(HOUR)).alias(LABEL),
+            TEMPERATURE,
+            "n_neighbours",
+            median.alias("neighbour_median"),
+            (F.round(F.abs(value - median), 2) > tolerance).alias("suspect"),
+        )
     )
 
 
-def _bars_around(near: Neighbourhoods, site_days: DataFrame, histograms: DataFrame) -> DataFrame:
-    """The histogram bars in each site's disc on its days, partitioned by the hash ``site_day``.
-
-    A site meets a patch once a day and not once an hour, and the lists are only unpacked after the
-    last shuffle.
-    """
-    in_day = Window.partitionBy(PATCH, "day").orderBy(HOUR, TEMPERATURE)
-    lists = (
-        histograms.withColumn("list", F.ceil(F.row_number().over(in_day) / BARS_PER_LIST))
-        .groupBy(PATCH, "day", "list")
+def _histograms(days: DataFrame) -> DataFrame:
+    """Per patch and day, lists of ``bars``: an hour, a temperature and how many towns had it."""
+    keys = ["patch_day", PATCH, "day"]
+    in_day = Window.partitionBy(*keys).orderBy(HOUR, TEMPERATURE)
+    return (
+        days.select(F.xxhash64(PATCH, "day").alias("patch_day"), PATCH, "day", "hours")
+        .repartition(tasks_for(days.sparkSession, 24 * days.count()), "patch_day")
+        .select(*keys, F.explode("hours").alias(HOUR, TEMPERATURE))
+        .groupBy(*keys, HOUR, TEMPERATURE)
+        .agg(F.count("*").alias("n"))
+        .withColumn("list", F.ceil(F.row_number().over(in_day) / BARS_PER_LIST))
+        .groupBy(*keys, "list")
         .agg(F.collect_list(F.struct(HOUR, TEMPERATURE, "n")).alias("bars"))
+        .drop("patch_day", "list")
     )
+
+
+def _disc_middles(
+    near: Neighbourhoods, site_days: DataFrame, histograms: DataFrame, radius_km: float
+) -> DataFrame:
+    """Per site and day, the ``totals`` of readings in its disc and three ``middles``, by hour."""
+    teams = in_teams(site_days.select(*SITE).distinct(), radius_km)
+    wanted = near.reach.join(teams, SITE).groupBy("team", PATCH).agg(seats_taken())
+    week = F.floor(F.col("day") / 7)
+    lent = lookup(histograms.hint("merge"), wanted, [PATCH], "inner")
+    lent = lent.select("team", week, "day", "seats", "bars")
+    lent = lent.toDF("to_team", "in_week", "on_day", "seats", "bars")
+    return (
+        site_days.join(teams, SITE)
+        .withColumn("week", week)
+        .groupBy("team", "week")
+        .cogroup(lent.groupBy("to_team", "in_week"))
+        .applyInArrow(
+            _middles,
+            "lat double, lon double, day bigint, totals array<bigint>, middles array<double>",
+        )
+    )
+
+
+def _middles(sites: pa.Table, lent: pa.Table) -> pa.Table:
+    """``_disc_middles`` for one team and week, from the lists that any of its seats can reach."""
+    totals, middles = np.zeros((len(sites), 24), np.int64), np.zeros((len(sites), 24, 3))
+    if len(sites):
+        bars = lent["bars"].combine_chunks()
+        hour, value, n = (field.to_numpy() for field in bars.flatten().flatten())
+        lengths = bars.value_lengths().to_numpy()
+        seats, day = (np.repeat(lent[name].to_numpy(), lengths) for name in ("seats", "on_day"))
+        hour = 24 * day + hour
+        order = np.lexsort((value, hour))
+        value, n, seats = value[order], n[order], seats[order]
+        edges = np.searchsorted(hour[order], 24 * sites["day"].to_numpy()[:, None] + np.arange(25))
+        taken = sites["seat"].to_numpy()
+        for seat in np.unique(taken):
+            own, rank = taken == seat, np.append(0, np.cumsum(n * (seats >> seat & 1)))
+            totals[own] = np.diff(rank[edges[own]])
+            half = rank[edges[own, :-1]] + totals[own] // 2
+            at = np.searchsorted(rank[1:], half[..., None] + np.arange(3))
+            middles[own] = value.take(at, mode="clip")
+
+    def lists(values: np.ndarray, length: int) -> pa.ListArray:
+        offsets = pa.array(length * np.arange(len(sites) + 1), pa.int32())
+        return pa.ListArray.from_arrays(offsets, values.ravel())
+
     return (
-        near.around(site_days, lists, ["day"])
-        .select(F.xxhash64(*SITE, "day").alias("site_day"), *SITE, "bars")
-        .repartition("site_day")
-        .select("site_day", *SITE, F.inline("bars"))
+        sites.select([*SITE, "day"])
+        .append_column("totals", lists(totals, 24))
+        .append_column("middles", lists(middles, 24 * 3))
     )
 
 
