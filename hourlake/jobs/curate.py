@@ -10,6 +10,7 @@ from hourlake import defaults
 from hourlake.functions import clock
 from hourlake.operators.curation import between_days, curate, on_day
 from hourlake.operators.merge import UpdateRule
+from hourlake.operators.parts import Parts
 from hourlake.schemas import KEY, LOADED
 from hourlake.sources.tables import MergeCounts, Notes, Table
 
@@ -48,8 +49,10 @@ def merge_rows(
     days: list[str] | None = None,
 ) -> MergeCounts:
     """Curate all the given raw rows and upsert them, into ``days`` if those are known."""
-    days = curated.days_of(raw) if days is None else days
-    counts = curated.merge(curate(raw, now), KEY, update_if, notes, days)
+    parts = Parts.of(raw, curated.folder_name())
+    days = parts.folders if days is None else days
+    parts = parts.including(curated.read(days))
+    counts = curated.merge(curate(parts.deal(raw), now), KEY, update_if, notes, days, parts)
     log.info("%s: %d rows inserted, %d updated", curated.location, counts.inserted, counts.updated)
     return counts
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourlake.operators.parts import PART, and_part
+
 ACTION = "action"
 INSERT, UPDATE, KEEP = "insert", "update", "keep"
 
@@ -35,9 +37,13 @@ def upsert(
     old, new = F.col("old"), F.col("new")
     updates = new.isNotNull() & update_if(old, new) if update_if else new.isNotNull()
     action = F.when(old.isNull(), INSERT).when(updates, UPDATE).otherwise(KEEP)
+    keys, source = and_part(source, keys), _without_repeated_keys(source, keys)
+    if PART in keys:
+        paired = _pair_in_place(target, source, keys)
+    else:
+        paired = pair_rows(target, source, keys, "full")
     return (
-        pair_rows(target, _without_repeated_keys(source, keys), keys, "full")
-        .withColumn(ACTION, action)
+        paired.withColumn(ACTION, action)
         .withColumn("winner", F.when(F.col(ACTION) == KEEP, old).otherwise(new))
         .select(*keys, "winner.*", ACTION)
         .select(*target.columns, ACTION)
@@ -50,10 +56,35 @@ def split_by_range(target: DataFrame, source: DataFrame, key: str) -> tuple[Data
     return target.where(in_range), target.where(~in_range.eqNullSafe(True))
 
 
+def _pair_in_place(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full ``pair_rows`` for a source without repeated keys, dealt like the target.
+
+    A join would shuffle both sides again by the whole key. A window over both makes do with parts.
+    """
+    values = F.struct(*(name for name in target.columns if name not in keys)).alias("values")
+    both = source.select(*keys, values, F.lit(False).alias("held")).union(
+        target.select(*keys, values, F.lit(True))
+    )
+    held, comparable = F.col("held"), _comparable(keys)
+    source_first = Window.partitionBy(*keys).orderBy(held)
+    so_far = source_first.rowsBetween(Window.unboundedPreceding, 0)
+    offered = F.when(comparable, F.first(F.when(~held, F.col("values"))).over(so_far))
+    sides = {
+        "old": F.when(held, F.col("values")),
+        "new": F.when(held, offered).otherwise(F.col("values")),
+        "matched": comparable & F.lead(held, 1, False).over(source_first),
+    }
+    return both.withColumns(sides).where(held | ~F.col("matched")).select(*keys, "old", "new")
+
+
+def _comparable(keys: Sequence[str]) -> Column:
+    return reduce(Column.__and__, (F.col(name).isNotNull() for name in keys))
+
+
 def _without_repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fail on a repeated key. The check shares the join's shuffle and sort."""
-    repeated = F.lag(F.lit(True)).over(Window.partitionBy(*keys).orderBy(*keys))
-    comparable = reduce(Column.__and__, (F.col(name).isNotNull() for name in keys))
+    repeated = F.lag(F.lit(True)).over(Window.partitionBy(*and_part(source, keys)).orderBy(*keys))
+    comparable = _comparable(keys)
     complaint = F.concat(F.lit("the merge source repeats the key "), F.to_json(F.struct(*keys)))
     return (
         source.withColumn("_repeated", repeated)
