@@ -19,6 +19,9 @@ PART_ROWS = 100_000
 # In a vast table the parts grow, so that at most so many keys are split. Their list is broadcast.
 _MAX_CROWDS = 100_000
 
+# With so many keys in each 64 bits of a sieve, about one other row in fifty passes.
+_KEYS_PER_CELL = 4
+
 
 def shared_keys(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """The stored ``count`` and ``totals`` for each value of ``keys`` that several rows have."""
@@ -26,6 +29,23 @@ def shared_keys(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFr
     return stored(counted.where(F.col("count") > 1))
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is among the stored ``wanted``, and some others.
+
+    It spares a join the shuffle of most rows that match nothing. Each wanted key sets two bits of a
+    broadcast table of bounded size, so the more keys there are beyond that, the more others pass.
+    """
+    cells = max(min(wanted.count() // _KEYS_PER_CELL, frames.MAX_BROADCAST_ROWS), 1)
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    cell = F.pmod(F.shiftright(hashed, 12), F.lit(cells))
+    places = (F.shiftright(hashed, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6))
+    low, high = (F.call_function("shiftleft", one, place) for place in places)
+    bits = low.bitwiseOR(high)
+    table = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    met = rows.withColumn("_cell", cell).join(F.broadcast(table), "_cell")
+    return met.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
+
+
 def join_totals(
     rows: DataFrame,
     totals: DataFrame,

@@ -20,13 +20,14 @@ import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.llm.crowds import join_totals, shared_keys, split_join
+from hourlake.llm.crowds import join_totals, shared_keys, sieve, split_join
 from hourlake.llm.frames import broadcast_if_small, spare_name, text_function, with_fields
 from hourlake.llm.words import (
     GOLDEN,
@@ -49,6 +50,9 @@ _IDENTITY = ["hash", "checksum"]
 # The lines that share an anchor are compared in blocks of about this size, to spread the work.
 BLOCK_LINES = 512
 
+# The lines at an anchor that more than so many share are first tried against the earliest.
+FEW_LINES = 64
+
 # The size of the bit set that stands for a line's words.
 _SKETCH_BITS = 512
 
@@ -77,7 +81,10 @@ class EditBound:
         return np.minimum(words // self.words_per_edit, self.max_edits)
 
     def describe(self, lines: pa.Array) -> pa.Array:
-        """Each line's 96 bits of identity, its anchors, and whether it is blank."""
+        """Each line's 96 bits of identity, its anchors, and whether it is blank.
+
+        The anchors that pair long lines are odd, and those that pair short ones are even.
+        """
         words = Words.verbatim(lines)
         rolling, starts, ends = _Rolling(words), words.bounds[:-1], words.bounds[1:]
         placed = mix(words.hashes + ranges(0, words.counts).astype(np.uint64) * GOLDEN)
@@ -85,8 +92,8 @@ class EditBound:
         allowed = self.allowed(words.counts)
         short = np.flatnonzero(self._is_short(words.counts))
         pieces = self.single._anchors(rolling, starts[short], ends[short])
-        found = [(short, piece) for piece in pieces]
-        found.append(self._first_runs(words, rolling, np.where(allowed > 1, allowed + 1, 0)))
+        long, runs = self._first_runs(words, rolling, np.where(allowed > 1, allowed + 1, 0))
+        found = [*((short, piece << 1) for piece in pieces), (long, runs | 1)]
         line, anchors = map(np.concatenate, zip(*found))
         order = _by_line(line, anchors)
         line, anchors = line[order], anchors[order]
@@ -192,7 +199,7 @@ class EditBound:
         """Whether each line is within the bound of the other one beside it."""
         pairs = zip(lines.cast(pa.binary()).to_pylist(), others.cast(pa.binary()).to_pylist())
         split = ((line.split(), other.split()) for line, other in pairs)
-        found = [within_edits(a, b, self.allowed(min(len(a), len(b)))) for a, b in split]
+        found = [within_edits(a, b, int(self.allowed(min(len(a), len(b))))) for a, b in split]
         return pa.array(found, pa.bool_())
 
 
@@ -219,6 +226,8 @@ def _by_line(line: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def within_edits(a: Sequence, b: Sequence, edits: int) -> bool:
     """Whether the Levenshtein distance is at most ``edits`` (Ukkonen, 1985)."""
+    if abs(len(a) - len(b)) + sum(map(ne, a, b)) <= edits:
+        return True
     if abs(len(a) - len(b)) > edits or len(set(a).difference(b)) > edits:
         return False
     # How far into ``a`` the edits spent so far lead, by the number of words that ``b`` is ahead.
@@ -255,9 +264,10 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
     lines = join_totals(lines, firsts, _IDENTITY, _PLACE, "left")
     repeats = F.coalesce(F.col("first") < F.struct(*_PLACE), F.lit(False))
     anchored = lines.where(~repeats).select(*_PLACE, F.explode("anchors").alias("anchor"))
-    suspects = stored(join_totals(anchored, shared_keys(anchored, ["anchor"]), ["anchor"], _PLACE))
+    shared = shared_keys(anchored, ["anchor"]).withColumn("sharers", F.col("count"))
+    suspects = stored(join_totals(sieve(anchored, shared, "anchor"), shared, ["anchor"], _PLACE))
     sketched = text_function(bound.sketch, "struct<words: bigint, edits: bigint, bits: binary>")
-    texts = stored(with_fields(_texts_of(docs, suspects), sketched("line")))
+    texts = stored(with_fields(_texts_of(docs, suspects), sketched("line")), compression="zstd")
     short = texts.where((F.col("edits") == 1) | (F.col("words") == 2 * bound.words_per_edit))
     near = _near_repeats(short.select(*_PLACE, "line"), bound)
     far = _long_repeats(texts.where(F.col("edits") > 1), suspects, bound)
@@ -287,6 +297,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
+def _place() -> Column:
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "line_no").alias("place")
+
+
 def _by_document(places: DataFrame, name: str) -> DataFrame:
     gathered = stored(places.groupBy("doc_id").agg(F.collect_set("line_no").alias(name)))
     return broadcast_if_small(gathered, gathered.agg(F.sum(F.size(name))).first()[0] or 0)
@@ -321,42 +335,60 @@ def _near_repeats(lines: DataFrame, bound: EditBound) -> DataFrame:
 def _long_repeats(lines: DataFrame, anchors: DataFrame, bound: EditBound) -> DataFrame:
     """The same for long ``lines``, from the ``anchors`` that they share.
 
-    One neighbour settles a line. So it tries the earliest line at each of its anchors, then the
-    likeliest of each block, and only then all others. That keeps a crowd of copies cheap.
+    One neighbour settles a line. So it tries the earliest line at each of its crowded anchors, then
+    the likeliest of each block, and all others only if it had a likeliest and that one failed. That
+    keeps a crowd of copies cheap.
     """
-    place = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "line_no").alias("place")
-    held = anchors.join(lines, _PLACE, "left_semi").select("anchor", place)
-    firsts = shared_keys(held, ["anchor"], F.min("place").alias("earlier"))
-    firsts = firsts.withColumn("sharers", F.col("count"))
-    held = stored(join_totals(held, firsts, ["anchor"], ["place"]).where("earlier < place"))
-    found = stored(_verified(held.select("place", "earlier").distinct(), lines, bound))
-
-    sketches = lines.select(place, "words", "edits", "bits").distinct()
-    members = held.where(F.col("sharers") > 2).join(sketches, "place")
-    member = F.struct("place.doc_id", "place.line_no", "words", "edits", "bits")
-    part = F.pmod(F.xxhash64("place"), F.ceil(F.col("sharers") / BLOCK_LINES)).alias("part")
-    for likeliest in (True, False):
-        settled = found.distinct().withColumn("settled", F.lit(True))
-        blocks = stored(
-            members.join(settled, "place", "left")
-            .groupBy("anchor", "sharers", part)
-            .agg(
-                F.collect_list(F.when(F.isnull("settled"), member)).alias("asking"),
-                F.collect_list(member).alias("offered"),
-            )
-        )
-        parts = F.sequence(F.lit(0), F.ceil(F.col("sharers") / BLOCK_LINES) - 1)
-        asking = blocks.where(F.size("asking") > 0).withColumn("part", F.explode(parts))
-        met = asking.select("anchor", "part", "asking").join(
-            blocks.select("anchor", "part", "offered").hint("shuffle_hash"), ["anchor", "part"]
-        )
-        pairs = met.select("asking", "offered").mapInArrow(
-            partial(_candidates, likeliest=likeliest), f"place {_PLACE_TYPE}, earlier {_PLACE_TYPE}"
-        )
-        found = found.union(stored(_verified(pairs.distinct(), lines, bound)))
+    held = anchors.where(F.col("anchor") % 2 != 0)
+    crowded = held.where(F.col("sharers") > FEW_LINES).select("anchor", _place())
+    firsts = shared_keys(crowded, ["anchor"], F.min("place").alias("earlier"))
+    tried = join_totals(crowded, firsts, ["anchor"], ["place"]).where("earlier < place")
+    found = stored(_verified(tried.select("place", "earlier").distinct(), lines, bound))
+
+    sketches = lines.select(*_PLACE, "words", "edits", "bits")
+    settled = found.select("place.*", F.lit(False).alias("asks")).distinct()
+    marked = sketches.repartition(*_PLACE).distinct().join(settled, _PLACE, "left")
+    members = held.join(marked.fillna(True, "asks"), _PLACE)
+    likeliest = stored(_pairs_in_blocks(members, likeliest=True))
+    found = found.union(stored(_verified(likeliest, lines, bound)))
+
+    left = stored(likeliest.select("place").subtract(found).select("place.*"))
+    if not left.isEmpty():
+        theirs = stored(held.join(left, _PLACE, "left_semi").select("anchor").distinct())
+        sketches = sketches.join(left.withColumn("asks", F.lit(True)), _PLACE, "left")
+        held = stored(held.join(theirs, "anchor", "left_semi"))
+        members = broadcast_if_small(held).join(sketches.fillna(False, "asks"), _PLACE).distinct()
+        others = _pairs_in_blocks(members, likeliest=False)
+        found = found.union(stored(_verified(others, lines, bound)))
     return found.select("place.*")
 
 
+def _pairs_in_blocks(members: DataFrame, likeliest: bool) -> DataFrame:
+    """The ``_candidates`` of each member that ``asks``, among the members at the same anchor."""
+    count = F.ceil(F.col("sharers") / BLOCK_LINES)
+    member = F.struct(F.col("doc_id").cast("bigint"), "line_no", "words", "edits", "bits")
+    blocks = (
+        members.withColumn("part", F.pmod(F.xxhash64(*_PLACE), count))
+        .repartition("anchor", "part")
+        .groupBy("anchor", "part", "sharers")
+        .agg(
+            F.collect_list(F.when(F.col("asks"), member)).alias("asking"),
+            F.collect_list(member).alias("offered"),
+        )
+    )
+    # Most anchors have one block, which is compared with itself where it is.
+    split, is_asked = blocks.where(count > 1), F.size("asking") > 0
+    asking = split.where(is_asked).withColumn("part", F.explode(F.sequence(F.lit(0), count - 1)))
+    met = asking.select("anchor", "part", "asking").join(
+        split.select("anchor", "part", "offered").hint("shuffle_hash"), ["anchor", "part"]
+    )
+    whole = blocks.where((count == 1) & is_asked).select("asking", "offered")
+    pairs = whole.union(met.select("asking", "offered")).mapInArrow(
+        partial(_candidates, likeliest=likeliest), f"place {_PLACE_TYPE}, earlier {_PLACE_TYPE}"
+    )
+    return pairs.distinct()
+
+
 def _candidates(batches: Iterator[pa.RecordBatch], likeliest: bool) -> Iterator[pa.RecordBatch]:
     """Pair each ``asking`` line with the earlier ``offered`` ones that its sketch can't rule out.
 
@@ -404,12 +436,14 @@ class _Sketches:
 
 def _verified(pairs: DataFrame, lines: DataFrame, bound: EditBound) -> DataFrame:
     """The ``place`` of each pair whose line is within the bound of the ``earlier`` one."""
-    pairs, texts = stored(pairs), lines.select(F.struct(*_PLACE).alias("place"), "line")
+    pairs, texts = stored(pairs), lines.select(_place(), "line")
     if pairs.isEmpty():
         return pairs.select("place")
-    partners = texts.toDF("earlier", "other").join(pairs.groupBy("earlier").count(), "earlier")
+    others = sieve(texts.toDF("earlier", "other"), pairs, "earlier")
+    partners = others.join(pairs.groupBy("earlier").count(), "earlier")
+    asking = pairs.join(sieve(texts, pairs, "place"), "place")
     return (
-        split_join(pairs.join(texts, "place"), stored(partners), ["earlier"], ["place"])
+        split_join(asking, stored(partners), ["earlier"], ["place"])
         .where(F.arrow_udf(bound.holds, "boolean")("line", "other"))
         .select("place")
     )

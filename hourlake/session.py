@@ -78,7 +78,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet, by default inside the shared folder, and read them back.
 
     Files have a real size, whereas ``checkpoint`` hands on the plan's estimate. So Spark can tell
@@ -86,5 +86,5 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     each pass's joins square the estimate, until after some twenty passes planning itself stalls.
     """
     path = path or scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))

@@ -62,6 +62,38 @@ def test_the_bound_grows_with_the_line(spark, monkeypatch):
     assert_same_rows(found, [(doc_id, at) for doc_id in range(len(texts)) for at in (2, 3)])
 
 
+def test_lines_that_only_share_a_passage_are_never_fetched_to_be_compared(spark, monkeypatch):
+    counts, verified = [], line_dedup._verified
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    # Made-up lines. The long words of their common passage make it an anchor of each.
+    writer, passage = Writer(3), " ".join(letter * 40 for letter in "abcdefgh")
+    texts = [f"{writer.text(30)} {passage}" for _ in range(10)]
+    assert line_dedup.repeated_lines(documents(spark, texts)).isEmpty()
+    assert sum(counts) == 0
+
+
+@pytest.mark.parametrize("few", [2, 64])
+def test_a_line_whose_likeliest_partner_fails_tries_the_others(spark, monkeypatch, few):
+    monkeypatch.setattr(line_dedup, "FEW_LINES", few)
+    # Made-up lines. The first has the very words of the last, with its halves swapped.
+    words = Writer(4).text(64).split()
+    lines = [words[32:] + words[:32], ["x", *words[1:]], words]
+    found = line_dedup.repeated_lines(documents(spark, list(map(" ".join, lines))))
+    assert_same_rows(found, [(2, 0)])
+
+
+@pytest.mark.parametrize("cells, most", [(10**6, 1000), (1, 10_000)])
+def test_a_sieve_loses_no_wanted_row(spark, monkeypatch, cells, most):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", cells)
+    passed = crowds.sieve(spark.range(10_000), spark.range(0, 10_000, 25), "id").collect()
+    assert {row.id for row in passed} >= set(range(0, 10_000, 25)) and len(passed) <= most
+
+
 def test_odd_rows(spark):
     writer = Writer(1)
     long, stutter = writer.text(50_000), "ba " * 20_000
