@@ -5,13 +5,16 @@ can be split. That takes no help from adaptive execution, which leaves a skewed
 side is an aggregate or if the next step needs the same partitioning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.llm import frames
-from hourlake.session import stored
+from hourlake.llm.words import bounds_of, lists_of, mix
+from hourlake.session import shuffle_partitions, stored
 
 # A key is split into parts of about so many rows.
 PART_ROWS = 100_000
@@ -22,6 +25,9 @@ _MAX_CROWDS = 100_000
 # With so many keys in each 64 bits of a sieve, about one other row in fifty passes.
 _KEYS_PER_CELL = 4
 
+# The elements of lists are counted in buckets of up to about this size.
+_BUCKET_ELEMENTS = 2_000_000
+
 
 def shared_keys(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """The stored ``count`` and ``totals`` for each value of ``keys`` that several rows have."""
@@ -29,6 +35,36 @@ def shared_keys(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFr
     return stored(counted.where(F.col("count") > 1))
 
 
+def shared_elements(lists: DataFrame, name: str, most: int) -> DataFrame:
+    """Like ``shared_keys``, for a column of ``lists`` that hold at ``most`` so many longs in all.
+
+    They travel in lists as well, one for each batch and bucket, which costs far less than rows. A
+    batch sends each value once, so a crowded one doesn't swell its bucket.
+    """
+    buckets = max(4 * shuffle_partitions(lists.sparkSession), most // _BUCKET_ELEMENTS)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, counts = np.unique(batch[0].flatten().to_numpy(), return_counts=True)
+            bucket = (mix(values.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
+            used, sizes = np.unique(bucket, return_counts=True)
+            order, bounds = np.argsort(bucket, kind="stable"), bounds_of(sizes)
+            packed = (lists_of(bounds, each[order]) for each in (values, counts.astype(np.int32)))
+            yield pa.record_batch([used.astype(np.int64), *packed], ["bucket", "values", "counts"])
+
+    def totalled(bucket: pa.Table) -> pa.Table:
+        values, counts = (
+            bucket[column].combine_chunks().flatten().to_numpy() for column in ("values", "counts")
+        )
+        distinct, totals = np.unique(values, return_counts=True)
+        several = counts > 1
+        np.add.at(totals, np.searchsorted(distinct, values[several]), counts[several] - 1)
+        return pa.table({name: distinct[totals > 1], "count": totals[totals > 1]})
+
+    parts = lists.mapInArrow(dealt, "bucket bigint, values array<bigint>, counts array<int>")
+    return stored(parts.groupBy("bucket").applyInArrow(totalled, f"{name} bigint, count bigint"))
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is among the stored ``wanted``, and some others.
 

@@ -2,8 +2,8 @@
 
 Exact repeats are settled first, and only a line's first occurrence goes on. Each line has
 *anchors*, runs of words chosen so that two lines within the bound are sure to share one. A line
-that shares none has no neighbour. The others are paired in one of two ways, neither of which loses
-a repeat, and the pairs are verified by their edit distance.
+that shares none with a line of about its length has no neighbour. The others are paired in one of
+two ways, neither of which loses a repeat, and the pairs are verified by their edit distance.
 
 Short lines permit one edit, and become equal once up to one word is deleted from each (Bocek, Hunt
 and Stiller, 2007). They emit the hashes of those *variants*, and equal variants are joined. Lines
@@ -17,20 +17,23 @@ survives the edits, and is an anchor of both lines if taken from the one that st
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from operator import ne
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.llm.crowds import join_totals, shared_keys, sieve, split_join
-from hourlake.llm.frames import broadcast_if_small, spare_name, text_function, with_fields
+from hourlake.llm import frames
+from hourlake.llm.crowds import join_totals, shared_elements, shared_keys, sieve, split_join
+from hourlake.llm.frames import broadcast_if_small, spare_name
 from hourlake.llm.words import (
     GOLDEN,
+    SLICE_BYTES,
     Words,
     bounds_of,
     lists_of,
@@ -45,6 +48,7 @@ from hourlake.session import stored
 
 _PLACE = ["doc_id", "line_no"]
 _PLACE_TYPE = "struct<doc_id: bigint, line_no: int>"
+_PAIR_TYPE = f"place {_PLACE_TYPE}, earlier {_PLACE_TYPE}"
 _IDENTITY = ["hash", "checksum"]
 
 # The lines that share an anchor are compared in blocks of about this size, to spread the work.
@@ -56,6 +60,9 @@ FEW_LINES = 64
 # The size of the bit set that stands for a line's words.
 _SKETCH_BITS = 512
 
+# Up to so many words, a bit set of each word's positions in the line takes a few megabytes in all.
+_BITWISE_WORDS = 8192
+
 
 @dataclass(frozen=True)
 class EditBound:
@@ -81,7 +88,7 @@ class EditBound:
         return np.minimum(words // self.words_per_edit, self.max_edits)
 
     def describe(self, lines: pa.Array) -> pa.Array:
-        """Each line's 96 bits of identity, its anchors, and whether it is blank.
+        """Each line's 96 bits of identity, its anchors, and its number of words.
 
         The anchors that pair long lines are odd, and those that pair short ones are even.
         """
@@ -103,7 +110,7 @@ class EditBound:
             hash=(summed[ends] - summed[starts]).view(np.int64),
             checksum=(rolling.hash(starts, ends, starts) >> 32).astype(np.int32),
             anchors=lists_of(bounds_of(counts), anchors[fresh].view(np.int64)),
-            blank=words.counts == 0,
+            words=words.counts,
         )
 
     def _is_short(self, words: np.ndarray) -> np.ndarray:
@@ -182,7 +189,7 @@ class EditBound:
             line, rest = line[each], gap + 1
 
     def sketch(self, lines: pa.Array) -> pa.Array:
-        """Each line's number of ``words``, the ``edits`` it permits, and a bit for each word."""
+        """Each line, its number of ``words``, the ``edits`` it permits, and a bit for each word."""
         words = Words.verbatim(lines)
         line = owners(words.counts)
         hashes = words.hashes[_by_line(line, words.hashes)]
@@ -193,7 +200,8 @@ class EditBound:
         bits = np.zeros((len(lines), _SKETCH_BITS), bool)
         bits[line, mix(hashes + use * GOLDEN) % _SKETCH_BITS] = True
         packed = pa.array(list(map(bytes, np.packbits(bits, axis=1))), pa.binary())
-        return struct_of(words=words.counts, edits=self.allowed(words.counts), bits=packed)
+        edits = self.allowed(words.counts)
+        return struct_of(line=lines, words=words.counts, edits=edits, bits=packed)
 
     def holds(self, lines: pa.Array, others: pa.Array) -> pa.Array:
         """Whether each line is within the bound of the other one beside it."""
@@ -225,11 +233,39 @@ def _by_line(line: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def within_edits(a: Sequence, b: Sequence, edits: int) -> bool:
-    """Whether the Levenshtein distance is at most ``edits`` (Ukkonen, 1985)."""
+    """Whether the Levenshtein distance is at most ``edits``."""
     if abs(len(a) - len(b)) + sum(map(ne, a, b)) <= edits:
         return True
     if abs(len(a) - len(b)) > edits or len(set(a).difference(b)) > edits:
         return False
+    return (_within_by_bits if len(a) <= _BITWISE_WORDS else _within_by_diagonals)(a, b, edits)
+
+
+def _within_by_bits(a: Sequence, b: Sequence, edits: int) -> bool:
+    """One step for each word of ``b``, however many edits there are (Myers, 1999)."""
+    positions = {}
+    for at, word in enumerate(a):
+        positions[word] = positions.get(word, 0) | 1 << at
+    # Where the distance to the words of ``b`` so far rises and falls with one more word of ``a``.
+    rises = everywhere = (1 << len(a)) - 1
+    falls = 0
+
+    def at_least(taken: int) -> int:
+        level_with = (1 << max(taken + len(a) - len(b), 0)) - 1
+        return taken + (rises & level_with).bit_count() - (falls & level_with).bit_count()
+
+    for taken, word in enumerate(b, 1):
+        free = positions.get(word, 0) | falls
+        free |= ((free & rises) + rises) ^ rises
+        worse, better = (falls | ~(free | rises)) << 1 | 1, (free & rises) << 1
+        rises, falls = (better | ~(free | worse)) & everywhere, free & worse
+        if taken % 16 == 0 and at_least(taken) > edits:
+            return False
+    return at_least(len(b)) <= edits
+
+
+def _within_by_diagonals(a: Sequence, b: Sequence, edits: int) -> bool:
+    """Little memory at any length, but steps for the square of the edits (Ukkonen, 1985)."""
     # How far into ``a`` the edits spent so far lead, by the number of words that ``b`` is ahead.
     reached, goal = {0: -1}, len(b) - len(a)
     for spent in range(edits + 1):
@@ -254,20 +290,19 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
     Earlier means in a document with a smaller id or further up in the same one, whether or not that
     line is a repeat itself. Words are what stands between ASCII white space, compared exactly.
     """
-    fields = "hash: bigint, checksum: int, anchors: array<bigint>, blank: boolean"
-    described = text_function(bound.describe, f"struct<{fields}>")
-    lines = _lines(docs.select("doc_id", "text").dropna(subset="doc_id"))
-    lines = with_fields(lines, described("line"))
-    lines = stored(lines.where(~F.col("blank")).select(*_PLACE, *_IDENTITY, "anchors"))
+    fields = "hash: bigint, checksum: int, anchors: array<bigint>, words: bigint"
+    lines = _by_lines(docs.select("doc_id", "text").dropna(subset="doc_id"), bound.describe, fields)
+    lines = stored(lines.where(F.col("words") > 0))
+    words = lines.agg(F.sum("words")).first()[0] or 0
 
     firsts = shared_keys(lines, _IDENTITY, F.min(F.struct(*_PLACE)).alias("first"))
     lines = join_totals(lines, firsts, _IDENTITY, _PLACE, "left")
     repeats = F.coalesce(F.col("first") < F.struct(*_PLACE), F.lit(False))
-    anchored = lines.where(~repeats).select(*_PLACE, F.explode("anchors").alias("anchor"))
-    shared = shared_keys(anchored, ["anchor"]).withColumn("sharers", F.col("count"))
-    suspects = stored(join_totals(sieve(anchored, shared, "anchor"), shared, ["anchor"], _PLACE))
-    sketched = text_function(bound.sketch, "struct<words: bigint, edits: bigint, bits: binary>")
-    texts = stored(with_fields(_texts_of(docs, suspects), sketched("line")), compression="zstd")
+    shared = shared_elements(lines.where(~repeats).select("anchors"), "anchor", words)
+    suspects = stored(_suspects(lines.where(~repeats), shared, bound))
+    wanted = docs.select("doc_id", "text").join(_by_document(suspects, "wanted"), "doc_id")
+    fields = "line: string, words: bigint, edits: bigint, bits: binary"
+    texts = stored(_by_lines(wanted, bound.sketch, fields))
     short = texts.where((F.col("edits") == 1) | (F.col("words") == 2 * bound.words_per_edit))
     near = _near_repeats(short.select(*_PLACE, "line"), bound)
     far = _long_repeats(texts.where(F.col("edits") > 1), suspects, bound)
@@ -293,26 +328,76 @@ def drop_repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> Data
     return marked.withColumns(changes).drop(gone, lines)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def _by_lines(docs: DataFrame, describe: Callable[[pa.Array], pa.Array], fields: str) -> DataFrame:
+    """The ``fields`` that ``describe`` gives each line, or each that a column ``wanted`` lists."""
+
+    def described(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        split = pc.split_pattern(batch["text"].fill_null(""), "\n")
+        lines, counts = split.flatten(), split.value_lengths().to_numpy()
+        doc, line_no = owners(counts), ranges(0, counts).astype(np.int32)
+        if "wanted" in batch.schema.names:
+            doc = owners(batch["wanted"].value_lengths().to_numpy())
+            line_no = batch["wanted"].flatten().to_numpy()
+            exists = line_no < counts[doc]
+            doc, line_no = doc[exists], line_no[exists]
+            lines = lines.take(bounds_of(counts)[doc] + line_no)
+        for part in slices(lines):
+            found = describe(lines[part])
+            columns = [batch["doc_id"].take(doc[part]), line_no[part], *found.flatten()]
+            yield pa.record_batch(columns, [*_PLACE, *(field.name for field in found.type)])
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], 4 * SLICE_BYTES):
+                yield from described(batch[part])
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(in_slices, f"struct<doc_id: {key}, line_no: int, {fields}>")
 
 
 def _place() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "line_no").alias("place")
 
 
-def _by_document(places: DataFrame, name: str) -> DataFrame:
-    gathered = stored(places.groupBy("doc_id").agg(F.collect_set("line_no").alias(name)))
-    return broadcast_if_small(gathered, gathered.agg(F.sum(F.size(name))).first()[0] or 0)
+def _member() -> Column:
+    return F.struct(F.col("doc_id").cast("bigint"), "line_no", "words", "edits", "bits")
 
 
-def _texts_of(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The ``line`` at each of the places."""
-    wanted = docs.select("doc_id", "text").join(_by_document(places, "wanted"), "doc_id")
-    picked = F.transform(
-        "wanted", lambda at: F.struct(at.alias("line_no"), F.get("lines", at).alias("line"))
+def _suspects(lines: DataFrame, shared: DataFrame, bound: EditBound) -> DataFrame:
+    """Each line at each ``anchor`` where it may meet a neighbour, with the number of ``sharers``.
+
+    A crowded anchor keeps all its lines. Any other keeps those that are close enough to another in
+    length. Anchors that are left with the same lines, as those of one passage are, become one.
+    """
+    anchored = lines.select(*_PLACE, "words", F.explode("anchors").alias("anchor"))
+    crowds = shared.where(F.col("count") > FEW_LINES).withColumn("sharers", F.col("count"))
+    met = join_totals(sieve(anchored, shared, "anchor"), crowds, ["anchor"], _PLACE, "left")
+    crowded, words, hashed = F.col("sharers").isNotNull(), F.col("words"), F.xxhash64(*_PLACE)
+    together = Window.partitionBy("anchor", "apart")
+    by_length = together.orderBy(words)
+
+    def close(shorter: Column, longer: Column) -> Column:
+        return longer - shorter <= F.least(shorter / bound.words_per_edit, F.lit(bound.max_edits))
+
+    fits = close(F.lag(words).over(by_length), words) | close(words, F.lead(words).over(by_length))
+    company = F.xxhash64(F.sum(F.shiftright(hashed, FEW_LINES.bit_length())).over(together))
+    merged = F.shiftleft(company, 1).bitwiseOR(F.col("anchor").bitwiseAND(1))
+    return (
+        met.withColumn("apart", F.when(crowded, hashed))
+        .withColumn("fits", fits)
+        .where(crowded | F.col("fits"))
+        .select(
+            *_PLACE,
+            F.when(crowded, F.col("anchor")).otherwise(merged).alias("anchor"),
+            F.coalesce("sharers", F.count("*").over(together)).alias("sharers"),
+        )
+        .distinct()
     )
-    return computed_once(wanted, "lines", F.split("text", "\n")).select("doc_id", F.inline(picked))
+
+
+def _by_document(places: DataFrame, name: str) -> DataFrame:
+    gathered = stored(places.groupBy("doc_id").agg(F.collect_set("line_no").alias(name)))
+    return broadcast_if_small(gathered, gathered.agg(F.sum(F.size(name))).first()[0] or 0)
 
 
 def _near_repeats(lines: DataFrame, bound: EditBound) -> DataFrame:
@@ -343,7 +428,8 @@ def _long_repeats(lines: DataFrame, anchors: DataFrame, bound: EditBound) -> Dat
     crowded = held.where(F.col("sharers") > FEW_LINES).select("anchor", _place())
     firsts = shared_keys(crowded, ["anchor"], F.min("place").alias("earlier"))
     tried = join_totals(crowded, firsts, ["anchor"], ["place"]).where("earlier < place")
-    found = stored(_verified(tried.select("place", "earlier").distinct(), lines, bound))
+    tried = _plausible(tried.select("place", "earlier").distinct(), lines)
+    found = stored(_verified(tried, lines, bound))
 
     sketches = lines.select(*_PLACE, "words", "edits", "bits")
     settled = found.select("place.*", F.lit(False).alias("asks")).distinct()
@@ -354,9 +440,10 @@ def _long_repeats(lines: DataFrame, anchors: DataFrame, bound: EditBound) -> Dat
 
     left = stored(likeliest.select("place").subtract(found).select("place.*"))
     if not left.isEmpty():
+        left = broadcast_if_small(left)
         theirs = stored(held.join(left, _PLACE, "left_semi").select("anchor").distinct())
         sketches = sketches.join(left.withColumn("asks", F.lit(True)), _PLACE, "left")
-        held = stored(held.join(theirs, "anchor", "left_semi"))
+        held = stored(held.join(broadcast_if_small(theirs), "anchor", "left_semi"))
         members = broadcast_if_small(held).join(sketches.fillna(False, "asks"), _PLACE).distinct()
         others = _pairs_in_blocks(members, likeliest=False)
         found = found.union(stored(_verified(others, lines, bound)))
@@ -365,8 +452,7 @@ def _long_repeats(lines: DataFrame, anchors: DataFrame, bound: EditBound) -> Dat
 
 def _pairs_in_blocks(members: DataFrame, likeliest: bool) -> DataFrame:
     """The ``_candidates`` of each member that ``asks``, among the members at the same anchor."""
-    count = F.ceil(F.col("sharers") / BLOCK_LINES)
-    member = F.struct(F.col("doc_id").cast("bigint"), "line_no", "words", "edits", "bits")
+    count, member = F.ceil(F.col("sharers") / BLOCK_LINES), _member()
     blocks = (
         members.withColumn("part", F.pmod(F.xxhash64(*_PLACE), count))
         .repartition("anchor", "part")
@@ -384,7 +470,7 @@ def _pairs_in_blocks(members: DataFrame, likeliest: bool) -> DataFrame:
     )
     whole = blocks.where((count == 1) & is_asked).select("asking", "offered")
     pairs = whole.union(met.select("asking", "offered")).mapInArrow(
-        partial(_candidates, likeliest=likeliest), f"place {_PLACE_TYPE}, earlier {_PLACE_TYPE}"
+        partial(_candidates, likeliest=likeliest), _PAIR_TYPE
     )
     return pairs.distinct()
 
@@ -434,16 +520,34 @@ class _Sketches:
         return struct_of(doc_id=self.doc_id[lines], line_no=self.line_no[lines])
 
 
+def _plausible(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs that the sketches of their lines can't rule out."""
+    pairs = stored(pairs)
+    if pairs.isEmpty():
+        return pairs
+    met = _side_by_side(pairs, lines.select(_place(), F.array(_member())), join_totals)
+    met = met.select(F.col("own").alias("asking"), F.col("other").alias("offered"))
+    return met.mapInArrow(partial(_candidates, likeliest=False), _PAIR_TYPE).distinct()
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, bound: EditBound) -> DataFrame:
     """The ``place`` of each pair whose line is within the bound of the ``earlier`` one."""
-    pairs, texts = stored(pairs), lines.select(_place(), "line")
+    pairs = stored(pairs)
     if pairs.isEmpty():
         return pairs.select("place")
-    others = sieve(texts.toDF("earlier", "other"), pairs, "earlier")
-    partners = others.join(pairs.groupBy("earlier").count(), "earlier")
-    asking = pairs.join(sieve(texts, pairs, "place"), "place")
-    return (
-        split_join(asking, stored(partners), ["earlier"], ["place"])
-        .where(F.arrow_udf(bound.holds, "boolean")("line", "other"))
-        .select("place")
-    )
+    met = _side_by_side(pairs, lines.select(_place(), "line"), split_join)
+    return met.where(F.arrow_udf(bound.holds, "boolean")("own", "other")).select("place")
+
+
+def _side_by_side(pairs: DataFrame, values: DataFrame, join: Callable) -> DataFrame:
+    """The stored ``pairs`` with the value of their ``own`` place and of the ``other``."""
+    few = pairs.count() <= frames.MAX_BROADCAST_ROWS
+
+    def fetched(wanted: DataFrame, key: str, name: str) -> DataFrame:
+        rows = values.toDF(key, name)
+        if few:
+            return rows.join(F.broadcast(wanted), key)
+        return sieve(rows, pairs, key).join(wanted, key)
+
+    partners = fetched(pairs.groupBy("earlier").count(), "earlier", "other")
+    return join(fetched(pairs, "place", "own"), stored(partners), ["earlier"], ["place"])

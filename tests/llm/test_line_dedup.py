@@ -25,6 +25,17 @@ def test_the_bounded_distance_is_exact(a, b, edits):
     assert line_dedup.within_edits(a, b, edits) == (levenshtein(a, b) <= edits)
 
 
+@pytest.mark.parametrize("bitwise_words", [0, 1000])
+def test_the_distance_of_repetitive_lines_is_exact(monkeypatch, bitwise_words):
+    monkeypatch.setattr(line_dedup, "_BITWISE_WORDS", bitwise_words)
+    pick = Writer(5).random
+    for _ in range(100):
+        a, b = (pick.choices("abc", k=pick.randint(20, 80)) for _ in range(2))
+        distance = levenshtein(a, b)
+        assert line_dedup.within_edits(a, b, distance)
+        assert not line_dedup.within_edits(a, b, distance - 1)
+
+
 @pytest.mark.parametrize("bound, broadcast", [(EditBound(), 10**6), (EditBound(2, 4), 0)])
 def test_repeats_equal_brute_force(spark, monkeypatch, bound, broadcast):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast)
@@ -77,6 +88,39 @@ def test_lines_that_only_share_a_passage_are_never_fetched_to_be_compared(spark,
     assert sum(counts) == 0
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_fetched_either(spark, monkeypatch):
+    counts, verified = [], line_dedup._verified
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    monkeypatch.setattr(line_dedup, "FEW_LINES", 2)
+    # Made-up lines with a common passage. Only the last is a copy, of the first.
+    writer, passage = Writer(3), " ".join(letter * 40 for letter in "abcdefgh")
+    texts = [f"{writer.text(30)} {passage}" for _ in range(10)]
+    found = line_dedup.repeated_lines(documents(spark, [*texts, f"x {texts[0]}"]))
+    assert_same_rows(found, [(10, 0)])
+    assert sum(counts) == 1
+
+
+def test_copies_meet_once_and_lines_of_another_length_never(spark, monkeypatch):
+    met, long_repeats = [], line_dedup._long_repeats
+
+    def recording(lines, anchors, bound):
+        met.extend(row.doc_id for row in anchors.collect())
+        return long_repeats(lines, anchors, bound)
+
+    monkeypatch.setattr(line_dedup, "_long_repeats", recording)
+    # Made-up lines: one, a near copy of it, and its first half.
+    words = Writer(6).words(200)
+    lines = [words, ["x", *words[1:]], words[:100]]
+    found = line_dedup.repeated_lines(documents(spark, list(map(" ".join, lines))))
+    assert_same_rows(found, [(1, 0)])
+    assert sorted(met) == [0, 1]
+
+
 @pytest.mark.parametrize("few", [2, 64])
 def test_a_line_whose_likeliest_partner_fails_tries_the_others(spark, monkeypatch, few):
     monkeypatch.setattr(line_dedup, "FEW_LINES", few)
@@ -94,6 +138,12 @@ def test_a_sieve_loses_no_wanted_row(spark, monkeypatch, cells, most):
     assert {row.id for row in passed} >= set(range(0, 10_000, 25)) and len(passed) <= most
 
 
+def test_shared_elements_are_counted_within_and_across_batches(spark):
+    lists = [([1, 1, -2, 3],), ([],), ([-2, 4],), ([1, 5, 5],)]
+    rows = spark.createDataFrame(lists, "values array<bigint>").repartition(4)
+    assert_same_rows(crowds.shared_elements(rows, "value", 9), [(1, 3), (-2, 2), (5, 2)])
+
+
 def test_odd_rows(spark):
     writer = Writer(1)
     long, stutter = writer.text(50_000), "ba " * 20_000
