@@ -25,6 +25,7 @@ from hourlake.operators.neighbours import (
     nearest,
     seats_taken,
 )
+from hourlake.operators.parts import and_part
 from hourlake.operators.versions import HOUR, readings
 from hourlake.schemas import CITY, LABEL, LATITUDE, LONGITUDE, PRECIPITATION, TEMPERATURE
 from hourlake.session import checkpoint, stored, tasks_for
@@ -45,8 +46,9 @@ def _is_placed() -> Column:
 
 
 def _sited_readings(raw: DataFrame, measure: str) -> DataFrame:
+    site = F.col(LATITUDE).alias("lat"), F.col(LONGITUDE).alias("lon")
     return readings(raw, LATITUDE, LONGITUDE, measure).select(
-        CITY, HOUR, F.col(LATITUDE).alias("lat"), F.col(LONGITUDE).alias("lon"), measure
+        CITY, HOUR, *site, *and_part(raw, [measure])
     )
 
 

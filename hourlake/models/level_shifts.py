@@ -21,6 +21,7 @@ from hourlake.analytics.spatial import placed_temperatures
 from hourlake.functions.labels import date_of, hour_of_day
 from hourlake.functions.measures import is_possible
 from hourlake.operators.neighbours import SITE, Neighbourhoods, in_teams, seats_taken
+from hourlake.operators.parts import PART, and_part, by_city_day
 from hourlake.operators.versions import HOUR
 from hourlake.schemas import CITY, TEMPERATURE
 from hourlake.session import stored, tasks_for
@@ -73,16 +74,21 @@ def find_level_shifts(
 
 
 def _days(raw: DataFrame) -> DataFrame:
-    """One row per city and day, with its last ``site`` and its temperatures by hour."""
+    """One row per city and day, with its last ``site`` and its temperatures by hour.
+
+    One shuffle serves both the choice of each hour's newest version and the gathering of days.
+    """
+    raw = by_city_day(raw)
     return (
         placed_temperatures(raw)
         .where(is_possible(TEMPERATURE))
-        .groupBy(CITY, date_of(F.col(HOUR)).alias("day"))
+        .groupBy(*and_part(raw, [CITY]), date_of(F.col(HOUR)).alias("day"))
         .agg(
             F.collect_list(F.struct(hour_of_day(F.col(HOUR)), TEMPERATURE)).alias("hours"),
             F.max_by(F.struct(*SITE), HOUR).alias("site"),
         )
         .withColumn("hours", F.map_from_entries(F.sort_array("hours")))
+        .drop(PART)
     )
 
 

@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.schemas import CITY
+from hourlake.functions.labels import label_day
+from hourlake.schemas import CITY, LABEL
+from hourlake.session import is_small, shuffle_partitions
 
 PART = "_part"
 
@@ -27,6 +29,12 @@ PART_ROWS = 250_000
 # A city with more rows than this in one folder is too much for a single task.
 CROWD_ROWS = 1_000_000
 
+# So many whole raw rows take some 700 MB in a sort.
+SORT_ROWS = 3_000_000
+
+# Rows that are not filed afterwards are dealt by this many groups of days, whatever the labels are.
+_DAY_GROUPS = 1024
+
 
 def and_part(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """The ``columns``, and the part if ``rows`` have been dealt."""
@@ -78,3 +86,23 @@ class Parts:
         cores = min(spark.sparkContext.defaultParallelism, sum(counts.values()))
         tasks = max(cores, math.ceil(self.sizes.total() / PART_ROWS))
         return filed.select(*rows.columns, part).repartition(tasks, PART)
+
+
+def by_city_day(rows: DataFrame) -> DataFrame:
+    """Deal hourly ``rows`` so that a city's hours of one day lie in the same part."""
+    group = F.pmod(F.hash(label_day(F.col(LABEL))), F.lit(_DAY_GROUPS))
+    return Parts.of(rows, group.cast("string")).deal(rows)
+
+
+def dealt_if_oversized(rows: DataFrame) -> DataFrame:
+    """Deal hourly ``rows`` if a task would otherwise sort too many, before or after a shuffle.
+
+    A split can't be smaller than a Parquet row group, and the session's number of shuffle tasks
+    doesn't grow with the input. Parts are sized by counted rows, so they depend on neither.
+    """
+    if PART in rows.columns or rows.isStreaming or is_small(rows):
+        return rows
+    splits = rows.groupBy(F.spark_partition_id()).count()
+    after_shuffle = F.sum("count") / shuffle_partitions(rows.sparkSession)
+    (most,) = splits.agg(F.greatest(F.max("count"), after_shuffle)).first()
+    return by_city_day(rows) if most and most > SORT_ROWS else rows

@@ -43,11 +43,15 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, rows // _TASK_ROWS + 1)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the bytes of ``rows`` is that of a small input."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_INPUT_BYTES
+
+
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input to all cores before costly parsing. A large one stays where it is."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks, *keys) if size < _SMALL_INPUT_BYTES else rows
+    return rows.repartition(tasks, *keys) if is_small(rows) else rows
 
 
 def shared_folder(spark: SparkSession) -> str:

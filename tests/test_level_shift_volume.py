@@ -38,3 +38,12 @@ def test_a_later_pass_leaves_distant_towns_alone(spark, monkeypatch):
     found = level_shifts.find_level_shifts(frame(spark, rows))
     assert_same_rows(found.dropna().select("ciudad", "shift_c"), [("Near 0", 5.0)])
     assert passes == [{"Near", "Far"}, {"Near"}]
+
+
+def test_hours_are_shuffled_once_on_their_way_into_days(spark, capsys):
+    rows = valley("Town", 40, [0, 0]) + [raw_row("Town 0", 0, 3.0, "2024-01-16T03:00:00")]
+    days = level_shifts._days(frame(spark, rows))
+    days.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    hours = {(row.ciudad, row.day): row.hours for row in days.collect()}
+    assert len(hours) == 20 and hours["Town 0", date(2024, 1, 15)] == {0: 3.0, 12: 10.0}
