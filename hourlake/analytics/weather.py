@@ -11,6 +11,7 @@ from hourlake.functions.labels import date_of, hour_of_day, label_of
 from hourlake.functions.measures import WET_MM, is_possible
 from hourlake.operators import series
 from hourlake.operators.curation import with_band
+from hourlake.operators.parts import and_part
 from hourlake.operators.versions import HOUR, newest, readings, top_per_key
 from hourlake.schemas import (
     BAND,
@@ -75,7 +76,7 @@ def daily_extremes(raw: DataFrame) -> DataFrame:
     """One row per city and day with its temperature range, hours of frost and precipitation."""
     return (
         readings(raw, TEMPERATURE, PRECIPITATION)
-        .groupBy(CITY, local_date())
+        .groupBy(*and_part(raw, [CITY]), local_date())
         .agg(
             F.count("*").alias("n_hours"),
             F.min(TEMPERATURE).alias("temp_min"),
