@@ -1,11 +1,12 @@
 """Streams that watch when, and how much, the raw table is loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourlake import schemas
 from hourlake.functions import clock
+from hourlake.functions.labels import label_hour
 from hourlake.operators.columns import computed_once
 from hourlake.operators.sequences import Sequences, maximum, previous, total
 from hourlake.schemas import CITY, LABEL, LOADED, TEMPERATURE
@@ -72,11 +73,9 @@ def session_stream(
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(sessions):
             return
-        rows = _with_load_time(batch.rows).withColumns(
+        rows = _with_load_time(_label_spans(batch.rows)).withColumns(
             {
                 **dict.fromkeys(("first_loaded", "last_loaded"), F.col(LOADED)),
-                **dict.fromkeys(("first_label", "last_label"), F.col(LABEL)),
-                "n_rows": F.lit(1),
                 "group": clock.floor_div(F.col("seconds"), gap_seconds),
             }
         )
@@ -88,6 +87,28 @@ def session_stream(
     return schedule.start(raw, apply)
 
 
+def _label_spans(raw: DataFrame) -> DataFrame:
+    """Each load's ``n_rows``, first and last label, among labels that differ only in their hour.
+
+    Spark sorts all of a task's rows to find the least or greatest text, but not to find a number.
+    A label without an hour stands alone.
+    """
+    label, hour = F.col(LABEL), F.col("hour")
+    head = F.when(hour.isNotNull(), F.left(label, F.lit(11))).otherwise(label).alias("head")
+    tail = F.when(hour.isNotNull(), F.substr(label, F.lit(14))).alias("tail")
+
+    def label_at(number: Column) -> Column:
+        return F.coalesce(F.concat("head", F.lpad(number.cast("string"), 2, "0"), "tail"), "head")
+
+    return (
+        raw.withColumn("hour", label_hour(label))
+        .groupBy(CITY, LOADED, head, tail)
+        .agg(F.count("*").alias("n_rows"), F.min(hour).alias("first"), F.max(hour).alias("last"))
+        .withColumns({f"{end}_label": label_at(F.col(end)) for end in ("first", "last")})
+        .select(CITY, LOADED, "n_rows", "first_label", "last_label")
+    )
+
+
 def _folders_in_reach(sessions: Table, bins: DataFrame, gap_seconds: int) -> list[str]:
     """The folders that hold a session within the gap of its own city's new loads."""
     first, last = (clock.stamp_seconds(F.col(name)) for name in ("first_loaded", "last_loaded"))

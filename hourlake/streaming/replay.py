@@ -21,15 +21,29 @@ def replay(
 
     Rows with the same ``lot`` number travel together; by default each is on its own. Lots are
     dealt to the deliveries in turn, so many arrive late. After each delivery ``start`` is called
-    with the landing folder and has to resume from stored state.
+    with the landing folder and has to resume from stored state. A ``lot`` must follow from the
+    row's values, since the rows are then read once for each delivery.
     """
     spark = rows.sparkSession
     pending, landing = f"{folder}/pending", f"{folder}/landing"
-    lot = F.monotonically_increasing_id() if lot is None else F.coalesce(lot, F.lit(0))
-    delivery = F.pmod(lot, F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").save(pending, file_format)
+    if files.exists(spark, pending):
+        raise FileExistsError(f"{folder} has been used for a replay before")
+    for share in _shares(rows, deliveries, lot):
+        share.write.mode("append").partitionBy("delivery").save(pending, file_format)
     files.make_folder(spark, landing)
     for number in range(deliveries):
         if files.exists(spark, path := f"{pending}/delivery={number}"):
             files.move(spark, path, f"{landing}/{number}")
         start(landing).awaitTermination()
+
+
+def _shares(rows: DataFrame, deliveries: int, lot: Column | None) -> list[DataFrame]:
+    """The rows with their ``delivery``, in shares to write one after the other.
+
+    A task that writes to several deliveries first sorts all its rows, so each gets a pass of its
+    own. Without lots, rows are dealt by their position, which only holds within one pass.
+    """
+    if lot is None:
+        return [rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)]
+    delivery = F.pmod(F.coalesce(lot, F.lit(0)), F.lit(deliveries))
+    return [rows.where(delivery == n).withColumn("delivery", F.lit(n)) for n in range(deliveries)]
