@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hourlake.functions.labels import hour_index
 from hourlake.functions.measures import finite
 from hourlake.operators.columns import computed_once
-from hourlake.operators.parts import and_part
+from hourlake.operators.parts import and_part, dealt_if_oversized
 from hourlake.operators.sequences import Sequences, position
 from hourlake.schemas import KEY, LABEL, LOADED, RAW_COLUMNS
 
@@ -48,9 +48,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 def newest(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """The given columns of each city-hour's newest raw row.
 
-    Tie-breakers that come after the last wanted column can't change it, and are not read.
+    Tie-breakers that come after the last wanted column can't change it, and are not read. A large
+    input is counted first, to bound what one task sorts.
     """
-    latest = latest_per_key(raw, and_part(raw, KEY), deciding_columns(columns))
+    rows = dealt_if_oversized(raw)
+    latest = latest_per_key(rows, and_part(rows, KEY), deciding_columns(columns))
     return latest.select(*and_part(raw, columns))
 
 
