@@ -6,11 +6,13 @@ becomes one file, and a city's hours stay side by side, where they compress well
 
 Dealt rows carry the column ``PART``. Operators that add it to their keys with ``and_part`` need no
 shuffle of their own, and a table writes such rows from where they are.
+
+Rows that feed a report are not filed by day. ``picked_by_city`` deals those by city alone.
 """
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.labels import label_day
-from hourlake.schemas import CITY, LABEL
-from hourlake.session import is_small, shuffle_partitions
+from hourlake.schemas import CITY, KEY, LABEL
+from hourlake.session import is_small
 
 PART = "_part"
 
@@ -35,6 +37,9 @@ SORT_ROWS = 3_000_000
 # Rows that are not filed afterwards are dealt by this many groups of days, whatever the labels are.
 _DAY_GROUPS = 1024
 
+# Keeps one row for each of the given keys, and the same one if it is applied to pieces first.
+Pick = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def and_part(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """The ``columns``, and the part if ``rows`` have been dealt."""
@@ -94,15 +99,41 @@ def by_city_day(rows: DataFrame) -> DataFrame:
     return Parts.of(rows, group.cast("string")).deal(rows)
 
 
-def dealt_if_oversized(rows: DataFrame) -> DataFrame:
-    """Deal hourly ``rows`` if a task would otherwise sort too many, before or after a shuffle.
+def picked_by_city(rows: DataFrame, keys: Sequence[str], pick: Pick) -> DataFrame:
+    """The row that ``pick`` keeps for each of the ``keys``, which include city and label.
 
     A split can't be smaller than a Parquet row group, and the session's number of shuffle tasks
-    doesn't grow with the input. Parts are sized by counted rows, so they depend on neither.
+    doesn't grow with the input. So rows that are too many for one sort go to as many tasks as
+    their count asks for. Each task takes whole cities, and later windows and aggregates within a
+    city run in that same task, without a shuffle of their own.
     """
     if PART in rows.columns or rows.isStreaming or is_small(rows):
-        return rows
-    splits = rows.groupBy(F.spark_partition_id()).count()
-    after_shuffle = F.sum("count") / shuffle_partitions(rows.sparkSession)
-    (most,) = splits.agg(F.greatest(F.max("count"), after_shuffle)).first()
-    return by_city_day(rows) if most and most > SORT_ROWS else rows
+        return pick(rows, and_part(rows, keys))
+    city, size = F.col(CITY), F.col("count")
+    crowded = F.collect_list(F.when(size > CROWD_ROWS, F.struct(city, size)))
+    total, listed = rows.groupBy(city).count().agg(F.sum(size), crowded).first()
+    if not total or total <= SORT_ROWS:
+        return pick(rows, keys)
+
+    together = [CITY]
+    if crowds := dict(listed):
+        named = city.isin([name for name in crowds if name is not None])
+        in_crowd = named | city.isNull() if None in crowds else named & city.isNotNull()
+        crowd = rows.where(in_crowd)
+        rows = rows.where(~in_crowd).unionByName(_thinned(crowd, sum(crowds.values()), keys, pick))
+        # A city of so many different labels stays crowded when thinned, and can't be kept whole.
+        labels = crowd.groupBy(city).agg(F.approx_count_distinct(LABEL).alias("count"))
+        if not labels.where(size > CROWD_ROWS).isEmpty():
+            together = KEY
+    return pick(rows.repartition(_tasks(rows, total), *together), keys)
+
+
+def _thinned(rows: DataFrame, size: int, keys: Sequence[str], pick: Pick) -> DataFrame:
+    """Pick among each split's rows first, so that a key's versions never all meet in one task."""
+    tasks, in_split = _tasks(rows, size), [*keys, "_split"]
+    spread = rows.withColumn("_split", F.spark_partition_id()).repartition(tasks, *in_split)
+    return pick(pick(spread, in_split).drop("_split").repartition(tasks, *keys), keys)
+
+
+def _tasks(rows: DataFrame, size: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / PART_ROWS))

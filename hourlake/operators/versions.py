@@ -6,6 +6,7 @@ other columns, in table order, with nulls lowest. The choice never depends on th
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from hourlake.functions.labels import hour_index
 from hourlake.functions.measures import finite
 from hourlake.operators.columns import computed_once
-from hourlake.operators.parts import and_part, dealt_if_oversized
+from hourlake.operators.parts import and_part, picked_by_city
 from hourlake.operators.sequences import Sequences, position
 from hourlake.schemas import KEY, LABEL, LOADED, RAW_COLUMNS
 
@@ -49,10 +50,9 @@ def newest(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """The given columns of each city-hour's newest raw row.
 
     Tie-breakers that come after the last wanted column can't change it, and are not read. A large
-    input is counted first, to bound what one task sorts.
+    input is counted first, to bound what one task sorts here and in later steps within a city.
     """
-    rows = dealt_if_oversized(raw)
-    latest = latest_per_key(rows, and_part(rows, KEY), deciding_columns(columns))
+    latest = picked_by_city(raw, KEY, partial(latest_per_key, version=deciding_columns(columns)))
     return latest.select(*and_part(raw, columns))
 
 
