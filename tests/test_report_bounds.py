@@ -1,6 +1,7 @@
 """Reports over a large table in which one city is crowded. The towns are made up for the tests."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 
 from hourlake import session
 from hourlake.analytics import coverage
+from hourlake.models import forecasting
 from hourlake.operators import parts
 from hourlake.operators.versions import newest
 from tests.comparison import assert_same_rows
 from tests.rows import NOW, frame, raw_row
 
+CUTOFF = date(2024, 1, 16)
+
 # A shuffle by city that takes its number of tasks from the session, not from the rows.
 UNSIZED_SHUFFLE = re.compile(r"Exchange hashpartitioning\(ciudad.*ENSURE_REQUIREMENTS")
 
@@ -93,3 +97,8 @@ def test_no_crowded_city_gathers_the_table_in_one_task(
 def test_current_conditions_are_bounded(spark, assert_bounded):
     places = frame(spark, [(1, "Alba"), (2, "Town 3"), (3, None)], "location_id long, city string")
     assert_bounded(lambda raw: coverage.current_conditions(places, raw, NOW))
+
+
+def test_rain_probability_is_bounded(assert_bounded):
+    rounded = {"probability": F.round("probability", 4)}
+    assert_bounded(lambda raw: forecasting.rain_probability(raw, CUTOFF).withColumns(rounded))
