@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake import session
-from hourlake.analytics import coverage
+from hourlake.analytics import coverage, revisions
 from hourlake.models import forecasting
 from hourlake.operators import parts
 from hourlake.operators.versions import newest
@@ -102,3 +102,22 @@ def test_current_conditions_are_bounded(spark, assert_bounded):
 def test_rain_probability_is_bounded(assert_bounded):
     rounded = {"probability": F.round("probability", 4)}
     assert_bounded(lambda raw: forecasting.rain_probability(raw, CUTOFF).withColumns(rounded))
+
+
+def test_a_past_moment_is_bounded(assert_bounded):
+    assert_bounded(lambda raw: revisions.as_of(raw, "2024-01-15T00:30:00"))
+
+
+def test_a_past_moment_has_the_nearest_load_on_either_side(spark, shrink_tasks):
+    rows = loads("Alba", 20) + loads("Brea", 2) + loads(None, 20)
+    others = [raw_row("Unstamped", loaded=None), raw_row("Late", loaded="2024-01-16T00:00:00")]
+    shrink_tasks()
+    found = revisions.as_of(frame(spark, rows + others), "2024-01-15T05:00:00")
+    assert_same_rows(
+        found.groupBy("ciudad", "cargado_en_utc", "superseded_at").count(),
+        [
+            ("Alba", "2024-01-15T05:00:00", "2024-01-15T06:00:00", 48),
+            ("Brea", "2024-01-15T01:00:00", None, 48),
+            (None, "2024-01-15T05:00:00", None, 48),
+        ],
+    )
