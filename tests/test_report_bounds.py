@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake import session
-from hourlake.analytics import coverage, revisions
+from hourlake.analytics import coverage, revisions, weather
 from hourlake.models import forecasting
 from hourlake.operators import parts
 from hourlake.operators.versions import newest
@@ -99,6 +99,10 @@ def test_current_conditions_are_bounded(spark, assert_bounded):
     assert_bounded(lambda raw: coverage.current_conditions(places, raw, NOW))
 
 
+def test_the_daily_summary_is_bounded(assert_bounded):
+    assert_bounded(weather.daily_summary)
+
+
 def test_rain_probability_is_bounded(assert_bounded):
     rounded = {"probability": F.round("probability", 4)}
     assert_bounded(lambda raw: forecasting.rain_probability(raw, CUTOFF).withColumns(rounded))
