@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourlake import session
 from hourlake.analytics import coverage, revisions, weather
-from hourlake.models import forecasting
+from hourlake.models import forecasting, imputation
 from hourlake.operators import parts
 from hourlake.operators.versions import newest
 from tests.comparison import assert_same_rows
@@ -108,6 +108,10 @@ def test_rain_probability_is_bounded(assert_bounded):
     assert_bounded(lambda raw: forecasting.rain_probability(raw, CUTOFF).withColumns(rounded))
 
 
+def test_weather_code_imputation_is_bounded(assert_bounded):
+    assert_bounded(lambda raw: imputation.impute_weather_code(raw, CUTOFF))
+
+
 def test_a_past_moment_is_bounded(assert_bounded):
     assert_bounded(lambda raw: revisions.as_of(raw, "2024-01-15T00:30:00"))
 
