@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourlake import session
 from hourlake.analytics import coverage, revisions, weather
-from hourlake.models import forecasting, imputation
+from hourlake.models import days, forecasting, imputation
 from hourlake.operators import parts
 from hourlake.operators.versions import newest
 from tests.comparison import assert_same_rows
@@ -129,3 +129,7 @@ def test_a_past_moment_has_the_nearest_load_on_either_side(spark, shrink_tasks):
             (None, "2024-01-15T05:00:00", None, 48),
         ],
     )
+
+
+def test_day_scores_are_bounded(assert_bounded):
+    assert_bounded(days.score_days)
