@@ -131,5 +131,9 @@ def test_a_past_moment_has_the_nearest_load_on_either_side(spark, shrink_tasks):
     )
 
 
+def test_the_wind_rose_is_bounded(assert_bounded):
+    assert_bounded(weather.wind_rose)
+
+
 def test_day_scores_are_bounded(assert_bounded):
     assert_bounded(days.score_days)
