@@ -135,5 +135,9 @@ def test_the_wind_rose_is_bounded(assert_bounded):
     assert_bounded(weather.wind_rose)
 
 
+def test_extreme_cities_are_bounded(assert_bounded):
+    assert_bounded(weather.extreme_cities)
+
+
 def test_day_scores_are_bounded(assert_bounded):
     assert_bounded(days.score_days)
