@@ -139,5 +139,9 @@ def test_extreme_cities_are_bounded(assert_bounded):
     assert_bounded(weather.extreme_cities)
 
 
+def test_felt_temperature_imputation_is_bounded(assert_bounded):
+    assert_bounded(lambda raw: imputation.impute_felt_temperature(raw, CUTOFF))
+
+
 def test_day_scores_are_bounded(assert_bounded):
     assert_bounded(days.score_days)
