@@ -143,5 +143,10 @@ def test_felt_temperature_imputation_is_bounded(assert_bounded):
     assert_bounded(lambda raw: imputation.impute_felt_temperature(raw, CUTOFF))
 
 
+def test_day_clusters_are_bounded(assert_bounded):
+    # K-means draws its first centres from each task, so the clusters depend on the tasks.
+    assert_bounded(lambda raw: days.cluster_days(raw).drop("cluster"))
+
+
 def test_day_scores_are_bounded(assert_bounded):
     assert_bounded(days.score_days)
