@@ -14,6 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,12 @@ CROWD_ROWS = 1_000_000
 # So many whole raw rows take some 700 MB in a sort.
 SORT_ROWS = 3_000_000
 
+# A task buffers all that it sends into a wide shuffle. So many whole raw rows take some 450 MB.
+SEND_ROWS = 2_000_000
+
+# Enough for a Parquet row group of 128 MB. Beyond that, spilling costs less than reading again.
+_MOST_SLICES = 16
+
 # Rows that are not filed afterwards are dealt by this many groups of days, whatever the labels are.
 _DAY_GROUPS = 1024
 
@@ -115,17 +122,34 @@ def picked_by_city(rows: DataFrame, keys: Sequence[str], pick: Pick) -> DataFram
     if not total or total <= SORT_ROWS:
         return pick(rows, keys)
 
-    together = [CITY]
-    if crowds := dict(listed):
-        named = city.isin([name for name in crowds if name is not None])
-        in_crowd = named | city.isNull() if None in crowds else named & city.isNotNull()
-        crowd = rows.where(in_crowd)
-        rows = rows.where(~in_crowd).unionByName(_thinned(crowd, sum(crowds.values()), keys, pick))
-        # A city of so many different labels stays crowded when thinned, and can't be kept whole.
-        labels = crowd.groupBy(city).agg(F.approx_count_distinct(LABEL).alias("count"))
-        if not labels.where(size > CROWD_ROWS).isEmpty():
-            together = KEY
-    return pick(rows.repartition(_tasks(rows, total), *together), keys)
+    tasks, crowds = _tasks(rows, total), dict(listed)
+    if not crowds:
+        return pick(_in_slices(rows).repartition(tasks, CITY), keys)
+
+    named = city.isin([name for name in crowds if name is not None])
+    in_crowd = named | city.isNull() if None in crowds else named & city.isNotNull()
+    crowd = rows.where(in_crowd)
+    thinned = _thinned(_in_slices(crowd), sum(crowds.values()), keys, pick)
+    rows = _in_slices(rows.where(~in_crowd)).unionByName(thinned)
+    # A city of so many different labels stays crowded when thinned, and can't be kept whole.
+    labels = crowd.groupBy(city).agg(F.approx_count_distinct(LABEL).alias("count"))
+    together = [CITY] if labels.where(size > CROWD_ROWS).isEmpty() else KEY
+    return pick(rows.repartition(tasks, *together), keys)
+
+
+def _in_slices(rows: DataFrame) -> DataFrame:
+    """The same rows, with splits that are too large for one task shared out among several.
+
+    Each of those tasks reads the whole split and keeps its own share of the keys.
+    """
+    largest = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    count = min(math.ceil((largest or 0) / SEND_ROWS), _MOST_SLICES)
+    if count <= 1:
+        return rows
+    number = F.pmod(F.xxhash64(*KEY), F.lit(count))
+    slices = reduce(DataFrame.union, (rows.where(number == each) for each in range(count)))
+    # Spark puts a union's sides back into the same tasks if all of them are partitioned alike.
+    return slices.unionByName(rows.sparkSession.range(0).select(), allowMissingColumns=True)
 
 
 def _thinned(rows: DataFrame, size: int, keys: Sequence[str], pick: Pick) -> DataFrame:

@@ -150,3 +150,36 @@ def test_day_clusters_are_bounded(assert_bounded):
 
 def test_day_scores_are_bounded(assert_bounded):
     assert_bounded(days.score_days)
+
+
+@pytest.fixture
+def assert_shared_out(polled, shrink_tasks, monkeypatch):
+    """Checks that a report over one huge split gives its usual rows, and no task sends them all."""
+    whole, repartition, sent = session.checkpoint(polled.coalesce(1)), type(polled).repartition, []
+
+    def measuring(rows: DataFrame, *arguments) -> DataFrame:
+        sent.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return repartition(rows, *arguments)
+
+    def check(report) -> None:
+        expected = report(whole).collect()
+        shrink_tasks()
+        monkeypatch.setattr(parts, "SEND_ROWS", 300)
+        monkeypatch.setattr(type(polled), "repartition", measuring)
+        found = report(whole)
+        assert expected and max(sent) < 400
+        assert_same_rows(found, expected)
+
+    return check
+
+
+def test_the_daily_summary_shares_out_a_huge_split(assert_shared_out):
+    assert_shared_out(weather.daily_summary)
+
+
+def test_a_huge_split_without_a_crowd_keeps_its_incomplete_keys(assert_shared_out):
+    def newest_of_towns(raw: DataFrame) -> DataFrame:
+        towns = raw.where(F.col("ciudad") != "Alba")
+        return newest(towns.replace({"Town 3": None, "2024-01-15T08:00": None}))
+
+    assert_shared_out(newest_of_towns)
