@@ -26,6 +26,11 @@ def hour_index(label: Column) -> Column:
     return F.call_function("div", seconds, F.lit(clock.HOUR_SECONDS))
 
 
+def may_be_full_hour(label: Column) -> Column:
+    """A cheap test that every label with an ``hour_index`` passes."""
+    return (F.octet_length(label) == len("yyyy-MM-ddTHH:00")) & label.endswith(":00")
+
+
 def first_hour_of(day: date) -> int:
     """The hour index of a day's midnight."""
     return (day - date(1970, 1, 1)).days * 24

@@ -106,13 +106,17 @@ def by_city_day(rows: DataFrame) -> DataFrame:
     return Parts.of(rows, group.cast("string")).deal(rows)
 
 
-def picked_by_city(rows: DataFrame, keys: Sequence[str], pick: Pick) -> DataFrame:
+def picked_by_city(
+    rows: DataFrame, keys: Sequence[str], pick: Pick, needed: Column | None = None
+) -> DataFrame:
     """The row that ``pick`` keeps for each of the ``keys``, which include city and label.
 
     A split can't be smaller than a Parquet row group, and the session's number of shuffle tasks
     doesn't grow with the input. So rows that are too many for one sort go to as many tasks as
     their count asks for. Each task takes whole cities, and later windows and aggregates within a
     city run in that same task, without a shuffle of their own.
+
+    ``needed`` is a condition on the keys. A crowded city's other keys may be left out.
     """
     if PART in rows.columns or rows.isStreaming or is_small(rows):
         return pick(rows, and_part(rows, keys))
@@ -128,7 +132,7 @@ def picked_by_city(rows: DataFrame, keys: Sequence[str], pick: Pick) -> DataFram
 
     named = city.isin([name for name in crowds if name is not None])
     in_crowd = named | city.isNull() if None in crowds else named & city.isNotNull()
-    crowd = rows.where(in_crowd)
+    crowd = rows.where(in_crowd if needed is None else in_crowd & needed)
     thinned = _thinned(_in_slices(crowd), sum(crowds.values()), keys, pick)
     rows = _in_slices(rows.where(~in_crowd)).unionByName(thinned)
     # A city of so many different labels stays crowded when thinned, and can't be kept whole.

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.functions.labels import hour_index
+from hourlake.functions.labels import hour_index, may_be_full_hour
 from hourlake.functions.measures import finite
 from hourlake.operators.columns import computed_once
 from hourlake.operators.parts import and_part, picked_by_city
@@ -46,14 +46,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return top_per_key(rows, keys, [F.desc(name) for name in version], 1, "_place").drop("_place")
 
 
-def newest(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+def newest(
+    raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS, needed: Column | None = None
+) -> DataFrame:
     """The given columns of each city-hour's newest raw row.
 
     Tie-breakers that come after the last wanted column can't change it, and are not read. A large
     input is counted first, to bound what one task sorts here and in later steps within a city.
+    Keys that fail the condition ``needed`` may be missing from the result.
     """
-    latest = picked_by_city(raw, KEY, partial(latest_per_key, version=deciding_columns(columns)))
-    return latest.select(*and_part(raw, columns))
+    pick = partial(latest_per_key, version=deciding_columns(columns))
+    return picked_by_city(raw, KEY, pick, needed).select(*and_part(raw, columns))
 
 
 def deciding_columns(columns: Sequence[str]) -> list[str]:
@@ -70,9 +73,10 @@ def with_hour(rows: DataFrame) -> DataFrame:
 def readings(raw: DataFrame, *numbers: str) -> DataFrame:
     """Each city's clean hourly series: key, ``hour`` and the numeric columns asked for.
 
-    A reading is the newest row of a valid full-hour label, with non-finite values as null.
+    A reading is the newest row of a valid full-hour label, with non-finite values as null. Labels
+    of single minutes or seconds are no readings, so they never make a city too large for a task.
     """
-    rows = with_hour(newest(raw, [*KEY, *numbers]))
+    rows = with_hour(newest(raw, [*KEY, *numbers], may_be_full_hour(F.col(LABEL))))
     return rows.withColumns({name: finite(F.col(name)) for name in numbers})
 
 

@@ -183,3 +183,15 @@ def test_a_huge_split_without_a_crowd_keeps_its_incomplete_keys(assert_shared_ou
         return newest(towns.replace({"Town 3": None, "2024-01-15T08:00": None}))
 
     assert_shared_out(newest_of_towns)
+
+
+def test_rain_probability_is_bounded_beside_a_town_labelled_by_the_minute(spark, assert_bounded):
+    labels = [f"2024-01-16T{hour:02}:{minute:02}" for hour in range(8) for minute in range(60)]
+    minutes = frame(spark, [raw_row("Brea", label, precipitacion_mm=0.5) for label in labels])
+
+    def chances(raw: DataFrame) -> DataFrame:
+        found = forecasting.rain_probability(raw.unionByName(minutes), CUTOFF)
+        assert found.where(F.col("ciudad") == "Brea").count() == 8
+        return found.withColumn("probability", F.round("probability", 4))
+
+    assert_bounded(chances)
