@@ -199,3 +199,7 @@ def test_rain_probability_is_bounded_beside_a_town_labelled_by_the_minute(spark,
 
 def test_weather_code_imputation_shares_out_a_huge_split(assert_shared_out):
     assert_shared_out(lambda raw: imputation.impute_weather_code(raw, CUTOFF))
+
+
+def test_the_wind_rose_shares_out_a_huge_split(assert_shared_out):
+    assert_shared_out(weather.wind_rose)
