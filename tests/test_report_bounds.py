@@ -203,3 +203,7 @@ def test_weather_code_imputation_shares_out_a_huge_split(assert_shared_out):
 
 def test_the_wind_rose_shares_out_a_huge_split(assert_shared_out):
     assert_shared_out(weather.wind_rose)
+
+
+def test_extreme_cities_share_out_a_huge_split(assert_shared_out):
+    assert_shared_out(weather.extreme_cities)
