@@ -207,3 +207,7 @@ def test_the_wind_rose_shares_out_a_huge_split(assert_shared_out):
 
 def test_extreme_cities_share_out_a_huge_split(assert_shared_out):
     assert_shared_out(weather.extreme_cities)
+
+
+def test_felt_temperature_imputation_shares_out_a_huge_split(assert_shared_out):
+    assert_shared_out(lambda raw: imputation.impute_felt_temperature(raw, CUTOFF))
