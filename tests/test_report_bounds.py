@@ -211,3 +211,7 @@ def test_extreme_cities_share_out_a_huge_split(assert_shared_out):
 
 def test_felt_temperature_imputation_shares_out_a_huge_split(assert_shared_out):
     assert_shared_out(lambda raw: imputation.impute_felt_temperature(raw, CUTOFF))
+
+
+def test_day_clusters_share_out_a_huge_split(assert_shared_out):
+    assert_shared_out(lambda raw: days.cluster_days(raw).drop("cluster"))
