@@ -4,17 +4,16 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.analytics.weather import LOCAL_DATE, local_date
 from hourlake.functions.measures import clamp, is_possible
 from hourlake.models.linear import feature_vector
 from hourlake.operators.columns import computed_once
-from hourlake.operators.joins import lookup
 from hourlake.operators.versions import readings
 from hourlake.schemas import CITY, FELT, HUMIDITY, PRECIPITATION, TEMPERATURE, WIND_SPEED
-from hourlake.session import checkpoint
+from hourlake.session import checkpoint, tasks_for
 
 # Values are held within this before they are squared, so that no sum overflows.
 _HUGE = 1e100
@@ -134,19 +133,19 @@ def _departures(days: DataFrame, names: Sequence[str]) -> DataFrame:
 
     The median day of all cities counts as one more such day, so a town with one day, or with none
     that is sound, is held against the rest. No day counts as more extreme than 1 in 100 of all.
+    Days without a city depart from nothing. A city's window gains only 365 rows a year.
     """
     sound = F.col(_IMPOSSIBLE) == 0
     spreads = days.where(sound).agg(*(F.percentile_approx(n, [0.01, 0.5, 0.99]) for n in names))
-    totals, departures = [], {}
+    city, departures = Window.partitionBy(CITY), {}
     for name, spread in zip(names, spreads.first()):
         low, pooled, high = spread or (0.0, 0.0, 0.0)
         own = F.when(sound, clamp(F.col(name), low, high))
-        totals += [F.sum(own).alias(f"sum_{name}"), F.count(own).alias(f"count_{name}")]
-        others = F.zeroifnull(f"sum_{name}") - F.zeroifnull(own)
-        usual = (others + pooled) / (F.col(f"count_{name}") + own.isNull().cast("int"))
-        departures[name] = F.zeroifnull(F.col(name) - usual)
-    cities = days.groupBy(CITY).agg(*totals)
-    return lookup(days, cities, [CITY]).withColumns(departures).select(*days.columns)
+        others = F.zeroifnull(F.sum(own).over(city)) - F.zeroifnull(own)
+        usual = (others + pooled) / (F.count(own).over(city) + own.isNull().cast("int"))
+        departures[name] = F.zeroifnull(F.when(F.col(CITY).isNotNull(), F.col(name) - usual))
+    tasks = tasks_for(days.sparkSession, days.count())
+    return days.repartition(tasks, CITY).withColumns(departures)
 
 
 def _covariance(rows: DataFrame, names: Sequence[str]) -> np.ndarray:

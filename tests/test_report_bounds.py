@@ -215,3 +215,18 @@ def test_felt_temperature_imputation_shares_out_a_huge_split(assert_shared_out):
 
 def test_day_clusters_share_out_a_huge_split(assert_shared_out):
     assert_shared_out(lambda raw: days.cluster_days(raw).drop("cluster"))
+
+
+def test_days_meet_their_city_in_tasks_sized_by_rows(polled, shrink_tasks, configure, monkeypatch):
+    expected = days.score_days(polled).collect()
+    shrink_tasks()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(session, "_TASK_ROWS", 2)
+    found = days.score_days(polled)
+    assert largest_share(found) < 0.4
+    assert_same_rows(found, expected)
+
+
+def test_days_without_a_city_depart_from_nothing(spark, polled):
+    found = days.score_days(polled.unionByName(frame(spark, loads(None, 1))))
+    assert [row["score"] for row in found.where(F.col("ciudad").isNull()).collect()] == [0.0, 0.0]
