Stop recounting stored rows in stream_merge

Symptom: Each batch of stream_merge listed and read the curated folders it touched twice, first to size its tasks and then to merge.
Evidence: On the large input the sizing pass read 4,136,055 stored rows in 8 of the 33 stages. On the small input the query read 6,059,827 rows with 11 Parquet scans and 16 exchanges.
Fix: A merge tallies each folder's rows while writing and publishes them with the table's version, beside a bound on its largest city. Only folders without a record, or with a city that may be crowded, are still counted, so tasks get the same rows as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3074 -> 2180 s, shuffle 5.65 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.02 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 973 -> 856 MB; at 6 GB of input CPU 13761 -> 10279 s, shuffle 33.86 -> 33.64 GB, spill 0.00 -> 0.00 GB, read 24.31 -> 23.98 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1158 -> 1007 MB; with hot keys, at 1 GB of input CPU 2865 -> 2562 s, shuffle 16.01 -> 15.97 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 7.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 789 -> 638 MB.

@@ -51,7 +51,7 @@ def merge_rows(
     """Curate all the given raw rows and upsert them, into ``days`` if those are known."""
     parts = Parts.of(raw, curated.folder_name())
     days = parts.folders if days is None else days
-    parts = parts.including(curated.read(days))
+    parts = parts.including(curated.parts(days))
     counts = curated.merge(curate(parts.deal(raw), now), KEY, update_if, notes, days, parts)
     log.info("%s: %d rows inserted, %d updated", curated.location, counts.inserted, counts.updated)
     return counts

@@ -53,12 +53,21 @@ def and_part(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [*columns, PART] if PART in rows.columns else list(columns)
 
 
+def is_crowd(rows: int) -> bool:
+    """Whether a city with so many rows in one folder is too much for a single task."""
+    return rows > CROWD_ROWS
+
+
 @dataclass(frozen=True)
 class Parts:
-    """The ``sizes`` of the folders that some rows belong in. The key must decide the ``folder``."""
+    """The ``sizes`` of the folders that some rows belong in. The key must decide the ``folder``.
+
+    No city has more rows in a folder than its entry in ``peaks``.
+    """
 
     folder: Column
     sizes: Counter
+    peaks: Counter
     crowded: bool
 
     @classmethod
@@ -67,12 +76,14 @@ class Parts:
         cities = rows.groupBy(folder.alias("folder"), CITY).count()
         found = cities.groupBy("folder").agg(F.sum("count"), F.max("count")).collect()
         sizes = Counter({name: size for name, size, _ in found})
-        return cls(folder, sizes, any(most > CROWD_ROWS for _, _, most in found))
-
-    def including(self, rows: DataFrame) -> "Parts":
-        """Parts with room for ``rows`` as well."""
-        more = Parts.of(rows, self.folder)
-        return Parts(self.folder, self.sizes + more.sizes, self.crowded or more.crowded)
+        peaks = Counter({name: most for name, _, most in found})
+        return cls(folder, sizes, peaks, any(map(is_crowd, peaks.values())))
+
+    def including(self, rows: "DataFrame | Parts") -> "Parts":
+        """Parts with room for ``rows`` as well, which may have been counted already."""
+        more = rows if isinstance(rows, Parts) else Parts.of(rows, self.folder)
+        sizes, peaks = self.sizes + more.sizes, self.peaks + more.peaks
+        return Parts(self.folder, sizes, peaks, self.crowded or more.crowded)
 
     @property
     def folders(self) -> list[str]:

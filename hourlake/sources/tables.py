@@ -6,7 +6,7 @@ folder, which is then published by creating one small file that lists the table'
 
     data/<write>/day=2024-01-15/    rows, by day
     logs/<name>/<write>/            companion rows, such as a quarantine
-    versions/0000000007.json        the current folders, and the jobs' notes
+    versions/0000000007.json        the current folders, their sizes, and the jobs' notes
 
 Until that file exists readers see the previous table. Logs and notes (a watermark, say) are
 published with the rows, so a restarted job knows exactly what is done. Nothing is ever deleted;
@@ -19,6 +19,7 @@ its file taken and fails, rather than undoing the first one's work.
 import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -28,16 +29,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourlake.operators.merge import ACTION, INSERT, UPDATE, UpdateRule, upsert
-from hourlake.operators.parts import PART, Parts
+from hourlake.operators.parts import PART, Parts, is_crowd
 from hourlake.sources import catalog, files
 from hourlake.sources.layouts import UNDATED, Layout, day_of
 from hourlake.sources.splits import in_small_splits
 
 _DAY = "day"
 
+# Up to so many folders in one write, Spark's sketch of frequent items counts their rows exactly.
+_TALLIED_FOLDERS = 100_000
+
 Logs = Mapping[str, DataFrame] | None
 Notes = Mapping[str, str | int] | None
 
+# For each path, its number of rows and a number that no one city's rows in it exceed.
+_Sizes = dict[str, list[int]]
+
 
 class MissingTableError(LookupError):
     """Nothing has been published at the table's location."""
@@ -60,11 +67,19 @@ class _Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     logs: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    sizes: _Sizes = field(default_factory=dict)
 
     @property
     def paths(self) -> list[str]:
         return [path for paths in self.folders.values() for path in paths]
 
+    def recorded(self, name: str) -> tuple[int, int] | None:
+        """A folder's rows and the bound on one city's; None unless each write to it gave them."""
+        if not all(path in self.sizes for path in self.folders[name]):
+            return None
+        rows, peaks = zip(*(self.sizes[path] for path in self.folders[name]))
+        return sum(rows), sum(peaks)
+
 
 class Table:
     """A table at ``location``. With a ``name`` it is also kept visible in the catalog.
@@ -72,6 +87,9 @@ class Table:
     A new table splits each day into ``buckets`` folders, so that a change to a few keys rewrites
     only theirs. Wherever days are asked for, such a part of a day will do. A name that belongs to
     anything else is refused before a row is written.
+
+    A write that is given ``parts`` with room for all its rows records the size of each folder, so
+    that later jobs need not count them.
     """
 
     def __init__(
@@ -155,6 +173,22 @@ class Table:
         """The days that ``rows`` would be filed under. The calendar bounds their number."""
         return sorted(day for (day,) in rows.select(self.folder_name()).distinct().collect())
 
+    def parts(self, days: Iterable) -> Parts:
+        """The parts of what ``read(days)`` returns.
+
+        A folder is only opened if its size wasn't recorded, or if a city in it may be crowded.
+        """
+        version = self._existing()
+        sizes, peaks, unsure = Counter(), Counter(), []
+        for name in _filed_under(version, days):
+            size, peak = version.recorded(name) or (None, None)
+            if size is None or is_crowd(peak):
+                unsure.append(name)
+            else:
+                sizes[name], peaks[name] = size, peak
+        known = Parts(self.folder_name(), sizes, peaks, crowded=False)
+        return known.including(self._open(version, unsure)) if unsure else known
+
     def log(self, name: str, schema: StructType | str) -> DataFrame:
         """The rows published so far under a log's name."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -176,17 +210,19 @@ class Table:
         self._publish(version, folders=folders, rows=version.rows + count)
         return count
 
-    def append(self, rows: DataFrame, logs: Logs = None, notes: Notes = None) -> int:
+    def append(
+        self, rows: DataFrame, logs: Logs = None, notes: Notes = None, parts: Parts | None = None
+    ) -> int:
         """Add ``rows``, repeats included, and return their number.
 
         With no rows, logs or notes nothing is published, not even an empty table.
         """
         version = self._writable()
         self._check_columns(version)
-        added, counts = self._write(version, rows, self.layout)
+        added, counts, sizes = self._write(version, rows, self.layout, parts=parts)
         if added or logs or notes:
-            folders = _joined(version.folders, added)
-            self._publish(version, logs, notes, folders=folders, rows=version.rows + counts["rows"])
+            folders, total = _joined(version.folders, added), version.rows + counts["rows"]
+            self._publish(version, logs, notes, sizes, folders=folders, rows=total)
         return counts["rows"]
 
     def replace(
@@ -194,17 +230,22 @@ class Table:
     ) -> int:
         """Make ``rows`` the whole table, schema included, and return their number."""
         version = self._writable()
-        added, counts = self._write(version, rows, self.layout)
+        added, counts, _ = self._write(version, rows, self.layout)
         if added or not unless_empty:
             schema = self.layout.schema.jsonValue()
             self._publish(version, logs, notes, schema=schema, folders=added, rows=counts["rows"])
         return counts["rows"]
 
     def replace_days(
-        self, days: Sequence, rows: DataFrame, logs: Logs = None, notes: Notes = None
+        self,
+        days: Sequence,
+        rows: DataFrame,
+        logs: Logs = None,
+        notes: Notes = None,
+        parts: Parts | None = None,
     ) -> int:
         """Put ``rows`` in the place of what ``read(days)`` returns, and return their number."""
-        return self._swap(self._writable(), days, rows, logs, notes)["rows"]
+        return self._swap(self._writable(), days, rows, logs, notes, parts)["rows"]
 
     def merge(
         self,
@@ -230,7 +271,7 @@ class Table:
         target = self._read(version, days)
         merged = upsert(parts.deal(target) if parts else target, source, keys, update_if)
         tallies = {"inserted": F.col(ACTION) == INSERT, "updated": F.col(ACTION) == UPDATE}
-        counts = self._swap(version, days, merged, None, notes, **tallies)
+        counts = self._swap(version, days, merged, None, notes, parts, **tallies)
         return MergeCounts(counts["inserted"], counts["updated"])
 
     def retired_paths(self) -> list[str]:
@@ -285,9 +326,18 @@ class Table:
 
     def _read(self, version: _Version, days: Iterable | None) -> DataFrame:
         wanted = version.folders if days is None else _filed_under(version, days)
-        paths = [path for day in wanted for path in version.folders[day]]
+        return self._open(version, wanted)
+
+    def _open(self, version: _Version, names: Iterable[str]) -> DataFrame:
+        paths = [path for name in names for path in version.folders[name]]
         return self._load(paths, StructType.fromJson(version.schema), self.layout.format)
 
+    def _count(self, version: _Version, days: Iterable) -> int:
+        found = {name: version.recorded(name) for name in _filed_under(version, days)}
+        unknown = [name for name, recorded in found.items() if not recorded]
+        known = sum(size for size, _ in filter(None, found.values()))
+        return known + (self._open(version, unknown).count() if unknown else 0)
+
     def _load(self, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
         if not folders:
             return self.spark.range(0).limit(0).select().to(schema)
@@ -303,16 +353,18 @@ class Table:
         rows: DataFrame,
         logs: Logs,
         notes: Notes,
+        parts: Parts | None,
         **tallies: Column,
     ) -> dict[str, int]:
         self._check_columns(version)
-        added, counts = self._write(version, rows, self.layout, **tallies)
+        added, counts, sizes = self._write(version, rows, self.layout, parts=parts, **tallies)
         grown = counts.get("inserted")
         if grown is None:
-            grown = counts["rows"] - self._read(version, days).count()
+            grown = counts["rows"] - self._count(version, days)
         replaced = set(_filed_under(version, days))
         kept = {day: paths for day, paths in version.folders.items() if day not in replaced}
-        self._publish(version, logs, notes, folders=_joined(kept, added), rows=version.rows + grown)
+        folders = _joined(kept, added)
+        self._publish(version, logs, notes, sizes, folders=folders, rows=version.rows + grown)
         return counts
 
     def _write(
@@ -321,18 +373,23 @@ class Table:
         rows: DataFrame,
         layout: Layout,
         area: str = "data",
+        parts: Parts | None = None,
         **tallies: Column,
-    ) -> tuple[dict[str, list[str]], dict[str, int]]:
-        """Write to a new folder. Returns its day folders and the counts taken on the way."""
+    ) -> tuple[dict[str, list[str]], dict[str, int], _Sizes]:
+        """Write to a new folder. Returns its day folders, and counts and sizes taken on the way."""
         folder = f"{area}/{version.number + 1:010d}-{uuid.uuid4().hex}"
         filed = layout.checked(rows).withColumn(_DAY, layout.folder_name(version.buckets))
         if layout.day and PART not in rows.columns:
             # Few files per day, while a day too large for one task is still split.
             filed = filed.hint("rebalance", _DAY)
         tallies = {"rows": F.lit(True)} | tallies
+        metrics = [F.count_if(test).alias(name) for name, test in tallies.items()]
+        if parts:
+            most = F.lit(_TALLIED_FOLDERS)
+            metrics.append(F.call_function("approx_top_k", F.col(_DAY), most, most).alias(_DAY))
         seen = Observation()
         (
-            filed.observe(seen, *(F.count_if(test).alias(name) for name, test in tallies.items()))
+            filed.observe(seen, *metrics)
             .select(*layout.schema.names, _DAY)
             .write.format(layout.format)
             .options(**layout.options)
@@ -343,14 +400,24 @@ class Table:
         counts = dict.fromkeys(tallies, 0) | seen.get
         if counts["rows"] and not written:
             raise OSError(f"the rows written to {self._path(folder)} are not there")
-        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in written}, counts
+        paths = {name.partition("=")[2]: f"{folder}/{name}" for name in written}
+        tallied, sizes = counts.pop(_DAY, []), {}
+        if len(paths) <= _TALLIED_FOLDERS:
+            for name, size in tallied:
+                sizes[paths[name]] = [size, min(size, parts.peaks.get(name, size))]
+        return {name: [path] for name, path in paths.items()}, counts, sizes
 
     def _publish(
-        self, previous: _Version, logs: Logs = None, notes: Notes = None, **changes: object
+        self,
+        previous: _Version,
+        logs: Logs = None,
+        notes: Notes = None,
+        sizes: _Sizes | None = None,
+        **changes: object,
     ) -> None:
         logged = {}
         for name, rows in (logs or {}).items():
-            added, _ = self._write(previous, rows, Layout(rows.schema), f"logs/{name}")
+            added, _, _ = self._write(previous, rows, Layout(rows.schema), f"logs/{name}")
             logged[name] = added.get(UNDATED, [])
         version = replace(
             previous,
@@ -359,6 +426,8 @@ class Table:
             notes=previous.notes | dict(notes or {}),
             **changes,
         )
+        sizes = previous.sizes | (sizes or {})
+        version = replace(version, sizes={at: sizes[at] for at in version.paths if at in sizes})
         files.create_text(self.spark, self._list(version.number), json.dumps(asdict(version)))
         self._seen = version
         follows = previous.number and previous.schema == version.schema

@@ -81,7 +81,7 @@ class CatalogTable(Table):
     def _refuse(self, *arguments: object, **options: object) -> int:
         raise UnfitTargetError(f"{self.target} is an ordinary table, which can only be loaded")
 
-    attach = merge = replace_days = days = _refuse
+    attach = merge = replace_days = days = parts = _refuse
 
 
 def open_table(spark: SparkSession, location: str, layout: Layout, name: str | None) -> Table:

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
 from hourlake.session import build_session
 from hourlake.sources import files, layouts
@@ -117,3 +117,16 @@ def written_plans(monkeypatch, capsys, configure) -> list[str]:
 
     monkeypatch.setattr(DataFrameWriter, "save", recording)
     return plans
+
+
+@pytest.fixture
+def opened(monkeypatch) -> list[str]:
+    """Collects the path of a table's folder each time that it is opened for reading."""
+    paths, load = [], DataFrameReader.load
+
+    def recording(reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        paths.extend(folders)
+        return load(reader, folders)
+
+    monkeypatch.setattr(DataFrameReader, "load", recording)
+    return paths
