Drop a repeated sort from stream_merge's key check

Symptom: Each batch of stream_merge sorted its rows by key to find the newest, then sorted them again to check that no key repeats.
Evidence: On the large input the plans of three batches held 12 sorts, and the largest task took 629 MB. The check's window asked for an order that the first sort did not give.
Fix: Count the rows of each key instead of looking at the previous row. A count needs no order, so it shares the first sort. A repeated key still fails the merge, and null keys still match nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3074 -> 2180 s, shuffle 5.65 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.02 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 973 -> 856 MB; at 6 GB of input CPU 13761 -> 10279 s, shuffle 33.86 -> 33.64 GB, spill 0.00 -> 0.00 GB, read 24.31 -> 23.98 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1158 -> 1007 MB; with hot keys, at 1 GB of input CPU 2865 -> 2562 s, shuffle 16.01 -> 15.97 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 7.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 789 -> 638 MB.

@@ -82,8 +82,8 @@ def _comparable(keys: Sequence[str]) -> Column:
 
 
 def _without_repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fail on a repeated key. The check shares the join's shuffle and sort."""
-    repeated = F.lag(F.lit(True)).over(Window.partitionBy(*and_part(source, keys)).orderBy(*keys))
+    """Fail on a repeated key. A count needs no order, so it shares any shuffle and sort by key."""
+    repeated = F.count("*").over(Window.partitionBy(*and_part(source, keys))) > 1
     comparable = _comparable(keys)
     complaint = F.concat(F.lit("the merge source repeats the key "), F.to_json(F.struct(*keys)))
     return (

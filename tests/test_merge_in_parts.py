@@ -42,3 +42,11 @@ def test_a_backfill_writes_where_it_merged(spark, curated, written_plans, monkey
     assert_same_rows(curated.read().select("temperatura_c"), [(1.0,)] * 6 + [(3.0,)] * 12)
     assert written_plans[-1].count("Exchange hashpartitioning") == (3 if crowded else 2)
     assert ("1, Partial" in written_plans[-1]) == crowded
+
+
+def test_the_newest_rows_are_not_sorted_again_to_check_their_keys(spark, curated, written_plans):
+    curated.ensure()
+    for value in (1.0, 2.0):
+        curate.backfill(frame(spark, [raw_row(*key, value) for key in HOURS * 2]), curated, NOW)
+    assert_same_rows(curated.read().select("temperatura_c"), [(2.0,)] * len(HOURS))
+    assert written_plans[-1].count("Sort [") == 2
