@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hourlake.operators.parts import Parts
 from hourlake.sources import files
 from hourlake.sources.inputs import read_lines
 from hourlake.sources.splits import in_small_splits
@@ -61,18 +62,21 @@ class Batch:
         """Whether ``table`` has yet to publish this batch's receipt."""
         return table.note(self.stream, -1) < self.number
 
-    def add_to(self, table: Table, rows: DataFrame) -> None:
+    def add_to(self, table: Table, rows: DataFrame, parts: Parts | None = None) -> None:
         """Append ``rows`` to ``table``, unless this batch already has.
 
-        Now and then their days are rewritten instead, so that small files don't pile up.
+        Now and then their days are rewritten instead, so that small files don't pile up. Given
+        ``parts`` with room for the rows, the table records the sizes of their folders.
         """
         if not self.is_new_to(table):
             return
         if (self.number + 1) % BATCHES_PER_REWRITE:
-            table.append(rows, notes=self.receipt)
+            table.append(rows, notes=self.receipt, parts=parts)
         else:
-            days, rows = table.days_of(rows), rows.select(*table.layout.schema.names)
-            table.replace_days(days, table.read(days).unionByName(rows), notes=self.receipt)
+            days = parts.folders if parts else table.days_of(rows)
+            room = parts.including(table.parts(days)) if parts else None
+            together = table.read(days).unionByName(rows.select(*table.layout.schema.names))
+            table.replace_days(days, together, notes=self.receipt, parts=room)
 
 
 @dataclass(frozen=True)

@@ -81,10 +81,10 @@ def _keep_current(
         condensed = condense(arrived.deal(batch.rows))
         history = _history_of(view, condensed.drop(PART), view.layout.day)
         history.ensure()
-        batch.add_to(history, condensed)
-        known = history.read(arrived.folders)
-        redone = derive(Parts.of(known, arrived.folder).deal(known))
-        view.replace_days(arrived.folders, redone, notes=batch.receipt)
+        batch.add_to(history, condensed, arrived)
+        known = history.parts(arrived.folders)
+        redone = derive(known.deal(history.read(arrived.folders)))
+        view.replace_days(arrived.folders, redone, notes=batch.receipt, parts=known)
 
     return schedule.start(stream, apply)
 
