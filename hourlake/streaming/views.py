@@ -18,7 +18,7 @@ from hourlake import schemas
 from hourlake.analytics import revisions, service, weather
 from hourlake.operators.parts import PART, Parts, and_part
 from hourlake.operators.versions import deciding_columns, newest, with_hour
-from hourlake.schemas import KEY, PRECIPITATION
+from hourlake.schemas import KEY, LOADED, PRECIPITATION, TEMPERATURE
 from hourlake.sources.layouts import (
     RESPONSES,
     UNDATED,
@@ -51,7 +51,9 @@ def daily_summary_stream(raw: DataFrame, daily: Table, schedule: Schedule) -> St
 
 def band_change_stream(raw: DataFrame, feed: Table, schedule: Schedule) -> StreamingQuery:
     """Keep a feed of the loads that moved an hour into another band. Late loads correct it."""
-    return _keep_current(raw, feed, schedule, revisions.loads, revisions.band_changes)
+    # Spark fixes a batch's scan before handing it over, so only the stream can leave columns out.
+    needed = raw.select(*KEY, LOADED, TEMPERATURE)
+    return _keep_current(needed, feed, schedule, revisions.loads, revisions.band_changes)
 
 
 def _history_of(view: Table, condensed: DataFrame, day: Callable[[], Column]) -> Table:
